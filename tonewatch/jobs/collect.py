@@ -1,0 +1,84 @@
+"""The three collectors as batch jobs: landed responses in, new posts on the raw topics out.
+
+A collector publishes only the posts that its topic lacks, so it can be run again at any time.
+"""
+
+from collections.abc import Iterable, Mapping
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tonewatch.operators.comments import CommentScope, comment_posts
+from tonewatch.operators.dedup import without_seen
+from tonewatch.operators.headlines import HeadlineScope, headline_posts
+from tonewatch.operators.messages import ANY_INTEGER, encode_posts, valid_posts
+from tonewatch.operators.rejects import feed_problems
+from tonewatch.operators.stories import STORIES_PER_POLL, story_posts
+from tonewatch.schemas import COMMENTS, HEADLINES, POST_FIELDS, RAW_TOPICS, SOURCE_FEEDS, STORIES
+from tonewatch.sources.landed import Feeds, LandedJson
+from tonewatch.sources.store import BatchId, Table
+from tonewatch.sources.topics import Broker
+
+
+def collect_stories(
+    feeds: Feeds, broker: Broker, quarantine: Table | None = None, limit: int = STORIES_PER_POLL
+) -> None:
+    polls, fetches = _read_feeds(feeds, STORIES, quarantine).values()
+    publish_new_posts(story_posts(polls, fetches, limit), STORIES, broker)
+
+
+def collect_headlines(
+    feeds: Feeds,
+    broker: Broker,
+    quarantine: Table | None = None,
+    scope: HeadlineScope = HeadlineScope(),
+) -> None:
+    (polls,) = _read_feeds(feeds, HEADLINES, quarantine).values()
+    publish_new_posts(headline_posts(polls, scope), HEADLINES, broker)
+
+
+def collect_comments(
+    feeds: Feeds,
+    broker: Broker,
+    quarantine: Table | None = None,
+    scope: CommentScope = CommentScope(),
+) -> None:
+    searches, fetches = _read_feeds(feeds, COMMENTS, quarantine).values()
+    publish_new_posts(comment_posts(searches, fetches, scope), COMMENTS, broker)
+
+
+def publish_new_posts(posts: DataFrame, source: str, broker: Broker) -> None:
+    """Publish those of the distinct collected posts that are not on the source's topic yet."""
+    publish_posts(without_seen(posts, published_posts(broker, source, ())), source, broker)
+
+
+def publish_posts(
+    posts: DataFrame, source: str, broker: Broker, batch: BatchId | None = None
+) -> None:
+    """Publish collected posts, each stamped with the time at which it was fetched."""
+    messages = encode_posts(posts, ANY_INTEGER).withColumnRenamed("fetched_at", "ingest_ts")
+    broker.publish(RAW_TOPICS[source], messages, batch)
+
+
+def published_posts(broker: Broker, source: str, fields: Iterable[str] = POST_FIELDS) -> DataFrame:
+    """The posts on a source's raw topic; the reverse of ``publish_posts``."""
+    posts = valid_posts(broker.read([RAW_TOPICS[source]]), fields)
+    return posts.withColumnRenamed("ingest_ts", "fetched_at")
+
+
+def quarantine_corrupt_lines(landed: LandedJson, feeds: Iterable[str], quarantine: Table) -> None:
+    """Keep the text of the lines that the readers of these feeds pass over."""
+    corrupt = (
+        landed.lines(feed).where("corrupt").select(F.lit(feed).alias("feed"), "line")
+        for feed in feeds
+    )
+    quarantine.replace(reduce(DataFrame.union, corrupt))
+
+
+def _read_feeds(feeds: Feeds, source: str, quarantine: Table | None) -> Mapping[str, DataFrame]:
+    """A source's feeds, after reporting their failed requests and bad entries."""
+    requests = {name: feeds.read(name) for name in SOURCE_FEEDS[source]}
+    if quarantine is not None:
+        quarantine.replace(feed_problems(requests))
+    return requests
