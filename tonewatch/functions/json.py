@@ -1,6 +1,5 @@
 """Strict JSON decoding and lossless JSON editing."""
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -30,20 +29,26 @@ def json_object(*fields: Column | str) -> Column:
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "true"})
 
 
-def set_json_fields(text: Column, names: Sequence[str]) -> Column:
-    """Write the named columns, not all null, into a JSON object, replacing keys of those names.
+def write_json_fields(
+    rows: DataFrame, target: str, names: Sequence[str], has_names: Column
+) -> DataFrame:
+    """Write the named columns into the JSON object in ``target``, keeping its other keys.
 
-    All other keys stay. An object that has none of the names even keeps their exact text.
+    Only an object that ``has_names`` among its keys already is parsed to take them out; any other
+    keeps its exact text. The object needs one further key, and one of the columns a value.
     """
-    escaped_letter = r"\\u00[5-7]"
-    may_have_names = text.rlike(f'"(?:{"|".join(map(re.escape, names))})"|{escaped_letter}')
+    text = F.col(target).cast("string")
     entries = F.from_json(text, "map<string,variant>")
     others = F.to_json(F.map_filter(entries, lambda key, _: ~key.isin(*names)))
-    kept = F.btrim(F.coalesce(F.when(may_have_names, others), text), F.lit(" \t\r\n"))
-    opening = F.when(kept.rlike(r"\A\{\s*\}"), "{").otherwise(
-        F.concat(F.left(kept, F.length(kept) - 1), F.lit(","))
-    )
-    return F.concat(opening, F.substr(json_object(*names), F.lit(2)))
+    kept = F.coalesce(F.when(has_names, others), text)
+    unclosed = F.regexp_extract(kept, r"(?s)\A(.*)\}", 1)
+    merged = F.concat(unclosed, F.lit(","), F.substr(json_object(*names), F.lit(2)))
+    return rows.withColumn(target, merged.cast(rows.schema[target].dataType))
+
+
+def json_shape(text: Column) -> Column:
+    """A value that JSON texts share only if they have the same keys, with the same types."""
+    return F.coalesce(F.schema_of_variant(F.try_parse_json(text)), text)
 
 
 def with_json_fields(rows: DataFrame, text: Column) -> DataFrame:
@@ -66,8 +71,8 @@ def with_json_fields(rows: DataFrame, text: Column) -> DataFrame:
         .when(initial.isin("t", "f"), "boolean")
         .otherwise("number")
     )
-    entries = backwards.select(*rows.columns, F.posexplode_outer(last_of_key).alias("_at", "_entry"))
-    return entries.select(
+    entry = F.posexplode_outer(last_of_key).alias("_at", "_entry")
+    return backwards.select(*rows.columns, entry).select(
         *rows.columns,
         F.substr("_entry.key", F.lit(2)).alias("field"),
         json_type.alias("json_type"),

@@ -22,31 +22,37 @@ def replay_onto_raw_topics(posts: DataFrame, broker: Broker) -> None:
 
 
 class CurrentPosts:
-    """A table with the latest version of every post, partitioned by that version's date."""
+    """A table with the latest version of every post, partitioned by that version's date.
+
+    Each row names the ``load`` that last changed it, and that load's ``action`` on it.
+    """
 
     def __init__(self, folder: Location):
         self.table = Table(folder, partition_by="ingest_date")
 
     def load_archive(self, posts: DataFrame) -> None:
         """Start the table afresh from stored deliveries."""
-        self.table.replace(_as_version(last_by(posts, POST_KEY, STORED_ORDER)))
+        self.table.replace(self._as_next_load(last_by(posts, POST_KEY, STORED_ORDER)))
 
     def merge(self, messages: DataFrame) -> DataFrame:
-        """Upsert enriched messages; return the table with the ``action`` taken on each post.
+        """Upsert enriched messages; return the table with this load's ``action`` on each post.
 
         Only a strictly later version replaces a stored one, so merging twice changes nothing.
         """
-        before = self.table.read().select(*POST_KEY, F.col("ingest_ts").alias("stored_ts"))
         posts = valid_posts(messages, ENRICHED_FIELDS).select(*ENRICHED_FIELDS, *SENT_ORDER)
-        changes = _as_version(last_by(posts, POST_KEY, SENT_ORDER))
+        changes = self._as_next_load(last_by(posts, POST_KEY, SENT_ORDER))
         self.table.upsert(changes, POST_KEY, _later_version)
-        action = (
-            F.when(F.col("stored_ts").isNull(), "inserted")
-            .when(F.col("stored_ts") < F.col("ingest_ts"), "updated")
-            .otherwise("kept")
+        action = F.when(F.col("load") == self.table.last_part(), F.col("action")).otherwise("kept")
+        return self.table.read().withColumn("action", action)
+
+    def _as_next_load(self, posts: DataFrame) -> DataFrame:
+        return posts.select(
+            *ENRICHED_FIELDS,
+            "ingest_ts",
+            utc_date("ingest_ts").alias("ingest_date"),
+            F.lit(self.table.last_part() + 1).alias("load"),
+            F.lit("inserted").alias("action"),
         )
-        compared = self.table.read().join(before, list(POST_KEY), "left")
-        return compared.withColumn("action", action).drop("stored_ts")
 
 
 class CommentLikes:
@@ -76,15 +82,14 @@ class CommentLikes:
         )
 
 
-def _as_version(posts: DataFrame) -> DataFrame:
-    return posts.select(*ENRICHED_FIELDS, "ingest_ts", utc_date("ingest_ts").alias("ingest_date"))
-
-
 def _later_version(stored: DataFrame, changes: DataFrame) -> DataFrame:
     versions = stored.withColumn("is_stored", F.lit(True)).unionByName(
         changes.withColumn("is_stored", F.lit(False))
     )
-    return last_by(versions, POST_KEY, ["ingest_ts", "is_stored"])
+    was_stored = F.bool_or("is_stored").alias("was_stored")
+    winners = last_by(versions, POST_KEY, ["ingest_ts", "is_stored"], was_stored)
+    replaces = F.col("was_stored") & ~F.col("is_stored")
+    return winners.withColumn("action", F.when(replaces, "updated").otherwise(F.col("action")))
 
 
 def _with_first_date(histories: DataFrame) -> DataFrame:

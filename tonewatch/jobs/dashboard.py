@@ -17,7 +17,7 @@ _PANEL_ORDER = ["events", "sources", "labels", "distribution", "by_source"]
 
 @dataclass(frozen=True)
 class Dashboard:
-    """Two small tables under ``folder``, so that a page load does not touch the topics."""
+    """The buffer is a small table in ``folder``, so that a page load does not touch the topics."""
 
     folder: Location
 
@@ -29,11 +29,10 @@ class Dashboard:
 
     def show_buffer(self, buffer: DataFrame) -> None:
         """Show events that ``most_recent`` has numbered."""
-        Table(self.folder / "buffer").replace(buffer)
-        Table(self.folder / "panels").replace(panels(self.buffer()))
+        Table(self.folder).replace(buffer)
 
     def buffer(self) -> DataFrame:
-        return Table(self.folder / "buffer").read()
+        return Table(self.folder).read()
 
     def latest(self) -> DataFrame:
         """The newest buffered events, oldest first."""
@@ -42,5 +41,4 @@ class Dashboard:
     def panels(self) -> DataFrame:
         """The headline figures, then each distribution by falling count."""
         place = F.array_position(F.lit(_PANEL_ORDER), F.col("panel"))
-        stored = Table(self.folder / "panels").read()
-        return stored.orderBy(place, F.desc("n"), "source", "sentiment")
+        return panels(self.buffer()).orderBy(place, F.desc("n"), "source", "sentiment")

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tonewatch.functions.text import or_empty
 from tonewatch.models.per_text import TEXT_KEY, recognise_spans
 from tonewatch.models.training import TermClassifier, split_posts
 from tonewatch.operators.enrich import KEPT_LABELS, with_model_input
@@ -83,22 +84,25 @@ def _candidate_spans(texts: DataFrame, *columns: str) -> DataFrame:
         return F.get("tokens", index).rlike(_CAPITALISED)
 
     def word(index: Column) -> Column:
-        return F.lower(_stripped(F.get("tokens", index)))
+        return F.lower(F.trim(F.get("tokens", index)))
 
     ends_name = is_capitalised(last) | ((F.get("tokens", last) == ".") & is_capitalised(last - 1))
     text = _stripped(F.array_join(F.slice("tokens", first + 1, last - first + 1), ""))
+    tokens = F.regexp_extract_all("model_input", F.lit(_TOKEN), 0)
+    # From a plain explode Spark infers a filter, which would cut every text into tokens twice.
     spans = (
-        texts.select(*columns, F.regexp_extract_all("model_input", F.lit(_TOKEN), 0).alias("tokens"))
-        .select("*", F.posexplode("tokens").alias("first", "token"))
+        texts.select(*columns, tokens.alias("tokens"))
+        .select("*", F.posexplode_outer("tokens").alias("first", "token"))
         .where(F.col("token").rlike(_CAPITALISED))
         .withColumn("last", F.explode(F.sequence(first, first + _LONGEST_NAME - 1)))
         .where(ends_name)
         .withColumn("text", text)
     )
     shape = _shape(F.col("text"))
+    neighbours = F.get("tokens", first - 1), F.get("tokens", last + 1)
     features = {
         "name": [F.col("text")],
-        "shape": [_shape(F.get("tokens", first - 1)), shape, _shape(F.get("tokens", last + 1))],
+        "shape": [shape, _shape(F.concat_ws("|", *(or_empty(token) for token in neighbours)))],
         "start": [word(first), shape],
         "end": [word(last), shape],
         "before": [word(first - 1)],

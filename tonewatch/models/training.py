@@ -45,14 +45,19 @@ class TermClassifier:
         cls, examples: DataFrame, buckets: int, regularisation: float, iterations: int = 15
     ) -> "TermClassifier":
         """Learn from rows of ``terms`` and a ``target``, which has only a few values."""
-        classes = tuple(sorted(name for (name,) in examples.select("target").distinct().collect()))
-        if len(classes) < 2:
-            return cls(classes, None)
-        index = F.array_position(F.lit(list(classes)), F.col("target")) - 1
-        regression = LogisticRegression(
-            labelCol="target", maxIter=iterations, regParam=regularisation, standardization=False
-        )
-        return cls(classes, regression.fit(_hashed(examples.withColumn("target", index), buckets)))
+        # Fitting takes several passes before its first iteration; terms are made only once.
+        hashed = _hashed(examples, buckets).select("target", "features").persist()
+        try:
+            classes = sorted(name for (name,) in hashed.select("target").distinct().collect())
+            if len(classes) < 2:
+                return cls(tuple(classes), None)
+            index = F.array_position(F.lit(classes), F.col("target")) - 1
+            regression = LogisticRegression(
+                maxIter=iterations, regParam=regularisation, standardization=False
+            )
+            return cls(tuple(classes), regression.fit(hashed.withColumn("label", index)))
+        finally:
+            hashed.unpersist()
 
     @classmethod
     def load(cls, folder: Location) -> "TermClassifier":

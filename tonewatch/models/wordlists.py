@@ -5,7 +5,7 @@ They stand in for the pretrained models offline and do not give the same answers
 a longer one is joined with the words of the texts.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from itertools import groupby
 
 from pyspark.sql import DataFrame
@@ -78,8 +78,7 @@ class GazetteerRecogniser:
         if self._inlined is None:
             return recognise_spans(inputs, self._spans_by_join)
         names = sorted(name for listed in self._inlined.values() for name in listed)
-        pattern = f"(?<!{_ALPHANUMERIC}){_longest_of(names)}(?!{_ALPHANUMERIC})"
-        found = F.regexp_extract_all("model_input", F.lit(pattern), 0)
+        found = F.regexp_extract_all("model_input", F.lit(_name_pattern(names)), 0)
         cases = " ".join(
             f"WHEN {sql_in('_n', listed)} THEN {sql_string(label)}"
             for label, listed in self._inlined.items()
@@ -119,15 +118,25 @@ def _entries_by_class(listed: DataFrame, limit: int) -> dict[str, list[str]] | N
     return grouped
 
 
+def _name_pattern(sorted_names: Sequence[str]) -> str:
+    """A pattern for whole names. A look at the first character rules out most places cheaply."""
+    if not sorted_names:
+        return "(?!)"
+    initials = "".join(dict.fromkeys(_literal(name[0]) for name in sorted_names))
+    return f"(?=[{initials}])(?<!{_ALPHANUMERIC}){_longest_of(sorted_names)}(?!{_ALPHANUMERIC})"
+
+
 def _longest_of(sorted_names: Iterable[str]) -> str:
     """A pattern for the names that tries longer ones first.
 
     Names share their beginnings as in a trie, so matching does not slow down as the list grows.
     """
-    branches = []
-    for initial, names in groupby(sorted_names, key=lambda name: name[:1]):
-        literal = initial if initial.isalnum() or not initial else f"\\x{{{ord(initial):x}}}"
-        branches.append(literal and literal + _longest_of(name[1:] for name in names))
-    if not branches:
-        return "(?!)"
+    branches = [
+        _literal(initial) + _longest_of(name[1:] for name in names) if initial else ""
+        for initial, names in groupby(sorted_names, key=lambda name: name[:1])
+    ]
     return branches[0] if len(branches) == 1 else f"(?:{'|'.join(reversed(branches))})"
+
+
+def _literal(character: str) -> str:
+    return character if character.isalnum() else f"\\x{{{ord(character):x}}}"

@@ -12,6 +12,9 @@ from tonewatch.schemas import ENRICHED_FIELDS, METRIC_FIELDS, SENT_ORDER
 BUFFER_SIZE = 200
 LATEST_SHOWN = 20
 
+# The buffer is first sought among this many times as many of the newest messages.
+_SEARCH_MARGIN = 10
+
 
 def most_recent(
     events: DataFrame,
@@ -34,7 +37,7 @@ def recent_messages(
     messages: DataFrame, size: int = BUFFER_SIZE, shown: int = LATEST_SHOWN
 ) -> DataFrame:
     """The last readable posts and metric updates in one shape. Only these are fully decoded."""
-    buffer = most_recent(readable(messages), SENT_ORDER, size, shown)
+    buffer = most_recent(_readable_tail(messages, size), SENT_ORDER, size, shown)
     return decode(buffer, ENRICHED_FIELDS | METRIC_FIELDS).drop("value", "headers", "readable")
 
 
@@ -98,3 +101,16 @@ def panels(events: DataFrame) -> DataFrame:
     for panel, counts in (("distribution", distribution), ("by_source", by_source)):
         rows = rows.unionByName(counts.withColumn("panel", F.lit(panel)), allowMissingColumns=True)
     return rows.select("panel", "source", "sentiment", "n")
+
+
+def _readable_tail(messages: DataFrame, size: int) -> DataFrame:
+    """Readable messages that include the last ``size``, if possible without parsing the rest.
+
+    A cutoff is chosen from the times alone, and the scan skips what is older. Only if too few
+    messages after it are readable are all of them searched.
+    """
+    newest = messages.select("ingest_ts").orderBy(F.desc("ingest_ts")).limit(_SEARCH_MARGIN * size)
+    (cutoff,) = newest.agg(F.unix_micros(F.min("ingest_ts"))).first()
+    is_recent = F.col("ingest_ts") >= F.timestamp_micros(F.lit(cutoff).cast("bigint"))
+    tail = readable(messages.where(is_recent))
+    return tail if tail.count() >= size else readable(messages)

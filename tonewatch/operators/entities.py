@@ -55,28 +55,26 @@ def entity_sentiment(posts: DataFrame) -> DataFrame:
     )
 
 
-def daily_entity_counts(posts: DataFrame) -> DataFrame:
-    """The posts and negative posts that name each entity on each day."""
-    return (
-        named_entities(posts, utc_date("ingest_ts").alias("ingest_date"), "sentiment")
-        .groupBy("ingest_date", *ENTITY_KEY)
-        .agg(F.count("*").alias("posts"), count_label(NEGATIVE))
-    )
-
-
 def leading_entities(posts: DataFrame, top: int = 10) -> DataFrame:
     """Each day's most mentioned entities of each label, with their share of all such mentions.
 
-    The totals are a separate aggregate. As a window they would bring a whole day into one task,
-    whereas the rank filter alone lets every task discard all but its own leaders.
+    The total of a day and label is counted as a row without an entity, which ranks first. The
+    rank filter lets every task discard all but its own leaders, so none sorts a whole day.
     """
     group = ["ingest_date", "label"]
-    counts = daily_entity_counts(posts)
-    rank = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("posts"), "entity"))
-    leaders = counts.withColumn("rank", rank).where(F.col("rank") <= top)
-    totals = counts.groupBy(*group).agg(F.sum("posts").alias("total"))
-    share = (F.col("posts") / F.col("total")).alias("share")
-    return leaders.join(totals, group).select(*group, "rank", "entity", "posts", share, NEGATIVE)
+    counts = (
+        _dated_entities(posts)
+        .groupingSets([group, [*group, "entity"]], *group, "entity")
+        .agg(F.count("*").alias("posts"), count_label(NEGATIVE))
+    )
+    ranking = Window.partitionBy(*group).orderBy(F.desc("posts"), F.asc_nulls_first("entity"))
+    return (
+        counts.withColumn("place", F.row_number().over(ranking))
+        .where(F.col("place") <= top + 1)
+        .withColumn("share", F.col("posts") / F.max("posts").over(Window.partitionBy(*group)))
+        .where(F.col("entity").isNotNull())
+        .select(*group, (F.col("place") - 1).alias("rank"), "entity", "posts", "share", NEGATIVE)
+    )
 
 
 def trending_entities(
@@ -90,10 +88,16 @@ def trending_entities(
     prior = F.coalesce(F.sum("posts").over(by_day.rangeBetween(-baseline_days, -1)), F.lit(0))
     first_date = posts.agg(utc_date(F.min("ingest_ts"))).scalar()
     return (
-        daily_entity_counts(posts)
+        _dated_entities(posts)
+        .groupBy("ingest_date", *ENTITY_KEY)
+        .agg(F.count("*").alias("posts"), count_label(NEGATIVE))
         .withColumn("prior_posts", prior)
         .where(F.col("ingest_date") >= F.date_add(first_date, baseline_days))
         .where(F.col("posts") >= min_posts)
         .where(ratio_at_least(F.col("posts") * baseline_days, F.col("prior_posts"), min_ratio))
         .select("ingest_date", *ENTITY_KEY, "posts", "prior_posts", NEGATIVE)
     )
+
+
+def _dated_entities(posts: DataFrame) -> DataFrame:
+    return named_entities(posts, utc_date("ingest_ts").alias("ingest_date"), "sentiment")

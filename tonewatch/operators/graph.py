@@ -4,10 +4,9 @@ Intermediate results are written to the shared scratch folder, so plans stay sho
 executor costs only the current step.
 """
 
-import itertools
-from collections.abc import Iterator
+import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonewatch.operators.skew import HotKeys, join_skewed
@@ -20,30 +19,28 @@ _MOST_CHECKS = 100
 def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
     """(node, neighbours, rank) for distinct links with a ``weight``. The ranks add up to 1.
 
-    Iteration stops when no rank changes by more than ``tolerance`` times the teleport share.
-    The error then is at most ``tolerance`` of each node's true rank, for small nodes too.
+    Every rank, however small, is within ``tolerance`` of its true value. Nodes are numbered
+    first, so that the iteration joins and shuffles nothing but numbers.
     """
     arcs = _both_ways(links, "weight")
     nodes = arcs.groupBy("node").agg(
         F.count("*").alias("neighbours"), F.sum("weight").alias("strength")
     )
-    nodes = materialize(nodes, "rank-nodes")
+    nodes = materialize(nodes.withColumn("id", F.monotonically_increasing_id()), "rank-nodes")
     size, mean_strength = nodes.agg(F.count("*"), F.avg("strength")).first()
-    hubs = HotKeys.measure(arcs, ["node"])
+    moves = materialize(_numbered_moves(arcs, nodes), "rank-moves")
+    hubs = HotKeys.from_sizes(nodes, ["id"], "neighbours")
 
     # Ranks are scaled to a mean of 1. On an undirected graph they lie near the nodes' strengths.
     guess = 1 - damping + damping * F.col("strength") / F.lit(mean_strength)
-    ranks = nodes.withColumns({"rank": guess, "previous": guess})
-    # An arc of no weight from each node to itself carries its state through the step's aggregate.
-    arcs = arcs.union(nodes.select("node", "node", F.lit(0)))
-    boosts = _chebyshev_weights(damping)
+    ranks = nodes.select("id", guess.alias("rank"), guess.alias("previous"))
     for _ in range(_MOST_CHECKS):
-        for boost in itertools.islice(boosts, _STEPS_BETWEEN_CHECKS):
-            ranks = _rank_step(hubs.join(arcs, ranks, ["node"]), damping, boost)
+        for _ in range(_STEPS_BETWEEN_CHECKS):
+            ranks = _rank_step(hubs.join(moves, ranks, ["id"]), damping)
         ranks = materialize(ranks, "ranks")
-        change = F.abs(F.col("unboosted") - F.col("previous"))
-        if not ranks.where(change > tolerance * (1 - damping)).count():
-            return ranks.select("node", "neighbours", (F.col("unboosted") / size).alias("rank"))
+        if ranks.where(_is_unsettled(size, damping, tolerance)).isEmpty():
+            rank = (F.col("plain") / size).alias("rank")
+            return nodes.join(ranks, "id").select("node", "neighbours", rank)
     raise RuntimeError(f"PageRank did not reach a tolerance of {tolerance}")
 
 
@@ -58,10 +55,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     merges = []
     links = materialize(links, "links")
     while not merges or not links.isEmpty():
-        arcs = _both_ways(links)
-        merged = materialize(_merge_targets(arcs, seed=len(merges)), "merges")
-        merges.append(merged)
-        links = materialize(_contract(links, merged, HotKeys.measure(arcs, ["node"])), "links")
+        merged = materialize(_merge_targets(_both_ways(links), seed=len(merges)), "merges")
+        hubs = HotKeys.from_sizes(merged, ["node"], "neighbours")
+        merges.append(merged.drop("neighbours"))
+        links = materialize(_contract(links, merges[-1], hubs), "links")
 
     # Both sides of these joins come straight from a shuffle, so adaptive execution splits them.
     roots = merges.pop().toDF("node", "root")
@@ -83,35 +80,48 @@ def _both_ways(links: DataFrame, *columns: str) -> DataFrame:
     return links.select(F.inline(F.array(*directions)), *columns)
 
 
-def _rank_step(ranked_arcs: DataFrame, damping: float, boost: float) -> DataFrame:
-    is_own = F.col("node") == F.col("other")
-    state = ("neighbours", "strength", "rank", "previous")
-    inflow = F.sum(F.col("rank") * F.col("weight") / F.col("strength"))
-    gathered = ranked_arcs.groupBy("other").agg(
-        (1 - damping + damping * inflow).alias("unboosted"),
-        *(F.max(F.when(is_own, F.col(name))).alias(name) for name in state),
-    )
-    return gathered.select(
-        F.col("other").alias("node"),
-        "neighbours",
-        "strength",
-        (boost * F.col("unboosted") + (1 - boost) * F.col("previous")).alias("rank"),
-        F.col("rank").alias("previous"),
-        "unboosted",
+def _numbered_moves(arcs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(id, target, share): the share of its rank that a node passes to each neighbour.
+
+    A move of no share from each node to itself carries its state through the step's aggregate.
+    """
+    hubs = HotKeys.from_sizes(nodes, ["node"], "neighbours")
+    targets = nodes.select(F.col("node").alias("other"), F.col("id").alias("target"))
+    numbered = hubs.join(hubs.join(arcs, nodes, ["node"]), targets, ["other"])
+    moves = numbered.select("id", "target", (F.col("weight") / F.col("strength")).alias("share"))
+    return moves.union(nodes.select("id", "id", F.lit(0.0)))
+
+
+def _rank_step(ranked_moves: DataFrame, damping: float) -> DataFrame:
+    """One ``plain`` step, and the ``rank`` that extrapolates it from the ``previous`` one.
+
+    On an undirected graph the step's eigenvalues are real, so at a damping of 0.85 extrapolating
+    cuts the error by 0.56 per step instead of 0.85 (Golub and Varga, 1961).
+    """
+    boost = 2 / (1 + math.sqrt(1 - damping**2))
+    plain = 1 - damping + damping * F.sum(F.col("rank") * F.col("share"))
+
+    def own(name: str) -> Column:
+        return F.max(F.when(F.col("id") == F.col("target"), F.col(name)))
+
+    gathered = ranked_moves.groupBy("target").agg(
+        (boost * plain + (1 - boost) * own("previous")).alias("rank"),
+        own("rank").alias("previous"),
+        plain.alias("plain"),
     )
+    return gathered.withColumnRenamed("target", "id")
 
 
-def _chebyshev_weights(radius: float) -> Iterator[float]:
-    """Weights that extrapolate each step from the one before.
+def _is_unsettled(size: int, damping: float, tolerance: float) -> Column:
+    """Whether a node's last change is too large to guarantee the tolerance.
 
-    On an undirected graph the step's eigenvalues are real and within ``radius``, so at a damping
-    of 0.85 the error falls by 0.56 per step instead of 0.85 (Golub and Varga, 1961).
+    Changes within a fraction of the teleport share leave errors within that fraction of the
+    ranks. Changes within a fraction of the ranks add up over at most ``horizon`` steps, after
+    which the whole graph has too little rank left to matter. Each gets half of the tolerance.
     """
-    yield 1.0
-    weight = 2.0
-    while True:
-        weight = 1 / (1 - radius**2 * weight / 4)
-        yield weight
+    horizon = 2 + math.log((1 - damping) ** 2 / max(size, 1), damping)
+    allowed = tolerance / 2 * (1 - damping + F.col("plain") / horizon)
+    return F.abs(F.col("plain") - F.col("previous")) > allowed
 
 
 def _merge_targets(arcs: DataFrame, seed: int) -> DataFrame:
@@ -119,7 +129,9 @@ def _merge_targets(arcs: DataFrame, seed: int) -> DataFrame:
         F.struct(F.xxhash64(F.lit(seed), name).alias("hash"), F.col(name).alias("target"))
         for name in ("node", "other")
     )
-    return arcs.groupBy("node").agg(F.min(F.least(own, other))["target"].alias("target"))
+    return arcs.groupBy("node").agg(
+        F.min(F.least(own, other))["target"].alias("target"), F.count("*").alias("neighbours")
+    )
 
 
 def _contract(links: DataFrame, merged: DataFrame, hubs: HotKeys) -> DataFrame:

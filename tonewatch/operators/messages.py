@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonewatch.functions.json import json_object, with_json_fields, with_json_object
+from tonewatch.functions.json import json_object, json_shape, with_json_fields, with_json_object
 from tonewatch.operators.skew import join_skewed
 from tonewatch.schemas import (
     COMMENTS,
@@ -79,11 +79,21 @@ def field_profile(messages: DataFrame) -> DataFrame:
     """How often each top-level key occurs with each JSON type, per topic, read without a schema.
 
     It shows what the declared schemas drop (unknown keys) or turn into null (wrong types).
+    Messages are counted by shape first, so that only one of each shape is taken apart.
     """
-    objects = readable(messages).select("topic_name", "value")
-    fields = with_json_fields(objects, F.col("value").cast("string"))
-    counts = fields.groupBy("topic_name", "field", "json_type").agg(
-        F.count("*").alias("messages"), F.count_if("is_first_field").alias("objects")
+    text = F.col("value").cast("string")
+    shapes = (
+        readable(messages)
+        .groupBy("topic_name", json_shape(text).alias("shape"))
+        .agg(F.count("*").alias("messages"), F.any_value(text).alias("example"))
+    )
+    counts = (
+        with_json_fields(shapes, F.col("example"))
+        .groupBy("topic_name", "field", "json_type")
+        .agg(
+            F.sum("messages").alias("messages"),
+            F.sum(F.when(F.col("is_first_field"), F.col("messages"))).alias("objects"),
+        )
     )
     counts = materialize(counts, "field-counts")
     totals = counts.groupBy("topic_name").agg(F.sum("objects").alias("objects"))

@@ -27,9 +27,20 @@ class HotKeys:
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        limit = int(rows.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(_DEFAULT_ROWS_PER_TASK)))
-        sizes = rows.groupBy(F.xxhash64(*keys)).count().where(F.col("count") > limit)
-        heaviest = dict(sizes.orderBy(F.desc("count")).limit(_MOST_KEYS_SPLIT).collect())
+        """Find them by counting the rows of every key."""
+        sizes = rows.groupBy(F.xxhash64(*keys).alias("hash")).agg(F.count("*").alias("size"))
+        return cls._heaviest(sizes)
+
+    @classmethod
+    def from_sizes(cls, sizes: DataFrame, keys: Sequence[str], size: str) -> "HotKeys":
+        """Find them without a shuffle, in a table that has the ``size`` of every key already."""
+        return cls._heaviest(sizes.select(F.xxhash64(*keys), size).toDF("hash", "size"))
+
+    @classmethod
+    def _heaviest(cls, sizes: DataFrame) -> "HotKeys":
+        limit = int(sizes.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(_DEFAULT_ROWS_PER_TASK)))
+        too_large = sizes.where(F.col("size") > limit)
+        heaviest = dict(too_large.orderBy(F.desc("size")).limit(_MOST_KEYS_SPLIT).collect())
         return cls(tuple(heaviest), math.ceil(max(heaviest.values(), default=1) / limit))
 
     def join(

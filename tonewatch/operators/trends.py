@@ -13,6 +13,7 @@ from tonewatch.functions.measures import (
     wide,
 )
 from tonewatch.functions.time import HOUR, floor_time, micros
+from tonewatch.sources.scratch import materialize
 
 
 def hourly_tone(posts: DataFrame) -> DataFrame:
@@ -29,7 +30,7 @@ def each_hour(first: Column, last: Column) -> Column:
 
 def sentiment_trend(posts: DataFrame, moving_hours: int = 24) -> DataFrame:
     """An unbroken hourly series per source, with the net sentiment of a moving period."""
-    hourly = hourly_tone(posts)
+    hourly = materialize(hourly_tone(posts), "hourly-tone")
     spans = hourly.groupBy("source").agg(
         F.min("hour_start").alias("first"), F.max("hour_start").alias("last")
     )

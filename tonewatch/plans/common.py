@@ -11,8 +11,18 @@ from tonewatch.sources.topics import FolderBroker
 from tonewatch.streaming.run import Run
 
 
-def stored_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Tables(spark, data_dir).read("post_archive")
+def stored_posts(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
+    return Tables(spark, data_dir).read("post_archive", spread)
+
+
+def stored_messages(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
+    """The named message tables, spread over the cores for decoding."""
+    return Tables(spark, data_dir).messages(names, spread=True)
+
+
+def arriving_messages(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A message table as a stream, spread over the cores for decoding."""
+    return Tables(spark, data_dir).stream(name, spread=True)
 
 
 def word_list_classifier(tables: Tables) -> LexiconClassifier:

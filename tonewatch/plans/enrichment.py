@@ -46,7 +46,7 @@ def prepare_model_input(spark: SparkSession, data_dir: str) -> DataFrame:
 def classify_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label the stored posts with the word-list classifier, showing the hits behind each label."""
     classifier = word_list_classifier(Tables(spark, data_dir))
-    return classifier.explain(prepare_inputs(stored_posts(spark, data_dir))).select(
+    return classifier.explain(prepare_inputs(stored_posts(spark, data_dir, spread=True))).select(
         "record_id", "positive_hits", "negative_hits", "sentiment", "confidence"
     )
 
@@ -54,13 +54,13 @@ def classify_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 def classify_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label the stored posts with a model that fails on some; only those become unknown."""
     classifier = PythonClassifier(examples.load_brittle_classifier)
-    labelled = classifier.classify(prepare_inputs(stored_posts(spark, data_dir)))
+    labelled = classifier.classify(prepare_inputs(stored_posts(spark, data_dir, spread=True)))
     return labelled.select("record_id", "sentiment", "confidence")
 
 
 def extract_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every mention of a listed person, organisation or place in the stored posts, in order."""
-    inputs = with_model_input(stored_posts(spark, data_dir))
+    inputs = with_model_input(stored_posts(spark, data_dir, spread=True))
     posts = recognise(inputs, word_list_recogniser(Tables(spark, data_dir)))
     # From a plain explode Spark infers a filter, which would run the recogniser a second time.
     mentions = posts.select("record_id", F.posexplode_outer("entities").alias("index", "mention"))
@@ -78,7 +78,7 @@ def enrich_custom_models(spark: SparkSession, data_dir: str) -> DataFrame:
         PythonClassifier(examples.load_excitement_classifier),
         PythonRecogniser(examples.load_capitals_recogniser),
     )
-    posts = enricher.enrich(stored_posts(spark, data_dir))
+    posts = enricher.enrich(stored_posts(spark, data_dir, spread=True))
     return posts.select("record_id", "text", *ANNOTATION_FIELDS)
 
 
@@ -116,12 +116,12 @@ def pretrained_entity_recognition(spark: SparkSession, data_dir: str) -> DataFra
 
 def reenrich_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Annotate all stored posts afresh into a new table; return which labels changed."""
-    posts = stored_posts(spark, data_dir).withColumn("old_sentiment", F.col("sentiment"))
-    table = new_table(spark, "reenriched-posts")
-    table.replace(word_list_enricher(Tables(spark, data_dir)).enrich(posts))
-    changed = ~F.col("old_sentiment").eqNullSafe(F.col("sentiment"))
+    tables, table = Tables(spark, data_dir), new_table(spark, "reenriched-posts")
+    posts = tables.read("post_archive", spread=True).withColumn("old_sentiment", F.col("sentiment"))
+    table.replace(word_list_enricher(tables).enrich(posts))
+    changed = (~F.col("old_sentiment").eqNullSafe(F.col("sentiment"))).alias("changed")
     return table.read().select(
-        "record_id", "old_sentiment", "sentiment", "confidence", "entities", changed.alias("changed")
+        "record_id", "old_sentiment", "sentiment", "confidence", "entities", changed
     )
 
 
@@ -131,4 +131,5 @@ def model_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _raw_inputs(tables: Tables) -> DataFrame:
-    return prepare_inputs(readable(tables.read("raw_messages"), ["id", "source", "text"]))
+    raw = tables.read("raw_messages", spread=True)
+    return prepare_inputs(readable(raw, ["id", "source", "text"]))

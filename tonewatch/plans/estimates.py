@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tonewatch.operators import sketches
 from tonewatch.operators.messages import valid_posts
-from tonewatch.plans.common import new_table, stored_posts
-from tonewatch.sources.tables import Tables
+from tonewatch.plans.common import new_table, stored_messages, stored_posts
 
 
 def approx_distinct_authors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,5 +28,5 @@ def approx_seen_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a Bloom filter of the archive's posts, and screen the raw posts against it alone."""
     table = new_table(spark, "seen-filter")
     sketches.SeenFilter.of(stored_posts(spark, data_dir)).save(table)
-    incoming = valid_posts(Tables(spark, data_dir).read("raw_messages"))
+    incoming = valid_posts(stored_messages(spark, data_dir, "raw_messages"))
     return sketches.SeenFilter.load(table).screen(incoming)

@@ -9,10 +9,9 @@ from tonewatch.jobs.archive import CurrentPosts
 from tonewatch.operators.dedup import compact, unseen_posts
 from tonewatch.operators.messages import valid_posts
 from tonewatch.operators.windows import current_metrics, metric_updates, roll_up, window_metrics
-from tonewatch.plans.common import new_table, stored_posts
+from tonewatch.plans.common import new_table, stored_messages, stored_posts
 from tonewatch.schemas import ARRIVAL_ORDER
 from tonewatch.sources.scratch import scratch_folder
-from tonewatch.sources.tables import Tables
 
 
 def archive_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +25,7 @@ def archive_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
 def posts_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw posts that the archive lacks, so that an incremental run enriches only those."""
     columns = ("source", "id", "text", "topic", "ingest_ts")
-    raw = valid_posts(Tables(spark, data_dir).read("raw_messages"), ["text", "topic"])
+    raw = valid_posts(stored_messages(spark, data_dir, "raw_messages"), ["text", "topic"])
     unseen = unseen_posts(raw.select(*columns, *ARRIVAL_ORDER), stored_posts(spark, data_dir))
     return unseen.select(*columns)
 
@@ -35,7 +34,7 @@ def merge_posts_into_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the enriched topic into a table of current posts; return what happened to each."""
     current = CurrentPosts(scratch_folder(spark, "current-posts"))
     current.load_archive(stored_posts(spark, data_dir))
-    merged = current.merge(Tables(spark, data_dir).read("enriched_messages"))
+    merged = current.merge(stored_messages(spark, data_dir, "enriched_messages"))
     version = ("text", "score", "like_count", "sentiment", "confidence", "ingest_ts")
     return merged.select("source", "id", "action", *version)
 
@@ -53,4 +52,5 @@ def backfill_windows_by_created_time(spark: SparkSession, data_dir: str) -> Data
 
 def rollup_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metric changelog by hour and day, using only the last total of each window."""
-    return roll_up(current_metrics(metric_updates(Tables(spark, data_dir).read("metric_messages"))))
+    updates = metric_updates(stored_messages(spark, data_dir, "metric_messages"))
+    return roll_up(current_metrics(updates))

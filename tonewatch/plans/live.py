@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tonewatch.operators.messages import readable, valid_posts
 from tonewatch.plans.common import (
+    arriving_messages,
     new_broker,
     new_run,
     new_table,
@@ -27,7 +28,7 @@ from tonewatch.streaming.lag import enrichment_lag
 def stream_enrich_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the enrichment service; return each published post under its raw message's position."""
     tables, broker, run = Tables(spark, data_dir), new_broker(spark), new_run(spark)
-    raw, enricher = tables.stream("raw_messages"), word_list_enricher(tables)
+    raw, enricher = tables.stream("raw_messages", spread=True), word_list_enricher(tables)
     run.wait(start_enricher(raw, enricher, broker, run, keep_times=True))
     fields = ["id", "source", "text", *ANNOTATION_FIELDS]
     published = located_by_origin(broker.read([ENRICHED_TOPIC]))
@@ -44,7 +45,7 @@ def stream_sentiment_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_raw_to_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicate, classify and count the raw topics in one job; return the last totals."""
     tables, broker, run = Tables(spark, data_dir), new_broker(spark), new_run(spark)
-    raw, classifier = tables.stream("raw_messages"), word_list_classifier(tables)
+    raw, classifier = tables.stream("raw_messages", spread=True), word_list_classifier(tables)
     run.wait(windows.start_raw_window_job(raw, classifier, broker, run))
     return windows.published_metrics(broker)
 
@@ -52,7 +53,7 @@ def stream_raw_to_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_upsert_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the metric changelog into a table of current metrics, ignoring stale updates."""
     folder, run = scratch_folder(spark, "current-metrics"), new_run(spark)
-    updates = Tables(spark, data_dir).stream("metric_messages")
+    updates = arriving_messages(spark, data_dir, "metric_messages")
     run.wait(windows.start_metrics_upsert(updates, folder, run))
     return windows.metrics_table(folder).read().select(*METRIC_FIELDS)
 
@@ -102,7 +103,7 @@ def stream_archive_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_first_seen_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each post of the raw topics exactly once, as it first arrived."""
     folder, run = scratch_folder(spark, "first-seen"), new_run(spark)
-    raw = Tables(spark, data_dir).stream("raw_messages")
+    raw = arriving_messages(spark, data_dir, "raw_messages")
     run.wait(archive.start_first_seen_posts(raw, folder, run))
     posts = archive.first_seen_journal(folder).read()
     return posts.select("source", "id", "text", "topic", "score", "like_count", "ingest_ts")
@@ -110,19 +111,19 @@ def stream_first_seen_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dedup_expiring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass the raw messages whose post was not seen in the two hours before."""
-    posts = valid_posts(Tables(spark, data_dir).stream("raw_messages"))
+    posts = valid_posts(arriving_messages(spark, data_dir, "raw_messages"))
     passing = suppress_repeats(posts.select(*MESSAGE_KEY, "source", "id", "ingest_ts"))
     return _appended(passing, "passing-messages", "update")
 
 
 def stream_enrichment_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seconds from each raw message to its enriched counterparts within the next hour."""
-    raw = Tables(spark, data_dir).stream("raw_messages")
+    raw = arriving_messages(spark, data_dir, "raw_messages")
     return _appended(enrichment_lag(raw, _enriched(spark, data_dir)), "enrichment-lag", "append")
 
 
 def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Tables(spark, data_dir).stream("enriched_messages")
+    return arriving_messages(spark, data_dir, "enriched_messages")
 
 
 def _drained(

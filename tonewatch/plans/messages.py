@@ -7,22 +7,29 @@ from tonewatch.jobs.archive import replay_onto_raw_topics
 from tonewatch.jobs.dashboard import DASHBOARD_TOPICS
 from tonewatch.operators import monitoring
 from tonewatch.operators.messages import decode, field_profile, is_valid_post, readable
-from tonewatch.plans.common import new_broker, stored_posts
-from tonewatch.schemas import ENRICHED_FIELDS, MESSAGE_KEY, METRIC_FIELDS, POST_FIELDS, RAW_TOPICS
+from tonewatch.plans.common import new_broker, stored_messages, stored_posts
+from tonewatch.schemas import (
+    ENRICHED_FIELDS,
+    MESSAGE_KEY,
+    MESSAGE_TABLES,
+    METRIC_FIELDS,
+    POST_FIELDS,
+    RAW_TOPICS,
+)
 from tonewatch.sources.kafka import KafkaBroker
 from tonewatch.sources.tables import Tables
 
 
 def union_raw_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three differently shaped raw topics as one typed table of posts."""
-    raw = Tables(spark, data_dir).read("raw_messages")
+    raw = stored_messages(spark, data_dir, "raw_messages")
     posts = readable(raw.where(F.col("topic_name").isin(*RAW_TOPICS.values())), POST_FIELDS)
     return posts.select(*MESSAGE_KEY, "ingest_ts", *POST_FIELDS)
 
 
 def decode_enriched_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every enriched message with its 14 fields, and whether it is a valid post."""
-    posts = decode(Tables(spark, data_dir).read("enriched_messages"), ENRICHED_FIELDS)
+    posts = decode(stored_messages(spark, data_dir, "enriched_messages"), ENRICHED_FIELDS)
     return posts.select(
         "msg_partition", "msg_offset", "ingest_ts", is_valid_post().alias("valid"), *ENRICHED_FIELDS
     )
@@ -31,7 +38,7 @@ def decode_enriched_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_raw_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the stored posts onto the raw topics; return the published messages."""
     broker = new_broker(spark)
-    replay_onto_raw_topics(stored_posts(spark, data_dir), broker)
+    replay_onto_raw_topics(stored_posts(spark, data_dir, spread=True), broker)
     return broker.read(RAW_TOPICS.values()).select(
         F.col("headers")["record_id"].cast("bigint").alias("record_id"),
         "topic_name",
@@ -47,7 +54,7 @@ def authenticated_topic_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     broker = KafkaBroker.from_environment(spark)
     if broker is None:
-        messages = Tables(spark, data_dir).messages("enriched_messages", "metric_messages")
+        messages = stored_messages(spark, data_dir, "enriched_messages", "metric_messages")
         connection = "stored tables"
     else:
         messages, connection = broker.read(DASHBOARD_TOPICS), broker.security_protocol
@@ -59,7 +66,7 @@ def authenticated_topic_read(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every key and JSON type on each topic, including those that the schemas drop."""
-    return field_profile(Tables(spark, data_dir).messages())
+    return field_profile(stored_messages(spark, data_dir, *MESSAGE_TABLES))
 
 
 def topic_liveness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +77,7 @@ def topic_liveness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages, bytes, unreadable values and delivery delay per topic and minute."""
-    return monitoring.topic_throughput(Tables(spark, data_dir).messages())
+    return monitoring.topic_throughput(stored_messages(spark, data_dir, *MESSAGE_TABLES))
 
 
 def lost_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,6 +92,6 @@ def producer_silences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrichment_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many published posts still await enrichment at the end of each five minutes."""
-    tables = Tables(spark, data_dir)
-    raw, enriched = tables.read("raw_messages"), tables.read("enriched_messages")
+    raw = stored_messages(spark, data_dir, "raw_messages")
+    enriched = stored_messages(spark, data_dir, "enriched_messages")
     return monitoring.enrichment_backlog(raw, enriched)

@@ -1,4 +1,4 @@
-"""The streaming jobs, run over stored input in instalments with a full stop after each.
+"""The streaming jobs, run over stored input in instalments.
 
 These show what a live job would have dropped as late, and that it recovers from a restart.
 """
@@ -10,7 +10,7 @@ from tonewatch.functions.time import HOUR, floor_time, micros
 from tonewatch.operators.enrich import Enricher
 from tonewatch.operators.messages import readable
 from tonewatch.operators.windows import WINDOW
-from tonewatch.plans.common import new_broker, new_run, word_list_classifier
+from tonewatch.plans.common import new_broker, new_run, stored_messages, word_list_classifier
 from tonewatch.schemas import (
     ENRICHED_TOPIC,
     HEADLINES,
@@ -26,6 +26,7 @@ from tonewatch.sources.topics import FolderBroker
 from tonewatch.streaming.collectors import start_headline_collector
 from tonewatch.streaming.enricher import located_by_origin, start_enricher
 from tonewatch.streaming.replay import DELIVERY, Replay
+from tonewatch.streaming.run import Run
 from tonewatch.streaming.windows import LateMessages, published_metrics, start_window_job
 
 
@@ -47,10 +48,11 @@ def stream_late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_windows_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the window job in the middle of its busiest window, resume, and return the totals."""
-    messages = Tables(spark, data_dir).read("enriched_messages")
-    sizes = messages.groupBy(F.unix_micros(floor_time("ingest_ts", WINDOW)).alias("start")).count()
+    times = Tables(spark, data_dir).read("enriched_messages")
+    sizes = times.groupBy(F.unix_micros(floor_time("ingest_ts", WINDOW)).alias("start")).count()
     busiest = sizes.orderBy(F.desc("count"), "start").limit(1).select("start").scalar()
     after_stop = F.unix_micros("ingest_ts") >= busiest + micros(WINDOW / 2)
+    messages = stored_messages(spark, data_dir, "enriched_messages")
     replay = Replay(messages, after_stop, scratch_folder(spark, "replay"))
     broker, run = new_broker(spark), new_run(spark)
     for _ in replay:
@@ -81,8 +83,8 @@ def stream_enrich_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     enriches what arrived meanwhile. Returns each result with the ``run`` that published it.
     """
     tables, broker, run = Tables(spark, data_dir), new_broker(spark), new_run(spark)
-    raw = tables.read("raw_messages")
-    hour = _hours_in(raw, "arrived_at")
+    raw = tables.read("raw_messages", spread=True)
+    hour = _hours_in(tables.read("raw_messages"), "arrived_at")
     enricher = Enricher(word_list_classifier(tables))
     # The raw topics are replayed through one folder; each message keeps its own topic name.
     inbox, output = broker.journal("raw"), broker.journal(ENRICHED_TOPIC)
@@ -106,11 +108,10 @@ def stream_enrich_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 def _run_deliveries(
     spark: SparkSession, data_dir: str, late: LateMessages | None = None
 ) -> FolderBroker:
-    messages = Tables(spark, data_dir).read("enriched_messages")
+    messages = stored_messages(spark, data_dir, "enriched_messages")
     replay = Replay.of_deliveries(messages, scratch_folder(spark, "replay"))
-    broker, run = new_broker(spark), new_run(spark)
-    for _ in replay:
-        run.wait(start_window_job(replay.stream(), broker, run, late=late))
+    broker, run = new_broker(spark), Run(scratch_folder(spark, "checkpoint"))
+    replay.feed(start_window_job(replay.stream(), broker, run, late=late))
     return broker
 
 

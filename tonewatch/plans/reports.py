@@ -71,4 +71,4 @@ def cross_source_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _dashboard_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Tables(spark, data_dir).messages("enriched_messages", "metric_messages")
+    return Tables(spark, data_dir).messages(["enriched_messages", "metric_messages"])

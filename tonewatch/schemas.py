@@ -73,6 +73,8 @@ MESSAGE_SCHEMA = """
     msg_offset bigint, msg_partition int, topic_name string, ingest_ts timestamp,
     arrived_at timestamp, value binary, headers map<string,string>"""
 
+ARCHIVE_SCHEMA = f"record_id bigint, {ddl(ENRICHED_FIELDS)}, ingest_ts timestamp"
+
 # One row per request. The nested names are the providers' own.
 FEED_SCHEMAS = {
     "story_polls": "poll_id bigint, fetched_at timestamp, ids array<bigint>",
@@ -122,7 +124,7 @@ MESSAGE_TABLES = ("raw_messages", "enriched_messages", "metric_messages")
 TABLE_SCHEMAS = {
     **FEED_SCHEMAS,
     **dict.fromkeys(MESSAGE_TABLES, MESSAGE_SCHEMA),
-    "post_archive": f"record_id bigint, {ddl(ENRICHED_FIELDS)}, ingest_ts timestamp",
+    "post_archive": ARCHIVE_SCHEMA,
     "sentiment_lexicon": "word string, polarity string",
     "entity_gazetteer": "name string, label string",
 }

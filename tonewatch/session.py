@@ -1,6 +1,7 @@
 """Building and preparing Spark sessions."""
 
 import io
+import uuid
 import zipfile
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -59,7 +60,7 @@ def ship_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
         for module in package.rglob("*.py"):
             archive.write(module, module.relative_to(package.parent))
-    target = scratch_folder(spark, "library") / "tonewatch-workers.zip"
+    target = scratch_folder(spark, "library") / f"tonewatch-{uuid.uuid4().hex}.zip"
     target.write_bytes(content.getvalue())
     spark.sparkContext.addPyFile(target.path)
     _shipped_to.add(application)

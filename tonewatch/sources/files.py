@@ -1,6 +1,7 @@
 """Paths on whichever file system the Spark session can reach."""
 
 import json
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
@@ -38,6 +39,12 @@ class Location:
         names = (entry.getPath().getName() for entry in entries)
         return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
+    def file_sizes(self) -> Iterator[int]:
+        """The bytes of this file, or of each file under this folder, listed as they are needed."""
+        files = self._file_system.listFiles(self._hadoop_path, True)
+        while files.hasNext():
+            yield files.next().getLen()
+
     def make_folder(self) -> "Location":
         self._file_system.mkdirs(self._hadoop_path)
         return self

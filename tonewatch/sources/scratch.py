@@ -1,6 +1,5 @@
 """Working space that outlives any executor: the folder named by ``spark.checkpoint.dir``."""
 
-import re
 import tempfile
 import uuid
 
@@ -30,7 +29,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tonewatch-"))
     return context.getCheckpointDir()

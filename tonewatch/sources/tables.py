@@ -1,31 +1,56 @@
 """The input tables, as Parquet files or folders side by side."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import chain, islice
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tonewatch.schemas import MESSAGE_SCHEMA, MESSAGE_TABLES, TABLE_SCHEMAS
+from tonewatch.sources.files import Location
+
+# A task is not worth starting for fewer stored bytes than the first figure, and a Parquet row
+# group seldom holds more than the second.
+_LEAST_TASK_BYTES = 1 << 19
+_ROW_GROUP_BYTES = 1 << 27
 
 
 @dataclass(frozen=True)
 class Tables:
-    """Reads ``<folder>/<name>.parquet`` with the declared schema of that table."""
+    """Reads ``<folder>/<name>.parquet`` with the declared schema of that table.
+
+    A scan cannot split a row group, so a table of a few files may keep only one core busy. Ask
+    for ``spread`` before costly work on each row, such as parsing or inference: such a table is
+    then shuffled over the cores. A table that fills the cores by itself is never shuffled.
+    """
 
     spark: SparkSession
     folder: str
 
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self._path(name))
+    def read(self, name: str, spread: bool = False) -> DataFrame:
+        rows = self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self._path(name))
+        return self._spread(rows, [name]) if spread else rows
 
-    def stream(self, name: str) -> DataFrame:
+    def stream(self, name: str, spread: bool = False) -> DataFrame:
         # A plain path must be a folder to be streamed; a pattern may also match a single file.
         pattern = f"{self.folder}/{{{name}.parquet}}"
-        return self.spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(pattern)
+        rows = self.spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(pattern)
+        return self._spread(rows, [name]) if spread else rows
 
-    def messages(self, *names: str) -> DataFrame:
-        """The named message tables, by default all of them, as one scan."""
-        paths = map(self._path, names or MESSAGE_TABLES)
-        return self.spark.read.schema(MESSAGE_SCHEMA).parquet(*paths)
+    def messages(self, names: Sequence[str] = MESSAGE_TABLES, spread: bool = False) -> DataFrame:
+        """Several message tables as one scan."""
+        rows = self.spark.read.schema(MESSAGE_SCHEMA).parquet(*map(self._path, names))
+        return self._spread(rows, names) if spread else rows
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
+
+    def _spread(self, rows: DataFrame, names: Sequence[str]) -> DataFrame:
+        cores = self.spark.sparkContext.defaultParallelism
+        tables = (Location(self.spark, self._path(name)) for name in names)
+        sizes = list(islice(chain.from_iterable(table.file_sizes() for table in tables), cores))
+        tasks = min(cores, sum(sizes) // _LEAST_TASK_BYTES)
+        if tasks <= len(sizes) or sum(sizes) >= cores * _ROW_GROUP_BYTES:
+            return rows
+        # The first column of every table numbers its rows, so it hashes evenly.
+        return rows.repartition(tasks, rows.columns[0])

@@ -1,29 +1,35 @@
 """Persisting topics as tables."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tonewatch.functions.time import utc_date
 from tonewatch.operators.messages import valid_posts
-from tonewatch.schemas import ARRIVAL_ORDER, ENRICHED_FIELDS, POST_FIELDS, ddl
+from tonewatch.schemas import ARCHIVE_SCHEMA, ARRIVAL_ORDER, ENRICHED_FIELDS, POST_FIELDS, ddl
 from tonewatch.sources.files import Location
 from tonewatch.sources.store import BatchId, Journal
 from tonewatch.streaming.dedup import start_first_seen
 from tonewatch.streaming.run import Run
 
+_PARTITION_BITS = 20
+
 
 def start_archiver(messages: DataFrame, folder: Location, run: Run) -> list[StreamingQuery]:
-    """Store every valid enriched message exactly once, in a table partitioned by day."""
-    posts = valid_posts(messages, ENRICHED_FIELDS).select(
-        *ENRICHED_FIELDS, "ingest_ts", utc_date("ingest_ts").alias("ingest_date")
+    """Store every valid enriched message exactly once, in a table partitioned by day.
+
+    ``record_id`` packs the message's offset and partition, so a retry gives the same ids.
+    """
+    record_id = F.shiftleft("msg_offset", _PARTITION_BITS).bitwiseOR(F.col("msg_partition"))
+    posts = valid_posts(messages.withColumn("record_id", record_id), ENRICHED_FIELDS).select(
+        "record_id", *ENRICHED_FIELDS, "ingest_ts", utc_date("ingest_ts").alias("ingest_date")
     )
     return [run.start_files("archive", posts, folder, ["ingest_date"])]
 
 
 def archived_posts(folder: Location) -> DataFrame:
-    """What ``start_archiver`` has stored."""
-    schema = f"{ddl(ENRICHED_FIELDS)}, ingest_ts timestamp, ingest_date date"
-    return folder.spark.read.schema(schema).parquet(folder.path)
+    """What ``start_archiver`` has stored, in the shape that the reports take."""
+    return folder.spark.read.schema(f"{ARCHIVE_SCHEMA}, ingest_date date").parquet(folder.path)
 
 
 def first_seen_journal(folder: Location) -> Journal:

@@ -13,7 +13,7 @@ from tonewatch.operators.comments import SIGHTING_SCHEMA, CommentScope, comment_
 from tonewatch.operators.dedup import first_by
 from tonewatch.operators.headlines import HeadlineScope, headline_sightings
 from tonewatch.operators.rejects import PROBLEM_SCHEMA, feed_problems
-from tonewatch.operators.stories import STORIES_PER_POLL, listings, story_sightings
+from tonewatch.operators.stories import LISTING_KEY, STORIES_PER_POLL, listings, story_sightings
 from tonewatch.schemas import COMMENTS, HEADLINES, POLL_INTERVALS, POST_KEY, SOURCE_FEEDS, STORIES
 from tonewatch.sources.files import Location
 from tonewatch.sources.landed import Feeds
@@ -29,31 +29,39 @@ def start_story_collector(
     broker: Broker,
     run: Run,
     limit: int = STORIES_PER_POLL,
-    patience: timedelta = DAY,
+    patience: timedelta | None = DAY,
 ) -> list[StreamingQuery]:
     """Match arriving polls and fetches, whichever lands first, and publish the new stories.
 
-    A poll and its fetch must be requested, and must land, within ``patience`` of each other;
-    after that the join forgets them. Spark allows only append mode after a join of two streams,
-    so a second query picks the first sightings.
+    A poll and its fetch must be requested, and must land, within ``patience`` of each other; with
+    None they wait for ever. The two feeds meet in an aggregate and not in a join, so each task
+    reduces a storm of retries to one row before it reaches the state.
     """
     run = run.by_default_every(POLL_INTERVALS[STORIES])
-    wait = F.expr(f"INTERVAL {interval(patience)}")
-    listed = listings(polls, limit).withWatermark("listed_at", interval(patience))
-    fetched = story_sightings(fetches).withWatermark("fetched_at", interval(patience))
-    is_listed = [
-        fetched["story_id"] == listed["story_id"],
-        fetched["poll_id"] == listed["poll_id"],
-        F.col("fetched_at").between(F.col("listed_at") - wait, F.col("listed_at") + wait),
+    sightings = story_sightings(fetches)
+    post = sightings.drop(*LISTING_KEY)
+    sides = [
+        listings(polls, limit).select(*LISTING_KEY, F.col("listed_at").alias("fetched_at")),
+        sightings.select(*LISTING_KEY, "fetched_at", F.struct(*post.columns).alias("post")),
     ]
-    matched = fetched.join(listed, is_listed, "left_semi").drop("story_id", "poll_id")
-
-    handover = run.checkpoint / "listed-stories"
-    matcher = run.start_files("match-stories", matched, handover)
-    if run.drain:
-        run.wait([matcher])
-    sightings = handover.spark.readStream.schema(matched.schema.toDDL()).parquet(handover.path)
-    return [matcher, _start_publisher(sightings, STORIES, broker, run)]
+    keys = [*LISTING_KEY]
+    if patience is not None:
+        # Any two times within ``patience`` share one of these windows, which then expire.
+        sides = [side.withWatermark("fetched_at", interval(patience)) for side in sides]
+        keys.append(F.window("fetched_at", interval(2 * patience), interval(patience)))
+    matched = (
+        DataFrame.unionByName(*sides, allowMissingColumns=True)
+        .groupBy(*keys)
+        .agg(
+            F.bool_or(F.col("post").isNull()).alias("is_listed"),
+            F.min_by("post", "post.arrival").alias("post"),
+        )
+        .where(F.col("is_listed") & F.col("post").isNotNull())
+        .select("post.*")
+    )
+    handover = Journal(run.checkpoint / "listed-stories", post.schema)
+    matcher = run.start("match-stories", matched, handover.append, "update")
+    return _with_publisher(matcher, handover, STORIES, broker, run)
 
 
 def start_headline_collector(
@@ -87,9 +95,7 @@ def start_comment_collector(
         handover.append(first_by(sightings, POST_KEY, ["arrival"]), batch)
 
     matcher = run.start("match-comments", fetches, match, cache=True)
-    if run.drain:
-        run.wait([matcher])
-    return [matcher, _start_publisher(handover.stream(), COMMENTS, broker, run)]
+    return _with_publisher(matcher, handover, COMMENTS, broker, run)
 
 
 def start_problem_reports(
@@ -108,6 +114,15 @@ def start_problem_reports(
     return [start(feed) for feed in SOURCE_FEEDS[source]]
 
 
+def _with_publisher(
+    matcher: StreamingQuery, handover: Journal, source: str, broker: Broker, run: Run
+) -> list[StreamingQuery]:
+    """Matching and deduplicating have different keys, so each is a query with its own state."""
+    if run.drain:
+        run.wait([matcher])
+    return [matcher, _start_publisher(handover.stream(), source, broker, run)]
+
+
 def _start_publisher(sightings: DataFrame, source: str, broker: Broker, run: Run) -> StreamingQuery:
     def publish(posts: DataFrame, batch: BatchId) -> None:
         publish_posts(posts, source, broker, batch)

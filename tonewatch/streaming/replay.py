@@ -1,10 +1,11 @@
 """Playing stored rows back to a streaming job in instalments."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tonewatch.functions.time import floor_time
 from tonewatch.sources.files import Location
@@ -46,6 +47,16 @@ class Replay:
         if instalment.exists():
             instalment.move_to(self._released / str(number))
 
+    def feed(self, queries: Sequence[StreamingQuery]) -> None:
+        """Let running queries finish each instalment before the next one comes; then stop them."""
+        try:
+            for _ in self:
+                for query in queries:
+                    query.processAllAvailable()
+        finally:
+            for query in queries:
+                query.stop()
+
     def __iter__(self) -> Iterator[int]:
         """Release the instalments in order, yielding the number of each."""
         for number in sorted(map(int, self._waiting.partition_values(_INSTALMENT))):
