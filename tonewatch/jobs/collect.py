@@ -3,11 +3,9 @@
 A collector publishes only the posts that its topic lacks, so it can be run again at any time.
 """
 
-from collections.abc import Iterable, Mapping
-from functools import reduce
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tonewatch.operators.comments import CommentScope, comment_posts
 from tonewatch.operators.dedup import without_seen
@@ -16,7 +14,7 @@ from tonewatch.operators.messages import ANY_INTEGER, encode_posts, valid_posts
 from tonewatch.operators.rejects import feed_problems
 from tonewatch.operators.stories import STORIES_PER_POLL, story_posts
 from tonewatch.schemas import COMMENTS, HEADLINES, POST_FIELDS, RAW_TOPICS, SOURCE_FEEDS, STORIES
-from tonewatch.sources.landed import Feeds, LandedJson
+from tonewatch.sources.landed import Feeds
 from tonewatch.sources.store import BatchId, Table
 from tonewatch.sources.topics import Broker
 
@@ -24,7 +22,7 @@ from tonewatch.sources.topics import Broker
 def collect_stories(
     feeds: Feeds, broker: Broker, quarantine: Table | None = None, limit: int = STORIES_PER_POLL
 ) -> None:
-    polls, fetches = _read_feeds(feeds, STORIES, quarantine).values()
+    polls, fetches = _read_feeds(feeds, STORIES, quarantine)
     publish_new_posts(story_posts(polls, fetches, limit), STORIES, broker)
 
 
@@ -34,7 +32,7 @@ def collect_headlines(
     quarantine: Table | None = None,
     scope: HeadlineScope = HeadlineScope(),
 ) -> None:
-    (polls,) = _read_feeds(feeds, HEADLINES, quarantine).values()
+    (polls,) = _read_feeds(feeds, HEADLINES, quarantine)
     publish_new_posts(headline_posts(polls, scope), HEADLINES, broker)
 
 
@@ -44,7 +42,7 @@ def collect_comments(
     quarantine: Table | None = None,
     scope: CommentScope = CommentScope(),
 ) -> None:
-    searches, fetches = _read_feeds(feeds, COMMENTS, quarantine).values()
+    searches, fetches = _read_feeds(feeds, COMMENTS, quarantine)
     publish_new_posts(comment_posts(searches, fetches, scope), COMMENTS, broker)
 
 
@@ -67,18 +65,12 @@ def published_posts(broker: Broker, source: str, fields: Iterable[str] = POST_FI
     return posts.withColumnRenamed("ingest_ts", "fetched_at")
 
 
-def quarantine_corrupt_lines(landed: LandedJson, feeds: Iterable[str], quarantine: Table) -> None:
-    """Keep the text of the lines that the readers of these feeds pass over."""
-    corrupt = (
-        landed.lines(feed).where("corrupt").select(F.lit(feed).alias("feed"), "line")
-        for feed in feeds
-    )
-    quarantine.replace(reduce(DataFrame.union, corrupt))
+def quarantine_problems(feeds: Feeds, names: Iterable[str], quarantine: Table) -> None:
+    """Set aside the corrupt lines, failed requests and defective entries of the named feeds."""
+    quarantine.replace(feed_problems({name: feeds.records(name) for name in names}))
 
 
-def _read_feeds(feeds: Feeds, source: str, quarantine: Table | None) -> Mapping[str, DataFrame]:
-    """A source's feeds, after reporting their failed requests and bad entries."""
-    requests = {name: feeds.read(name) for name in SOURCE_FEEDS[source]}
+def _read_feeds(feeds: Feeds, source: str, quarantine: Table | None) -> list[DataFrame]:
     if quarantine is not None:
-        quarantine.replace(feed_problems(requests))
-    return requests
+        quarantine_problems(feeds, SOURCE_FEEDS[source], quarantine)
+    return [feeds.read(name) for name in SOURCE_FEEDS[source]]

@@ -1,41 +1,28 @@
 """Classifiers of whole posts, learned from stored labels: sentiment and news category."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonewatch.functions.measures import NEGATIVE, POSITIVE
 from tonewatch.functions.text import words
-from tonewatch.models.training import TermClassifier, split_posts
+from tonewatch.models.training import LearnedModel, TermClassifier, split_posts
 from tonewatch.operators.enrich import with_model_input
 from tonewatch.operators.headlines import CATEGORIES
 from tonewatch.schemas import HEADLINES, STORIES
-from tonewatch.sources.files import Location
 
 # Words that turn the next one around; "t" is what is left of "isn't" and its like.
 _NEGATIONS = ("not", "no", "never", "hardly", "barely", "t")
 
 
-@dataclass(frozen=True)
-class LearnedSentiment:
+class LearnedSentiment(LearnedModel):
     """A ``SentimentModel`` for the enricher that imitates a costlier one."""
 
-    classifier: TermClassifier
-
     @classmethod
     def fit(cls, examples: DataFrame) -> "LearnedSentiment":
         """Learn from rows of ``model_input`` and ``stored_sentiment``."""
         labelled = _with_opinion_terms(examples).withColumnRenamed("stored_sentiment", "target")
         return cls(TermClassifier.fit(labelled, buckets=1 << 17, regularisation=1e-3))
 
-    @classmethod
-    def load(cls, folder: Location) -> "LearnedSentiment":
-        return cls(TermClassifier.load(folder))
-
-    def save(self, folder: Location) -> None:
-        self.classifier.save(folder)
-
     def classify(self, inputs: DataFrame) -> DataFrame:
         """A model that had no examples calls every text a tie, which counts as positive."""
         verdict = {
@@ -46,6 +33,21 @@ class LearnedSentiment:
         return predictions.withColumns(verdict).drop("predicted", "probability")
 
 
+class LearnedTopics(LearnedModel):
+    """Tells a news category from the words of a text."""
+
+    @classmethod
+    def fit(cls, articles: DataFrame) -> "LearnedTopics":
+        """Learn from rows of ``text`` and ``topic``."""
+        examples = articles.select(words("text").alias("terms"), F.col("topic").alias("target"))
+        return cls(TermClassifier.fit(examples, buckets=1 << 16, regularisation=1e-3))
+
+    def predict(self, posts: DataFrame) -> DataFrame:
+        """Add ``predicted_topic``, which is null if there was no article to learn from."""
+        predictions = self.classifier.predict(posts.withColumn("terms", words("text")))
+        return predictions.withColumnRenamed("predicted", "predicted_topic").drop("probability")
+
+
 def sentiment_examples(posts: DataFrame) -> DataFrame:
     """The stored posts with text that are labelled positive or negative, split for training."""
     labelled = F.col("sentiment").isin(POSITIVE, NEGATIVE) & F.col("text").isNotNull()
@@ -63,18 +65,6 @@ def topic_examples(posts: DataFrame) -> DataFrame:
     return examples.select("record_id", "source", "topic", "text", "held_out")
 
 
-def infer_topics(examples: DataFrame) -> DataFrame:
-    """Learn categories from the training articles; give all other rows a ``predicted_topic``."""
-    rows = examples.withColumn("terms", words("text"))
-    for_training = (F.col("source") == HEADLINES) & ~F.col("held_out")
-    articles = rows.where(for_training).withColumnRenamed("topic", "target")
-    classifier = TermClassifier.fit(articles, buckets=1 << 16, regularisation=1e-3)
-    predictions = classifier.predict(rows.where(~for_training))
-    return predictions.select(
-        "record_id", "source", "topic", F.col("predicted").alias("predicted_topic")
-    )
-
-
 def _with_opinion_terms(inputs: DataFrame) -> DataFrame:
     def in_context(word: Column, index: Column) -> Column:
         is_negated = F.get("terms", index - 1).isin(*_NEGATIONS)

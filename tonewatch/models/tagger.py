@@ -4,16 +4,13 @@ Every short run of tokens that could be a name is classified by its words, its s
 neighbours, so the tagger also finds names that it has never seen.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonewatch.functions.text import or_empty
 from tonewatch.models.per_text import TEXT_KEY, recognise_spans
-from tonewatch.models.training import TermClassifier, split_posts
+from tonewatch.models.training import LearnedModel, Scores, TermClassifier, split_posts
 from tonewatch.operators.enrich import KEPT_LABELS, with_model_input
-from tonewatch.sources.files import Location
 
 _NO_ENTITY = "none"
 _LONGEST_NAME = 4
@@ -23,12 +20,9 @@ _TOKEN = r"(?U)\s*+(?:\w++(?:-\w++)*+|\S)"
 _CAPITALISED = r"(?U)\A\s*\p{Lu}"
 
 
-@dataclass(frozen=True)
-class EntityTagger:
+class EntityTagger(LearnedModel):
     """An ``EntityModel`` for the enricher."""
 
-    classifier: TermClassifier
-
     @classmethod
     def fit(cls, examples: DataFrame) -> "EntityTagger":
         """Learn from rows of ``model_input`` and ``entities``."""
@@ -39,13 +33,6 @@ class EntityTagger:
         spans = _candidate_spans(examples, "entities").select("terms", target)
         return cls(TermClassifier.fit(spans, buckets=1 << 16, regularisation=1e-4, iterations=20))
 
-    @classmethod
-    def load(cls, folder: Location) -> "EntityTagger":
-        return cls(TermClassifier.load(folder))
-
-    def save(self, folder: Location) -> None:
-        self.classifier.save(folder)
-
     def recognise(self, inputs: DataFrame) -> DataFrame:
         return recognise_spans(inputs, self._likely_spans)
 
@@ -62,7 +49,7 @@ def tagger_examples(posts: DataFrame) -> DataFrame:
     return examples.select("record_id", "model_input", "entities", "held_out")
 
 
-def precision_and_recall(predicted: DataFrame, stored: DataFrame) -> dict[str, float | None]:
+def precision_and_recall(predicted: DataFrame, stored: DataFrame) -> Scores:
     """Compare two sets of distinct rows that have the same columns."""
     both = predicted.withColumn("in_predicted", F.lit(True)).join(
         stored.withColumn("in_stored", F.lit(True)), predicted.columns, "full"

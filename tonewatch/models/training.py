@@ -1,6 +1,7 @@
 """What the learned models share: the split of the archive and a classifier over terms."""
 
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
@@ -12,6 +13,8 @@ from tonewatch.functions.time import utc_date
 from tonewatch.operators.dedup import first_stored
 from tonewatch.sources.files import Location
 
+Scores = dict[str, float | None]
+
 
 def split_posts(posts: DataFrame, *columns: str, held_out_days: int = 3) -> DataFrame:
     """Each post's first delivery, marked ``held_out`` if it came on the archive's last days.
@@ -23,7 +26,7 @@ def split_posts(posts: DataFrame, *columns: str, held_out_days: int = 3) -> Data
     return first_stored(posts, *columns).withColumn("held_out", is_recent)
 
 
-def accuracy(rows: DataFrame, is_right: Column) -> dict[str, float | None]:
+def accuracy(rows: DataFrame, is_right: Column) -> Scores:
     """The number of ``examples`` and the share of them that are right."""
     scores = F.count("*").alias("examples"), F.avg(is_right.cast("int")).alias("accuracy")
     return rows.agg(*scores).first().asDict()
@@ -90,6 +93,20 @@ class TermClassifier:
         )
 
 
+@dataclass(frozen=True)
+class LearnedModel:
+    """A ``TermClassifier`` together with a way of making terms, which each subclass supplies."""
+
+    classifier: TermClassifier
+
+    @classmethod
+    def load(cls, folder: Location) -> Self:
+        return cls(TermClassifier.load(folder))
+
+    def save(self, folder: Location) -> None:
+        self.classifier.save(folder)
+
+
 def _hashed(rows: DataFrame, buckets: int) -> DataFrame:
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=buckets, binary=True)
     return hashing.transform(rows)

@@ -1,4 +1,4 @@
-"""What went wrong in the feeds: failed requests, and entries that cannot become posts."""
+"""What went wrong in the feeds: corrupt lines, failed requests and defective entries."""
 
 from collections.abc import Mapping
 from functools import reduce
@@ -32,16 +32,13 @@ _ENTRY_CHECKS = {
 POST_FEEDS = tuple(_ENTRY_CHECKS)
 
 
-def rejected_entries(feeds: Mapping[str, DataFrame]) -> DataFrame:
-    """Every defective entry of the given ``POST_FEEDS`` once, with its reason and JSON content."""
-    return reduce(DataFrame.union, map(_rejected, feeds, feeds.values())).distinct()
-
-
 def feed_problems(feeds: Mapping[str, DataFrame]) -> DataFrame:
-    """The rejected entries and, with a null position, the failed requests of any feeds."""
-    failed = map(_failed, feeds, feeds.values())
-    rejected = (_rejected(feed, feeds[feed]) for feed in feeds if feed in POST_FEEDS)
-    return reduce(DataFrame.unionByName, [*failed, *rejected]).distinct()
+    """Everything in the ``records`` of some feeds that gives no post, once, with its content.
+
+    A defective entry has its ``position`` in the response; a failed request or a corrupt line has
+    none.
+    """
+    return reduce(DataFrame.union, map(_problems, feeds, feeds.values())).distinct()
 
 
 def failure_rates(feeds: Mapping[str, DataFrame], alert_above: float = 0.5) -> DataFrame:
@@ -55,35 +52,36 @@ def failure_rates(feeds: Mapping[str, DataFrame], alert_above: float = 0.5) -> D
     )
 
 
-def _outcomes(feed: str, requests: DataFrame) -> DataFrame:
-    request_id = "fetch_id" if "fetch_id" in requests.columns else "poll_id"
-    return requests.select(
-        F.lit(feed).alias("feed"),
-        F.col(request_id).alias("fetch_id"),
-        "fetched_at",
-        F.col(FEED_PAYLOADS[feed]).isNull().alias("failed"),
-    )
+def _request_id(requests: DataFrame) -> Column:
+    return F.col("fetch_id" if "fetch_id" in requests.columns else "poll_id").alias("fetch_id")
 
 
-def _failed(feed: str, requests: DataFrame) -> DataFrame:
-    failures = _outcomes(feed, requests).where("failed")
-    return failures.select(
-        "feed",
-        "fetch_id",
-        F.lit(None).cast("int").alias("position"),
-        "fetched_at",
-        F.lit("failed request").alias("reason"),
-        F.lit(None).cast("string").alias("content"),
-    )
+def _has_failed(feed: str) -> Column:
+    return F.col(FEED_PAYLOADS[feed]).isNull()
 
 
-def _rejected(feed: str, requests: DataFrame) -> DataFrame:
-    entries = requests.select("*", F.posexplode(F.expr(FEED_ENTRIES[feed])).alias("index", "entry"))
-    return entries.select(
+def _outcomes(feed: str, requests: DataFrame) -> DataFrame:
+    failed = _has_failed(feed).alias("failed")
+    return requests.select(F.lit(feed).alias("feed"), _request_id(requests), "fetched_at", failed)
+
+
+def _problems(feed: str, records: DataFrame) -> DataFrame:
+    """One scan serves all three kinds: a record without entries keeps a row of its own."""
+    reason = F.when(F.col("corrupt_line").isNotNull(), "corrupt line")
+    reason = reason.when(_has_failed(feed), "failed request")
+    position, content = F.lit(None).cast("int"), F.col("corrupt_line")
+    if feed in POST_FEEDS:
+        entries = F.when(~_has_failed(feed), F.expr(FEED_ENTRIES[feed]))
+        records = records.select("*", F.posexplode_outer(entries).alias("index", "entry"))
+        position = F.col("index") + 1
+        reason = reason.when(position.isNotNull(), _ENTRY_CHECKS[feed](F.col("entry")))
+        entry = F.coalesce(F.to_json("entry"), F.lit("null"))
+        content = F.when(position.isNotNull(), entry).otherwise(content)
+    return records.select(
         F.lit(feed).alias("feed"),
-        "fetch_id",
-        (F.col("index") + 1).alias("position"),
+        _request_id(records),
+        position.alias("position"),
         "fetched_at",
-        _ENTRY_CHECKS[feed](F.col("entry")).alias("reason"),
-        F.coalesce(F.to_json("entry"), F.lit("null")).alias("content"),
+        reason.alias("reason"),
+        content.alias("content"),
     ).where(F.col("reason").isNotNull())

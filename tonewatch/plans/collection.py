@@ -1,12 +1,11 @@
 """From landed feed responses to posts, and reports on how collecting goes."""
 
-from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonewatch.functions.time import DAY, utc_date
+from tonewatch.functions.time import utc_date
 from tonewatch.jobs import collect
 from tonewatch.jobs.archive import CommentLikes
 from tonewatch.jobs.backfill import backfill_from_feeds
@@ -60,14 +59,11 @@ def ingest_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_ingest_stories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream both story feeds through the continuous collector; return the posts on its topic.
 
-    Stored feeds are complete, so the join waits as long as they last and misses no pair.
+    Stored feeds are complete, so polls and fetches wait for each other without a time limit.
     """
     tables, broker, run = Tables(spark, data_dir), new_broker(spark), new_run(spark)
-    polled, fetched = (tables.read(name).select("fetched_at") for name in SOURCE_FEEDS[STORIES])
-    (span,) = polled.union(fetched).agg(F.max("fetched_at") - F.min("fetched_at")).first()
     polls, fetches = map(tables.stream, SOURCE_FEEDS[STORIES])
-    patience = DAY + (span or timedelta())
-    run.wait(start_story_collector(polls, fetches, broker, run, patience=patience))
+    run.wait(start_story_collector(polls, fetches, broker, run, patience=None))
     return _collected(broker, STORIES)
 
 
@@ -82,8 +78,8 @@ def stream_ingest_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 def payload_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the feed entries that cannot become posts; return where they were and why."""
     tables, quarantine = Tables(spark, data_dir), new_table(spark, "quarantine")
-    feeds = {name: tables.read(name) for name in rejects.POST_FEEDS}
-    quarantine.replace(rejects.rejected_entries(feeds))
+    problems = rejects.feed_problems({name: tables.records(name) for name in rejects.POST_FEEDS})
+    quarantine.replace(problems.where(F.col("position").isNotNull()))
     return quarantine.read().drop("content")
 
 

@@ -1,68 +1,32 @@
-"""Learning models from the archive. The last three days are held out to judge them.
-
-Scores on the held-out posts are logged, and saved as ``held-out-scores.json`` with the model.
-"""
-
-import logging
-from collections.abc import Mapping
+"""Learning from the archive: models, a word list, a forecast and themes."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tonewatch.jobs import training
 from tonewatch.models import themes
-from tonewatch.models.classifiers import (
-    LearnedSentiment,
-    infer_topics,
-    sentiment_examples,
-    topic_examples,
-)
 from tonewatch.models.forecast import forecast_last_day
 from tonewatch.models.lexicon import learn_lexicon, with_listed_polarity
-from tonewatch.models.tagger import EntityTagger, precision_and_recall, tagger_examples
-from tonewatch.models.training import accuracy
-from tonewatch.operators.entities import named_entities
 from tonewatch.plans.common import new_table, stored_posts
-from tonewatch.schemas import HEADLINES
-from tonewatch.sources.files import Location
-from tonewatch.sources.scratch import materialize, scratch_folder
+from tonewatch.sources.scratch import scratch_folder
 from tonewatch.sources.tables import Tables
 
-_log = logging.getLogger(__name__)
-
 
 def train_sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a fast classifier on the stored labels; return its held-out predictions."""
-    examples = materialize(sentiment_examples(stored_posts(spark, data_dir)), "examples")
     folder = scratch_folder(spark, "sentiment-model")
-    model = LearnedSentiment.fit(examples.where(~F.col("held_out")))
-    model.save(folder)
-    predictions = model.classify(examples.where("held_out"))
-    _report(folder, accuracy(predictions, F.col("sentiment") == F.col("stored_sentiment")))
-    return predictions.withColumnRenamed("sentiment", "predicted_sentiment").select(
-        "record_id", "stored_sentiment", "predicted_sentiment", "confidence"
-    )
+    return training.train_sentiment(stored_posts(spark, data_dir), folder).predictions
 
 
 def train_entity_tagger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a fast tagger on the stored entities; return its held-out predictions."""
-    examples = materialize(tagger_examples(stored_posts(spark, data_dir)), "examples")
     folder = scratch_folder(spark, "entity-model")
-    tagger = EntityTagger.fit(examples.where(~F.col("held_out")))
-    tagger.save(folder)
-    held_out = examples.where("held_out")
-    predictions = materialize(named_entities(tagger.recognise(held_out), "record_id"), "tags")
-    _report(folder, precision_and_recall(predictions, named_entities(held_out, "record_id")))
-    return predictions.select("record_id", "entity", "label")
+    return training.train_entities(stored_posts(spark, data_dir), folder).predictions
 
 
 def infer_story_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give stories a news category learned from articles; also return the held-out articles."""
-    examples = materialize(topic_examples(stored_posts(spark, data_dir)), "examples")
-    predictions = infer_topics(examples)
-    articles = predictions.where(F.col("source") == HEADLINES)
-    scores = accuracy(articles, F.col("predicted_topic") == F.col("topic"))
-    _report(scratch_folder(spark, "topic-model"), scores)
-    return predictions
+    folder = scratch_folder(spark, "topic-model")
+    return training.train_topics(stored_posts(spark, data_dir), folder).predictions
 
 
 def learn_sentiment_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,8 +44,3 @@ def forecast_post_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 def discover_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What posts talk about beyond the fixed categories: typical words, volume and sentiment."""
     return themes.discover_themes(stored_posts(spark, data_dir))
-
-
-def _report(folder: Location, scores: Mapping[str, float | None]) -> None:
-    (folder / "held-out-scores.json").write_json(scores)
-    _log.info("held-out scores of %s: %s", folder.path, scores)

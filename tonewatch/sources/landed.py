@@ -15,58 +15,58 @@ from tonewatch.schemas import FEED_ENTRIES, FEED_PAYLOADS, FEED_SCHEMAS
 class Feeds(Protocol):
     """Landed requests by feed name; ``LandedJson`` and ``Tables`` both provide them."""
 
-    def read(self, name: str) -> DataFrame: ...
+    def read(self, name: str) -> DataFrame:
+        """The requests that have landed."""
+
+    def stream(self, name: str) -> DataFrame:
+        """The requests as they land."""
 
-    def stream(self, name: str) -> DataFrame: ...
+    def records(self, name: str, streaming: bool = False) -> DataFrame:
+        """All that has landed: requests, and rows with nothing but a ``corrupt_line``."""
 
 
 @dataclass(frozen=True)
 class LandedJson:
-    """Reads ``<folder>/<feed>/`` with the feed's declared schema, passing over corrupt lines."""
+    """Reads ``<folder>/<feed>/`` with the feed's declared schema.
+
+    A line is corrupt if it is no JSON object, or lacks one of the fields that describe the
+    request. A missing payload is a failed request and not corrupt.
+    """
 
     spark: SparkSession
     folder: str
 
     def read(self, name: str) -> DataFrame:
-        return _intact(self.lines(name))
+        return _intact(self.records(name))
 
     def stream(self, name: str) -> DataFrame:
-        return _intact(parse_lines(self.spark.readStream.text(f"{self.folder}/{name}"), name))
-
-    def lines(self, name: str) -> DataFrame:
-        """All lines of a feed, corrupt ones too; see ``parse_lines``."""
-        return parse_lines(self.spark.read.text(f"{self.folder}/{name}"), name)
-
-    def summary(self, name: str) -> DataFrame:
-        """One row on a feed: its lines, corrupt lines, list entries and span of time."""
-        intact = ~F.col("corrupt")
-        entries = F.when(intact, F.array_size(F.expr(FEED_ENTRIES[name])))
-        fetched_at = F.when(intact, F.col("fetched_at"))
-        return (
-            self.lines(name)
-            .select("corrupt", "request.*")
-            .agg(
-                F.lit(name).alias("feed"),
-                F.count("*").alias("lines"),
-                F.count_if("corrupt").alias("corrupt"),
-                F.coalesce(F.sum(entries), F.lit(0)).alias("entries"),
-                F.min(fetched_at).alias("first_fetched"),
-                F.max(fetched_at).alias("last_fetched"),
-            )
-        )
-
-
-def parse_lines(lines: DataFrame, feed: str) -> DataFrame:
-    """Each text ``value`` as ``line``, ``request`` and ``corrupt``.
-
-    A line is corrupt if it is no JSON object, or lacks one of the fields that describe the
-    request. A missing payload is a failed request and not corrupt.
-    """
-    parsed = with_json_object(lines, "request", F.col("value"), FEED_SCHEMAS[feed])
-    required = (n for n in parsed.schema["request"].dataType.names if n != FEED_PAYLOADS[feed])
-    corrupt = reduce(or_, (F.col("request")[name].isNull() for name in required))
-    return parsed.select(F.col("value").alias("line"), "request", corrupt.alias("corrupt"))
-
-
-def _intact(lines: DataFrame) -> DataFrame:
-    return lines.where(~F.col("corrupt")).select("request.*")
+        return _intact(self.records(name, streaming=True))
+
+    def records(self, name: str, streaming: bool = False) -> DataFrame:
+        reader = self.spark.readStream if streaming else self.spark.read
+        lines = reader.text(f"{self.folder}/{name}")
+        parsed = with_json_object(lines, "request", F.col("value"), FEED_SCHEMAS[name])
+        fields = parsed.schema["request"].dataType.names
+        required = (F.col("request")[field] for field in fields if field != FEED_PAYLOADS[name])
+        is_corrupt = reduce(or_, (field.isNull() for field in required))
+        return parsed.select(
+            F.when(~is_corrupt, F.col("request")).alias("request"),
+            F.when(is_corrupt, F.make_valid_utf8("value")).alias("corrupt_line"),
+        ).select("request.*", "corrupt_line")
+
+
+def feed_summary(feeds: Feeds, name: str) -> DataFrame:
+    """One row on a feed: its lines, corrupt lines, list entries and span of time."""
+    entries = F.when(F.col("corrupt_line").isNull(), F.array_size(F.expr(FEED_ENTRIES[name])))
+    return feeds.records(name).agg(
+        F.lit(name).alias("feed"),
+        F.count("*").alias("lines"),
+        F.count("corrupt_line").alias("corrupt"),
+        F.coalesce(F.sum(entries), F.lit(0)).alias("entries"),
+        F.min("fetched_at").alias("first_fetched"),
+        F.max("fetched_at").alias("last_fetched"),
+    )
+
+
+def _intact(records: DataFrame) -> DataFrame:
+    return records.where(F.col("corrupt_line").isNull()).drop("corrupt_line")

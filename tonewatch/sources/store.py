@@ -83,6 +83,15 @@ class Journal(_Parts):
     def __init__(self, folder: Location, schema: str | StructType):
         super().__init__(folder)
         self._schema = f"{schema if isinstance(schema, str) else schema.toDDL()}, {PART} int"
+        self._last_seen = 0
+
+    def last_part(self) -> int:
+        """A stream adds a part for every micro-batch, so the folder is listed only once."""
+        newest = self._last_seen or super().last_part()
+        while self._part(newest + 1).exists():
+            newest += 1
+        self._last_seen = newest
+        return newest
 
     def append(
         self,

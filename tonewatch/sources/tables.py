@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from itertools import chain, islice
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tonewatch.schemas import MESSAGE_SCHEMA, MESSAGE_TABLES, TABLE_SCHEMAS
 from tonewatch.sources.files import Location
@@ -37,6 +38,11 @@ class Tables:
         rows = self.spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(pattern)
         return self._spread(rows, [name]) if spread else rows
 
+    def records(self, name: str, streaming: bool = False) -> DataFrame:
+        """A feed's requests; a table has no corrupt lines."""
+        requests = self.stream(name) if streaming else self.read(name)
+        return requests.withColumn("corrupt_line", F.lit(None).cast("string"))
+
     def messages(self, names: Sequence[str] = MESSAGE_TABLES, spread: bool = False) -> DataFrame:
         """Several message tables as one scan."""
         rows = self.spark.read.schema(MESSAGE_SCHEMA).parquet(*map(self._path, names))

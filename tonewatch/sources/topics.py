@@ -3,7 +3,6 @@
 import json
 import uuid
 from collections.abc import Iterable
-from dataclasses import dataclass
 from functools import reduce
 from typing import Literal, Protocol
 
@@ -33,11 +32,12 @@ class Broker(Protocol):
         """Send rows of ``value``, ``ingest_ts`` and optionally ``headers``."""
 
 
-@dataclass(frozen=True)
 class FolderBroker:
     """One Parquet folder per topic. A micro-batch is published exactly once."""
 
-    root: Location
+    def __init__(self, root: Location):
+        self.root = root
+        self._journals: dict[str, Journal] = {}
 
     def read(self, topics: Iterable[str]) -> DataFrame:
         return reduce(DataFrame.union, (self.journal(topic).read() for topic in topics)).drop(PART)
@@ -78,7 +78,7 @@ class FolderBroker:
         journal.append(numbered, batch, {"first_offsets": first_offsets})
 
     def journal(self, topic: str) -> Journal:
-        return Journal(self.root / topic, MESSAGE_SCHEMA)
+        return self._journals.setdefault(topic, Journal(self.root / topic, MESSAGE_SCHEMA))
 
 
 def _next_offsets(journal: Journal) -> list[int]:

@@ -101,14 +101,14 @@ def start_comment_collector(
 def start_problem_reports(
     feeds: Feeds, source: str, quarantine: Location, run: Run
 ) -> list[StreamingQuery]:
-    """Append the failed requests and bad entries of a source's feeds to one folder per feed."""
+    """Append the ``feed_problems`` of a source's feeds to one folder per feed, as they land."""
 
     def start(feed: str) -> StreamingQuery:
         journal = Journal(quarantine / feed, PROBLEM_SCHEMA)
         return run.by_default_every(POLL_INTERVALS[source]).start(
             f"report-{feed}",
-            feeds.stream(feed),
-            lambda requests, batch: journal.append(feed_problems({feed: requests}), batch),
+            feeds.records(feed, streaming=True),
+            lambda records, batch: journal.append(feed_problems({feed: records}), batch),
         )
 
     return [start(feed) for feed in SOURCE_FEEDS[source]]
