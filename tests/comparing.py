@@ -1,11 +1,13 @@
 """Comparing Spark results with DuckDB's, regardless of row order and rounding noise."""
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from typing import Any
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from tonewatch.schemas import TABLE_SCHEMAS
 
@@ -24,6 +26,18 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return [tuple(row.values()) for row in frame.toArrow().to_pylist()]
 
 
+def values_of(frame: DataFrame, column: Column | str, order: str = "n") -> list:
+    """One column as plain values, in the given order."""
+    return [value for _, value in sorted(rows_of(frame.select(order, column).toDF("a", "b")))]
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The text of the physical plan."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
 def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]):
     actual, expected = (
         sorted(rows_of(rows) if isinstance(rows, DataFrame) else rows, key=_sort_key)

@@ -4,13 +4,14 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from tonewatch.session import build_session
+from tonewatch.operators.skew import ROWS_PER_TASK_SETTING
+from tonewatch.session import build_session, configured
 from tonewatch.sources.files import Location
 from tonewatch.sources.topics import FolderBroker
 from tonewatch.streaming.run import Run
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.master": "local[4]",
@@ -24,6 +25,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.session.timeZone": "America/St_Johns",
     }
     session = build_session("tests", settings)
+    if session.conf.get("spark.checkpoint.dir", None) is None:
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("scratch")))
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -39,6 +42,13 @@ def folder(spark: SparkSession, tmp_path) -> Location:
     return Location(spark, str(tmp_path))
 
 
+@pytest.fixture
+def tiny_tasks(spark: SparkSession) -> Iterator[None]:
+    """Makes any key with more than three rows a hot one."""
+    with configured(spark, {ROWS_PER_TASK_SETTING: "3"}):
+        yield
+
+
 @pytest.fixture
 def broker(folder: Location) -> FolderBroker:
     return FolderBroker(folder / "topics")
