@@ -13,12 +13,12 @@ ENTITY_MODEL = "en_core_web_sm"
 
 def transformer_classifier(model: str = SENTIMENT_MODEL, batch_size: int = 32) -> PythonClassifier:
     """A transformer model, by its hub name or by a folder that every worker can read."""
-    return PythonClassifier(partial(_load_transformer, model, batch_size), batch_size)
+    return PythonClassifier(partial(load_transformer, model, batch_size), batch_size)
 
 
 def spacy_recogniser(model: str = ENTITY_MODEL) -> PythonRecogniser:
     """A spaCy pipeline, by its package name or by a folder that every worker can read."""
-    return PythonRecogniser(partial(_load_spacy, model))
+    return PythonRecogniser(partial(load_spacy, model))
 
 
 def has_transformers() -> bool:
@@ -29,7 +29,7 @@ def has_spacy() -> bool:
     return find_spec("spacy") is not None
 
 
-def _load_transformer(model: str, batch_size: int) -> Any:
+def load_transformer(model: str, batch_size: int) -> Any:
     import transformers
 
     return transformers.pipeline(
@@ -37,7 +37,7 @@ def _load_transformer(model: str, batch_size: int) -> Any:
     )
 
 
-def _load_spacy(model: str) -> Any:
+def load_spacy(model: str) -> Any:
     import spacy
 
     return spacy.load(model)

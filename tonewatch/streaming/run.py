@@ -22,6 +22,9 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the state's rows would cost a lookup before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # To allow chains of stateful operators, Spark judges lateness by a watermark that is one batch
+    # old. Each query here has at most one, so it can judge by all the batches before the current.
+    "spark.sql.streaming.statefulOperator.allowMultiple": "false",
 }
 
 # Outside append mode a batch without data emits nothing; closed windows leave with the next one.
@@ -50,7 +53,6 @@ class Run:
         handle: BatchHandler,
         mode: str = "append",
         cache: bool = False,
-        settings: Mapping[str, str] | None = None,
     ) -> StreamingQuery:
         """Pass each micro-batch to ``handle``; ``cache`` it if that reads it more than once."""
         metadata = self.checkpoint / name / "metadata"
@@ -70,9 +72,8 @@ class Run:
             finally:
                 rows.unpersist()
 
-        settings = {**({} if mode == "append" else _SKIP_EMPTY_BATCHES), **(settings or {})}
         writer = stream.writeStream.outputMode(mode).foreachBatch(handle_batch)
-        return self._launch(name, writer, settings)
+        return self._launch(name, writer, {} if mode == "append" else _SKIP_EMPTY_BATCHES)
 
     def start_files(
         self,

@@ -37,10 +37,6 @@ _LATE_SCHEMA = """
     msg_partition int, msg_offset bigint, id string, source string, ingest_ts timestamp,
     arrived_at timestamp, window_start timestamp, cutoff timestamp"""
 
-# To allow chains of stateful operators, Spark judges lateness by a watermark that is one batch
-# old. This job has a single one, and judges by all the batches before the current.
-_CURRENT_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
-
 _log = logging.getLogger(__name__)
 
 
@@ -112,7 +108,7 @@ def start_window_job(
             rows.where(is_update).select(*METRIC_FIELDS).show(PREVIEW_ROWS, truncate=False)
 
     is_reread = preview or late is not None
-    queries = [run.start("windows", stream, publish, "update", is_reread, _CURRENT_WATERMARK)]
+    queries = [run.start("windows", stream, publish, "update", cache=is_reread)]
     if preview:
         # Spark's console sink would first collect each whole batch in one process.
         shown = valid_posts(messages, _PREVIEW_FIELDS).select(*_PREVIEW_FIELDS)
