@@ -1,11 +1,11 @@
 import random
-import statistics
 from itertools import pairwise
 
 import pytest
 
-from tests.builders import archive, at, message, messages, post
+from tests.builders import at, message, messages, post
 from tests.comparing import assert_same_rows, rows_of
+from tonewatch.functions.time import MINUTE
 from tonewatch.operators import monitoring
 
 
@@ -69,26 +69,8 @@ def test_the_backlog_waits_only_for_published_posts_with_text():
     )
 
 
-def test_failures_do_not_pull_the_confidence_down():
-    failed = {"sentiment": "unknown", "confidence": 0.0}
-    answered = {"sentiment": "positive", "confidence": 0.8}
-    posts = archive(failed, {"confidence": 0.1}, answered, answered, failed | {"source": "web"})
-    assert_same_rows(
-        monitoring.model_health(posts),
-        [(at(0), "youtube", 4, 1, 1, 0.25, 0.8, 0.8), (at(0), "web", 1, 1, 0, 1.0, None, None)],
-    )
-
-
-def test_the_median_confidence_is_exact():
-    draw = random.Random(0)
-    choices = [0.0, 0.5, 0.50001, 0.50002, 0.75, 1.0]
-    groups = {f"source {n}": draw.choices(choices, k=1 + n % 9) for n in range(60)}
-    posts = [
-        {"source": source, "sentiment": "positive", "confidence": value}
-        for source, values in groups.items()
-        for value in values
-    ]
-    assert_same_rows(
-        monitoring.model_health(archive(*posts)).select("source", "median_confidence"),
-        [(source, statistics.median(values)) for source, values in groups.items()],
-    )
+def test_a_longer_wait_loses_fewer_posts():
+    arrivals = {0: [post("clock", 7), post("same batch", 0)], 1: [post("a", 4), post("b", 5)]}
+    sent = (row | {"arrived_at": at(minute)} for minute in arrivals for row in arrivals[minute])
+    losses = monitoring.lateness_losses(messages(*sent), [2 * MINUTE, 3 * MINUTE])
+    assert_same_rows(losses, [(120.0, 4, 1, 0.25), (180.0, 4, 0, 0.0)])

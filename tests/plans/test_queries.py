@@ -52,6 +52,7 @@ STATEMENTS = {
     messages.lost_offsets: messages_sql.OFFSET_GAPS,
     messages.producer_silences: messages_sql.SILENCES,
     messages.enrichment_backlog: messages_sql.ENRICHMENT_BACKLOG,
+    messages.lateness_losses: messages_sql.LOSSES_BY_LATENESS,
     enrichment.prepare_model_input: enrichment_sql.MODEL_INPUTS,
     enrichment.classify_sentiment: enrichment_sql.WORD_LIST_LABELS,
     enrichment.classify_with_fallback: enrichment_sql.BRITTLE_MODEL_LABELS,
@@ -59,6 +60,7 @@ STATEMENTS = {
     enrichment.enrich_custom_models: enrichment_sql.EXAMPLE_MODEL_ANNOTATIONS,
     enrichment.reenrich_archive: enrichment_sql.REENRICHED_POSTS,
     enrichment.model_health: enrichment_sql.MODEL_HEALTH,
+    enrichment.word_list_agreement: enrichment_sql.WORD_LIST_AGREEMENT,
     entities.entity_sentiment: entities_sql.ENTITY_TONES,
     entities.leading_entities_daily: entities_sql.LEADING_ENTITIES,
     entities.trending_entities: entities_sql.TRENDING_ENTITIES,
@@ -78,6 +80,7 @@ STATEMENTS = {
     history.archive_first_seen: history_sql.FIRST_DELIVERIES,
     history.posts_unseen: history_sql.UNSEEN_POSTS,
     history.merge_posts_into_archive: history_sql.MERGED_POSTS,
+    history.sentiment_windows: live_sql.WINDOW_METRICS,
     history.backfill_window_metrics: history_sql.STORED_WINDOW_METRICS,
     history.backfill_windows_by_created_time: history_sql.WINDOW_METRICS_BY_CREATION,
     history.rollup_window_metrics: history_sql.ROLLED_UP_METRICS,

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tonewatch.functions.evaluation import computed_once
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
 
@@ -19,8 +21,7 @@ def with_json_object(rows: DataFrame, name: str, value: Column, schema: str) ->
     text = value.cast("string")
     listed = F.when(F.is_valid_utf8(text), F.concat(F.lit("["), text, F.lit(",{}]")))
     parsed = F.from_json(listed, f"array<struct<{schema}>>", _STRICT)
-    # Filters are not pushed through a generator, so they cannot make the parse run again.
-    once = rows.withColumn(name, F.explode(F.array(parsed)))
+    once = rows.withColumn(name, computed_once(parsed))
     return once.withColumn(name, F.when(F.array_size(name) == 2, F.get(name, 0)))
 
 
@@ -58,7 +59,7 @@ def with_json_fields(rows: DataFrame, text: Column) -> DataFrame:
     as text, "1" and 1 would look alike, so every string is first marked with a leading ``s``.
     """
     marked = F.from_json(F.regexp_replace(text, _STRING_LITERAL, '"s$1"'), "map<string,string>")
-    backwards = rows.withColumn("_entries", F.explode(F.array(F.reverse(F.map_entries(marked)))))
+    backwards = rows.withColumn("_entries", computed_once(F.reverse(F.map_entries(marked))))
     last_of_key = F.filter(
         "_entries", lambda entry, i: F.array_position("_entries.key", entry["key"]) == i + 1
     )

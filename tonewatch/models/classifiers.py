@@ -21,14 +21,10 @@ class LearnedSentiment(LearnedModel):
     def fit(cls, examples: DataFrame) -> "LearnedSentiment":
         """Learn from rows of ``model_input`` and ``stored_sentiment``."""
         labelled = _with_opinion_terms(examples).withColumnRenamed("stored_sentiment", "target")
-        return cls(TermClassifier.fit(labelled, buckets=1 << 17, regularisation=1e-3))
+        return cls(TermClassifier.fit(labelled, (POSITIVE, NEGATIVE), 1 << 17, smoothing=0.3))
 
     def classify(self, inputs: DataFrame) -> DataFrame:
-        """A model that had no examples calls every text a tie, which counts as positive."""
-        verdict = {
-            "sentiment": F.coalesce("predicted", F.lit(POSITIVE)),
-            "confidence": F.coalesce("probability", F.lit(0.5)),
-        }
+        verdict = {"sentiment": F.col("predicted"), "confidence": F.col("probability")}
         predictions = self.classifier.predict(_with_opinion_terms(inputs))
         return predictions.withColumns(verdict).drop("predicted", "probability")
 
@@ -38,9 +34,11 @@ class LearnedTopics(LearnedModel):
 
     @classmethod
     def fit(cls, articles: DataFrame) -> "LearnedTopics":
-        """Learn from rows of ``text`` and ``topic``."""
+        """Learn from rows of ``text`` and a ``topic`` among the news categories."""
         examples = articles.select(words("text").alias("terms"), F.col("topic").alias("target"))
-        return cls(TermClassifier.fit(examples, buckets=1 << 16, regularisation=1e-3))
+        found = examples.where(F.col("target").isin(*CATEGORIES)).select("target").distinct()
+        topics = sorted(topic for (topic,) in found.collect())
+        return cls(TermClassifier.fit(examples, topics or [None], 1 << 16, smoothing=0.01))
 
     def predict(self, posts: DataFrame) -> DataFrame:
         """Add ``predicted_topic``, which is null if there was no article to learn from."""

@@ -31,7 +31,7 @@ class EntityTagger(LearnedModel):
         )
         target = F.coalesce(F.get(annotated, 0)["label"], F.lit(_NO_ENTITY)).alias("target")
         spans = _candidate_spans(examples, "entities").select("terms", target)
-        return cls(TermClassifier.fit(spans, buckets=1 << 16, regularisation=1e-4, iterations=20))
+        return cls(TermClassifier.fit(spans, (_NO_ENTITY, *KEPT_LABELS), 1 << 17, smoothing=0.05))
 
     def recognise(self, inputs: DataFrame) -> DataFrame:
         return recognise_spans(inputs, self._likely_spans)

@@ -15,6 +15,11 @@ from tonewatch.sources.scratch import materialize
 # HTML tags, character references and links.
 _MARKUP = r"<[^<>]*>|&#?\w+;|https?://\S+"
 
+# Online learning takes so many steps, each on a mini-batch. Together they amount to one pass over
+# the posts, or to more where that would make the mini-batches smaller than this.
+_STEPS = 16
+_LEAST_MINI_BATCH = 8000
+
 
 def discover_themes(
     posts: DataFrame, themes: int = 10, words_shown: int = 10, seed: int = 0
@@ -75,9 +80,9 @@ def _assign_themes(
 ) -> DataFrame:
     bags = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features", binary=True)
     documents = bags.transform(texts)
-    model = LDA(k=themes, maxIter=20, subsamplingRate=0.2, learningOffset=1.0, seed=seed).fit(
-        documents
-    )
+    rate = min(1.0, max(1 / _STEPS, _LEAST_MINI_BATCH / texts.count()))
+    estimator = LDA(k=themes, maxIter=_STEPS, subsamplingRate=rate, learningOffset=1.0, seed=seed)
+    model = estimator.fit(documents)
     described = model.describeTopics(words_shown).orderBy("topic").collect()
     typical_words = [[vocabulary[term] for term in theme.termIndices] for theme in described]
     mixtures = model.transform(documents).withColumn("mix", vector_to_array("topicDistribution"))

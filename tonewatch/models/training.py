@@ -1,14 +1,16 @@
 """What the learned models share: the split of the archive and a classifier over terms."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tonewatch.functions.evaluation import computed_once
 from tonewatch.functions.time import utc_date
 from tonewatch.operators.dedup import first_stored
 from tonewatch.sources.files import Location
@@ -34,63 +36,46 @@ def accuracy(rows: DataFrame, is_right: Column) -> Scores:
 
 @dataclass(frozen=True)
 class TermClassifier:
-    """Logistic regression on which ``terms`` a row has.
+    """Naive Bayes on which ``terms`` a row has.
 
-    Terms are hashed into a fixed number of buckets, so the model's size does not depend on the
-    data. With fewer than two classes there is nothing to learn and no ``model``.
+    Training is one pass that sums counts within each task. Terms are hashed into a fixed number
+    of buckets, so the model's size does not depend on the data.
     """
 
-    classes: tuple[str, ...]
-    model: LogisticRegressionModel | None
+    classes: tuple[str | None, ...]
+    model: NaiveBayesModel
 
     @classmethod
     def fit(
-        cls, examples: DataFrame, buckets: int, regularisation: float, iterations: int = 15
+        cls, examples: DataFrame, classes: Sequence[str | None], buckets: int, smoothing: float
     ) -> "TermClassifier":
-        """Learn from rows of ``terms`` and a ``target``, which has only a few values."""
-        # Fitting takes several passes before its first iteration; terms are made only once.
-        hashed = _hashed(examples, buckets).select("target", "features").persist()
-        try:
-            classes = sorted(name for (name,) in hashed.select("target").distinct().collect())
-            if len(classes) < 2:
-                return cls(tuple(classes), None)
-            index = F.array_position(F.lit(classes), F.col("target")) - 1
-            regression = LogisticRegression(
-                maxIter=iterations, regParam=regularisation, standardization=False
-            )
-            return cls(tuple(classes), regression.fit(hashed.withColumn("label", index)))
-        finally:
-            hashed.unpersist()
+        """Learn from rows of ``terms`` and a ``target`` among the ``classes``."""
+        index = F.array_position(_as_array(classes), F.col("target")) - 1
+        # The model numbers only the classes that it meets, so each gets an example without terms.
+        blanks = examples.sparkSession.range(len(classes), numPartitions=1).select(F.array(), "id")
+        labelled = examples.select("terms", index.alias("label")).union(blanks)
+        estimator = NaiveBayes(smoothing=smoothing, rawPredictionCol="", predictionCol="")
+        return cls(tuple(classes), estimator.fit(_hashed(labelled, buckets)))
 
     @classmethod
     def load(cls, folder: Location) -> "TermClassifier":
         classes = tuple((folder / "classes.json").read_json())
-        weights = (folder / "weights").path
-        return cls(classes, LogisticRegressionModel.load(weights) if len(classes) > 1 else None)
+        return cls(classes, NaiveBayesModel.load((folder / "weights").path))
 
     def save(self, folder: Location) -> None:
         """Write the model to a new folder."""
-        if self.model is not None:
-            self.model.save((folder / "weights").path)
+        self.model.save((folder / "weights").path)
         (folder / "classes.json").write_json(self.classes)
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Replace ``terms`` by the ``predicted`` class and its ``probability``.
-
-        Both are null if there were no examples at all.
-        """
-        if self.model is None:
-            scored, index = rows, F.lit(0)
-            probability = F.lit(1.0 if self.classes else None).cast("double")
-        else:
-            scored = self.model.transform(_hashed(rows, self.model.numFeatures))
-            index = F.col("prediction").cast("int")
-            probability = F.array_max(vector_to_array("probability"))
-        return scored.select(
-            *(name for name in rows.columns if name != "terms"),
-            F.get(F.lit(list(self.classes)).cast("array<string>"), index).alias("predicted"),
-            probability.alias("probability"),
-        )
+        """Replace ``terms`` by the ``predicted`` class and its ``probability``."""
+        kept = [name for name in rows.columns if name != "terms"]
+        scored = self.model.transform(_hashed(rows, self.model.numFeatures))
+        chances = computed_once(vector_to_array("probability")).alias("_chances")
+        best = F.array_max("_chances")
+        index = (F.array_position("_chances", best) - 1).cast("int")
+        predicted = F.get(_as_array(self.classes), index).alias("predicted")
+        return scored.select(*kept, chances).select(*kept, predicted, best.alias("probability"))
 
 
 @dataclass(frozen=True)
@@ -107,6 +92,10 @@ class LearnedModel:
         self.classifier.save(folder)
 
 
+def _as_array(classes: Sequence[str | None]) -> Column:
+    return F.lit(list(classes)).cast("array<string>")
+
+
 def _hashed(rows: DataFrame, buckets: int) -> DataFrame:
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=buckets, binary=True)
     return hashing.transform(rows)

@@ -55,7 +55,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     merges = []
     links = materialize(links, "links")
     while not merges or not links.isEmpty():
-        merged = materialize(_merge_targets(_both_ways(links), seed=len(merges)), "merges")
+        merged = materialize(_merge_targets(links, seed=f"pass {len(merges)}"), "merges")
         hubs = HotKeys.from_sizes(merged, ["node"], "neighbours")
         merges.append(merged.drop("neighbours"))
         links = materialize(_contract(links, merges[-1], hubs), "links")
@@ -124,12 +124,12 @@ def _is_unsettled(size: int, damping: float, tolerance: float) -> Column:
     return F.abs(F.col("plain") - F.col("previous")) > allowed
 
 
-def _merge_targets(arcs: DataFrame, seed: int) -> DataFrame:
+def _merge_targets(links: DataFrame, seed: str) -> DataFrame:
     own, other = (
         F.struct(F.xxhash64(F.lit(seed), name).alias("hash"), F.col(name).alias("target"))
         for name in ("node", "other")
     )
-    return arcs.groupBy("node").agg(
+    return _both_ways(links).groupBy("node").agg(
         F.min(F.least(own, other))["target"].alias("target"), F.count("*").alias("neighbours")
     )
 

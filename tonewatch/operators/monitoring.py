@@ -1,4 +1,4 @@
-"""The health of the topics, the collectors and the sentiment model."""
+"""The health of the topics and of the jobs that write them."""
 
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
@@ -6,7 +6,6 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tonewatch.functions.measures import UNKNOWN
 from tonewatch.functions.time import HOUR, MINUTE, floor_time, micros, seconds_between
 from tonewatch.operators.enrich import prepare_inputs
 from tonewatch.operators.messages import decode, valid_posts
@@ -21,7 +20,7 @@ from tonewatch.schemas import (
 )
 from tonewatch.sources.scratch import materialize
 
-_MEDIAN_BINS = 4096
+LATENESS_CHOICES = (0 * MINUTE, 2 * MINUTE, 10 * MINUTE, HOUR, 6 * HOUR)
 
 
 def topic_liveness(messages: DataFrame, required: Mapping[str, bool]) -> DataFrame:
@@ -151,54 +150,36 @@ def enrichment_backlog(raw: DataFrame, enriched: DataFrame, size: timedelta = WI
     )
 
 
-def model_health(posts: DataFrame) -> DataFrame:
-    """Failures, missing labels and the confidence of real answers, per hour and source."""
-    group = ["hour_start", "source"]
-    answered = F.when(F.col("sentiment") != UNKNOWN, F.col("confidence"))
-    counts = posts.groupBy(
-        floor_time("ingest_ts", HOUR).alias("hour_start"), "source", answered.alias("value")
-    ).agg(
-        F.count("*").alias("rows"),
-        F.count_if(F.col("sentiment") == UNKNOWN).alias("failed"),
-        F.count_if(F.col("sentiment").isNull()).alias("unlabelled"),
-    )
-    counts = materialize(counts, "confidence-counts")
-    hours = counts.groupBy(*group).agg(
-        F.sum("rows").alias("posts"),
-        F.sum("failed").alias("failed"),
-        F.sum("unlabelled").alias("unlabelled"),
-        (F.sum("failed") / F.sum("rows")).alias("failure_rate"),
-        F.min("value").alias("min_confidence"),
-    )
-    medians = _exact_medians(counts.where(F.col("value").isNotNull()), group)
-    return hours.join(medians.withColumnRenamed("median", "median_confidence"), group, "left")
-
-
-def _exact_medians(counts: DataFrame, group: Sequence[str]) -> DataFrame:
-    """The median per group of a ``value`` between 0 and 1 that occurs in so many ``rows``.
+def lateness_losses(
+    messages: DataFrame,
+    choices: Sequence[timedelta] = LATENESS_CHOICES,
+    trigger: timedelta = MINUTE,
+    size: timedelta = WINDOW,
+) -> DataFrame:
+    """How many posts the window job would drop with each choice of allowed lateness.
 
-    The built-in median holds a group's distinct values in memory. Here a histogram finds the
-    bins that hold the middle ranks, and only the values in those bins are sorted.
+    The job is taken to read what has arrived once per ``trigger``. Posts are counted per batch and
+    window first, so the work after the scan grows with time and not with traffic.
     """
-    binned = counts.select(
-        *group, "value", "rows", F.floor(F.col("value") * _MEDIAN_BINS).alias("bin")
-    )
-    of_group = Window.partitionBy(*group)
-    through, total = F.col("through"), F.col("total")
-    holds_middle = (2 * (through - F.col("rows")) <= total) & (total <= 2 * through)
-    middle_bins = (
-        binned.groupBy(*group, "bin")
-        .agg(F.sum("rows").alias("rows"))
-        .withColumn("through", F.sum("rows").over(of_group.orderBy("bin")))
-        .withColumn("total", F.sum("rows").over(of_group))
-        .where(holds_middle)
-        .select(*group, "bin", "total", (through - F.col("rows")).alias("below"))
+    batch = floor_time("arrived_at", trigger).alias("batch")
+    window_end = (F.unix_micros(floor_time("ingest_ts", size)) + micros(size)).alias("window_end")
+    counts = (
+        valid_posts(messages)
+        .groupBy(batch, window_end)
+        .agg(F.count("*").alias("posts"), F.max(F.unix_micros("ingest_ts")).alias("newest"))
     )
-    in_bin = Window.partitionBy(*group, "bin").orderBy("value")
+    counts = materialize(counts, "posts-per-batch")
+    earlier = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
+    clocks = counts.groupBy("batch").agg(F.max(F.max("newest")).over(earlier).alias("clock"))
+    lateness = F.explode(F.lit([micros(choice) for choice in choices])).alias("lateness")
+    is_late = F.col("window_end") <= F.col("clock") - F.col("lateness")
     return (
-        binned.join(middle_bins, [*group, "bin"])
-        .withColumn("through", F.col("below") + F.sum("rows").over(in_bin))
-        .where(holds_middle)
-        .groupBy(*group)
-        .agg(F.avg("value").alias("median"))
+        counts.join(clocks, "batch")
+        .select("*", lateness)
+        .groupBy((F.col("lateness") / 1e6).alias("lateness_seconds"))
+        .agg(
+            F.sum("posts").alias("posts"),
+            F.sum(F.when(is_late, F.col("posts")).otherwise(0)).alias("dropped"),
+        )
+        .withColumn("dropped_share", F.col("dropped") / F.col("posts"))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tonewatch.functions.text import preview_line
 from tonewatch.models import examples, pretrained
 from tonewatch.models.callables import PythonClassifier, PythonRecogniser
-from tonewatch.operators import monitoring
+from tonewatch.operators import model_quality
 from tonewatch.operators.enrich import (
     MODEL_INPUT_LIMIT,
     Enricher,
@@ -127,7 +127,13 @@ def reenrich_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failures, missing labels and confidence of the sentiment model, per hour and source."""
-    return monitoring.model_health(stored_posts(spark, data_dir))
+    return model_quality.model_health(stored_posts(spark, data_dir))
+
+
+def word_list_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the word list repeats the stored labels, by source and by how sure it is."""
+    posts = stored_posts(spark, data_dir, spread=True)
+    return model_quality.model_agreement(posts, word_list_classifier(Tables(spark, data_dir)))
 
 
 def _raw_inputs(tables: Tables) -> DataFrame:

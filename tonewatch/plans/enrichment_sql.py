@@ -54,3 +54,11 @@ MODEL_HEALTH = f"""
            min(confidence) FILTER (sentiment <> 'unknown') AS min_confidence,
            median(confidence) FILTER (sentiment <> 'unknown') AS median_confidence
     FROM post_archive GROUP BY hour_start, source"""
+
+_LABELLED = """(
+    SELECT *, sentiment AS stored FROM post_archive WHERE sentiment IN ('positive', 'negative'))"""
+
+WORD_LIST_AGREEMENT = f"""
+    SELECT source, floor(confidence * 10) / 10 AS confidence_from, count(*) AS posts,
+           count(*) FILTER (sentiment = stored) AS agreed, agreed / posts AS agreement
+    FROM {classified(_LABELLED)} GROUP BY source, confidence_from"""

@@ -39,6 +39,12 @@ def merge_posts_into_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.select("source", "id", "action", *version)
 
 
+def sentiment_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five-minute metrics of the enriched topic as one batch, which drops nothing as late."""
+    enriched = stored_messages(spark, data_dir, "enriched_messages")
+    return window_metrics(valid_posts(enriched, ["sentiment", "confidence"]))
+
+
 def backfill_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute the five-minute metrics from all stored posts into a table partitioned by day."""
     output = scratch_folder(spark, "window-metrics")

@@ -95,3 +95,8 @@ def enrichment_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = stored_messages(spark, data_dir, "raw_messages")
     enriched = stored_messages(spark, data_dir, "enriched_messages")
     return monitoring.enrichment_backlog(raw, enriched)
+
+
+def lateness_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many posts the window job would drop if it waited from no time at all to six hours."""
+    return monitoring.lateness_losses(stored_messages(spark, data_dir, "enriched_messages"))

@@ -89,3 +89,17 @@ ENRICHMENT_BACKLOG = f"""
     SELECT *, sum(published - done) OVER (PARTITION BY source ORDER BY window_start)::BIGINT
                   AS backlog
     FROM windows"""
+
+LOSSES_BY_LATENESS = f"""
+    WITH arrivals AS (
+        SELECT ingest_ts, {floor_time("arrived_at", 60)} AS batch,
+               {floor_time("ingest_ts", 300)} + INTERVAL 5 MINUTE AS closes
+        FROM {valid_posts("enriched_messages")}),
+    clocked AS (
+        SELECT closes, max(ingest_ts) OVER (
+            ORDER BY batch GROUPS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS clock
+        FROM arrivals)
+    SELECT waited::DOUBLE AS lateness_seconds, count(*) AS posts,
+           count(*) FILTER (closes + to_seconds(waited) <= clock) AS dropped,
+           dropped / posts AS dropped_share
+    FROM (SELECT *, unnest([0, 120, 600, 3600, 21600]) AS waited FROM clocked) GROUP BY waited"""

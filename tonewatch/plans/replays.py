@@ -47,7 +47,10 @@ def stream_late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_windows_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop the window job in the middle of its busiest window, resume, and return the totals."""
+    """Stop the window job in the middle of its busiest window, resume, and return the totals.
+
+    A last launch finds no new message and must change nothing.
+    """
     times = Tables(spark, data_dir).read("enriched_messages")
     sizes = times.groupBy(F.unix_micros(floor_time("ingest_ts", WINDOW)).alias("start")).count()
     busiest = sizes.orderBy(F.desc("count"), "start").limit(1).select("start").scalar()
@@ -57,6 +60,7 @@ def stream_windows_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     broker, run = new_broker(spark), new_run(spark)
     for _ in replay:
         run.wait(start_window_job(replay.stream(), broker, run))
+    run.wait(start_window_job(replay.stream(), broker, run))
     return published_metrics(broker)
 
 

@@ -109,8 +109,9 @@ class Journal(_Parts):
         return self.spark.read.schema(self._schema).parquet(self.folder.path)
 
     def stream(self, after_part: int = 0) -> DataFrame:
-        """Parts as they appear, without those up to ``after_part``."""
-        rows = self.spark.readStream.schema(self._schema).parquet(self.folder.make_folder().path)
+        """Parts as they appear, without those up to ``after_part`` or removed by retention."""
+        reader = self.spark.readStream.schema(self._schema).option("ignoreMissingFiles", "true")
+        rows = reader.parquet(self.folder.make_folder().path)
         return rows.where(F.col(PART) > after_part).drop(PART)
 
 
