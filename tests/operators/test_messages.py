@@ -65,9 +65,10 @@ def test_a_mistyped_field_is_null_and_leaves_the_others(values):
     assert rows_of(decoded) == [expected(*row) for row in values]
 
 
-def test_words_that_name_special_numbers_are_no_confidence():
-    sent = messages(*(message({"confidence": word}) for word in ("NaN", "Infinity", "-INF", "0.5")))
-    assert values_of(decode(sent, ["confidence"]), "confidence", "msg_offset") == [None] * 4
+def test_only_a_finite_number_is_a_confidence():
+    values = ['"NaN"', '"Infinity"', '"-INF"', '"0.5"', "-1e999"]
+    sent = messages(*(message(f'{{"confidence": {value}}}') for value in values))
+    assert values_of(decode(sent, ["confidence"]), "confidence", "msg_offset") == [None] * 5
 
 
 def test_other_values_in_a_string_field_give_their_json_text():
@@ -78,10 +79,11 @@ def test_other_values_in_a_string_field_give_their_json_text():
 
 def test_entity_lists_keep_their_order_and_null_parts():
     listed = [{"text": "B", "label": None}, None, {"text": "A", "label": "ORG"}]
-    sent = messages(*(message({"entities": one, "id": "1"}) for one in (listed, [], None, "x", {})))
+    mistyped = [None, "x", {}, [1, {"id": "inner"}], [["a"], "b"]]
+    sent = messages(*(message({"entities": one, "id": "1"}) for one in (listed, [], *mistyped)))
     decoded = decode(sent, ["entities", "id"])
-    assert values_of(decoded, "entities", "msg_offset") == [listed, [], None, None, None]
-    assert values_of(decoded, "id", "msg_offset") == ["1"] * 5
+    assert values_of(decoded, "entities", "msg_offset") == [listed, [], *[None] * 5]
+    assert values_of(decoded, "id", "msg_offset") == ["1"] * 7
 
 
 def test_a_valid_post_has_an_id_and_a_source_even_if_empty():

@@ -80,7 +80,7 @@ STATEMENTS = {
     history.archive_first_seen: history_sql.FIRST_DELIVERIES,
     history.posts_unseen: history_sql.UNSEEN_POSTS,
     history.merge_posts_into_archive: history_sql.MERGED_POSTS,
-    history.sentiment_windows: live_sql.WINDOW_METRICS,
+    history.sentiment_windows: history_sql.TOPIC_WINDOW_METRICS,
     history.backfill_window_metrics: history_sql.STORED_WINDOW_METRICS,
     history.backfill_windows_by_created_time: history_sql.WINDOW_METRICS_BY_CREATION,
     history.rollup_window_metrics: history_sql.ROLLED_UP_METRICS,
@@ -99,7 +99,7 @@ STATEMENTS = {
     live.stream_enrichment_lag: live_sql.ENRICHMENT_LAGS,
     replays.stream_window_updates: replays_sql.UPDATES_PER_DELIVERY,
     replays.stream_late_messages: replays_sql.LATE_MESSAGES,
-    replays.stream_windows_restart: live_sql.WINDOW_METRICS,
+    replays.stream_windows_restart: replays_sql.UNINTERRUPTED_METRICS,
     replays.stream_ingest_headlines: replays_sql.HEADLINES_BY_RUN,
     replays.stream_enrich_from_latest: replays_sql.LABELS_BY_RUN,
 }

@@ -19,6 +19,14 @@ def test_offsets_continue_without_gaps_or_repeats(broker):
     assert lost_offsets(published).isEmpty()
 
 
+def test_a_backlog_can_be_read_in_bounded_batches(broker, run):
+    broker.publish("news", messages(*map(message, "abcdef")).coalesce(1).repartition(3))
+    sizes = []
+    stream = broker.stream(["news"], run.checkpoint, maxFilesPerTrigger="1")
+    run.wait([run.start("sizes", stream, lambda rows, batch: sizes.append(rows.count()))])
+    assert sizes == [2, 2, 2]
+
+
 @pytest.mark.parametrize(("user", "password"), [(None, None), (USER, ""), (None, PASSWORD)])
 def test_no_login_without_both_user_and_password(spark, user, password):
     assert KafkaBroker(spark, SERVERS, user, password).connection_options() == {

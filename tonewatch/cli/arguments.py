@@ -71,6 +71,13 @@ def _subscription(command: ArgumentParser) -> None:
         default="earliest",
         help="where to begin when the checkpoint is new (default: %(default)s)",
     )
+    command.add_argument(
+        "--source-option",
+        action="append",
+        default=[],
+        type=setting,
+        help="KEY=VALUE for Spark's source, such as maxOffsetsPerTrigger or maxBytesPerTrigger",
+    )
     _trigger(command)
 
 
@@ -108,7 +115,7 @@ def _models(command: ArgumentParser) -> None:
 
 def _stamping(command: ArgumentParser) -> None:
     command.add_argument(
-        "--keep-times", action="store_true", help="keep the raw messages' times, as for a replay"
+        "--keep-times", action="store_true", help="keep the raw messages' times (not on Kafka)"
     )
 
 

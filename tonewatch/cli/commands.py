@@ -181,7 +181,8 @@ def _run(spark: SparkSession, args: Namespace) -> Run:
 
 
 def _subscribe(spark: SparkSession, args: Namespace, *topics: str) -> DataFrame:
-    return _broker(spark, args).stream(topics, Location(spark, args.checkpoint), args.start)
+    checkpoint, options = Location(spark, args.checkpoint), dict(args.source_option)
+    return _broker(spark, args).stream(topics, checkpoint, args.start, **options)
 
 
 def _enricher(spark: SparkSession, args: Namespace) -> Enricher:

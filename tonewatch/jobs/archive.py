@@ -24,11 +24,12 @@ def replay_onto_raw_topics(posts: DataFrame, broker: Broker) -> None:
 class CurrentPosts:
     """A table with the latest version of every post, partitioned by that version's date.
 
-    Each row names the ``load`` that last changed it, and that load's ``action`` on it.
+    Each row names the ``load`` that last changed it, and that load's ``action`` on it. Ask for
+    ``rebalance`` if the posts span many months.
     """
 
-    def __init__(self, folder: Location):
-        self.table = Table(folder, partition_by="ingest_date")
+    def __init__(self, folder: Location, rebalance: bool = False):
+        self.table = Table(folder, partition_by="ingest_date", rebalance=rebalance)
 
     def load_archive(self, posts: DataFrame) -> None:
         """Start the table afresh from stored deliveries."""

@@ -53,7 +53,7 @@ def backfill_window_metrics(
     """Recompute the metrics of the given days, by default all, and leave other days as they are."""
     if days is not None:
         posts = posts.where(reduce(or_, map(_is_ingested_on, days), F.lit(False)))
-    table = Table(output, partition_by="window_date")
+    table = Table(output, partition_by="window_date", rebalance=True)
     table.replace(with_window_date(window_metrics(posts)), days)
     return table
 

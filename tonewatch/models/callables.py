@@ -2,7 +2,7 @@
 
 The caller passes a function that loads the model. Only that function is sent to the cluster, and
 each worker process calls it once, when it first has a text to annotate. An error while loading
-fails the job.
+fails the job. Equal texts in one batch are annotated once.
 """
 
 import uuid
@@ -92,7 +92,8 @@ def _with_results(
 ) -> DataFrame:
     @F.arrow_udf(from_arrow_type(kind))
     def run_model(texts: pa.Array) -> pa.Array:
-        return pa.array(annotate(texts.to_pylist()), kind)
+        distinct = texts.dictionary_encode()
+        return pa.array(annotate(distinct.dictionary.to_pylist()), kind).take(distinct.indices)
 
     ship_library(inputs.sparkSession)
     # Otherwise a later filter on the result would make Spark run the model a second time.

@@ -6,13 +6,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tonewatch.functions.evaluation import computed_once
 from tonewatch.functions.measures import NEGATIVE, POSITIVE, net_sentiment, tone_counts
 from tonewatch.functions.text import or_empty, words
 from tonewatch.models.lexicon import word_tones
 from tonewatch.operators.dedup import first_stored
 from tonewatch.sources.scratch import materialize
 
-# HTML tags, character references and links.
+# HTML tags, escaped characters and links.
 _MARKUP = r"<[^<>]*>|&#?\w+;|https?://\S+"
 
 # Online learning takes so many steps, each on a mini-batch. Together they amount to one pass over
@@ -85,7 +86,8 @@ def _assign_themes(
     model = estimator.fit(documents)
     described = model.describeTopics(words_shown).orderBy("topic").collect()
     typical_words = [[vocabulary[term] for term in theme.termIndices] for theme in described]
-    mixtures = model.transform(documents).withColumn("mix", vector_to_array("topicDistribution"))
+    mix = computed_once(vector_to_array("topicDistribution"))
+    mixtures = model.transform(documents).withColumn("mix", mix)
     strongest = F.array_max("mix")
     index = F.when(strongest > 0, F.array_position("mix", strongest) - 1).cast("int")
     return mixtures.withColumn("index", index).withColumn(

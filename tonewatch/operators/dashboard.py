@@ -9,6 +9,7 @@ from tonewatch.functions.measures import or_unknown
 from tonewatch.operators.messages import decode, readable
 from tonewatch.schemas import ENRICHED_FIELDS, METRIC_FIELDS, SENT_ORDER
 
+# How many of the last messages the dashboard counts, and how many of those it lists.
 BUFFER_SIZE = 200
 LATEST_SHOWN = 20
 
@@ -57,7 +58,10 @@ def archive_figures(posts: DataFrame) -> DataFrame:
 
 
 def sentiment_distribution(events: DataFrame) -> DataFrame:
-    """Count, share and rank of each label, most frequent first. No label counts as unknown."""
+    """Count, share and rank of each label, most frequent first. No label counts as unknown.
+
+    The ranking sees one row per label, however many events there are.
+    """
     counts = events.groupBy(or_unknown("sentiment")).agg(F.count("*").alias("posts"))
     return counts.select(
         "*",

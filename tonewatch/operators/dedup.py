@@ -62,5 +62,5 @@ def _pick(
     others = [name for name in rows.columns if name not in keys]
     chosen = choose(F.struct(*others), F.struct(*order)).alias("_chosen")
     groups = rows.groupBy(*keys).agg(chosen, *measures)
-    restored = [name if name in keys else F.col("_chosen")[name].alias(name) for name in rows.columns]
-    return groups.select(*restored, *groups.columns[len(keys) + 1 :])
+    measured = groups.columns[len(keys) + 1 :]
+    return groups.select("*", "_chosen.*").select(*rows.columns, *measured)

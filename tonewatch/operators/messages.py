@@ -1,5 +1,6 @@
 """Decoding and encoding topic messages. Everything here but the profile also works on streams."""
 
+import math
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,7 @@ from tonewatch.schemas import (
     POST_FIELDS,
     POST_KEY,
     STORIES,
+    ddl,
 )
 from tonewatch.sources.scratch import materialize
 
@@ -39,9 +41,13 @@ def decode(messages: DataFrame, fields: Iterable[str] = ()) -> DataFrame:
 
     Only the named fields are parsed. No value fails the job: an unreadable one gives nulls.
     """
-    schema = ", ".join(f"{name}:{_FIELD_TYPES[name]}" for name in fields)
-    parsed = with_json_object(messages, "_body", F.col("value"), schema)
-    return parsed.select("*", F.col("_body").isNotNull().alias("readable"), "_body.*").drop("_body")
+    types = {name: _FIELD_TYPES[name] for name in fields}
+    parsed = with_json_object(messages, "_body", F.col("value"), ddl(types))
+    decoded = parsed.select("*", F.col("_body").isNotNull().alias("readable"), "_body.*")
+    # Spark reads a number beyond the range of a double as infinite, which would spoil any mean.
+    doubles = (name for name, kind in types.items() if kind == "double")
+    finite = {name: F.when(F.abs(name) < math.inf, F.col(name)) for name in doubles}
+    return decoded.withColumns(finite).drop("_body")
 
 
 def readable(messages: DataFrame, fields: Iterable[str] = ()) -> DataFrame:

@@ -7,6 +7,7 @@ from tonewatch.functions.text import or_empty
 from tonewatch.operators.dedup import first_by
 from tonewatch.schemas import POST_KEY, STORIES
 
+# How many of the newest ids of each poll are collected by default.
 STORIES_PER_POLL = 30
 
 LISTING_KEY = ("story_id", "poll_id")

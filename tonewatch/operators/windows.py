@@ -18,6 +18,7 @@ from tonewatch.operators.dedup import last_by
 from tonewatch.operators.messages import readable
 from tonewatch.schemas import METRIC_FIELDS, METRIC_KEY
 
+# The default length of a window.
 WINDOW = timedelta(minutes=5)
 
 _GROUP = ("window", "source", "sentiment")

@@ -40,6 +40,8 @@ MERGED_POSTS = f"""
     SELECT source, id, 'kept', {_VERSION}
     FROM {_LATEST_STORED} ANTI JOIN applied USING (source, id)"""
 
+TOPIC_WINDOW_METRICS = window_metrics(valid_posts("enriched_messages"), "ingest_ts")
+
 STORED_WINDOW_METRICS = f"""
     SELECT *, left(window_start, 10)::DATE AS window_date
     FROM ({window_metrics("post_archive", "ingest_ts")})"""

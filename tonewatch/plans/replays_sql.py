@@ -1,7 +1,14 @@
 """The results of the ``replays`` queries in DuckDB's SQL."""
 
 from tonewatch.plans.collection_sql import HEADLINE_POSTS
-from tonewatch.plans.common_sql import classified, floor_time, objects, utc_text, valid_posts
+from tonewatch.plans.common_sql import (
+    classified,
+    floor_time,
+    objects,
+    utc_text,
+    valid_posts,
+    window_metrics,
+)
 
 _JUDGED = f"""(
     WITH posts AS (
@@ -29,6 +36,8 @@ LATE_MESSAGES = f"""
     SELECT msg_partition, msg_offset, id, source, ingest_ts, delivery, window_start, cutoff
     FROM {_JUDGED} WHERE is_late"""
 
+UNINTERRUPTED_METRICS = window_metrics(valid_posts("enriched_messages"), "ingest_ts")
+
 HEADLINES_BY_RUN = f"""
     SELECT id, url, text, topic, fetched_at,
            if(fetched_at < (SELECT min(fetched_at) FROM headline_polls) + INTERVAL 12 HOUR, 1, 2)

@@ -82,7 +82,8 @@ SENTIMENT_SHIFTS = f"""
            baseline_negative / baseline_posts AS baseline_share,
            if(negative_share > baseline_share, 'worse', 'better') AS direction
     FROM compared WHERE posts >= 10 AND baseline_posts >= 10
-      AND 5 * abs(negative * baseline_posts - baseline_negative * posts) >= posts * baseline_posts"""
+      AND 5 * abs(negative * baseline_posts - baseline_negative * posts)
+          >= posts * baseline_posts"""
 
 _COMMENTS = "(FROM post_archive WHERE source = 'youtube' AND video_id IS NOT NULL)"
 

@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 from datetime import timedelta
 
+# The names of the sources, as posts carry them.
 STORIES = "hackernews"
 HEADLINES = "newsapi"
 COMMENTS = "youtube"
@@ -15,13 +16,15 @@ POLL_INTERVALS = {
     COMMENTS: timedelta(minutes=60),
 }
 
-RAW_TOPICS = {source: f"raw.{source}" for source in SOURCES}
+# The names of the topics.
+RAW_TOPICS = {STORIES: "raw.hackernews", HEADLINES: "raw.newsapi", COMMENTS: "raw.youtube"}
 ENRICHED_TOPIC = "enriched.nlp"
 METRICS_TOPIC = "analytics.sentiment"
 
 # The id comes first because Spark sorts by a prefix of the first key, and sources are few.
 POST_KEY = ("id", "source")
 
+# The JSON fields of raw posts, of their annotations, and of window metrics.
 POST_FIELDS = {
     "id": "string",
     "source": "string",

@@ -30,6 +30,9 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
+    def is_local(self) -> bool:
+        return self._file_system.getUri().getScheme() == "file"
+
     def partition_values(self, column: str) -> list[str]:
         """The values of this folder's ``column=value`` subfolders; none if it does not exist."""
         if not self.exists():

@@ -61,10 +61,10 @@ class KafkaBroker:
         return from_kafka_records(self.spark.read.format("kafka").options(**options).load())
 
     def stream(
-        self, topics: Iterable[str], checkpoint: Location, start: Start = "earliest"
+        self, topics: Iterable[str], checkpoint: Location, start: Start = "earliest", **options: str
     ) -> DataFrame:
         """The connector keeps its start position in each query's own checkpoint."""
-        options = self.source_options(topics, start)
+        options = self.source_options(topics, start) | options
         return from_kafka_records(self.spark.readStream.format("kafka").options(**options).load())
 
     def publish(self, topic: str, messages: DataFrame, batch: BatchId | None = None) -> None:

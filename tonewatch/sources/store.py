@@ -108,24 +108,34 @@ class Journal(_Parts):
             return self.spark.createDataFrame([], self._schema).limit(0)
         return self.spark.read.schema(self._schema).parquet(self.folder.path)
 
-    def stream(self, after_part: int = 0) -> DataFrame:
+    def stream(self, after_part: int = 0, **options: str) -> DataFrame:
         """Parts as they appear, without those up to ``after_part`` or removed by retention."""
         reader = self.spark.readStream.schema(self._schema).option("ignoreMissingFiles", "true")
-        rows = reader.parquet(self.folder.make_folder().path)
+        rows = reader.options(**options).parquet(self.folder.make_folder().path)
         return rows.where(F.col(PART) > after_part).drop(PART)
 
 
 class Table(_Parts):
     """An output whose rows are replaced, wholly or partition by partition.
 
-    ``partition_by`` names a column of dates or plain names. A long-running job removes the
-    versions that it wrote itself once they have been obsolete for ``versions_kept`` writes. Those
-    of earlier runs stay; ``obsolete_paths`` lists them.
+    ``partition_by`` names a column of dates or plain names. Every task writes a file for each
+    partition that it has rows of; where those are hundreds, ``rebalance`` spends a shuffle on
+    fewer and larger files.
+
+    A long-running job removes the versions that it wrote itself once they have been obsolete for
+    ``versions_kept`` writes. Those of earlier runs stay; ``obsolete_paths`` lists them.
     """
 
-    def __init__(self, folder: Location, partition_by: str | None = None, versions_kept: int = 20):
+    def __init__(
+        self,
+        folder: Location,
+        partition_by: str | None = None,
+        rebalance: bool = False,
+        versions_kept: int = 20,
+    ):
         super().__init__(folder)
         self.partition_by = partition_by
+        self._rebalance = rebalance
         self._written: set[int] = set()
         self._recently_live: deque[set[int]] = deque(maxlen=versions_kept)
 
@@ -154,8 +164,8 @@ class Table(_Parts):
         if self.partition_by is None:
             staged, written = self._stage(rows), [""]
         else:
-            # Rebalancing gives each partition few files, and splits a heavy one over many tasks.
-            staged = self._stage(rows.hint("rebalance", self.partition_by), self.partition_by)
+            arranged = rows.hint("rebalance", self.partition_by) if self._rebalance else rows
+            staged = self._stage(arranged, self.partition_by)
             written = self._folder_names(staged.partition_values(self.partition_by))
         live = {} if partitions is None else self.notes().get("live", {})
         for replaced in self._folder_names(partitions or ()):

@@ -25,8 +25,13 @@ class Broker(Protocol):
     def read(self, topics: Iterable[str]) -> DataFrame:
         """Every message that the topics hold now."""
 
-    def stream(self, topics: Iterable[str], checkpoint: Location, start: Start) -> DataFrame:
-        """Messages as they arrive. ``start`` counts only while ``checkpoint`` is new."""
+    def stream(
+        self, topics: Iterable[str], checkpoint: Location, start: Start, **options: str
+    ) -> DataFrame:
+        """Messages as they arrive. ``start`` counts only while ``checkpoint`` is new.
+
+        ``options`` go to Spark's source, for instance to bound the size of a micro-batch.
+        """
 
     def publish(self, topic: str, messages: DataFrame, batch: BatchId | None = None) -> None:
         """Send rows of ``value``, ``ingest_ts`` and optionally ``headers``."""
@@ -43,7 +48,7 @@ class FolderBroker:
         return reduce(DataFrame.union, (self.journal(topic).read() for topic in topics)).drop(PART)
 
     def stream(
-        self, topics: Iterable[str], checkpoint: Location, start: Start = "earliest"
+        self, topics: Iterable[str], checkpoint: Location, start: Start = "earliest", **options: str
     ) -> DataFrame:
         journals = {topic: self.journal(topic) for topic in sorted(topics)}
         saved = checkpoint / "start-position.json"
@@ -53,7 +58,7 @@ class FolderBroker:
             staged.write_json(ends if start == "latest" else {})
             staged.move_to(saved)
         skipped = saved.read_json()
-        streams = (journal.stream(skipped.get(topic, 0)) for topic, journal in journals.items())
+        streams = (journals[topic].stream(skipped.get(topic, 0), **options) for topic in journals)
         return reduce(DataFrame.union, streams)
 
     def publish(self, topic: str, messages: DataFrame, batch: BatchId | None = None) -> None:

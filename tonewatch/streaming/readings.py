@@ -44,7 +44,9 @@ def entity_windows(
     totals = (
         named_entities(posts, "ingest_ts", "sentiment", "confidence")
         .groupBy(F.window("ingest_ts", interval(windowing.size)), *ENTITY_KEY)
-        .agg(F.count("*").alias("posts"), *tone_counts(), F.avg("confidence").alias("avg_confidence"))
+        .agg(
+            F.count("*").alias("posts"), *tone_counts(), F.avg("confidence").alias("avg_confidence")
+        )
     )
     return Changelog(_by_window_start(totals), ["window_start", *ENTITY_KEY], folder)
 

@@ -10,12 +10,13 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tonewatch.functions.time import interval
 from tonewatch.session import configured
 from tonewatch.sources.files import Location
+from tonewatch.sources.scratch import runs_on_one_machine
 from tonewatch.sources.store import BatchId
 
 BatchHandler = Callable[[DataFrame, BatchId], None]
 
-# Used unless the session says otherwise. RocksDB lets state outgrow the executors' heaps.
 _STATE_DEFAULTS = {
+    # RocksDB lets state outgrow the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -27,6 +28,14 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.statefulOperator.allowMultiple": "false",
 }
 
+# Without Hadoop's native library, the default manager starts processes to rename a local file.
+_LOCAL_DISK_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 # Outside append mode a batch without data emits nothing; closed windows leave with the next one.
 _SKIP_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
@@ -107,8 +116,15 @@ class Run:
             writer = writer.trigger(availableNow=True)
         elif self.every:
             writer = writer.trigger(processingTime=interval(self.every))
-        spark = self.checkpoint.spark
-        defaults = {key: spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
         # A query copies the session's settings when it starts.
-        with configured(spark, defaults | dict(settings)):
+        with configured(self.checkpoint.spark, self._defaults() | dict(settings)):
             return writer.option("checkpointLocation", (self.checkpoint / name).path).start()
+
+    def _defaults(self) -> dict[str, str]:
+        """Settings for the state of a query, where the session has none of its own."""
+        spark = self.checkpoint.spark
+        defaults = _STATE_DEFAULTS | (_LOCAL_DISK_DEFAULTS if self.checkpoint.is_local() else {})
+        if runs_on_one_machine(spark):
+            # Adaptive execution never merges state partitions, and each is a store of its own.
+            defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        return {key: spark.conf.get(key, value) for key, value in defaults.items()}

@@ -27,8 +27,10 @@ from tonewatch.sources.topics import Broker
 from tonewatch.streaming.dedup import start_first_seen
 from tonewatch.streaming.run import Run
 
+# How long after its end a window still takes messages, by default.
 LATENESS = timedelta(minutes=2)
 
+# What the console shows of each batch of posts.
 PREVIEW_ROWS = 20
 _PREVIEW_FIELDS = ("id", "source", "topic", "sentiment", "confidence", "text")
 
