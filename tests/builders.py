@@ -112,7 +112,10 @@ def land(folder: str, feed: str, *lines: dict | str) -> None:
         line if isinstance(line, str) else json.dumps(line, default=datetime.isoformat)
         for line in lines
     )
-    target.write_text("".join(f"{line}\n" for line in encoded))
+    # A running stream must never see the file half written.
+    hidden = target.with_name(f"_{target.name}")
+    hidden.write_text("".join(f"{line}\n" for line in encoded))
+    hidden.rename(target)
 
 
 def _request(fetch_id: int, poll_id: int) -> dict:

@@ -1,6 +1,6 @@
 """Discovering what posts talk about, with latent Dirichlet allocation."""
 
-from pyspark.ml.clustering import LDA
+from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
@@ -19,7 +19,7 @@ _MARKUP = r"<[^<>]*>|&#?\w+;|https?://\S+"
 # Online learning takes so many steps, each on a mini-batch. Together they amount to one pass over
 # the posts, or to more where that would make the mini-batches smaller than this.
 _STEPS = 16
-_LEAST_MINI_BATCH = 8000
+_LEAST_MINI_BATCH = 4000
 
 
 def discover_themes(
@@ -76,14 +76,25 @@ def subject_words(
     return [word for (word,) in commonest if word not in stop_words]
 
 
+def _learn_themes(documents: DataFrame, themes: int, seed: int) -> LDAModel:
+    """Learn from the longest fifth of the posts.
+
+    Short posts say little about which words go together, and learning from them blurs the themes.
+    """
+    length = F.array_size("terms")
+    (long_enough,) = documents.agg(F.percentile_approx(length, 0.8)).first()
+    telling = documents.where(length >= long_enough)
+    rate = min(1.0, max(1 / _STEPS, _LEAST_MINI_BATCH / telling.count()))
+    estimator = LDA(k=themes, maxIter=_STEPS, subsamplingRate=rate, learningOffset=1.0, seed=seed)
+    return estimator.fit(telling)
+
+
 def _assign_themes(
     texts: DataFrame, vocabulary: list[str], themes: int, words_shown: int, seed: int
 ) -> DataFrame:
     bags = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features", binary=True)
     documents = bags.transform(texts)
-    rate = min(1.0, max(1 / _STEPS, _LEAST_MINI_BATCH / texts.count()))
-    estimator = LDA(k=themes, maxIter=_STEPS, subsamplingRate=rate, learningOffset=1.0, seed=seed)
-    model = estimator.fit(documents)
+    model = _learn_themes(documents, themes, seed)
     described = model.describeTopics(words_shown).orderBy("topic").collect()
     typical_words = [[vocabulary[term] for term in theme.termIndices] for theme in described]
     mix = computed_once(vector_to_array("topicDistribution"))

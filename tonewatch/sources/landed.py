@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tonewatch.functions.json import with_json_object
 from tonewatch.schemas import FEED_ENTRIES, FEED_PAYLOADS, FEED_SCHEMAS
+from tonewatch.sources.files import Location
 
 
 class Feeds(Protocol):
@@ -43,8 +44,12 @@ class LandedJson:
         return _intact(self.records(name, streaming=True))
 
     def records(self, name: str, streaming: bool = False) -> DataFrame:
-        reader = self.spark.readStream if streaming else self.spark.read
-        lines = reader.text(f"{self.folder}/{name}")
+        feed = Location(self.spark, self.folder) / name
+        if streaming:
+            # A collector may be started before its first response has landed.
+            lines = self.spark.readStream.text(feed.make_folder().path)
+        else:
+            lines = self.spark.read.text(feed.path)
         parsed = with_json_object(lines, "request", F.col("value"), FEED_SCHEMAS[name])
         fields = parsed.schema["request"].dataType.names
         required = (F.col("request")[field] for field in fields if field != FEED_PAYLOADS[name])
