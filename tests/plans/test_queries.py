@@ -110,10 +110,12 @@ def test_query_matches_its_statement(spark, data_dir, query):
     assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)
 
 
-def test_every_query_is_listed_with_a_description():
-    queries = ready_made_queries().values()
-    assert set(STATEMENTS) < set(queries)
-    assert all(query.__doc__ for query in queries)
+def test_every_query_is_listed_with_a_description(pytestconfig):
+    queries = ready_made_queries()
+    documented = (pytestconfig.rootpath / "docs" / "queries.md").read_text()
+    assert set(STATEMENTS) < set(queries.values())
+    assert all(query.__doc__ for query in queries.values())
+    assert [name for name in queries if f"| `{name}` |" not in documented] == []
 
 
 def test_replayed_posts_parse_back_to_their_stored_values(spark, data_dir):
