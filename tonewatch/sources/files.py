@@ -30,6 +30,10 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
+    def qualified(self) -> str:
+        """The path with its scheme and authority, which means the same on every machine."""
+        return self._file_system.makeQualified(self._hadoop_path).toString()
+
     def is_local(self) -> bool:
         return self._file_system.getUri().getScheme() == "file"
 

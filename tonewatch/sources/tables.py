@@ -52,11 +52,16 @@ class Tables:
         return f"{self.folder}/{name}.parquet"
 
     def _spread(self, rows: DataFrame, names: Sequence[str]) -> DataFrame:
-        cores = self.spark.sparkContext.defaultParallelism
-        tables = (Location(self.spark, self._path(name)) for name in names)
-        sizes = list(islice(chain.from_iterable(table.file_sizes() for table in tables), cores))
-        tasks = min(cores, sum(sizes) // _LEAST_TASK_BYTES)
-        if tasks <= len(sizes) or sum(sizes) >= cores * _ROW_GROUP_BYTES:
-            return rows
-        # The first column of every table numbers its rows, so it hashes evenly.
-        return rows.repartition(tasks, rows.columns[0])
+        return spread_out(rows, [self._path(name) for name in names])
+
+
+def spread_out(rows: DataFrame, paths: Sequence[str]) -> DataFrame:
+    """Shuffle rows over the cores if ``paths``, where they come from, are a few small files."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tables = (Location(rows.sparkSession, path) for path in paths)
+    sizes = list(islice(chain.from_iterable(table.file_sizes() for table in tables), cores))
+    tasks = min(cores, sum(sizes) // _LEAST_TASK_BYTES)
+    if tasks <= len(sizes) or sum(sizes) >= cores * _ROW_GROUP_BYTES:
+        return rows
+    # The first column of every table numbers its rows, so it hashes evenly.
+    return rows.repartition(tasks, rows[0])
