@@ -8,13 +8,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonewatch.llm import quality
+from tonewatch.llm.decontamination import Decontaminator
+from tonewatch.llm.html_extraction import extract_main_text
 from tonewatch.llm.language import LanguageIdentifier
+from tonewatch.llm.near_duplicates import NearDuplicates
 from tonewatch.llm.packing import pack_documents
 from tonewatch.llm.rows import on_all_cores, read_table
 from tonewatch.llm.token_store import TokenStore
 from tonewatch.llm.tokenizing import Vocabulary
+from tonewatch.llm.urls import ALLOW, BLOCK, UrlClassifier, UrlRule, apply_rules, filter_urls
 from tonewatch.sources.scratch import scratch_folder
 
+URL_RULES = (
+    UrlRule(BLOCK, "net"),
+    UrlRule(ALLOW, "example.net", "/en/"),
+    UrlRule(BLOCK, "example.com", "/de/"),
+    UrlRule(ALLOW, "org", "/fr/"),
+)
+
 
 def is_held_out() -> Column:
     """The quarter of the documents that language models never learn from; null ids are not."""
@@ -60,3 +71,25 @@ def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
     store = TokenStore.write(docs, scratch_folder(spark, "tokens").path, Vocabulary.named())
     checksum = F.crc32("ids").alias("ids_crc32")
     return store.documents().select("doc_id", "start", "n_tokens", checksum)
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of exact and near copies that each document belongs to."""
+    return NearDuplicates().classes(on_all_cores(read_table(spark, folder, "documents")))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document quotes the benchmark, and how many of its items."""
+    docs = on_all_cores(read_table(spark, folder, "documents"))
+    return Decontaminator().report(docs, read_table(spark, folder, "benchmark"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_main_text(on_all_cores(read_table(spark, folder, "pages")))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block for every page; the URLs that the rules decide teach the trees the rest."""
+    pages = read_table(spark, folder, "pages")
+    return filter_urls(pages, URL_RULES, UrlClassifier.train(apply_rules(pages, URL_RULES)))
