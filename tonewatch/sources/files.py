@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -84,3 +85,16 @@ class Location:
     def remove(self) -> None:
         """Delete this folder. Only for folders that the caller made in the current run."""
         self._file_system.delete(self._hadoop_path, True)
+
+
+def in_arrow(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path by which a Python worker reaches a qualified location.
+
+    Hadoop does not escape the path of a URI, so Arrow may parse only what precedes it.
+    """
+    if uri.startswith(("/", "file:")):
+        return fs.LocalFileSystem(), "/" + uri.removeprefix("file:").lstrip("/")
+    scheme, _, rest = uri.partition("://")
+    authority, _, path = rest.partition("/")
+    system, root = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}/")
+    return system, f"{root.rstrip('/')}/{path}"
