@@ -188,7 +188,8 @@ class _Reader:
 @lru_cache(maxsize=4096)
 def _describe(tag: str, attributes: str) -> tuple[str, bool, bool, bool]:
     """A tag's generalised name, and whether it is invisible, furniture, or a header."""
-    values = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes.lower())}
+    hyphenated = re.sub("(?<=[a-z])(?=[A-Z])", "-", attributes).lower()
+    values = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(hyphenated)}
     classes = [name for name in values.get("class", "").split() if not _MODIFIERS.match(name)]
     # The id of a heading is usually made from its text.
     identifier = "" if tag in HEADINGS else values.get("id", "")

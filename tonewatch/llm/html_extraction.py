@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tonewatch.llm.batches import map_records
 from tonewatch.llm.html_scoring import Page
-from tonewatch.llm.rows import or_empty
+from tonewatch.llm.rows import or_empty, totals_by
 from tonewatch.llm.urls import host_of
 from tonewatch.sources.scratch import materialize
 
@@ -38,10 +38,10 @@ def elect_paths(
     is_fixed = (F.min("insert") == F.max("insert")) & (F.min("article") != F.max("article"))
     tallies = tallies.agg(F.count("*").alias("pages"), is_fixed.alias("is_fixed"))
     tallies = materialize(tallies.where("is_vote OR is_fixed"), "path-votes")
-    turnout = tallies.where("is_vote").groupBy("host").agg(F.sum("pages").alias("turnout"))
+    turnout = totals_by(tallies.where("is_vote"), "host", F.sum("pages").alias("turnout"))
 
     least = F.when(F.col("is_vote"), least_votes).otherwise(fixture_pages)
-    elected = tallies.join(materialize(turnout, "turnout"), "host").where(
+    elected = tallies.join(turnout, "host").where(
         F.col("pages") >= F.greatest(least, least_share * F.col("turnout"))
     )
     ranking = F.collect_list(F.when(F.col("is_vote"), F.struct(-F.col("pages"), "path")))

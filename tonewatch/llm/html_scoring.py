@@ -13,6 +13,9 @@ _TAG_BONUS = {"article": 2.0, "main": 1.3}
 _HEADLINE_BONUS = 1.5
 # A container gives way to one that adds the headline and at most this share of other text.
 _MOST_TEXT_BESIDE_HEADLINE = 0.25
+# So many blocks with this share of their text in links are a menu, whatever they are called.
+_MENU_BLOCKS = 3
+_MENU_LINK_SHARE = 0.9
 
 
 class Page:
@@ -105,17 +108,23 @@ class Page:
         wrapper and not furniture, even if it is a form or its class mentions a sidebar.
         """
         before = [0, *accumulate(len(block.text) for block in self.blocks)]
-        holds_main, holds_headline = set(), set()
+        linked = [0, *accumulate(block.link_characters for block in self.blocks)]
+        holds_main, holds_headline, holds_prose = set(), set(), set()
         for element in reversed(self.elements):
             if element.tag == "main" or element in holds_main:
                 holds_main.update([element, element.parent])
             if element.tag == "h1" or element in holds_headline:
                 holds_headline.add(element.parent)
+            if element.tag in ("p", "h1") or element in holds_prose:
+                holds_prose.add(element.parent)
         furniture, headers = set(), set()
         for element in self.elements:
-            is_most = 2 * (before[element.blocks.stop] - before[element.blocks.start]) > before[-1]
-            wraps = element in holds_main or (is_most and element in holds_headline)
-            if element.parent in furniture or (element.furniture and not wraps):
+            start, stop = element.blocks.start, element.blocks.stop
+            size, links = before[stop] - before[start], linked[stop] - linked[start]
+            wraps = element in holds_main or (2 * size > before[-1] and element in holds_headline)
+            is_menu = stop - start >= _MENU_BLOCKS and links >= _MENU_LINK_SHARE * size
+            is_furniture = element.furniture or (is_menu and element not in holds_prose)
+            if element.parent in furniture or (is_furniture and not wraps):
                 furniture.add(element)
             if element.parent in headers or (element.is_header and not wraps):
                 headers.add(element)

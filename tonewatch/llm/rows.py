@@ -38,3 +38,13 @@ def unused_name(rows: DataFrame, name: str) -> str:
     while name in taken:
         name += "_"
     return name
+
+
+def totals_by(rows: DataFrame, key: str, *measures: Column) -> DataFrame:
+    """An aggregate that can be joined back to its rows even if one key holds most of them.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. The
+    key is therefore computed anew, so that Spark does not reuse the aggregate's partitioning.
+    """
+    grouped = rows.groupBy(F.col(key).alias("grouping"))
+    return grouped.agg(F.min(key).alias(key), *measures).drop("grouping")

@@ -5,10 +5,9 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import SparkSession
 
-from tonewatch.sources.files import Location
+from tonewatch.sources.files import Location, in_arrow
 
 
 def new_folder(spark: SparkSession, path: str) -> str:
@@ -20,25 +19,15 @@ def new_folder(spark: SparkSession, path: str) -> str:
 
 
 def open_file(uri: str) -> pa.NativeFile:
-    system, path = _resolve(uri)
+    system, path = in_arrow(uri)
     return system.open_input_file(path)
 
 
 @contextmanager
 def create_file(uri: str) -> Iterator[pa.NativeFile]:
     """A file that appears only once it is complete, so a lost task can simply be run again."""
-    system, path = _resolve(uri)
+    system, path = in_arrow(uri)
     draft = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}.draft"
     with system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
         yield stream
     system.move(draft, path)
-
-
-def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
-    """Hadoop does not escape the path of a URI, so Arrow may parse only what precedes it."""
-    if uri.startswith(("/", "file:")):
-        return fs.LocalFileSystem(), "/" + uri.removeprefix("file:").lstrip("/")
-    scheme, _, rest = uri.partition("://")
-    authority, _, path = rest.partition("/")
-    system, root = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}/")
-    return system, f"{root.rstrip('/')}/{path}"
