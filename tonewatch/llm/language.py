@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -65,7 +66,12 @@ class LanguageIdentifier:
             return [KneserNey.estimate(ngrams[own], counts[own]) for own in owned]
 
         draft = cls(order, languages, estimate("outside_trial"), np.full(len(languages), np.inf))
-        return replace(draft._calibrated(sample.where("in_trial")), models=estimate("everywhere"))
+        tuned = draft._calibrated(sample.where("in_trial"))
+        # A label that came with no letters has only even odds, which would attract foreign texts.
+        taught = np.isin(range(len(languages)), owner)
+        names = list(compress(languages, taught))
+        models = list(compress(estimate("everywhere"), taught))
+        return cls(order, names, models, tuned.limits[taught], tuned.temperature)
 
     def identify(self, docs: DataFrame) -> DataFrame:
         """(doc_id, lang_pred, score, cross_entropy, rejected) for each row, from its whole text.
