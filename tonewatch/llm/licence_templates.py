@@ -1,4 +1,4 @@
-"""Wordings by which licences are recognised: their SPDX names, usual notices and key paragraphs."""
+"""Wordings by which licences are recognised: SPDX tags, notices, titles and key paragraphs."""
 
 RESERVED = "LicenseRef-All-Rights-Reserved"
 
@@ -34,6 +34,16 @@ _NAMES = {
 
 _NOTICES = ("Licensed under {}", "Released under {}", "This work is licensed under {}")
 
+# The titles of the licences that state a date in them.
+_TITLES = {
+    "Apache-2.0": "Apache License, Version 2.0, January 2004",
+    "GPL-2.0": "GNU General Public License, Version 2, June 1991",
+    "GPL-3.0": "GNU General Public License, Version 3, 29 June 2007",
+    "LGPL-2.1": "GNU Lesser General Public License, Version 2.1, February 1999",
+    "LGPL-3.0": "GNU Lesser General Public License, Version 3, 29 June 2007",
+    "AGPL-3.0": "GNU Affero General Public License, Version 3, 19 November 2007",
+}
+
 # The header that the GNU licences recommend, and the name and version that each puts into it.
 _GNU_HEADER = (
     "This program is free software: you can redistribute it and/or modify it under the terms of"
@@ -101,4 +111,4 @@ def standard_templates() -> list[tuple[str, str]]:
     ]
     tags = [(licence, f"SPDX-License-Identifier: {licence}") for licence in _NAMES]
     headers = [(licence, _GNU_HEADER.format(*parts)) for licence, parts in _GNU_LICENCES.items()]
-    return [*notices, *tags, *headers, *_GRANTS.items()]
+    return [*notices, *tags, *_TITLES.items(), *headers, *_GRANTS.items()]
