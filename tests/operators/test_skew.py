@@ -25,14 +25,22 @@ def test_splitting_hot_keys_does_not_change_a_join(many, one, how):
     assert_same_rows(join_skewed(many, one, ["key"], how), many.join(one, "key", how))
 
 
-def test_identical_rows_of_a_hot_key_reach_several_tasks(spark, many, one):
+@pytest.mark.parametrize(
+    "arrange",
+    [
+        lambda rows: rows.repartition(8),
+        lambda rows: rows.repartition(1).withColumn("n", F.monotonically_increasing_id()),
+    ],
+    ids=["identical rows of several tasks", "different rows of one task"],
+)
+def test_a_hot_key_reaches_several_tasks(spark, many, one, arrange):
     shuffled_join = {
         "spark.sql.adaptive.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.shuffle.partitions": "8",
     }
     with configured(spark, shuffled_join):
-        joined = join_skewed(many.repartition(8), one, ["key"])
+        joined = join_skewed(arrange(many).withColumn("unhashable", F.create_map()), one, ["key"])
         sizes = joined.withColumn("task", F.spark_partition_id()).groupBy("task").count()
         assert sizes.agg(F.max("count")).first()[0] <= 22
 

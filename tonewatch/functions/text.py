@@ -44,6 +44,11 @@ def web_host(url: Column | str) -> Column:
     return F.lower(F.nullif(F.regexp_extract(url, _WEB_HOST, 1), F.lit("")))
 
 
+def sql_name(name: str) -> str:
+    """A column's name in quotes, so that a dot in it is not read as a path."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def sql_string(text: str) -> str:
     """A SQL literal. The dollar sign is escaped too, as it starts a variable substitution."""
     return "'" + re.sub(r"[\\'$]", lambda char: f"\\u{ord(char[0]):04x}", text) + "'"

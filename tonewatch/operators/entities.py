@@ -27,15 +27,23 @@ def named_entities(posts: DataFrame, *columns: Column | str) -> DataFrame:
 
 
 def entity_sentiment(posts: DataFrame) -> DataFrame:
-    """How often, where, when and in what tone each entity is mentioned."""
-    this_entity = F.struct(F.col("entity").alias("text"), "label")
-    occurrences = F.array_size(F.filter("entities", lambda one: one == this_entity))
+    """How often, where, when and in what tone each entity is mentioned.
+
+    Each post's mentions are sorted once, and the first of every run stands for the post.
+    """
+    ordered = posts.withColumn("ordered", F.sort_array(complete_mentions()))
+
+    def marked(mention: Column, place: Column) -> Column:
+        return mention.withField("is_first", ~mention.eqNullSafe(F.get("ordered", place - 1)))
+
     return (
-        named_entities(posts, "entities", "source", "sentiment", "ingest_ts")
+        ordered.select(F.inline(F.transform("ordered", marked)), "source", "sentiment", "ingest_ts")
+        .withColumnRenamed("text", "entity")
+        .withColumn("sentiment", F.when(F.col("is_first"), F.col("sentiment")))
         .groupBy(*ENTITY_KEY)
         .agg(
-            F.sum(occurrences).alias("mentions"),
-            F.count("*").alias("posts"),
+            F.count("*").alias("mentions"),
+            F.count_if("is_first").alias("posts"),
             F.count_distinct("source").alias("sources"),
             *tone_counts(),
             F.min("ingest_ts").alias("first_seen"),

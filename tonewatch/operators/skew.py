@@ -11,6 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tonewatch.functions.text import sql_name
+
 ROWS_PER_TASK_SETTING = "spark.tonewatch.skew.rowsPerTask"
 _DEFAULT_ROWS_PER_TASK = 250_000
 
@@ -48,13 +50,16 @@ class HotKeys:
     ) -> DataFrame:
         """An inner or left join that spreads each hot key of ``many`` and copies it in ``one``.
 
-        A row's shard follows from its input partition. That also parts identical rows, and
-        unlike a random salt it comes out the same when a lost task is run again.
+        A row's shard follows from its content and its input partition, so the rows of one task
+        are parted, and so are identical rows of different tasks. Unlike a random salt it comes
+        out the same when a lost task is run again.
         """
         if not self.hashes:
             return many.join(one, list(keys), how)
         shards = F.when(F.xxhash64(*keys).isin(*self.hashes), self.shards).otherwise(1)
-        spread = many.withColumn("_shard", F.spark_partition_id() % shards)
+        hashable = (sql_name(name) for name, kind in many.dtypes if _can_hash(kind))
+        salt = F.xxhash64(F.spark_partition_id(), *hashable)
+        spread = many.withColumn("_shard", F.pmod(salt, shards).cast("int"))
         copied = one.withColumn("_shard", F.explode(F.sequence(F.lit(0), shards - 1)))
         return spread.join(copied, [*keys, "_shard"], how).drop("_shard")
 
@@ -64,3 +69,7 @@ def join_skewed(
 ) -> DataFrame:
     """Measure the hot keys of ``many`` in a pass over its key columns, then join."""
     return HotKeys.measure(many, keys).join(many, one, keys, how)
+
+
+def _can_hash(kind: str) -> bool:
+    return "map<" not in kind and "variant" not in kind

@@ -10,13 +10,19 @@ from tonewatch.operators.messages import valid_posts
 
 
 def enrichment_lag(
-    raw: DataFrame, enriched: DataFrame, longest: timedelta = HOUR, lateness: timedelta = HOUR
+    raw: DataFrame,
+    enriched: DataFrame,
+    longest: timedelta = HOUR,
+    lateness: timedelta = HOUR,
+    shards: int = 4,
 ) -> DataFrame:
     """Pair each raw message with the enriched ones of its post that follow within ``longest``.
 
     The time bound lets Spark forget messages that can no longer be paired. The join key also
     holds a slot of time, in which a raw message waits for its own slot and the next, so that a
     post sent again and again is spread over many tasks and compared only with nearby copies.
+    Within a slot its raw copies are dealt by position into ``shards``, each of which gets every
+    enriched copy.
     """
     slot = F.unix_micros(floor_time("ingest_ts", longest))
     sent = _identified(raw).select(
@@ -27,6 +33,7 @@ def enrichment_lag(
         "source",
         "id",
         F.explode(F.array(slot, slot + micros(longest))).alias("slot"),
+        F.pmod(F.hash("msg_partition", "msg_offset"), F.lit(shards)).alias("shard"),
     )
     done = _identified(enriched).select(
         F.col("msg_partition").alias("enriched_partition"),
@@ -35,8 +42,10 @@ def enrichment_lag(
         F.col("source").alias("enriched_source"),
         F.col("id").alias("enriched_id"),
         slot.alias("enriched_slot"),
+        F.explode(F.lit(list(range(shards)))).alias("enriched_shard"),
     )
-    same_key = [F.col(name) == F.col(f"enriched_{name}") for name in ("id", "source", "slot")]
+    keys = ("id", "source", "slot", "shard")
+    same_key = [F.col(name) == F.col(f"enriched_{name}") for name in keys]
     deadline = F.col("raw_ts") + F.expr(f"INTERVAL {interval(longest)}")
     pairs = sent.withWatermark("raw_ts", interval(lateness)).join(
         done.withWatermark("enriched_ts", interval(lateness)),
