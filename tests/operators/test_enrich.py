@@ -1,4 +1,5 @@
 import json
+import random
 
 import pytest
 
@@ -68,3 +69,33 @@ def test_unreadable_and_blank_messages_are_skipped(enricher):
     # The first value is cut short on purpose.
     sent = messages(message('{"text": "bad'), message({"text": " "}), message({}), message(None))
     assert enricher.enrich_messages(sent).isEmpty()
+
+
+def test_other_members_stay_exactly_as_written(enricher):
+    others = '"n": 12345678901234567890.123, "big":1e400, "twice": {"sentiment": 1, "a":1, "a":[2]}'
+    sent = messages(message(f'{{"sentiment": {{"a": 1, "a": 2}},{others},"text":"bad Acme"}}'))
+    (value,) = values_of(enricher.enrich_messages(sent), "value", "msg_offset")
+    assert value.decode().startswith(f'{{{others},"text":"bad Acme","sentiment":"negative"')
+
+
+def test_exactly_what_python_can_parse_is_published_and_parses_again(enricher):
+    """Sound messages are corrupted at random with pieces of JSON."""
+    draw = random.Random(0)
+    sound = '{"text":"bad Acme", "enriched":[{"a":"],"},-1.5e3], "q\\"":{"b":null},"c":"\\\\"}'
+    pieces = [*'{}[]",:\\ \n1', "", ",{}]", '"sentiment":0,', "null"]
+
+    def corrupted():
+        place = draw.randint(len('{"text":"bad Acme"'), len(sound))
+        return sound[:place] + draw.choice(pieces) + sound[place + draw.randint(0, 2) :]
+
+    def parsed(text):
+        try:
+            return json.loads(text)
+        except ValueError:
+            return None
+
+    values = [corrupted() for _ in range(3000)]
+    published = enricher.enrich_messages(messages(*map(message, values))).collect()
+    expected = {n: body | ANNOTATIONS for n, body in enumerate(map(parsed, values)) if body}
+    assert 300 < len(expected) < 2000
+    assert {row.msg_offset: json.loads(row.value) for row in published} == expected

@@ -23,6 +23,9 @@ UNREADABLE = [
     '{"id": "1", "source": "a"',
     '{"id": "1", "source": "a"} and more',
     '{"id": "1", "source": "a"}, {"id": "2"}',
+    '{"id":"a","source":"s"},{}] junk',
+    '{"id":"a","source":"s"},null]',
+    '{"id":"a","source":"s"},{"x":[1',
     "{'id': '1', 'source': 'a'}",
     '[{"id": "1", "source": "a"}]',
     "null",
@@ -77,6 +80,13 @@ def test_other_values_in_a_string_field_give_their_json_text():
     assert ids == ["17", "1.5", "true", "[1]", "é😀"]
 
 
+def test_a_number_in_a_string_field_keeps_its_spelling():
+    numbers = ["12345678901234567890.123", "1e400", "-1E-400", "0.10", "1" + "0" * 40]
+    sent = messages(*(message(f'{{"id" : {number}, "text": "2.50"}}') for number in numbers))
+    decoded = decode(sent, ["id", "text"]).select("id", "text")
+    assert_same_rows(decoded, [(number, "2.50") for number in numbers])
+
+
 def test_entity_lists_keep_their_order_and_null_parts():
     listed = [{"text": "B", "label": None}, None, {"text": "A", "label": "ORG"}]
     mistyped = [None, "x", {}, [1, {"id": "inner"}], [["a"], "b"]]

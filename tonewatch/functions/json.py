@@ -1,5 +1,6 @@
 """Strict JSON decoding and lossless JSON editing."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,16 @@ from tonewatch.functions.evaluation import computed_once
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
+# Everything up to and including the next bracket or comma outside a string.
+_UP_TO_PUNCTUATION = rf'(?:[^"{{}}\[\],]++|{_STRING_LITERAL})*+[{{}}\[\],]'
+_MEMBER = rf"(?s)\A\s*+({_STRING_LITERAL})\s*+:\s*+(.*\S)"
+_NUMBER = r"-?\d[\d.eE+-]*+"
+# How Java prints a double, which takes at most so many bytes.
+_PRINTED_DOUBLE = r'\A(?:-?\d+\.\d+(?:E-?\d+)?|"-?Infinity")\z'
+_LONGEST_DOUBLE = 26
+
+# A key that no message can have, since no sender knows it.
+_END = f"end_{uuid.uuid4().hex}"
 
 
 def with_json_object(rows: DataFrame, name: str, value: Column, schema: str) -> DataFrame:
@@ -16,13 +27,30 @@ def with_json_object(rows: DataFrame, name: str, value: Column, schema: str) ->
 
     A mistyped field is null and leaves the others intact. By itself ``from_json`` cannot tell
     broken text from an object without the wanted keys, and it ignores text after the object.
-    Parsing the value as the first of two list elements settles both in the same pass.
+    Parsing the value as the first of two list elements, of which the second must have the secret
+    key, settles both in the same pass.
     """
     text = value.cast("string")
-    listed = F.when(F.is_valid_utf8(text), F.concat(F.lit("["), text, F.lit(",{}]")))
-    parsed = F.from_json(listed, f"array<struct<{schema}>>", _STRICT)
+    closing = F.lit(f',{{"{_END}":true}}]')
+    listed = F.when(F.is_valid_utf8(text), F.concat(F.lit("["), text, closing))
+    fields = ", ".join(filter(None, [schema, f"{_END} boolean"]))
+    parsed = F.from_json(listed, f"array<struct<{fields}>>", _STRICT)
     once = rows.withColumn(name, computed_once(parsed))
-    return once.withColumn(name, F.when(F.array_size(name) == 2, F.get(name, 0)))
+    body, end = F.get(name, 0), F.get(name, 1)
+    is_whole = (F.array_size(name) == 2) & body.isNotNull() & end[_END]
+    return once.withColumn(name, F.when(is_whole, body.dropFields(_END) if schema else F.struct()))
+
+
+def as_written(decoded: Column, key: str, value: Column) -> Column:
+    """A string field of the object in ``value``, with a number in it spelled as it was sent.
+
+    Spark reads such a number as a double and prints that. So the few fields that look like a
+    printed double are looked up again in the text.
+    """
+    written = F.regexp_extract(value.cast("string"), rf'(?s)\A.*"{key}"\s*+:\s*+({_NUMBER})', 1)
+    is_same = written.try_cast("double") == F.btrim(decoded, F.lit('"')).try_cast("double")
+    is_suspect = (F.octet_length(decoded) <= _LONGEST_DOUBLE) & decoded.rlike(_PRINTED_DOUBLE)
+    return F.when(is_suspect, F.when(is_same, written).otherwise(decoded)).otherwise(decoded)
 
 
 def json_object(*fields: Column | str) -> Column:
@@ -30,19 +58,61 @@ def json_object(*fields: Column | str) -> Column:
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "true"})
 
 
-def write_json_fields(
-    rows: DataFrame, target: str, names: Sequence[str], has_names: Column
-) -> DataFrame:
-    """Write the named columns into the JSON object in ``target``, keeping its other keys.
+def json_members(text: Column) -> Column:
+    """The texts of a JSON object's top-level members, each with its key, exactly as written."""
+
+    def read(state: Column, part: Column) -> Column:
+        mark = F.right(part, F.lit(1))
+        depth = state["depth"] + F.when(mark.isin("{", "["), 1).when(mark == ",", 0).otherwise(-1)
+        ends_member = (depth == 0) | ((depth == 1) & (mark == ","))
+        # No JSON text holds a raw NUL, so it can stand for the punctuation between members.
+        marked = F.when(ends_member, F.overlay(part, F.lit("\0"), F.length(part))).otherwise(part)
+        so_far = F.when(state["depth"] == 0, "").otherwise(F.concat(state["text"], marked))
+        return F.struct(depth.alias("depth"), so_far.alias("text"))
+
+    parts = F.regexp_extract_all(text, F.lit(_UP_TO_PUNCTUATION), 0)
+    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("text"))
+    members = F.split(F.aggregate(parts, start, read)["text"], r"\x00")
+    return F.filter(members, lambda member: member.contains(":"))
+
+
+def member_key(member: Column) -> Column:
+    return json_scalar(F.regexp_extract(member, _MEMBER, 1))
+
+
+def member_json(member: Column) -> Column:
+    return F.regexp_extract(member, _MEMBER, 3)
+
+
+def json_scalar(json: Column) -> Column:
+    """A JSON string without its quotes and escapes, or a boolean as text."""
+    return F.get(F.from_json(F.concat(F.lit("["), json, F.lit("]")), "array<string>"), 0)
+
 
-    Only an object that ``has_names`` among its keys already is parsed to take them out; any other
-    keeps its exact text. The object needs one further key, and one of the columns a value.
+def json_type(json: Column) -> Column:
+    """Which of the six kinds of JSON value a text is."""
+    initial = F.left(json, F.lit(1))
+    return (
+        F.when(initial == "n", "null")
+        .when(initial == '"', "string")
+        .when(initial == "{", "object")
+        .when(initial == "[", "array")
+        .when(initial.isin("t", "f"), "boolean")
+        .otherwise("number")
+    )
+
+
+def write_json_fields(rows: DataFrame, target: str, names: Sequence[str]) -> DataFrame:
+    """Write the named columns into the JSON object in ``target``; other members stay as written.
+
+    Only an object that may have one of the names already, plainly or with escaped letters, is
+    taken apart. The object needs one further key, and one of the columns a value.
     """
     text = F.col(target).cast("string")
-    entries = F.from_json(text, "map<string,variant>")
-    others = F.to_json(F.map_filter(entries, lambda key, _: ~key.isin(*names)))
-    kept = F.coalesce(F.when(has_names, others), text)
-    unclosed = F.regexp_extract(kept, r"(?s)\A(.*)\}", 1)
+    may_have_names = text.rlike(rf'"(?:{"|".join(names)})"|\\u00[4-7]')
+    others = F.filter(json_members(text), lambda member: ~member_key(member).isin(*names))
+    unclosed = F.when(may_have_names, F.concat(F.lit("{"), F.array_join(others, ",")))
+    unclosed = unclosed.otherwise(F.regexp_extract(text, r"(?s)\A(.*)\}", 1))
     merged = F.concat(unclosed, F.lit(","), F.substr(json_object(*names), F.lit(2)))
     return rows.withColumn(target, merged.cast(rows.schema[target].dataType))
 
@@ -53,29 +123,23 @@ def json_shape(text: Column) -> Column:
 
 
 def with_json_fields(rows: DataFrame, text: Column) -> DataFrame:
-    """One row per top-level key of a JSON object: ``field``, ``json_type``, ``is_first_field``.
+    """One row per top-level key of a JSON object: ``field``, ``json_value``, ``json_type`` and
+    ``is_first_field``.
 
-    If a key repeats, its last value counts; an empty object gives one row with a null field. Read
-    as text, "1" and 1 would look alike, so every string is first marked with a leading ``s``.
+    If a key repeats, its last value counts; an empty object gives one row with a null field.
     """
-    marked = F.from_json(F.regexp_replace(text, _STRING_LITERAL, '"s$1"'), "map<string,string>")
-    backwards = rows.withColumn("_entries", computed_once(F.reverse(F.map_entries(marked))))
-    last_of_key = F.filter(
-        "_entries", lambda entry, i: F.array_position("_entries.key", entry["key"]) == i + 1
+    entries = F.transform(
+        F.reverse(json_members(text)),
+        lambda one: F.struct(member_key(one).alias("field"), member_json(one).alias("json_value")),
     )
-    initial = F.left("_entry.value", F.lit(1))
-    json_type = (
-        F.when(initial.isNull(), "null")
-        .when(initial == "s", "string")
-        .when(initial == "{", "object")
-        .when(initial == "[", "array")
-        .when(initial.isin("t", "f"), "boolean")
-        .otherwise("number")
+    last_of_key = F.filter(
+        "_entries", lambda entry, i: F.array_position("_entries.field", entry["field"]) == i + 1
     )
     entry = F.posexplode_outer(last_of_key).alias("_at", "_entry")
+    backwards = rows.withColumn("_entries", computed_once(entries))
     return backwards.select(*rows.columns, entry).select(
         *rows.columns,
-        F.substr("_entry.key", F.lit(2)).alias("field"),
-        json_type.alias("json_type"),
+        "_entry.*",
+        json_type(F.col("_entry.json_value")).alias("json_type"),
         (F.coalesce("_at", F.lit(0)) == 0).alias("is_first_field"),
     )

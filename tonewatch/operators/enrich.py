@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tonewatch.functions.json import with_json_object, write_json_fields
 from tonewatch.functions.text import has_content
-from tonewatch.schemas import ANNOTATION_FIELDS, ddl
+from tonewatch.schemas import ANNOTATION_FIELDS
 
 # The pretrained models take at most this many characters. Stored and published text stays whole.
 MODEL_INPUT_LIMIT = 512
@@ -71,12 +71,7 @@ class Enricher:
 
     def enrich_messages(self, messages: DataFrame) -> DataFrame:
         """Write the annotations into each message's JSON ``value``, keeping its other keys."""
-        # Read as a variant, a key is null only if it is absent, whatever its value.
-        earlier = dict.fromkeys(ANNOTATION_FIELDS, "variant")
-        parsed = with_json_object(messages, "_body", F.col("value"), f"text string, {ddl(earlier)}")
-        is_annotated = F.coalesce(*(F.col("_body")[name] for name in earlier)).isNotNull()
-        posts = parsed.select(*messages.columns, "_body.text", is_annotated.alias("_is_annotated"))
-        annotated = write_json_fields(
-            self.enrich(posts), "value", list(ANNOTATION_FIELDS), F.col("_is_annotated")
-        )
+        parsed = with_json_object(messages, "_body", F.col("value"), "text string")
+        posts = self.enrich(parsed.select(*messages.columns, "_body.text"))
+        annotated = write_json_fields(posts, "value", list(ANNOTATION_FIELDS))
         return annotated.select(*messages.columns)

@@ -6,7 +6,13 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonewatch.functions.json import json_object, json_shape, with_json_fields, with_json_object
+from tonewatch.functions.json import (
+    as_written,
+    json_object,
+    json_shape,
+    with_json_fields,
+    with_json_object,
+)
 from tonewatch.operators.skew import join_skewed
 from tonewatch.schemas import (
     COMMENTS,
@@ -47,7 +53,9 @@ def decode(messages: DataFrame, fields: Iterable[str] = ()) -> DataFrame:
     # Spark reads a number beyond the range of a double as infinite, which would spoil any mean.
     doubles = (name for name, kind in types.items() if kind == "double")
     finite = {name: F.when(F.abs(name) < math.inf, F.col(name)) for name in doubles}
-    return decoded.withColumns(finite).drop("_body")
+    strings = (name for name, kind in types.items() if kind == "string")
+    exact = {name: as_written(F.col(name), name, F.col("value")) for name in strings}
+    return decoded.withColumns(finite | exact).drop("_body")
 
 
 def readable(messages: DataFrame, fields: Iterable[str] = ()) -> DataFrame:
