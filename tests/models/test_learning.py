@@ -50,6 +50,17 @@ def test_the_tagger_finds_most_entities_and_can_be_loaded(spark, stored, folder)
     assert values_of(tagged, "entities") == [mentions("Qwyxly Holdings"), []]
 
 
+def test_the_tagger_finds_names_of_any_length_and_case(folder):
+    names = ["Federal Reserve Bank of New York", "U.S.A.", "eShop"]
+    frames = ["We hear that {} has news.", "Ask {} today.", "It is all up to {} now."]
+    posts = [
+        {"text": one.format(name), "entities": mentions(name)} for one in frames for name in names
+    ]
+    unseen = {"text": "Both {} and {} said so, and {} did too.".format(*names), "entities": []}
+    predictions, _ = train_entities(archive(*posts * 20, unseen | RECENT), folder)
+    assert_same_rows(predictions.select("entity", "label"), [(name, "ORG") for name in names])
+
+
 def test_most_held_out_articles_get_their_category(stored, folder):
     predictions, scores = train_topics(stored, folder)
     assert scores["accuracy"] >= 0.7
@@ -101,3 +112,19 @@ def test_themes_separate_planted_subjects():
     assert sorted(theme.posts for theme in themes) == [1, 80, 80]
     for subject in subjects:
         assert any(theme.theme and set(theme.typical_words) <= subject for theme in themes)
+
+
+def test_themes_include_one_told_only_in_short_stories_and_one_that_dominates():
+    draw = random.Random(0)
+
+    def post(stem, length, *always):
+        chosen = draw.sample([stem + letter for letter in "abcdefghijkl"], length)
+        return {"text": " ".join([*always, *chosen, "the", "and"])}
+
+    stories = [post("tide", 2) | {"source": "hackernews"} for _ in range(200)]
+    dominant = [post("vote", 8, "election") for _ in range(300)]
+    posts = archive(*stories, *dominant, *(post("flour", 10) for _ in range(500)))
+    themes = discover_themes(posts, themes=3, words_shown=13).orderBy("theme").collect()
+    assert [theme.posts for theme in themes] == [500, 300, 200]
+    assert "election" in themes[1].typical_words
+    assert themes[2].typical_words[0].startswith("tide")

@@ -14,7 +14,7 @@ _EVERY_POST = ""
 
 
 def word_tones(posts: DataFrame) -> DataFrame:
-    """Per word of the posts' ``terms``: its posts, its share of all, and how it leans.
+    """Per word of the posts' ``terms``: its posts, and how it leans.
 
     ``likelihood_ratio`` compares the word's smoothed share of the positive posts with its share
     of the negative ones, and ``polarity`` is positive if that ratio is at least 1.
@@ -23,12 +23,11 @@ def word_tones(posts: DataFrame) -> DataFrame:
     counts = posts.select(word, "sentiment").groupBy("word")
     counts = materialize(counts.agg(F.count("*").alias("posts"), *tone_counts()), "word-tones")
     totals = counts.where(F.col("word") == _EVERY_POST).drop("word").collect()
-    all_posts, all_positive, all_negative = totals[0] if totals else (0, 0, 0)
+    _, all_positive, all_negative = totals[0] if totals else (0, 0, 0)
     in_favour = wide(F.col(POSITIVE) + 1) * (all_negative + 2)
     against = wide(F.col(NEGATIVE) + 1) * (all_positive + 2)
     return counts.where(F.col("word") != _EVERY_POST).select(
         "*",
-        F.try_divide("posts", F.lit(all_posts)).alias("share"),
         (in_favour.cast("double") / against.cast("double")).alias("likelihood_ratio"),
         F.when(in_favour >= against, POSITIVE).otherwise(NEGATIVE).alias("polarity"),
     )

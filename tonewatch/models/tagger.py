@@ -1,23 +1,22 @@
 """An entity tagger learned from the stored annotations of the pretrained model.
 
-Every short run of tokens that could be a name is classified by its words, its shape and its
-neighbours, so the tagger also finds names that it has never seen.
+Each token is classified, by its spelling, its shape and its neighbours, as beginning a name,
+continuing one, or lying outside. So names have any length, and need not have been seen before.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tonewatch.functions.text import or_empty
-from tonewatch.models.per_text import TEXT_KEY, recognise_spans
+from tonewatch.functions.evaluation import computed_once
+from tonewatch.models.per_text import TEXT_KEY, annotate_per_text
 from tonewatch.models.training import LearnedModel, Scores, TermClassifier, split_posts
 from tonewatch.operators.enrich import KEPT_LABELS, with_model_input
 
-_NO_ENTITY = "none"
-_LONGEST_NAME = 4
+_OUTSIDE, _BEGINS, _CONTINUES = "O", "B-", "I-"
+_TAGS = (_OUTSIDE, *(role + label for label in KEPT_LABELS for role in (_BEGINS, _CONTINUES)))
 
 # A word with its inner hyphens, or any other character, with the white space before it.
-_TOKEN = r"(?U)\s*+(?:\w++(?:-\w++)*+|\S)"
-_CAPITALISED = r"(?U)\A\s*\p{Lu}"
+_TOKEN = r"(?U)\s*+(\w++(?:-\w++)*+|\S)"
 
 
 class EntityTagger(LearnedModel):
@@ -26,20 +25,30 @@ class EntityTagger(LearnedModel):
     @classmethod
     def fit(cls, examples: DataFrame) -> "EntityTagger":
         """Learn from rows of ``model_input`` and ``entities``."""
-        annotated = F.filter(
-            "entities", lambda one: (one["text"] == F.col("text")) & one["label"].isin(*KEPT_LABELS)
-        )
-        target = F.coalesce(F.get(annotated, 0)["label"], F.lit(_NO_ENTITY)).alias("target")
-        spans = _candidate_spans(examples, "entities").select("terms", target)
-        return cls(TermClassifier.fit(spans, (_NO_ENTITY, *KEPT_LABELS), 1 << 17, smoothing=0.05))
+        texts = _tokenised(examples).withColumn("names", computed_once(_annotated_spans()))
+        tagged = texts.withColumn("tags", F.transform("tokens", _tag))
+        tokens = _token_rows(tagged).select("terms", F.get("tags", "at").alias("target"))
+        return cls(TermClassifier.fit(tokens, _TAGS, 1 << 17, smoothing=0.2))
 
     def recognise(self, inputs: DataFrame) -> DataFrame:
-        return recognise_spans(inputs, self._likely_spans)
-
-    def _likely_spans(self, texts: DataFrame) -> DataFrame:
-        spans = self.classifier.predict(_candidate_spans(texts, TEXT_KEY))
-        named = spans.where(F.col("predicted") != _NO_ENTITY)
-        return named.withColumns({"label": F.col("predicted"), "rank": -F.col("probability")})
+        annotated = annotate_per_text(inputs, self._mentions)
+        return annotated.withColumn("entities", F.coalesce("entities", F.array()))
+
+    def _mentions(self, texts: DataFrame) -> DataFrame:
+        """Merge each run of tagged tokens into a name, labelled as most of its tokens are."""
+        tokens = _token_rows(_tokenised(texts)).select(TEXT_KEY, "at", "spaced", "terms")
+        named = self.classifier.predict(tokens).where(F.col("predicted") != _OUTSIDE)
+        in_order = Window.partitionBy(TEXT_KEY).orderBy("at")
+        follows = F.lag("at").over(in_order).eqNullSafe(F.col("at") - 1)
+        starts = named.withColumn("starts", F.col("predicted").startswith(_BEGINS) | ~follows)
+        runs = starts.withColumn("run", F.count_if("starts").over(in_order))
+        spelled = F.array_join(F.sort_array(F.collect_list(F.struct("at", "spaced")))["spaced"], "")
+        names = runs.groupBy(TEXT_KEY, "run").agg(
+            F.regexp_replace(spelled, r"(?U)\A\s+", "").alias("text"),
+            F.mode(F.substring_index("predicted", "-", -1), deterministic=True).alias("label"),
+        )
+        listed = F.collect_list(F.struct("run", F.struct("text", "label").alias("mention")))
+        return names.groupBy(TEXT_KEY).agg(F.sort_array(listed)["mention"].alias("entities"))
 
 
 def tagger_examples(posts: DataFrame) -> DataFrame:
@@ -63,46 +72,62 @@ def precision_and_recall(predicted: DataFrame, stored: DataFrame) -> Scores:
     return scores.first().asDict()
 
 
-def _candidate_spans(texts: DataFrame, *columns: str) -> DataFrame:
-    """Runs of tokens from a capitalised word to another, or to a full stop right after one."""
-    first, last = F.col("first"), F.col("last")
+def _tokens(text: Column | str, spaced: bool = False) -> Column:
+    return F.regexp_extract_all(text, F.lit(_TOKEN), 0 if spaced else 1)
 
-    def is_capitalised(index: Column) -> Column:
-        return F.get("tokens", index).rlike(_CAPITALISED)
 
-    def word(index: Column) -> Column:
-        return F.lower(F.trim(F.get("tokens", index)))
+def _tokenised(texts: DataFrame) -> DataFrame:
+    """Add the tokens of ``model_input`` as they are, in lower case, and as shapes."""
+    joined = F.regexp_replace(F.array_join("tokens", " "), r"\d+", "0")
+    derived = {"words": F.split(F.lower(joined), " "), "shapes": F.split(_shape(joined), " ")}
+    return texts.withColumn("tokens", _tokens("model_input")).withColumns(derived)
 
-    ends_name = is_capitalised(last) | ((F.get("tokens", last) == ".") & is_capitalised(last - 1))
-    text = _stripped(F.array_join(F.slice("tokens", first + 1, last - first + 1), ""))
-    tokens = F.regexp_extract_all("model_input", F.lit(_TOKEN), 0)
-    # From a plain explode Spark infers a filter, which would cut every text into tokens twice.
-    spans = (
-        texts.select(*columns, tokens.alias("tokens"))
-        .select("*", F.posexplode_outer("tokens").alias("first", "token"))
-        .where(F.col("token").rlike(_CAPITALISED))
-        .withColumn("last", F.explode(F.sequence(first, first + _LONGEST_NAME - 1)))
-        .where(ends_name)
-        .withColumn("text", text)
-    )
-    shape = _shape(F.col("text"))
-    neighbours = F.get("tokens", first - 1), F.get("tokens", last + 1)
-    features = {
-        "name": [F.col("text")],
-        "shape": [shape, _shape(F.concat_ws("|", *(or_empty(token) for token in neighbours)))],
-        "start": [word(first), shape],
-        "end": [word(last), shape],
-        "before": [word(first - 1)],
-        "after": [word(last + 1)],
-        "around": [word(first - 1), word(last + 1)],
-        "after two": [word(last + 1), word(last + 2)],
-    }
-    terms = (F.concat_ws("|", F.lit(name), *parts) for name, parts in features.items())
-    return spans.select(*columns, "first", "last", "text", F.array(*terms).alias("terms"))
-
-
-def _stripped(token: Column) -> Column:
-    return F.regexp_replace(token, r"(?U)\A\s+", "")
+
+def _annotated_spans() -> Column:
+    """(size, first, last, label) for each run of ``tokens`` that spells one of the entities."""
+
+    def spans(name: Column) -> Column:
+        spelling, size = name["tokens"], F.size(name["tokens"])
+
+        def span_from(token: Column, first: Column) -> Column:
+            fits = (token == F.get(spelling, 0)) & (F.slice("tokens", first + 1, size) == spelling)
+            span = F.struct(size, first, first + size - 1, name["label"])
+            return F.when(fits, span.cast("struct<size:int, first:int, last:int, label:string>"))
+
+        return F.array_compact(F.transform("tokens", span_from))
+
+    kept = F.array_distinct(F.filter("entities", lambda one: one["label"].isin(*KEPT_LABELS)))
+    names = F.transform(kept, lambda one: one.withField("tokens", _tokens(one["text"])))
+    return F.flatten(F.transform(names, spans))
+
+
+def _tag(token: Column, at: Column) -> Column:
+    """A token's tag, from the longest of the ``names`` that cover it."""
+    name = F.array_max(F.filter("names", lambda one: at.between(one["first"], one["last"])))
+    role = F.when(name["first"] == at, _BEGINS).otherwise(_CONTINUES)
+    return F.coalesce(F.concat(role, name["label"]), F.lit(_OUTSIDE))
+
+
+def _token_rows(texts: DataFrame) -> DataFrame:
+    """One row per token, with its place ``at``, its ``spaced`` spelling and its ``terms``."""
+
+    def word(offset: int) -> Column:
+        return F.get("words", F.col("at") + offset)
+
+    def shape(offset: int) -> Column:
+        return F.nvl(F.get("shapes", F.col("at") + offset), F.lit(""))
+
+    features = [
+        [word(0)],
+        [word(0), shape(0)],
+        [shape(-1), shape(0), shape(1)],
+        [word(-1), shape(0)],
+        [shape(0), word(1)],
+        [shape(0), shape(1), word(2)],
+    ]
+    terms = F.array(*(F.hash(F.lit(number), *parts) for number, parts in enumerate(features)))
+    tokens = F.posexplode(_tokens("model_input", spaced=True)).alias("at", "spaced")
+    return texts.select("*", tokens).withColumn("terms", terms)
 
 
 def _shape(text: Column) -> Column:

@@ -1,106 +1,98 @@
-"""Discovering what posts talk about, with latent Dirichlet allocation."""
+"""Discovering what posts talk about, by spherical k-means over their weighted words.
 
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
+Every post and every word takes part in each pass. Words are hashed to a fixed width, so the size
+of the model does not depend on the data. Posts are compared by direction, so a short story counts
+as much as a long comment (Dhillon and Modha, "Concept decompositions for large sparse text data
+using clustering", 2001).
+"""
+
+from itertools import combinations
+
+import numpy as np
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tonewatch.functions.evaluation import computed_once
 from tonewatch.functions.measures import NEGATIVE, POSITIVE, net_sentiment, tone_counts
-from tonewatch.functions.text import or_empty, words
-from tonewatch.models.lexicon import word_tones
+from tonewatch.functions.text import or_empty
+from tonewatch.models.word_weights import as_vectors, subject_weights
 from tonewatch.operators.dedup import first_stored
 from tonewatch.sources.scratch import materialize
 
 # HTML tags, escaped characters and links.
 _MARKUP = r"<[^<>]*>|&#?\w+;|https?://\S+"
 
-# Online learning takes so many steps, each on a mini-batch. Together they amount to one pass over
-# the posts, or to more where that would make the mini-batches smaller than this.
-_STEPS = 16
-_LEAST_MINI_BATCH = 4000
+# With no centre to spare, k-means easily settles on halving one subject and joining two others.
+_CLUSTERS_PER_THEME = 3
 
 
 def discover_themes(
-    posts: DataFrame, themes: int = 10, words_shown: int = 10, seed: int = 0
+    posts: DataFrame,
+    themes: int = 10,
+    words_shown: int = 10,
+    width: int = 1 << 16,
+    passes: int = 20,
+    seed: int = 0,
 ) -> DataFrame:
     """One row per theme, numbered from the largest: its typical words, volume and sentiment.
 
-    Every post counts once, for its strongest theme. The posts without a subject word make up a
-    row whose theme is null.
+    Every post counts once, for its closest theme. The posts without a word make up a row whose
+    theme is null.
     """
-    terms = words(F.regexp_replace(or_empty("text"), _MARKUP, " ")).alias("terms")
-    texts = first_stored(posts, "text", "sentiment").select(terms, "sentiment")
-    texts = materialize(texts, "theme-terms")
-    vocabulary = subject_words(texts)
-    if vocabulary:
-        assigned = _assign_themes(texts, vocabulary, themes, words_shown, seed)
-    else:
-        assigned = texts.withColumns(
-            {"index": F.lit(None).cast("int"), "typical_words": F.lit(None).cast("array<string>")}
-        )
-    largest_first = Window.orderBy(F.col("index").isNull(), F.desc("posts"), "index")
-    return (
-        assigned.groupBy("index", "typical_words")
-        .agg(F.count("*").alias("posts"), *tone_counts())
-        .select(
-            F.when(F.col("index").isNotNull(), F.row_number().over(largest_first)).alias("theme"),
-            "typical_words",
-            "posts",
-            (F.col("posts") / F.sum("posts").over(Window.partitionBy())).alias("share"),
-            POSITIVE,
-            NEGATIVE,
-            net_sentiment(),
-        )
-    )
-
+    plain = F.regexp_replace(or_empty("text"), _MARKUP, " ")
+    spellings = F.regexp_extract_all(plain, F.lit(r"\p{L}+"), 0).alias("spellings")
+    texts = first_stored(posts, "text", "sentiment").select(spellings, "sentiment")
+    terms = F.transform("spellings", lambda word: F.lower(word))
+    texts = materialize(texts.withColumn("terms", terms), "theme-terms")
+    weights = materialize(subject_weights(texts), "word-weights")
 
-def subject_words(
-    texts: DataFrame, min_posts: int = 5, max_share: float = 0.02, size: int = 50_000
-) -> list[str]:
-    """The model's vocabulary: the ``size`` commonest words that can tell subjects apart.
+    worded = texts.where(F.size("terms") > 0)
+    assigned = texts.where(F.size("terms") == 0).withColumn("index", F.lit(None).cast("int"))
+    if not worded.isEmpty():
+        vectors = as_vectors(worded, weights, width)
+        means = KMeans(k=_CLUSTERS_PER_THEME * themes, maxIter=passes, seed=seed)
+        model = means.setDistanceMeasure("cosine").fit(vectors)
+        merged = _merge(np.array(model.clusterCenters()), model.summary.clusterSizes, themes)
+        clustered = model.transform(vectors).withColumn("index", F.get(F.lit(merged), "prediction"))
+        assigned = assigned.union(clustered.select(*assigned.columns))
 
-    Stop words and words in too many posts are left out. So are words of opinion, which lean
-    clearly and significantly to one label, lest themes form around a tone instead of a subject.
-    """
-    lean = F.abs(F.log("likelihood_ratio"))
-    standard_error = F.sqrt(1 / (F.col(POSITIVE) + 1) + 1 / (F.col(NEGATIVE) + 1))
-    is_opinion = (lean > 0.5) & (lean > 2 * standard_error)
-    is_everywhere = (F.col("share") > max_share) & (F.col("posts") > 10 * min_posts)
-    candidates = word_tones(texts).where(
-        (F.col("posts") >= min_posts) & (F.length("word") > 2) & ~is_everywhere & ~is_opinion
+    largest_first = Window.orderBy(F.col("index").isNull(), F.desc("posts"), "index")
+    sizes = assigned.groupBy("index").agg(F.count("*").alias("posts"), *tone_counts())
+    return sizes.join(_typical_words(assigned, weights, words_shown), "index", "left").select(
+        F.when(F.col("index").isNotNull(), F.row_number().over(largest_first)).alias("theme"),
+        "typical_words",
+        "posts",
+        (F.col("posts") / F.sum("posts").over(Window.partitionBy())).alias("share"),
+        POSITIVE,
+        NEGATIVE,
+        net_sentiment(),
     )
-    commonest = candidates.orderBy(F.desc("posts"), "word").limit(size).select("word").collect()
-    stop_words = set(StopWordsRemover.loadDefaultStopWords("english"))
-    return [word for (word,) in commonest if word not in stop_words]
 
 
-def _learn_themes(documents: DataFrame, themes: int, seed: int) -> LDAModel:
-    """Learn from the longest fifth of the posts.
+def _merge(centres: np.ndarray, sizes: list[int], themes: int) -> list[int]:
+    """The theme of each cluster, after joining those whose directions lose least by it."""
+    sums = centres * np.array(sizes[: len(centres)])[:, None]
+    products, labels = sums @ sums.T, np.arange(len(centres))
 
-    Short posts say little about which words go together, and learning from them blurs the themes.
-    """
-    length = F.array_size("terms")
-    (long_enough,) = documents.agg(F.percentile_approx(length, 0.8)).first()
-    telling = documents.where(length >= long_enough)
-    rate = min(1.0, max(1 / _STEPS, _LEAST_MINI_BATCH / telling.count()))
-    estimator = LDA(k=themes, maxIter=_STEPS, subsamplingRate=rate, learningOffset=1.0, seed=seed)
-    return estimator.fit(telling)
+    def coherence(*joined: int) -> float:
+        members = np.isin(labels, joined)
+        return np.sqrt(members @ products @ members)
 
+    while len(remaining := np.unique(labels)) > themes:
+        kept, absorbed = min(
+            combinations(remaining, 2), key=lambda two: sum(map(coherence, two)) - coherence(*two)
+        )
+        labels[labels == absorbed] = kept
+    return labels.tolist()
 
-def _assign_themes(
-    texts: DataFrame, vocabulary: list[str], themes: int, words_shown: int, seed: int
-) -> DataFrame:
-    bags = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features", binary=True)
-    documents = bags.transform(texts)
-    model = _learn_themes(documents, themes, seed)
-    described = model.describeTopics(words_shown).orderBy("topic").collect()
-    typical_words = [[vocabulary[term] for term in theme.termIndices] for theme in described]
-    mix = computed_once(vector_to_array("topicDistribution"))
-    mixtures = model.transform(documents).withColumn("mix", mix)
-    strongest = F.array_max("mix")
-    index = F.when(strongest > 0, F.array_position("mix", strongest) - 1).cast("int")
-    return mixtures.withColumn("index", index).withColumn(
-        "typical_words", F.get(F.lit(typical_words), "index")
-    )
+
+def _typical_words(assigned: DataFrame, weights: DataFrame, shown: int) -> DataFrame:
+    """(index, typical_words): weighty words frequent in a theme and seldom found outside it."""
+    found = assigned.select("index", F.explode(F.array_distinct("terms")).alias("word"))
+    counts = found.groupBy("index", "word").count().join(weights, "word")
+    score = F.col("weight") * F.col("count") * (F.col("count") / F.col("posts")) ** 2
+    scored = counts.withColumn("score", score)
+    best_first = Window.partitionBy("index").orderBy(F.desc("score"), "word")
+    best = scored.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= shown)
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
+    return best.groupBy("index").agg(in_order.alias("typical_words"))
