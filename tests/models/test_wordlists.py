@@ -5,7 +5,9 @@ import pytest
 from tests.builders import frame, texts
 from tests.comparing import assert_same_rows, plan_of, values_of
 from tonewatch.models.wordlists import INLINE_LIMIT, GazetteerRecogniser, LexiconClassifier
+from tonewatch.operators.enrich import Enricher
 from tonewatch.plans.common import word_list_enricher
+from tonewatch.sources.store import PART, Journal
 from tonewatch.sources.tables import Tables
 
 inlined_and_joined = pytest.mark.parametrize("limit", [INLINE_LIMIT, 1], ids=["inlined", "joined"])
@@ -54,16 +56,33 @@ def test_the_side_with_more_listed_words_wins(limit):
     assert_same_rows(classifier.explain(inputs).drop("n"), expected)
 
 
-@inlined_and_joined
-def test_names_are_found_as_by_a_plain_scan(limit):
+def texts_with_names() -> list[str]:
     draw = random.Random(0)
     pieces = [*NAMES, *" " * 8, "Lake ", " & Co. Lake", "oslo", "é", "7", "😀", "𝐀", "_", "\n"]
-    samples = ["".join(draw.choices(pieces, k=length % 12)) for length in range(400)]
+    return ["".join(draw.choices(pieces, k=length % 12)) for length in range(400)]
+
+
+@inlined_and_joined
+def test_names_are_found_as_by_a_plain_scan(limit):
+    samples = texts_with_names()
     recogniser = GazetteerRecogniser(frame("name string, label string", NAMES.items()), limit)
     found = values_of(recogniser.recognise(texts(*samples, column="model_input")), "entities")
     assert found == [scan_for_names(text) for text in samples]
 
 
+@inlined_and_joined
+def test_a_stream_is_enriched_like_a_batch(folder, run, limit):
+    lexicon = frame("word string, polarity string", [("oslo", "positive"), ("lake", "negative")])
+    names = frame("name string, label string", NAMES.items())
+    enricher = Enricher(LexiconClassifier(lexicon, limit), GazetteerRecogniser(names, limit))
+    posts = texts(*texts_with_names())
+    expected = Enricher(LexiconClassifier(lexicon), GazetteerRecogniser(names)).enrich(posts)
+    inbox, output = Journal(folder / "in", posts.schema), Journal(folder / "out", expected.schema)
+    inbox.append(posts)
+    run.wait([run.start("enrich", enricher.enrich(inbox.stream()), output.append)])
+    assert_same_rows(output.read().drop(PART), expected)
+
+
 def test_empty_lists_find_nothing():
     inputs = texts("good Oslo", column="model_input")
     labelled = LexiconClassifier(frame("word string, polarity string", [])).classify(inputs)

@@ -4,6 +4,7 @@ import statistics
 from tests.builders import archive, at, frame
 from tests.comparing import assert_same_rows
 from tonewatch.models.wordlists import LexiconClassifier
+from tonewatch.operators.enrich import Enricher
 from tonewatch.operators.model_quality import model_agreement, model_health
 
 
@@ -11,9 +12,10 @@ def test_agreement_is_split_by_the_candidates_confidence():
     candidate = LexiconClassifier(frame("word string, polarity string", [("bad", "negative")]))
     stored = [("bad", "negative"), ("so so", "negative"), ("so so", "positive"), ("bad", "unknown")]
     posts = archive(*({"text": text, "sentiment": label} for text, label in stored))
-    assert_same_rows(
-        model_agreement(posts, candidate).drop("source"), [(0.5, 2, 1, 0.5), (0.6, 1, 1, 1.0)]
-    )
+    agreement = model_agreement(posts, Enricher(candidate)).drop("source")
+    assert_same_rows(agreement, [(0.5, 2, 1, 0.5), (0.6, 1, 1, 1.0)])
+    reading_less = model_agreement(posts, Enricher(candidate, input_limit=2)).drop("source")
+    assert_same_rows(reading_less, [(0.5, 3, 1, 1 / 3)])
 
 
 def test_failures_do_not_pull_the_confidence_down():

@@ -20,7 +20,7 @@ from tonewatch.functions.measures import UNKNOWN
 from tonewatch.session import ship_library
 
 _VERDICT = pa.struct([("sentiment", pa.string()), ("confidence", pa.float64())])
-_MENTIONS = pa.list_(pa.struct([("text", pa.string()), ("label", pa.string())]))
+MENTIONS = pa.list_(pa.struct([("text", pa.string()), ("label", pa.string())]))
 _NO_VERDICT = (UNKNOWN, 0.0)
 
 
@@ -50,7 +50,7 @@ class PythonClassifier:
         self._batch_size = batch_size
 
     def classify(self, inputs: DataFrame) -> DataFrame:
-        judged = _with_results(inputs, "_verdict", self._verdicts, _VERDICT)
+        judged = with_results(inputs, "_verdict", self._verdicts, _VERDICT)
         fields = {name: F.col("_verdict")[name] for name in _VERDICT.names}
         return judged.withColumns(fields).drop("_verdict")
 
@@ -75,7 +75,7 @@ class PythonRecogniser:
         self._tolerate_errors = tolerate_errors
 
     def recognise(self, inputs: DataFrame) -> DataFrame:
-        return _with_results(inputs, "entities", self._mentions, _MENTIONS)
+        return with_results(inputs, "entities", self._mentions, MENTIONS)
 
     def _mentions(self, texts: Sequence[str]) -> list[list[tuple[str, str]]]:
         model = _loaded(self._handle)
@@ -87,9 +87,11 @@ class PythonRecogniser:
         return [[(span.text, span.label_) for span in spans] for spans in spans_per_text]
 
 
-def _with_results(
+def with_results(
     inputs: DataFrame, name: str, annotate: Callable[[Sequence[str]], list], kind: pa.DataType
 ) -> DataFrame:
+    """Add the column ``name``: what ``annotate`` says on the workers about each ``model_input``."""
+
     @F.arrow_udf(from_arrow_type(kind))
     def run_model(texts: pa.Array) -> pa.Array:
         distinct = texts.dictionary_encode()

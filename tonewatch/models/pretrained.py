@@ -1,7 +1,8 @@
 """The pretrained English models. ``transformers`` and ``spacy`` are imported on workers only."""
 
+from collections import Counter
+from collections.abc import Sequence
 from functools import partial
-from importlib.util import find_spec
 from typing import Any
 
 from tonewatch.models.callables import PythonClassifier, PythonRecogniser
@@ -21,19 +22,42 @@ def spacy_recogniser(model: str = ENTITY_MODEL) -> PythonRecogniser:
     return PythonRecogniser(partial(load_spacy, model))
 
 
-def has_transformers() -> bool:
-    return find_spec("transformers") is not None
+class WholeTextPipeline:
+    """Lets a pipeline that scores all labels read texts longer than its model takes.
 
+    Such a text is halved until its pieces fit, and their scores are averaged by length.
+    """
 
-def has_spacy() -> bool:
-    return find_spec("spacy") is not None
+    def __init__(self, pipeline: Any):
+        self._pipeline = pipeline
 
+    def __call__(self, texts: str | Sequence[str]) -> list[dict[str, Any]]:
+        cut = [self._pieces(text) for text in ([texts] if isinstance(texts, str) else texts)]
+        results = iter(self._pipeline([piece for pieces in cut for piece in pieces]))
+        verdicts = []
+        for pieces in cut:
+            scores, length = Counter(), max(1, sum(map(len, pieces)))
+            for piece in pieces:
+                for result in next(results):
+                    scores[result["label"]] += result["score"] * (len(piece) / length)
+            label = max(scores, key=scores.get)
+            verdicts.append({"label": label, "score": scores[label]})
+        return verdicts
 
-def load_transformer(model: str, batch_size: int) -> Any:
+    def _pieces(self, text: str) -> list[str]:
+        tokenizer = self._pipeline.tokenizer
+        if len(text) < 2 or len(tokenizer.encode(text)) <= tokenizer.model_max_length:
+            return [text]
+        space = text.rfind(" ", len(text) // 4 + 1, len(text) // 2 + 1)
+        middle = space if space > 0 else len(text) // 2
+        return self._pieces(text[:middle]) + self._pieces(text[middle:])
+
+
+def load_transformer(model: str, batch_size: int) -> WholeTextPipeline:
     import transformers
 
-    return transformers.pipeline(
-        "text-classification", model=model, batch_size=batch_size, truncation=True
+    return WholeTextPipeline(
+        transformers.pipeline("text-classification", model=model, batch_size=batch_size, top_k=None)
     )
 
 

@@ -1,19 +1,22 @@
-"""Models made of word lists. They need no weights and run entirely in the JVM.
+"""Models made of word lists. They need no weights.
 
 They stand in for the pretrained models offline and do not give the same answers. A list within
 ``inline_limit`` entries is compiled into the expression, so that annotating needs no shuffle;
-a longer one is joined with the words of the texts.
+a longer one is joined with the words of a batch, and looked up on the workers for a stream.
 """
 
 from collections.abc import Iterable, Sequence
 from itertools import groupby
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonewatch.functions.measures import NEGATIVE, POSITIVE
 from tonewatch.functions.text import sql_in, sql_string, words
+from tonewatch.models.callables import MENTIONS
 from tonewatch.models.per_text import TEXT_KEY, annotate_per_text, recognise_spans
+from tonewatch.models.streamed_lists import LoadedList, look_up
 from tonewatch.operators.skew import join_skewed
 
 INLINE_LIMIT = 20_000
@@ -42,10 +45,12 @@ class LexiconClassifier:
 
         A tie is positive. The confidence is the smoothed share of the winning side.
         """
-        if self._inlined is None:
-            hits = annotate_per_text(inputs, self._hits_by_join).fillna(0, list(_HITS.values()))
-        else:
+        if self._inlined is not None:
             hits = self._hits_inline(inputs)
+        elif inputs.isStreaming:
+            hits = self._hits_on_workers(inputs)
+        else:
+            hits = annotate_per_text(inputs, self._hits_by_join).fillna(0, list(_HITS.values()))
         positive, negative = map(F.col, _HITS.values())
         share = (F.greatest(positive, negative) + 1) / (positive + negative + 2)
         label = F.when(positive >= negative, POSITIVE).otherwise(NEGATIVE)
@@ -58,6 +63,12 @@ class LexiconClassifier:
         }
         return inputs.withColumn("_words", words("model_input")).withColumns(counts).drop("_words")
 
+    def _hits_on_workers(self, inputs: DataFrame) -> DataFrame:
+        kind = pa.struct([(side, pa.int32()) for side in _HITS])
+        found = look_up(inputs, self._lexicon, LoadedList.hits, "_hits", kind)
+        counts = {name: F.nvl(F.col("_hits")[side], F.lit(0)) for side, name in _HITS.items()}
+        return found.withColumns(counts).drop("_hits")
+
     def _hits_by_join(self, texts: DataFrame) -> DataFrame:
         occurrences = texts.select(TEXT_KEY, F.explode(words("model_input")).alias("word"))
         counts = (
@@ -75,6 +86,8 @@ class GazetteerRecogniser:
         self._inlined = _entries_by_class(self._gazetteer, inline_limit)
 
     def recognise(self, inputs: DataFrame) -> DataFrame:
+        if self._inlined is None and inputs.isStreaming:
+            return look_up(inputs, self._gazetteer, LoadedList.mentions, "entities", MENTIONS)
         if self._inlined is None:
             return recognise_spans(inputs, self._spans_by_join)
         names = sorted(name for listed in self._inlined.values() for name in listed)

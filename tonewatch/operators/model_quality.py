@@ -7,20 +7,21 @@ from pyspark.sql import functions as F
 
 from tonewatch.functions.measures import NEGATIVE, POSITIVE, UNKNOWN
 from tonewatch.functions.time import HOUR, floor_time
-from tonewatch.operators.enrich import SentimentModel, prepare_inputs
+from tonewatch.operators.enrich import Enricher
 from tonewatch.sources.scratch import materialize
 
 _MEDIAN_BINS = 4096
 
 
-def model_agreement(posts: DataFrame, candidate: SentimentModel) -> DataFrame:
+def model_agreement(posts: DataFrame, candidate: Enricher) -> DataFrame:
     """How often a candidate repeats the stored labels, per source and tenth of its confidence.
 
     It shows above which confidence the candidate could answer in place of the costlier model.
-    Only posts stored as positive or negative count.
+    Only posts stored as positive or negative count. The candidate reads as much of each text as
+    its ``input_limit`` allows, as it would in service.
     """
     labelled = posts.where(F.col("sentiment").isin(POSITIVE, NEGATIVE))
-    answers = candidate.classify(prepare_inputs(labelled.withColumnRenamed("sentiment", "stored")))
+    answers = candidate.enrich(labelled.withColumnRenamed("sentiment", "stored"))
     return (
         answers.groupBy("source", (F.floor(F.col("confidence") * 10) / 10).alias("confidence_from"))
         .agg(

@@ -1,7 +1,5 @@
 """Running sentiment and entity models over posts."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,10 +25,6 @@ from tonewatch.plans.common import (
 from tonewatch.schemas import ANNOTATION_FIELDS, MESSAGE_KEY
 from tonewatch.sources.tables import Tables
 
-_STAND_IN = "word-list stand-in"
-
-_log = logging.getLogger(__name__)
-
 
 def prepare_model_input(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the models get to see of each raw message that is not blank, with a line for logs."""
@@ -82,36 +76,28 @@ def enrich_custom_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return posts.select("record_id", "text", *ANNOTATION_FIELDS)
 
 
-def pretrained_sentiment_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label every raw post with the pretrained transformer; ``model`` says what really ran.
+def pretrained_sentiment_inference(
+    spark: SparkSession, data_dir: str, model: PythonClassifier | None = None
+) -> DataFrame:
+    """Label the whole text of every raw post with the pretrained transformer, or with ``model``.
 
-    Where ``transformers`` is not installed, the word list stands in and a warning is logged.
+    It is loaded on the workers, and the job fails if it cannot be.
     """
-    tables = Tables(spark, data_dir)
-    if pretrained.has_transformers():
-        name, model = pretrained.SENTIMENT_MODEL, pretrained.transformer_classifier()
-    else:
-        _log.warning("transformers is not installed; labelling with the word list instead")
-        name, model = _STAND_IN, word_list_classifier(tables)
-    return model.classify(_raw_inputs(tables)).select(
-        *MESSAGE_KEY, "id", "source", "sentiment", "confidence", F.lit(name).alias("model")
-    )
+    model = model or pretrained.transformer_classifier()
+    labelled = model.classify(_raw_inputs(Tables(spark, data_dir), limit=None))
+    return labelled.select(*MESSAGE_KEY, "id", "source", "sentiment", "confidence")
 
 
-def pretrained_entity_recognition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tag every raw post with the pretrained entity model; ``model`` says what really ran.
+def pretrained_entity_recognition(
+    spark: SparkSession, data_dir: str, model: PythonRecogniser | None = None
+) -> DataFrame:
+    """Tag the whole text of every raw post with the pretrained entity model, or with ``model``.
 
-    Where ``spacy`` is not installed, the name list stands in and a warning is logged.
+    It is loaded on the workers, and the job fails if it cannot be.
     """
-    tables = Tables(spark, data_dir)
-    if pretrained.has_spacy():
-        name, model = pretrained.ENTITY_MODEL, pretrained.spacy_recogniser()
-    else:
-        _log.warning("spacy is not installed; tagging with the name list instead")
-        name, model = _STAND_IN, word_list_recogniser(tables)
-    return recognise(_raw_inputs(tables), model).select(
-        *MESSAGE_KEY, "id", "source", "entities", F.lit(name).alias("model")
-    )
+    model = model or pretrained.spacy_recogniser()
+    tagged = recognise(_raw_inputs(Tables(spark, data_dir), limit=None), model)
+    return tagged.select(*MESSAGE_KEY, "id", "source", "entities")
 
 
 def reenrich_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,12 +116,17 @@ def model_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_quality.model_health(stored_posts(spark, data_dir))
 
 
-def word_list_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often the word list repeats the stored labels, by source and by how sure it is."""
-    posts = stored_posts(spark, data_dir, spread=True)
-    return model_quality.model_agreement(posts, word_list_classifier(Tables(spark, data_dir)))
+def word_list_agreement(
+    spark: SparkSession, data_dir: str, input_limit: int | None = MODEL_INPUT_LIMIT
+) -> DataFrame:
+    """How often the word list repeats the stored labels, by source and by how sure it is.
+
+    By default it reads the first 512 characters, as the model behind those labels did.
+    """
+    candidate = Enricher(word_list_classifier(Tables(spark, data_dir)), input_limit=input_limit)
+    return model_quality.model_agreement(stored_posts(spark, data_dir, spread=True), candidate)
 
 
-def _raw_inputs(tables: Tables) -> DataFrame:
+def _raw_inputs(tables: Tables, limit: int | None = MODEL_INPUT_LIMIT) -> DataFrame:
     raw = tables.read("raw_messages", spread=True)
-    return prepare_inputs(readable(raw, ["id", "source", "text"]))
+    return prepare_inputs(readable(raw, ["id", "source", "text"]), limit)
