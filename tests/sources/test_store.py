@@ -57,6 +57,17 @@ def test_an_upsert_moves_rows_and_rewrites_only_what_it_touches(folder):
     assert untouched <= set(table.read().inputFiles())
 
 
+def test_an_upsert_combines_only_the_rows_with_a_changed_key(folder):
+    def combine(stored, changes):
+        assert_same_rows(stored, changes)
+        return changes
+
+    table, everything = Table(folder, partition_by="shelf"), rows("ax", "bx", "cx", (None, "x"))
+    table.replace(everything)
+    table.upsert(rows("ax", (None, "x")), ["key"], combine)
+    assert_same_rows(table.read(), everything)
+
+
 def test_a_writer_retires_only_its_own_old_versions(folder):
     Table(folder).replace(rows("ax"))
     table = Table(folder, versions_kept=2)

@@ -139,13 +139,14 @@ class Table(_Parts):
         self._written: set[int] = set()
         self._recently_live: deque[set[int]] = deque(maxlen=versions_kept)
 
-    def read(self) -> DataFrame:
-        """The current rows. Later writes do not change the returned frame."""
+    def read(self, since_part: int = 0) -> DataFrame:
+        """The current rows of the partitions written since then. Later writes change nothing."""
         notes = self.notes()
         if not notes:
             raise FileNotFoundError(f"no table has been written to {self.folder.path}")
         schema = StructType.fromJson(notes["schema"])
-        paths = [(self._part(number) / name).path for name, number in notes["live"].items()]
+        live = notes["live"].items()
+        paths = [(self._part(part) / name).path for name, part in live if part >= since_part]
         if not paths:
             return self.spark.createDataFrame([], schema).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
@@ -184,8 +185,9 @@ class Table(_Parts):
     ) -> None:
         """Merge changes, one per key, rewriting only the partitions that they touch.
 
-        ``combine(stored, changes)`` gives the new rows of those partitions. If the partition
-        column is not among the ``keys``, a row may move, so the stored keys are searched too.
+        ``combine(stored, changes)`` sees only the stored rows with a changed key; the others are
+        copied. If the partition column is not among the ``keys``, a row may move, so the stored
+        keys are searched too.
         """
         if self.has(batch) or not self.exists():
             self.replace(changes, batch=batch, notes=notes)
@@ -193,13 +195,17 @@ class Table(_Parts):
         stored = self.read()
         changes.persist()
         try:
+            changed = changes.select(*(F.col(key).alias(f"_changed_{key}") for key in keys))
+            same_key = [F.col(key).eqNullSafe(F.col(f"_changed_{key}")) for key in keys]
             touched = changes.select(self.partition_by)
             if self.partition_by not in keys:
-                matched = stored.join(changes, list(keys), "left_semi")
+                matched = stored.join(changed, same_key, "left_semi")
                 touched = touched.union(matched.select(self.partition_by))
             partitions = [value for (value,) in touched.distinct().collect()]
-            merged = combine(stored.where(F.col(self.partition_by).isin(partitions)), changes)
-            self.replace(merged.select(*stored.columns), partitions, batch, notes)
+            affected = stored.where(F.col(self.partition_by).isin(partitions))
+            merged = combine(affected.join(changed, same_key, "left_semi"), changes)
+            unchanged = affected.join(changed, same_key, "left_anti")
+            self.replace(unchanged.union(merged.select(*stored.columns)), partitions, batch, notes)
         finally:
             changes.unpersist()
 
