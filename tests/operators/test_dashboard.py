@@ -61,3 +61,22 @@ def test_posts_without_a_topic_are_not_mistaken_for_the_source_total():
             ("topic", None, "positive", 1, 1.0, None),
         ],
     )
+
+
+def test_events_list_every_key_with_its_last_and_exact_value():
+    body = '{"a": 1, "A": "x\\ny", "a": 1e-400, "topic_name": 0,'
+    body += ' "e": [{"k": ","}], "t": true, "n": null }'
+    fields = dashboard.event_fields(dashboard.recent_messages(messages(message(body), message({}))))
+    topic = ("topic_name", "string", "enriched.nlp", None, '"enriched.nlp"')
+    assert_same_rows(
+        fields.drop("msg_partition", "msg_offset"),
+        [
+            (1, "a", "number", None, 0.0, "1e-400"),
+            (1, "A", "string", "x\ny", None, '"x\\ny"'),
+            (1, "e", "array", None, None, '[{"k": ","}]'),
+            (1, "t", "boolean", "true", None, "true"),
+            (1, "n", "null", None, None, "null"),
+            (1, *topic),
+            (2, *topic),
+        ],
+    )

@@ -1,6 +1,12 @@
-from tests.builders import archive, at, message, messages
+from tests.builders import archive, at, frame, message, messages
 from tests.comparing import assert_same_rows
-from tonewatch.operators.windows import current_metrics, metric_updates, roll_up, window_metrics
+from tonewatch.operators.windows import (
+    current_metrics,
+    metric_updates,
+    reconcile,
+    roll_up,
+    window_metrics,
+)
 
 
 def update(start: str, count: int | None, mean: float | None, minutes: int = 0) -> dict:
@@ -49,3 +55,28 @@ def test_rolling_up_weights_the_known_means_by_their_counts():
         roll_up(current_metrics(metric_updates(changelog))).drop("source", "sentiment"),
         [("hour", at(0), 2, 4, 0.6), ("hour", at(60), 1, 6, None), ("day", at(0), 3, 10, 0.6)],
     )
+
+
+def test_a_window_needs_a_backfill_if_any_total_that_has_posts_is_wrong():
+    cases = [
+        ("a", None, (2, None), (2, None), "match", False),
+        ("a", "x", (2, 0.5), None, "no_posts", False),
+        ("b", None, (2, 0.5), (2, 0.5 + 1e-12), "match", True),
+        ("b", "x", None, (1, 0.5), "unpublished", True),
+        ("c", "x", (1, 0.5), (2, 0.6), "undercounted", True),
+        ("d", "x", (3, 0.5), (2, 0.5), "overcounted", True),
+        ("e", "x", (2, None), (2, 0.5), "confidence_differs", True),
+    ]
+    schema = "window_start string, source string, sentiment string, post_count long"
+    published, recomputed = (
+        frame(
+            f"{schema}, avg_confidence double",
+            ((case[0], "youtube", case[1], *case[side]) for case in cases if case[side]),
+        )
+        for side in (2, 3)
+    )
+    compared = reconcile(published, recomputed)
+    assert_same_rows(
+        compared.select("window_start", "sentiment", "status", "needs_backfill"),
+        [case[:2] + case[4:] for case in cases],
+    )

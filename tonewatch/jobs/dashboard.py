@@ -5,7 +5,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonewatch.operators.dashboard import BUFFER_SIZE, LATEST_SHOWN, panels, recent_messages
+from tonewatch.operators.dashboard import (
+    BUFFER_SIZE,
+    LATEST_SHOWN,
+    event_fields,
+    panels,
+    recent_messages,
+)
 from tonewatch.schemas import ENRICHED_TOPIC, METRICS_TOPIC
 from tonewatch.sources.files import Location
 from tonewatch.sources.store import Table
@@ -39,6 +45,14 @@ class Dashboard:
         """The newest buffered events, oldest first."""
         return self.buffer().where("is_latest").orderBy("position")
 
+    def latest_table(self) -> DataFrame:
+        """The newest messages, oldest first, with a column for every key that any of them has."""
+        fields = event_fields(self.latest())
+        keys = sorted(key for (key,) in fields.select("field").distinct().collect())
+        entries = F.collect_list(F.struct("field", F.coalesce("text_value", "json_value")))
+        rows = fields.groupBy("position").agg(F.map_from_entries(entries).alias("row"))
+        return rows.orderBy("position").select(*(F.col("row")[key].alias(key) for key in keys))
+
     def panels(self) -> DataFrame:
         """The headline figures, then each distribution by falling count."""
         place = F.array_position(F.lit(_PANEL_ORDER), F.col("panel"))

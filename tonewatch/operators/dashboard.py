@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tonewatch.functions.json import json_object, json_scalar, with_json_fields
 from tonewatch.functions.measures import or_unknown
 from tonewatch.operators.messages import decode, readable
 from tonewatch.schemas import ENRICHED_FIELDS, METRIC_FIELDS, SENT_ORDER
@@ -39,7 +40,23 @@ def recent_messages(
 ) -> DataFrame:
     """The last readable posts and metric updates in one shape. Only these are fully decoded."""
     buffer = most_recent(_readable_tail(messages, size), SENT_ORDER, size, shown)
-    return decode(buffer, ENRICHED_FIELDS | METRIC_FIELDS).drop("value", "headers", "readable")
+    return decode(buffer, ENRICHED_FIELDS | METRIC_FIELDS).drop("headers", "readable")
+
+
+def event_fields(events: DataFrame) -> DataFrame:
+    """One row per numbered message and top-level key, known or not, and one for its topic."""
+    text = F.col("value").cast("string")
+    members = F.regexp_extract(text, r"(?s)\{(.*)\}", 1)
+    comma = F.when(members.contains(":"), ",")
+    topic = F.substr(json_object("topic_name"), F.lit(2))
+    fields = with_json_fields(events, F.concat_ws("", F.lit("{"), members, comma, topic))
+    kind, json = F.col("json_type"), F.col("json_value")
+    return fields.select(
+        *("position", "msg_partition", "msg_offset", "field", "json_type"),
+        F.when(kind.isin("string", "boolean"), json_scalar(json)).alias("text_value"),
+        F.when(kind == "number", json.cast("double")).alias("number_value"),
+        "json_value",
+    )
 
 
 def headline_figures(events: DataFrame, *further: Column) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonewatch.functions.time import (
@@ -95,6 +95,41 @@ def current_metrics(updates: DataFrame) -> DataFrame:
     return last_by(updates, METRIC_KEY, _UPDATE_ORDER)
 
 
+def reconcile(published: DataFrame, recomputed: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+    """Two sets of window metrics side by side, with each group's ``status``.
+
+    A window ``needs_backfill`` if any of its groups is wrong. A total whose posts are no longer
+    there cannot be recomputed, so it does not count as wrong.
+    """
+    sides = {"published": published, "recomputed": recomputed}
+    totals = F.struct("post_count", "avg_confidence")
+    stacked = DataFrame.unionByName(
+        *(rows.select(*METRIC_KEY, totals.alias(side)) for side, rows in sides.items()),
+        allowMissingColumns=True,
+    )
+    paired = stacked.groupBy(*METRIC_KEY).agg(
+        *(
+            F.max(f"{side}.{field}").alias(f"{side}_{name}")
+            for side in sides
+            for field, name in (("post_count", "count"), ("avg_confidence", "confidence"))
+        )
+    )
+    sent, true = F.col("published_count"), F.col("recomputed_count")
+    sent_mean, true_mean = F.col("published_confidence"), F.col("recomputed_confidence")
+    means_agree = sent_mean.eqNullSafe(true_mean) | (F.abs(sent_mean - true_mean) <= tolerance)
+    status = (
+        F.when(sent.isNull(), "unpublished")
+        .when(true.isNull(), "no_posts")
+        .when(sent < true, "undercounted")
+        .when(sent > true, "overcounted")
+        .when(means_agree, "match")
+        .otherwise("confidence_differs")
+    )
+    is_wrong = ~F.col("status").isin("match", "no_posts")
+    needs_backfill = F.bool_or(is_wrong).over(Window.partitionBy("window_start"))
+    return paired.withColumn("status", status).withColumn("needs_backfill", needs_backfill)
+
+
 def roll_up(metrics: DataFrame) -> DataFrame:
     """Current window metrics summed to hours and days, the mean weighted by post count."""
     start = parse_utc_text(F.col("window_start"))

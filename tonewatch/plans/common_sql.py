@@ -154,11 +154,16 @@ CREATED_TIME = r"""
              '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)')
          THEN try_cast(created_at AS TIMESTAMPTZ) END"""
 
-CURRENT_METRICS = first_rows(
-    rf"""(FROM {decoded("metric_messages")}
-          WHERE post_count IS NOT NULL AND source IS NOT NULL
-            AND regexp_full_match(window_start, '\d{{4}}-\d\d-\d\d \d\d:\d\d:\d\d')
-            AND try_strptime(window_start, '%Y-%m-%d %H:%M:%S') IS NOT NULL)""",
-    "window_start, source, sentiment",
-    "post_count DESC, ingest_ts DESC, msg_partition DESC, msg_offset DESC",
-)
+
+def current_metrics(messages: str) -> str:
+    return first_rows(
+        rf"""(FROM {decoded(messages)}
+              WHERE post_count IS NOT NULL AND source IS NOT NULL
+                AND regexp_full_match(window_start, '\d{{4}}-\d\d-\d\d \d\d:\d\d:\d\d')
+                AND try_strptime(window_start, '%Y-%m-%d %H:%M:%S') IS NOT NULL)""",
+        "window_start, source, sentiment",
+        "post_count DESC, ingest_ts DESC, msg_partition DESC, msg_offset DESC",
+    )
+
+
+CURRENT_METRICS = current_metrics("metric_messages")

@@ -8,9 +8,15 @@ from tonewatch.jobs import backfill
 from tonewatch.jobs.archive import CurrentPosts
 from tonewatch.operators.dedup import compact, unseen_posts
 from tonewatch.operators.messages import valid_posts
-from tonewatch.operators.windows import current_metrics, metric_updates, roll_up, window_metrics
+from tonewatch.operators.windows import (
+    current_metrics,
+    metric_updates,
+    reconcile,
+    roll_up,
+    window_metrics,
+)
 from tonewatch.plans.common import new_table, stored_messages, stored_posts
-from tonewatch.schemas import ARRIVAL_ORDER
+from tonewatch.schemas import ARRIVAL_ORDER, AUDIT_TABLES
 from tonewatch.sources.scratch import scratch_folder
 
 
@@ -60,3 +66,10 @@ def rollup_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metric changelog by hour and day, using only the last total of each window."""
     updates = metric_updates(stored_messages(spark, data_dir, "metric_messages"))
     return roll_up(current_metrics(updates))
+
+
+def reconcile_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published window totals beside recomputed ones, to find the windows that need a backfill."""
+    enriched, updates = (stored_messages(spark, data_dir, name) for name in AUDIT_TABLES)
+    recomputed = window_metrics(valid_posts(enriched, ["sentiment", "confidence"]))
+    return reconcile(current_metrics(metric_updates(updates)), recomputed)

@@ -5,6 +5,7 @@ from tonewatch.plans.common_sql import (
     CURRENT_METRICS,
     FIRST_ARRIVED,
     FIRST_STORED,
+    current_metrics,
     first_rows,
     valid_posts,
     window_metrics,
@@ -55,3 +56,23 @@ ROLLED_UP_METRICS = f"""
                / nullif(sum(post_count) FILTER (avg_confidence IS NOT NULL), 0) AS avg_confidence
     FROM (SELECT *, unnest(['hour', 'day']) AS grain FROM {CURRENT_METRICS})
     GROUP BY grain, period_start, source, sentiment"""
+
+RECONCILED_METRICS = f"""
+    SELECT *, bool_or(status NOT IN ('match', 'no_posts')) OVER (PARTITION BY window_start)
+                  AS needs_backfill
+    FROM (SELECT coalesce(p.window_start, r.window_start) AS window_start,
+                 coalesce(p.source, r.source) AS source,
+                 coalesce(p.sentiment, r.sentiment) AS sentiment,
+                 p.post_count AS published_count, p.avg_confidence AS published_confidence,
+                 r.post_count AS recomputed_count, r.avg_confidence AS recomputed_confidence,
+                 CASE WHEN p.post_count IS NULL THEN 'unpublished'
+                      WHEN r.post_count IS NULL THEN 'no_posts'
+                      WHEN p.post_count < r.post_count THEN 'undercounted'
+                      WHEN p.post_count > r.post_count THEN 'overcounted'
+                      WHEN (p.avg_confidence IS NULL) <> (r.avg_confidence IS NULL)
+                        OR abs(p.avg_confidence - r.avg_confidence) > 1e-9 THEN 'confidence_differs'
+                      ELSE 'match' END AS status
+          FROM {current_metrics("audit_metric_messages")} p
+          FULL JOIN ({window_metrics(valid_posts("audit_enriched_messages"), "ingest_ts")}) r
+            ON p.window_start = r.window_start AND p.source = r.source
+           AND p.sentiment IS NOT DISTINCT FROM r.sentiment)"""

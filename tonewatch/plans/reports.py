@@ -18,6 +18,12 @@ def recent_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return buffer.select("position", "is_latest", *MESSAGE_KEY, "ingest_ts", *post, *metric)
 
 
+def latest_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every key of the last 20 messages with its exact value, entities and unknown keys too."""
+    messages = _dashboard_messages(spark, data_dir)
+    return dashboard.event_fields(dashboard.recent_messages(messages, dashboard.LATEST_SHOWN))
+
+
 def dashboard_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the dashboard from the start of both topics; return its figures."""
     page = Dashboard(scratch_folder(spark, "dashboard"))

@@ -124,9 +124,12 @@ FEED_ENTRIES = {
 
 MESSAGE_TABLES = ("raw_messages", "enriched_messages", "metric_messages")
 
+# A capture of a window job's input and output, for checking the one against the other.
+AUDIT_TABLES = ("audit_enriched_messages", "audit_metric_messages")
+
 TABLE_SCHEMAS = {
     **FEED_SCHEMAS,
-    **dict.fromkeys(MESSAGE_TABLES, MESSAGE_SCHEMA),
+    **dict.fromkeys(MESSAGE_TABLES + AUDIT_TABLES, MESSAGE_SCHEMA),
     "post_archive": ARCHIVE_SCHEMA,
     "sentiment_lexicon": "word string, polarity string",
     "entity_gazetteer": "name string, label string",
