@@ -1,48 +1,18 @@
-import json
 from datetime import date
 
 import pytest
 
-from tests.builders import (
-    archive,
-    at,
-    comment_fetch,
-    land,
-    messages,
-    post,
-    story_fetch,
-    story_poll,
-    table,
-    thread,
-)
+from tests.builders import archive, at, comment_fetch, messages, post, table, thread
 from tests.comparing import assert_same_rows, rows_of
 from tonewatch.jobs.archive import CommentLikes, CurrentPosts
 from tonewatch.jobs.backfill import backfill_window_metrics
-from tonewatch.jobs.collect import collect_stories
 from tonewatch.jobs.dashboard import DASHBOARD_TOPICS, Dashboard
-from tonewatch.sources.landed import LandedJson
 from tonewatch.sources.store import Table
 
 EARLY_FETCH = comment_fetch(1, 1, "v", [thread("c", likeCount=5), thread("d")])
 NEXT_DAYS_FETCH = comment_fetch(2000, 2, "w", [thread("c", textDisplay="edited", likeCount=3)])
 
 
-def test_a_collector_run_again_publishes_only_new_posts(spark, folder, broker):
-    feeds, quarantine = LandedJson(spark, folder.path), Table(folder / "quarantine")
-    for poll in (1, 2):
-        fetches = (story_fetch(10 * poll + n, poll, id=n, title="é", time=poll) for n in (1, poll))
-        land(folder.path, "story_polls", story_poll(poll, [1, poll]))
-        land(folder.path, "story_fetches", *fetches, "a corrupt line, made up for the test")
-        collect_stories(feeds, broker, quarantine)
-    published = broker.read(["raw.hackernews"]).orderBy("ingest_ts").collect()
-    story = {"source": "hackernews", "text": "é", "author": "", "url": "", "score": 0}
-    assert [json.loads(row.value) for row in published] == [
-        story | {"id": "1", "created_at": 1},
-        story | {"id": "2", "created_at": 2},
-    ]
-    assert rows_of(quarantine.read().select("reason")) == [("corrupt line",)]
-
-
 def test_only_a_strictly_later_version_replaces_a_stored_post(folder):
     current = CurrentPosts(folder)
     current.load_archive(archive(*({"id": key, "text": "stored", "score": 1} for key in "abcc")))

@@ -1,12 +1,19 @@
 import json
+from decimal import Decimal
+from functools import partial
 
 import pytest
+from pyspark.errors import PythonException
+from pyspark.sql import DataFrameReader
 
+from tests.builders import START, frame
 from tests.comparing import assert_matches_sql, assert_same_rows, duckdb_over, rows_of
-from tonewatch.models import pretrained
+from tonewatch.models import examples, pretrained
+from tonewatch.models.callables import PythonClassifier, PythonRecogniser
 from tonewatch.plans import (
     collection,
     collection_sql,
+    common_sql,
     enrichment,
     enrichment_sql,
     entities,
@@ -84,6 +91,7 @@ STATEMENTS = {
     history.backfill_window_metrics: history_sql.STORED_WINDOW_METRICS,
     history.backfill_windows_by_created_time: history_sql.WINDOW_METRICS_BY_CREATION,
     history.rollup_window_metrics: history_sql.ROLLED_UP_METRICS,
+    history.reconcile_window_metrics: history_sql.RECONCILED_METRICS,
     learning.learn_sentiment_lexicon: learning_sql.WORD_POLARITIES,
     live.stream_enrich_posts: live_sql.ENRICHED_RAW_MESSAGES,
     live.stream_sentiment_windows: live_sql.WINDOW_METRICS,
@@ -97,6 +105,7 @@ STATEMENTS = {
     live.stream_first_seen_posts: live_sql.FIRST_ARRIVALS,
     live.stream_dedup_expiring: live_sql.UNREPEATED_MESSAGES,
     live.stream_enrichment_lag: live_sql.ENRICHMENT_LAGS,
+    live.stream_service_progress: live_sql.SERVICE_TOTALS,
     replays.stream_window_updates: replays_sql.UPDATES_PER_DELIVERY,
     replays.stream_late_messages: replays_sql.LATE_MESSAGES,
     replays.stream_windows_restart: replays_sql.UNINTERRUPTED_METRICS,
@@ -137,14 +146,72 @@ def test_without_a_cluster_topics_are_read_from_the_stored_tables(spark, data_di
     assert_same_rows(read.distinct(), [(topic, "stored tables") for topic in topics])
 
 
+def test_with_a_cluster_topics_are_read_over_an_encrypted_login(spark, data_dir, monkeypatch):
+    # The address and the credentials are made up, and a frame stands in for the connector.
+    for name, value in {"BOOTSTRAP_SERVERS": "b.example", "USERNAME": "u", "PASSWORD": "p"}.items():
+        monkeypatch.setenv(f"KAFKA_{name}", value)
+    records = frame(
+        "topic string, partition int, offset long, timestamp timestamp, value binary,"
+        " headers array<struct<key:string,value:binary>>",
+        [("enriched.nlp", 0, n, START, value, []) for n, value in enumerate([b'{"id": 7}', b"?"])],
+    )
+    asked = {}
+    monkeypatch.setattr(DataFrameReader, "options", lambda self, **more: asked.update(more) or self)
+    monkeypatch.setattr(DataFrameReader, "load", lambda self: records)
+    read = messages.authenticated_topic_read(spark, data_dir)
+    assert rows_of(read.select("id", "connection")) == [("7", "SASL_SSL")]
+    assert asked["subscribe"] == "enriched.nlp,analytics.sentiment"
+    assert (asked["startingOffsets"], asked["kafka.sasl.mechanism"]) == ("earliest", "PLAIN")
+
+
+def test_inference_runs_the_given_models_on_the_workers(spark, data_dir):
+    def load_length_scorer():
+        return lambda text: [{"label": "LONG", "score": len(text)}]
+
+    scorer = PythonClassifier(load_length_scorer)
+    labelled = enrichment.pretrained_sentiment_inference(spark, data_dir, scorer)
+    recogniser = PythonRecogniser(examples.load_capitals_recogniser)
+    tagged = enrichment.pretrained_entity_recognition(spark, data_dir, recogniser)
+    assert labelled.where("sentiment = 'long'").count() == tagged.count()
+    assert not labelled.where("confidence > 512").isEmpty()
+    assert not tagged.where("size(entities) > 0").isEmpty()
+
+
+def test_inference_fails_if_its_model_cannot_be_loaded(spark, data_dir, tmp_path):
+    absent = pretrained.transformer_classifier(str(tmp_path))
+    with pytest.raises(PythonException):
+        enrichment.pretrained_sentiment_inference(spark, data_dir, absent).collect()
+
+
+def test_latest_events_hold_every_key_of_the_last_messages(spark, data_dir):
+    parse = partial(json.loads, parse_float=Decimal)
+    both = common_sql.objects("(FROM enriched_messages UNION ALL FROM metric_messages)")
+    with duckdb_over(data_dir) as connection:
+        columns = "ingest_ts, topic_name, msg_partition, msg_offset, body"
+        last = connection.sql(f"SELECT {columns} FROM {both} ORDER BY ALL").fetchall()[-20:]
+    expected = {
+        (position, partition, offset, field): value
+        for position, (_, topic, partition, offset, body) in enumerate(last, 1)
+        for field, value in (parse(body) | {"topic_name": topic}).items()
+    }
+    rows = reports.latest_events(spark, data_dir).collect()
+    assert {row[:4]: parse(row.json_value) for row in rows} == expected
+    assert len(rows) == len(expected)
+
+
 @pytest.mark.parametrize(
-    "query", [enrichment.pretrained_sentiment_inference, enrichment.pretrained_entity_recognition]
+    ("query", "promise"),
+    [
+        (entities.entity_influence, "abs(sum(influence) - 1) < 0.01 AND min(influence) > 0"),
+        (learning.discover_themes, "abs(sum(share) - 1) < 1e-9 AND count(typical_words) = 10"),
+        (learning.forecast_post_volume, "count(*) = 24 * count(DISTINCT source)"),
+        (learning.infer_story_topics, "count(predicted_topic) = count(DISTINCT record_id)"),
+        (learning.train_sentiment_classifier, "min(confidence) >= 0.5 AND max(confidence) <= 1"),
+        (learning.train_entity_tagger, "count(DISTINCT label) = 3 AND min(length(entity)) > 0"),
+    ],
 )
-def test_a_stand_in_for_a_pretrained_model_is_named_as_one(spark, data_dir, monkeypatch, query):
-    monkeypatch.setattr(pretrained, "find_spec", lambda name: None)
-    posts = enrichment.prepare_model_input(spark, data_dir).count()
-    models = query(spark, data_dir).groupBy("model").count()
-    assert rows_of(models) == [("word-list stand-in", posts)]
+def test_a_query_without_a_fixed_result_keeps_its_promise(spark, data_dir, query, promise):
+    assert rows_of(query(spark, data_dir).selectExpr(f"count(*) > 0 AND {promise}")) == [(True,)]
 
 
 def test_estimated_authors_are_close_to_the_exact_counts(spark, data_dir):

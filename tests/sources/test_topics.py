@@ -3,20 +3,32 @@ from pyspark.sql import functions as F
 
 from tests.builders import START, frame, message, messages
 from tests.comparing import rows_of
-from tonewatch.operators.monitoring import lost_offsets
 from tonewatch.schemas import MESSAGE_KEY
+from tonewatch.sources.files import Location
 from tonewatch.sources.kafka import KafkaBroker, from_kafka_records, to_kafka_records
+from tonewatch.sources.store import Journal
 
 # The address and the credentials are made up for the tests.
 SERVERS, USER, PASSWORD = "broker.example:9092", "reader", 'pa"ss\\word'
 
 
-def test_offsets_continue_without_gaps_or_repeats(broker):
-    for tasks in (3, 1, 3):
-        broker.publish("news", messages(*map(message, "abcdef")).repartition(tasks))
+def test_offsets_never_repeat_and_follow_the_order_of_publishing(broker):
+    for value, tasks in zip("abc", (3, 1, 3)):
+        broker.publish("news", messages(*[message(value)] * 6).repartition(tasks))
     published = broker.read(["news", "never written"])
     assert published.select(*MESSAGE_KEY).distinct().count() == 18
-    assert lost_offsets(published).isEmpty()
+    in_order = published.orderBy("msg_offset").collect()
+    assert b"".join(row.value for row in in_order) == b"aaaaaabbbbbbcccccc"
+
+
+def test_publishing_neither_lists_nor_reads_earlier_parts(broker, monkeypatch):
+    for _ in range(2):
+        broker.publish("news", messages(message("old")))
+    with monkeypatch.context() as patched:
+        patched.delattr(Location, "partition_values")
+        patched.delattr(Journal, "read")
+        broker.publish("news", messages(message("new")))
+    assert broker.read(["news"]).count() == 3
 
 
 def test_a_backlog_can_be_read_in_bounded_batches(broker, run):

@@ -1,9 +1,12 @@
-from functools import partial
+import json
+import logging
+from datetime import timedelta
 
 import pytest
 
 from tests.builders import (
     article,
+    at,
     comment_fetch,
     headline_poll,
     land,
@@ -12,10 +15,18 @@ from tests.builders import (
     thread,
     video_search,
 )
-from tests.comparing import assert_same_rows
-from tonewatch.jobs.collect import published_posts
+from tests.comparing import assert_same_rows, rows_of
+from tonewatch.operators.comments import comment_posts
+from tonewatch.operators.stories import story_posts
+from tonewatch.schemas import SOURCE_FEEDS
 from tonewatch.sources.landed import LandedJson
-from tonewatch.streaming import collectors
+from tonewatch.sources.topics import FolderBroker
+from tonewatch.streaming.collectors import Collector, quarantined
+from tonewatch.streaming.progress import Progress
+from tonewatch.streaming.run import Run
+
+STORIES, HEADLINES = Collector.of_stories(), Collector.of_headlines()
+COMMENTS = Collector.of_comments()
 
 
 @pytest.fixture
@@ -23,49 +34,97 @@ def feeds(spark, folder):
     return LandedJson(spark, (folder / "feeds").path)
 
 
-def test_a_story_is_published_once_whichever_feed_lands_first(feeds, broker, run):
-    def drain():
-        polls, fetches = feeds.stream("story_polls"), feeds.stream("story_fetches")
-        run.wait(collectors.start_story_collector(polls, fetches, broker, run))
-
-    def fetched(fetch_id, poll_id, story_id, title):
+def test_a_story_is_published_once_whichever_feed_lands_first_and_however_late(feeds, broker, run):
+    def fetched(fetch_id, poll_id, story_id, title, **request):
         fetch = story_fetch(fetch_id, poll_id, id=story_id, title=title)
-        land(feeds.folder, "story_fetches", fetch)
+        land(feeds.folder, "story_fetches", fetch | request)
 
     land(feeds.folder, "story_polls", story_poll(1, [1, 2]))
     fetched(2, 1, 1, "retry")
     fetched(1, 1, 1, "with its poll")
-    fetched(5, 2, 3, "before its poll")
-    fetched(6, 2, 4, "never listed")
-    drain()
-    land(feeds.folder, "story_polls", story_poll(2, [1, 3]))
+    fetched(5, 2000, 3, "before its poll")
+    fetched(6, 2000, 4, "never listed")
+    run.wait(STORIES.start(feeds, broker, run))
+    long_ago = {"fetched_at": at(days=-5)}
+    land(feeds.folder, "story_polls", story_poll(2000, [1, 3]), story_poll(0, [5]) | long_ago)
     fetched(3, 1, 2, "after its poll")
-    fetched(7, 2, 1, "refetched")
-    drain()
-    assert_same_rows(
-        published_posts(broker, "hackernews").select("id", "text"),
-        [("1", "with its poll"), ("2", "after its poll"), ("3", "before its poll")],
-    )
+    fetched(7, 2000, 1, "refetched")
+    fetched(0, 0, 5, "five days behind", **long_ago)
+    run.wait(STORIES.start(feeds, broker, run))
 
+    published = STORIES.published(broker, ("id", "text"))
+    titles = ["with its poll", "after its poll", "before its poll", "five days behind"]
+    assert_same_rows(published, zip("1235", titles))
+    in_one_batch = story_posts(*map(feeds.read, SOURCE_FEEDS["hackernews"]))
+    assert_same_rows(published, in_one_batch.select("id", "text"))
 
-def test_an_article_is_not_published_again_after_a_crash(feeds, broker, run, crash_before_commit):
+
+def test_an_article_is_not_published_or_counted_again_after_a_crash(
+    feeds, folder, broker, run, crash_before_commit
+):
+    progress = Progress(folder / "progress")
     for fetch_id, (category, urls) in enumerate([("health", "ab"), ("science", "bc")]):
         poll = headline_poll(fetch_id, [article(url) for url in urls], category)
         land(feeds.folder, "headline_polls", poll)
-        run.wait(collectors.start_headline_collector(feeds.stream("headline_polls"), broker, run))
+        run.wait(HEADLINES.start(feeds, broker, run, progress=progress))
         crash_before_commit()
     assert_same_rows(
-        published_posts(broker, "newsapi").select("url", "topic"),
+        HEADLINES.published(broker, ("url", "topic")),
         [("a", "health"), ("b", "health"), ("c", "science")],
     )
+    assert rows_of(progress.totals("headlines")) == [("headlines", 4, 3, 1)]
+
+
+def test_comments_are_matched_to_searches_that_land_before_or_after_them(feeds, broker, run):
+    def fetch(poll, thread_ids):
+        return comment_fetch(poll, poll, "v", [thread(one, likeCount=poll) for one in thread_ids])
 
+    landings = [([1, 2], [fetch(1, "ab"), fetch(3, "d")]), ([], [fetch(2, "bc")]), ([3], [])]
+    for polls, fetches in landings:
+        land(feeds.folder, "video_searches", *(video_search(poll, poll, ["v"]) for poll in polls))
+        land(feeds.folder, "comment_fetches", *fetches)
+        run.wait(COMMENTS.start(feeds, broker, run))
+    published = COMMENTS.published(broker, ("id", "like_count"))
+    assert_same_rows(published, [("a", 1), ("b", 1), ("c", 2), ("d", 3)])
+    in_one_batch = comment_posts(*map(feeds.read, SOURCE_FEEDS["youtube"]))
+    assert_same_rows(published, in_one_batch.select("id", "like_count"))
 
-def test_comments_are_matched_to_searches_stored_since_the_last_batch(feeds, broker, run):
-    for poll, thread_ids in ((1, "ab"), (2, "bc")):
-        threads = [thread(one, likeCount=poll) for one in thread_ids]
-        land(feeds.folder, "video_searches", video_search(poll, poll, ["v"]))
-        land(feeds.folder, "comment_fetches", comment_fetch(poll, poll, "v", threads))
-        searches, fetches = partial(feeds.read, "video_searches"), feeds.stream("comment_fetches")
-        run.wait(collectors.start_comment_collector(searches, fetches, broker, run))
-    published = published_posts(broker, "youtube").select("id", "like_count")
-    assert_same_rows(published, [("a", 1), ("b", 1), ("c", 2)])
+
+def test_a_rerun_reads_new_lines_once_and_needs_no_old_message(feeds, folder, run):
+    """Each run finds an empty topic, as if retention had removed everything."""
+    story = {"source": "hackernews", "text": "é", "author": "", "url": "", "score": 0}
+    for poll in (1, 2):
+        fetches = (story_fetch(10 * poll + n, poll, id=n, title="é", time=poll) for n in (1, poll))
+        land(feeds.folder, "story_polls", story_poll(poll, [1, poll]))
+        land(feeds.folder, "story_fetches", *fetches, "a corrupt line, made up for the test")
+        broker = FolderBroker(folder / f"topics-{poll}")
+        reader, publisher = STORIES.start(feeds, broker, run, folder / "quarantine")
+        run.wait([publisher])
+        published = [json.loads(row.value) for row in broker.read(["raw.hackernews"]).collect()]
+        assert published == [story | {"id": str(poll), "created_at": poll}]
+        assert [batch.numInputRows for batch in reader.recentProgress] == [4]
+    reasons = quarantined(folder / "quarantine").read().select("reason")
+    assert rows_of(reasons) == [("corrupt line",)] * 2
+
+
+def test_a_batch_is_logged_with_a_preview(feeds, broker, run, caplog):
+    articles = [*(article(url, "two\nlines " + "x" * 80) for url in "abc"), None]
+    land(feeds.folder, "headline_polls", headline_poll(1, articles), headline_poll(2, None))
+    with caplog.at_level(logging.INFO, "tonewatch.streaming.progress"):
+        run.wait(HEADLINES.start(feeds, broker, run, progress=Progress(preview=2)))
+    assert caplog.messages == [
+        "headlines batch 0: read 4, published 3, skipped 1",
+        *["headlines sent [science] two lines " + "x" * 50] * 2,
+    ]
+
+
+@pytest.mark.parametrize(
+    ("collector", "seconds"), [(STORIES, 30), (HEADLINES, 900), (COMMENTS, 3600)]
+)
+def test_collectors_keep_their_providers_pace(feeds, folder, broker, collector, seconds):
+    paces = []
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Run, "start", lambda run, *args, **options: paces.append(run.every))
+        collector.start(feeds, broker, Run(folder))
+    assert paces[0] == timedelta(seconds=seconds)
+    assert paces[1] <= timedelta(seconds=5)

@@ -6,20 +6,26 @@ from tonewatch.operators.messages import valid_posts
 from tonewatch.schemas import SENT_ORDER
 from tonewatch.sources.store import Journal
 from tonewatch.streaming.archive import first_seen_journal, start_first_seen_posts
-from tonewatch.streaming.dedup import suppress_repeats
+from tonewatch.streaming.dedup import SLOT_KEY, judge_repeats
+from tonewatch.streaming.readings import Changelog
+
+
+def verdicts_on(inbox):
+    return judge_repeats(valid_posts(inbox.stream()).select("id", "source", *SENT_ORDER))
 
 
 def drain_without_repeats(inbox, folder, run):
-    passing = suppress_repeats(valid_posts(inbox.stream()).select("id", "source", *SENT_ORDER))
-    output = Journal(folder / "passed", passing.schema)
-    run.wait([run.start("repeats", passing, output.append, "update")])
-    return output.read().select("id", "ingest_ts")
+    verdicts = Changelog(verdicts_on(inbox), SLOT_KEY, folder / "verdicts")
+    run.wait(verdicts.start(run))
+    return verdicts.current().where("passes").select("id", "ingest_ts")
 
 
 def test_each_post_passes_once_as_it_first_arrived(inbox, folder, run, crash_before_commit):
     output = folder / "first-seen"
     inbox.deliver(*(post("a", minute, score=minute or None) for minute in (3, 0, 2, 1)))
-    run.wait(start_first_seen_posts(inbox.stream(), output, run))
+    (query,) = start_first_seen_posts(inbox.stream(), output, run)
+    run.wait([query])
+    assert query.lastProgress.numInputRows == 4
     crash_before_commit()
     inbox.deliver(post("a", 10**6), post("a", 9, source="web"), post("old", -(10**6), score=1))
     run.wait(start_first_seen_posts(inbox.stream(), output, run))
@@ -48,5 +54,16 @@ def test_posts_that_have_gone_quiet_are_forgotten(spark, inbox, folder, run):
     for key, minute in (("old", 0), ("new", 600), ("new", 601)):
         inbox.deliver(post(key, minute))
         drain_without_repeats(inbox, folder, run)
-    state = spark.read.format("statestore").load((run.checkpoint / "repeats").path)
+    state = spark.read.format("statestore").load((run.checkpoint / "changelog").path)
     assert_same_rows(state.select("key.id").distinct(), [("new",)])
+
+
+def test_of_close_copies_that_arrive_out_of_order_only_the_earlier_passes(inbox, folder, run):
+    final = Journal(folder / "final", "id string, ingest_ts timestamp")
+    for delivery in ([post("a", 130)], [post("a", 110), post("much later", 900)]):
+        inbox.deliver(*delivery)
+        so_far = drain_without_repeats(inbox, folder, run)
+        passing = verdicts_on(inbox).where("passes").select("id", "ingest_ts")
+        run.wait([run.start("final", passing, final.append)])
+    assert_same_rows(so_far, [("a", at(110)), ("much later", at(900))])
+    assert_same_rows(final.read().select("id", "ingest_ts"), [("a", at(110))])

@@ -8,7 +8,7 @@ from tonewatch.operators.stories import story_posts
 from tonewatch.operators.windows import window_metrics
 from tonewatch.schemas import ENRICHED_TOPIC, METRIC_FIELDS, METRICS_TOPIC, RAW_TOPICS
 from tonewatch.sources.landed import LandedJson
-from tonewatch.streaming.collectors import start_story_collector
+from tonewatch.streaming.collectors import Collector
 from tonewatch.streaming.enricher import start_enricher
 from tonewatch.streaming.run import Run
 from tonewatch.streaming.windows import metrics_table, start_metrics_upsert, start_window_job
@@ -28,7 +28,7 @@ def test_services_started_before_any_input_end_up_with_the_batch_result(spark, f
     enriched = broker.stream([ENRICHED_TOPIC], count.checkpoint)
     updates = broker.stream([METRICS_TOPIC], store.checkpoint)
     upstream_first = [
-        *start_story_collector(*map(feeds.stream, STORY_FEEDS), broker, collect),
+        *Collector.of_stories().start(feeds, broker, collect),
         *start_enricher(raw, enricher, broker, enrich, keep_times=True),
         *start_window_job(enriched, broker, count),
         *start_metrics_upsert(updates, folder / "metrics", store),

@@ -19,7 +19,6 @@ from tests.builders import (
 )
 from tests.comparing import assert_same_rows, rows_of
 from tonewatch.cli import main
-from tonewatch.jobs.collect import published_posts
 from tonewatch.sources.store import Table
 
 METRICS = [
@@ -57,12 +56,15 @@ def word_lists(folder):
 
 
 @pytest.mark.usefixtures("landed", "word_lists")
-def test_posts_flow_from_the_feeds_to_the_dashboard(spark, tonewatch, folder, capsys):
+def test_posts_flow_from_the_feeds_to_the_dashboard(spark, tonewatch, folder, capsys, caplog):
     topics = "--topics @/topics"
     assert tonewatch(f"check {topics}") == 1
     for kind in ("stories", "headlines", "comments"):
-        tonewatch(f"collect-{kind} {topics} --feeds @/feeds --quarantine @/quarantine/{kind}")
-    tonewatch(f"enrich {topics} --checkpoint @/enrich --drain --keep-times {MODELS}")
+        places = f"--feeds @/feeds --quarantine @/quarantine/{kind} --checkpoint @/{kind}"
+        tonewatch(f"collect-{kind} {topics} {places} --drain")
+    tonewatch(f"enrich {topics} --checkpoint @/enrich --drain --keep-times --preview 9 {MODELS}")
+    assert "enricher batch 0: read 5, published 5, skipped 0" in caplog.messages
+    assert "enricher sent positive 0.5 [hackernews] Acme ships" in caplog.messages
     assert tonewatch(f"check {topics}") == 0
     assert tonewatch(f"check {topics} --require-metrics") == 1
 
@@ -79,6 +81,8 @@ def test_posts_flow_from_the_feeds_to_the_dashboard(spark, tonewatch, folder, ca
     page = capsys.readouterr().out
     assert "Acme ships" in page
     assert "analytics.sentiment" in page
+    assert '[{"text":"Acme","label":"ORG"}]' in page
+    assert all(key in page for key in ("confidence", "video_id", "window_end"))
 
 
 @pytest.mark.usefixtures("landed")
@@ -95,7 +99,7 @@ def test_streaming_collectors_take_their_limits_and_report_problems(
 ):
     places = "--feeds @/feeds --topics @/topics --quarantine @/quarantine --checkpoint @/progress"
     tonewatch(f"{command} {places} --drain")
-    assert published_posts(broker, source).count() == posts
+    assert broker.read([f"raw.{source}"]).count() == posts
     assert spark.read.parquet((folder / "quarantine").path, recursiveFileLookup=True).count() == 1
 
 

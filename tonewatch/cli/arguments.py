@@ -56,7 +56,8 @@ def _archive(command: ArgumentParser) -> None:
     command.add_argument("--archive", required=True, help="Parquet file or folder of stored posts")
 
 
-def _trigger(command: ArgumentParser) -> None:
+def _run(command: ArgumentParser) -> None:
+    command.add_argument("--checkpoint", required=True, help="folder for the job's progress")
     when = command.add_mutually_exclusive_group()
     when.add_argument("--drain", action="store_true", help="process what is waiting and stop")
     when.add_argument("--every", type=seconds, help="seconds between looks for new input")
@@ -64,7 +65,6 @@ def _trigger(command: ArgumentParser) -> None:
 
 def _subscription(command: ArgumentParser) -> None:
     _topics(command)
-    command.add_argument("--checkpoint", required=True, help="folder for the job's progress")
     command.add_argument(
         "--start",
         choices=["earliest", "latest"],
@@ -78,15 +78,19 @@ def _subscription(command: ArgumentParser) -> None:
         type=setting,
         help="KEY=VALUE for Spark's source, such as maxOffsetsPerTrigger or maxBytesPerTrigger",
     )
-    _trigger(command)
+    _run(command)
 
 
 def _collector(command: ArgumentParser) -> None:
     _feeds(command)
     _topics(command)
     command.add_argument("--quarantine", required=True, help="folder for what cannot be used")
-    command.add_argument("--checkpoint", help="run as a stream that saves its progress here")
-    _trigger(command)
+    _run(command)
+    _preview(command)
+
+
+def _preview(command: ArgumentParser) -> None:
+    command.add_argument("--preview", type=int, default=0, help="posts to log from every batch")
 
 
 def _story_scope(command: ArgumentParser) -> None:
@@ -156,7 +160,7 @@ _COMMANDS = {
     "collect-stories": (commands.collect_stories, _collector, _story_scope),
     "collect-headlines": (commands.collect_headlines, _collector, _headline_scope),
     "collect-comments": (commands.collect_comments, _collector, _comment_scope),
-    "enrich": (commands.enrich, _subscription, _models, _stamping),
+    "enrich": (commands.enrich, _subscription, _models, _stamping, _preview),
     "windows": (commands.windows, _subscription, _windowing),
     "archive": (commands.archive, _subscription, _output),
     "store-metrics": (commands.store_metrics, _subscription, _output),

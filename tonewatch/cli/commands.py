@@ -2,12 +2,10 @@
 
 import json
 from argparse import Namespace
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
-from tonewatch.jobs import collect, training
+from tonewatch.jobs import training
 from tonewatch.jobs.backfill import backfill_from_feeds, backfill_window_metrics
 from tonewatch.jobs.dashboard import DASHBOARD_TOPICS, Dashboard
 from tonewatch.models.choice import entity_model, sentiment_model
@@ -16,24 +14,17 @@ from tonewatch.operators.enrich import MODEL_INPUT_LIMIT, Enricher
 from tonewatch.operators.headlines import HeadlineScope
 from tonewatch.operators.monitoring import expected_topics, topic_liveness
 from tonewatch.plans.catalogue import ready_made_queries
-from tonewatch.schemas import (
-    COMMENTS,
-    ENRICHED_TOPIC,
-    HEADLINES,
-    METRICS_TOPIC,
-    RAW_TOPICS,
-    STORIES,
-)
+from tonewatch.schemas import ENRICHED_TOPIC, METRICS_TOPIC, RAW_TOPICS
 from tonewatch.sources.files import Location
 from tonewatch.sources.kafka import KafkaBroker
 from tonewatch.sources.landed import Feeds, LandedJson
 from tonewatch.sources.scratch import scratch_folder
-from tonewatch.sources.store import Table
 from tonewatch.sources.tables import Tables
 from tonewatch.sources.topics import Broker, FolderBroker
-from tonewatch.streaming import collectors
 from tonewatch.streaming.archive import start_archiver
+from tonewatch.streaming.collectors import Collector
 from tonewatch.streaming.enricher import start_enricher
+from tonewatch.streaming.progress import Progress
 from tonewatch.streaming.run import Run
 from tonewatch.streaming.windows import (
     LateMessages,
@@ -50,51 +41,30 @@ TRAINING_JOBS = {
     "topics": training.train_topics,
 }
 
-_LATEST_COLUMNS = ("topic_name", "ingest_ts", "source", "sentiment", "post_count", "text")
-
 
 def collect_stories(spark: SparkSession, args: Namespace) -> None:
     """Publish the stories that are new in the landed id lists and items."""
-    feeds, broker = _feeds(spark, args), _broker(spark, args)
-    if args.checkpoint is None:
-        collect.collect_stories(feeds, broker, _quarantine(spark, args), args.limit)
-        return
-    polls, fetches = feeds.stream("story_polls"), feeds.stream("story_fetches")
-    run = _run(spark, args)
-    queries = collectors.start_story_collector(polls, fetches, broker, run, args.limit)
-    run.wait([*queries, *_start_reports(spark, args, STORIES)])
+    _collect(spark, args, Collector.of_stories(args.limit))
 
 
 def collect_headlines(spark: SparkSession, args: Namespace) -> None:
     """Publish the articles that are new in the landed category responses."""
-    feeds, broker = _feeds(spark, args), _broker(spark, args)
     scope = HeadlineScope(tuple(args.categories), args.language, args.page_size)
-    if args.checkpoint is None:
-        collect.collect_headlines(feeds, broker, _quarantine(spark, args), scope)
-        return
-    polls, run = feeds.stream("headline_polls"), _run(spark, args)
-    queries = collectors.start_headline_collector(polls, broker, run, scope)
-    run.wait([*queries, *_start_reports(spark, args, HEADLINES)])
+    _collect(spark, args, Collector.of_headlines(scope))
 
 
 def collect_comments(spark: SparkSession, args: Namespace) -> None:
     """Publish the comments that are new under the videos of the tracked searches."""
-    feeds, broker = _feeds(spark, args), _broker(spark, args)
     scope = CommentScope(tuple(args.searches), args.videos_per_search, args.threads_per_video)
-    if args.checkpoint is None:
-        collect.collect_comments(feeds, broker, _quarantine(spark, args), scope)
-        return
-    searches, fetches = partial(feeds.read, "video_searches"), feeds.stream("comment_fetches")
-    run = _run(spark, args)
-    queries = collectors.start_comment_collector(searches, fetches, broker, run, scope)
-    run.wait([*queries, *_start_reports(spark, args, COMMENTS)])
+    _collect(spark, args, Collector.of_comments(scope))
 
 
 def enrich(spark: SparkSession, args: Namespace) -> None:
     """Add sentiment and entities to the raw topics' posts and publish them."""
     raw, run = _subscribe(spark, args, *RAW_TOPICS.values()), _run(spark, args)
     enricher, broker = _enricher(spark, args), _broker(spark, args)
-    run.wait(start_enricher(raw, enricher, broker, run, args.keep_times))
+    progress = Progress(preview=args.preview)
+    run.wait(start_enricher(raw, enricher, broker, run, args.keep_times, progress))
 
 
 def windows(spark: SparkSession, args: Namespace) -> None:
@@ -124,7 +94,7 @@ def dashboard(spark: SparkSession, args: Namespace) -> None:
     page.refresh(_broker(spark, args).read(DASHBOARD_TOPICS), args.size, args.latest)
     panels = page.panels()
     panels.show(panels.count(), truncate=False)
-    page.latest().select(*_LATEST_COLUMNS).show(args.latest, truncate=60)
+    page.latest_table().show(args.latest, truncate=60)
 
 
 def check(spark: SparkSession, args: Namespace) -> int:
@@ -163,6 +133,12 @@ def query(spark: SparkSession, args: Namespace) -> None:
         rows.show(truncate=60)
 
 
+def _collect(spark: SparkSession, args: Namespace, collector: Collector) -> None:
+    feeds, broker, run = _feeds(spark, args), _broker(spark, args), _run(spark, args)
+    quarantine, progress = Location(spark, args.quarantine), Progress(preview=args.preview)
+    run.wait(collector.start(feeds, broker, run, quarantine, progress))
+
+
 def _feeds(spark: SparkSession, args: Namespace) -> Feeds:
     return FEED_FORMATS[args.format](spark, args.feeds)
 
@@ -191,12 +167,3 @@ def _enricher(spark: SparkSession, args: Namespace) -> Enricher:
         entity_model(spark, args.entity_model),
         input_limit=None if args.whole_texts else MODEL_INPUT_LIMIT,
     )
-
-
-def _quarantine(spark: SparkSession, args: Namespace) -> Table:
-    return Table(Location(spark, args.quarantine))
-
-
-def _start_reports(spark: SparkSession, args: Namespace, source: str) -> list[StreamingQuery]:
-    folder = Location(spark, args.quarantine)
-    return collectors.start_problem_reports(_feeds(spark, args), source, folder, _run(spark, args))

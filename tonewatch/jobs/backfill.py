@@ -9,15 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonewatch.functions.time import DAY
-from tonewatch.jobs.collect import quarantine_problems
 from tonewatch.operators.comments import comment_posts
 from tonewatch.operators.enrich import Enricher
 from tonewatch.operators.headlines import headline_posts
+from tonewatch.operators.rejects import feed_problems
 from tonewatch.operators.stories import story_posts
 from tonewatch.operators.windows import window_metrics, with_window_date
 from tonewatch.schemas import FEED_SCHEMAS, POST_FIELDS
 from tonewatch.sources.files import Location
-from tonewatch.sources.landed import Feeds
+from tonewatch.sources.landed import Feeds, intact
 from tonewatch.sources.store import Table
 
 
@@ -27,9 +27,10 @@ def backfill_from_feeds(feeds: Feeds, enricher: Enricher, output: Location) -> T
     It replaces the tables ``quarantine``, ``raw_posts``, ``enriched_posts`` and ``window_metrics``
     under ``output``. Windows follow the time of fetching, so every run gives the same rows.
     """
-    quarantine_problems(feeds, FEED_SCHEMAS, Table(output / "quarantine"))
+    records = {name: feeds.parsed(name) for name in FEED_SCHEMAS}
+    Table(output / "quarantine").replace(feed_problems(records))
 
-    landed = {name: feeds.read(name) for name in FEED_SCHEMAS}
+    landed = {name: intact(rows) for name, rows in records.items()}
     posts = story_posts(landed["story_polls"], landed["story_fetches"])
     for more in (
         headline_posts(landed["headline_polls"]),

@@ -13,13 +13,6 @@ from tonewatch.schemas import COMMENTS, POST_KEY
 # The video searches that are tracked by default.
 SEARCHES = ("artificial intelligence", "technology news", "stock market")
 
-SIGHTING_SCHEMA = """
-    id string, source string, text string, author string, video_id string, topic string,
-    like_count int, created_at string, fetched_at timestamp,
-    arrival struct<
-        search:struct<fetched_at:timestamp, fetch_id:bigint, position:int, search_query:string>,
-        fetched_at:timestamp, fetch_id:bigint, index:int>"""
-
 # Videos recur from poll to poll, so a fetch belongs only to the searches of its own poll.
 _VIDEO_KEY = ("poll_id", "video_id")
 

@@ -45,16 +45,22 @@ def story_sightings(fetches: DataFrame) -> DataFrame:
     )
 
 
-def story_posts(polls: DataFrame, fetches: DataFrame, limit: int = STORIES_PER_POLL) -> DataFrame:
-    """One post per story, from its first titled fetch that the same poll listed within the limit.
+def listed_sightings(
+    polls: DataFrame, fetches: DataFrame, limit: int = STORIES_PER_POLL
+) -> DataFrame:
+    """Each poll's first titled fetch of every story that it listed within the limit.
 
     Both sides are reduced to one row per listing first. The join reuses those two shuffles, and
     a storm of retries or repeated rows cannot pile up in one task.
     """
     listed = listings(polls, limit).select(*LISTING_KEY).distinct()
     fetched = first_by(story_sightings(fetches), LISTING_KEY, ["arrival"])
-    matched = fetched.join(listed, list(LISTING_KEY), "left_semi").drop(*LISTING_KEY)
-    return first_by(matched, POST_KEY, ["arrival"]).drop("arrival")
+    return fetched.join(listed, list(LISTING_KEY), "left_semi").drop(*LISTING_KEY)
+
+
+def story_posts(polls: DataFrame, fetches: DataFrame, limit: int = STORIES_PER_POLL) -> DataFrame:
+    """One post per story, from the first of its ``listed_sightings``."""
+    return first_by(listed_sightings(polls, fetches, limit), POST_KEY, ["arrival"]).drop("arrival")
 
 
 def missed_stories(

@@ -1,12 +1,9 @@
 """From landed feed responses to posts, and reports on how collecting goes."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonewatch.functions.time import utc_date
-from tonewatch.jobs import collect
 from tonewatch.jobs.archive import CommentLikes
 from tonewatch.jobs.backfill import backfill_from_feeds
 from tonewatch.jobs.dashboard import DASHBOARD_TOPICS, Dashboard
@@ -14,19 +11,11 @@ from tonewatch.operators import comments, headlines, rejects, stories
 from tonewatch.operators.dashboard import most_recent
 from tonewatch.operators.messages import readable
 from tonewatch.plans.common import new_broker, new_run, new_table, word_list_enricher
-from tonewatch.schemas import (
-    COMMENTS,
-    ENRICHED_TOPIC,
-    FEED_SCHEMAS,
-    HEADLINES,
-    RAW_TOPICS,
-    SOURCE_FEEDS,
-    STORIES,
-)
+from tonewatch.schemas import COMMENTS, ENRICHED_TOPIC, FEED_SCHEMAS, HEADLINES, RAW_TOPICS, STORIES
+from tonewatch.sources.files import Location
 from tonewatch.sources.scratch import scratch_folder
 from tonewatch.sources.tables import Tables
-from tonewatch.sources.topics import Broker
-from tonewatch.streaming.collectors import start_comment_collector, start_story_collector
+from tonewatch.streaming.collectors import Collector
 
 _COLLECTED_FIELDS = {
     STORIES: ("id", "source", "text", "url", "author", "score", "created_at"),
@@ -37,42 +26,30 @@ _COLLECTED_FIELDS = {
 
 def ingest_stories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the story collector; return the posts on its topic."""
-    broker = new_broker(spark)
-    collect.collect_stories(Tables(spark, data_dir), broker)
-    return _collected(broker, STORIES)
+    return _collect(Collector.of_stories(), Tables(spark, data_dir))
 
 
 def ingest_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the headline collector, quarantining bad articles; return the posts on its topic."""
-    broker = new_broker(spark)
-    collect.collect_headlines(Tables(spark, data_dir), broker, new_table(spark, "quarantine"))
-    return _collected(broker, HEADLINES)
+    quarantine = scratch_folder(spark, "quarantine")
+    return _collect(Collector.of_headlines(), Tables(spark, data_dir), quarantine)
 
 
 def ingest_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the comment collector, quarantining bad threads; return the posts on its topic."""
-    broker = new_broker(spark)
-    collect.collect_comments(Tables(spark, data_dir), broker, new_table(spark, "quarantine"))
-    return _collected(broker, COMMENTS)
+    quarantine = scratch_folder(spark, "quarantine")
+    return _collect(Collector.of_comments(), Tables(spark, data_dir), quarantine)
 
 
 def stream_ingest_stories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream both story feeds through the continuous collector; return the posts on its topic.
-
-    Stored feeds are complete, so polls and fetches wait for each other without a time limit.
-    """
-    tables, broker, run = Tables(spark, data_dir), new_broker(spark), new_run(spark)
-    polls, fetches = map(tables.stream, SOURCE_FEEDS[STORIES])
-    run.wait(start_story_collector(polls, fetches, broker, run, patience=None))
-    return _collected(broker, STORIES)
+    """Stream both story feeds through the collector and restart it; return its topic's posts."""
+    return _collect(Collector.of_stories(), Tables(spark, data_dir), launches=2)
 
 
 def stream_ingest_comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream comment fetches against the stored searches; return the posts on the topic."""
-    tables, broker, run = Tables(spark, data_dir), new_broker(spark), new_run(spark)
-    read_searches = partial(tables.read, "video_searches")
-    run.wait(start_comment_collector(read_searches, tables.stream("comment_fetches"), broker, run))
-    return _collected(broker, COMMENTS).drop("source", "author", "created_at")
+    """Stream both comment feeds through the collector and restart it; return its topic's posts."""
+    posts = _collect(Collector.of_comments(), Tables(spark, data_dir), launches=2)
+    return posts.drop("source", "author", "created_at")
 
 
 def payload_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,8 +101,8 @@ def feeds_to_sentiment_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stories_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smallest deployment: collect and enrich stories, and show them without the window job."""
-    tables, broker = Tables(spark, data_dir), new_broker(spark)
-    collect.collect_stories(tables, broker)
+    tables, broker, run = Tables(spark, data_dir), new_broker(spark), new_run(spark)
+    run.wait(Collector.of_stories().start(tables, broker, run))
     raw = broker.read([RAW_TOPICS[STORIES]])
     broker.publish(ENRICHED_TOPIC, word_list_enricher(tables).enrich_messages(raw))
 
@@ -140,6 +117,10 @@ def stories_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _collected(broker: Broker, source: str) -> DataFrame:
-    fields = _COLLECTED_FIELDS[source]
-    return collect.published_posts(broker, source, fields).select(*fields, "fetched_at")
+def _collect(
+    collector: Collector, tables: Tables, quarantine: Location | None = None, launches: int = 1
+) -> DataFrame:
+    broker, run = new_broker(tables.spark), new_run(tables.spark)
+    for _ in range(launches):
+        run.wait(collector.start(tables, broker, run, quarantine))
+    return collector.published(broker, [*_COLLECTED_FIELDS[collector.source], "fetched_at"])

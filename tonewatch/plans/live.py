@@ -1,6 +1,7 @@
 """The streaming jobs, run over the stored topics as if all messages were waiting."""
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,9 +21,11 @@ from tonewatch.sources.scratch import scratch_folder
 from tonewatch.sources.store import PART, Journal
 from tonewatch.sources.tables import Tables
 from tonewatch.streaming import archive, readings, windows
-from tonewatch.streaming.dedup import suppress_repeats
-from tonewatch.streaming.enricher import located_by_origin, start_enricher
+from tonewatch.streaming.collectors import Collector
+from tonewatch.streaming.dedup import SLOT_KEY, judge_repeats
+from tonewatch.streaming.enricher import ENRICHER, located_by_origin, start_enricher
 from tonewatch.streaming.lag import enrichment_lag
+from tonewatch.streaming.progress import Progress
 
 
 def stream_enrich_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,14 +115,34 @@ def stream_first_seen_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedup_expiring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass the raw messages whose post was not seen in the two hours before."""
     posts = valid_posts(arriving_messages(spark, data_dir, "raw_messages"))
-    passing = suppress_repeats(posts.select(*MESSAGE_KEY, "source", "id", "ingest_ts"))
-    return _appended(passing, "passing-messages", "update")
+    message = (*MESSAGE_KEY, "source", "id", "ingest_ts")
+    folder, run = scratch_folder(spark, "repeats"), new_run(spark)
+    verdicts = readings.Changelog(judge_repeats(posts.select(*message)), SLOT_KEY, folder)
+    run.wait(verdicts.start(run))
+    return verdicts.current().where("passes").select(*message)
 
 
 def stream_enrichment_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seconds from each raw message to its enriched counterparts within the next hour."""
     raw = arriving_messages(spark, data_dir, "raw_messages")
-    return _appended(enrichment_lag(raw, _enriched(spark, data_dir)), "enrichment-lag", "append")
+    pairs, run = enrichment_lag(raw, _enriched(spark, data_dir)), new_run(spark)
+    journal = Journal(scratch_folder(spark, "enrichment-lag"), pairs.schema)
+    run.wait([run.start("enrichment-lag", pairs, journal.append)])
+    return journal.read().drop(PART)
+
+
+def stream_service_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the collectors and the enricher; return the sums of what each reported per batch."""
+    tables, broker, run = Tables(spark, data_dir), new_broker(spark), new_run(spark)
+    progress = Progress(scratch_folder(spark, "progress"))
+    collectors = [Collector.of_stories(), Collector.of_headlines(), Collector.of_comments()]
+    raw, enricher = tables.stream("raw_messages", spread=True), word_list_enricher(tables)
+    queries = start_enricher(raw, enricher, broker, run, keep_times=True, progress=progress)
+    for collector in collectors:
+        queries += collector.start(tables, broker, run, progress=progress)
+    run.wait(queries)
+    services = [*(collector.name for collector in collectors), ENRICHER]
+    return reduce(DataFrame.union, map(progress.totals, services))
 
 
 def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,10 +156,3 @@ def _drained(
     run = new_run(spark)
     run.wait(changelog.start(run))
     return changelog.current()
-
-
-def _appended(stream: DataFrame, name: str, mode: str) -> DataFrame:
-    spark = stream.sparkSession
-    journal, run = Journal(scratch_folder(spark, name), stream.schema), new_run(spark)
-    run.wait([run.start(name, stream, journal.append, mode)])
-    return journal.read().drop(PART)

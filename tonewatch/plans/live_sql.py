@@ -1,5 +1,6 @@
 """The final results of the ``live`` queries in DuckDB's SQL."""
 
+from tonewatch.plans.collection_sql import COMMENT_POSTS, HEADLINE_POSTS, STORY_POSTS
 from tonewatch.plans.common_sql import (
     CURRENT_METRICS,
     FIRST_ARRIVED,
@@ -8,6 +9,7 @@ from tonewatch.plans.common_sql import (
     classified,
     enriched,
     floor_time,
+    model_inputs,
     objects,
     seconds_between,
     valid_posts,
@@ -81,3 +83,16 @@ ENRICHMENT_LAGS = f"""
            {seconds_between("sent.ingest_ts", "done.ingest_ts")} AS lag_seconds
     FROM {_RAW_POSTS} sent JOIN {_ENRICHED_POSTS} done USING (source, id)
     WHERE id <> '' AND source <> '' AND lag_seconds BETWEEN 0 AND 3600"""
+
+SERVICE_TOTALS = f"""
+    SELECT service, coalesce(items, 0)::BIGINT AS items_read, published,
+           items_read - published AS skipped
+    FROM (SELECT 'stories' AS service, count(*) AS items,
+                 (SELECT count(*) FROM ({STORY_POSTS})) AS published FROM story_fetches
+          UNION ALL SELECT 'headlines', sum(len(response.articles)),
+                           (SELECT count(*) FROM ({HEADLINE_POSTS})) FROM headline_polls
+          UNION ALL SELECT 'comments', sum(len(response.items)),
+                           (SELECT count(*) FROM ({COMMENT_POSTS})) FROM comment_fetches
+          UNION ALL SELECT 'enricher', count(*),
+                           (SELECT count(*) FROM {model_inputs(objects("raw_messages"))})
+                    FROM raw_messages)"""

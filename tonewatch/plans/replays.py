@@ -23,7 +23,7 @@ from tonewatch.sources.scratch import scratch_folder
 from tonewatch.sources.store import PART
 from tonewatch.sources.tables import Tables
 from tonewatch.sources.topics import FolderBroker
-from tonewatch.streaming.collectors import start_headline_collector
+from tonewatch.streaming.collectors import Collector
 from tonewatch.streaming.enricher import located_by_origin, start_enricher
 from tonewatch.streaming.replay import DELIVERY, Replay
 from tonewatch.streaming.run import Run
@@ -72,7 +72,7 @@ def stream_ingest_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = broker.journal(RAW_TOPICS[HEADLINES])
     ends = []
     for _ in replay:
-        run.wait(start_headline_collector(replay.stream(), broker, run))
+        run.wait(Collector.of_headlines().start(replay, broker, run))
         ends.append(topic.last_part())
     fields = ["id", "url", "text", "topic"]
     return readable(topic.read(), fields).select(

@@ -67,9 +67,10 @@ class KafkaBroker:
         options = self.source_options(topics, start) | options
         return from_kafka_records(self.spark.readStream.format("kafka").options(**options).load())
 
-    def publish(self, topic: str, messages: DataFrame, batch: BatchId | None = None) -> None:
+    def publish(self, topic: str, messages: DataFrame, batch: BatchId | None = None) -> bool:
         records = to_kafka_records(topic, messages)
         records.write.format("kafka").options(**self.connection_options()).save()
+        return True
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

@@ -11,20 +11,18 @@ from pyspark.sql import functions as F
 from tonewatch.functions.json import with_json_object
 from tonewatch.schemas import FEED_ENTRIES, FEED_PAYLOADS, FEED_SCHEMAS
 from tonewatch.sources.files import Location
+from tonewatch.sources.scratch import materialize
 
 
 class Feeds(Protocol):
     """Landed requests by feed name; ``LandedJson`` and ``Tables`` both provide them."""
 
-    def read(self, name: str) -> DataFrame:
-        """The requests that have landed."""
-
-    def stream(self, name: str) -> DataFrame:
-        """The requests as they land."""
-
     def records(self, name: str, streaming: bool = False) -> DataFrame:
         """All that has landed: requests, and rows with nothing but a ``corrupt_line``."""
 
+    def parsed(self, name: str) -> DataFrame:
+        """The ``records`` so far, in a form that is cheap to read several times."""
+
 
 @dataclass(frozen=True)
 class LandedJson:
@@ -38,10 +36,10 @@ class LandedJson:
     folder: str
 
     def read(self, name: str) -> DataFrame:
-        return _intact(self.records(name))
+        return intact(self.records(name))
 
-    def stream(self, name: str) -> DataFrame:
-        return _intact(self.records(name, streaming=True))
+    def parsed(self, name: str) -> DataFrame:
+        return materialize(self.records(name), name)
 
     def records(self, name: str, streaming: bool = False) -> DataFrame:
         feed = Location(self.spark, self.folder) / name
@@ -73,5 +71,6 @@ def feed_summary(feeds: Feeds, name: str) -> DataFrame:
     )
 
 
-def _intact(records: DataFrame) -> DataFrame:
+def intact(records: DataFrame) -> DataFrame:
+    """The requests among a feed's records."""
     return records.where(F.col("corrupt_line").isNull()).drop("corrupt_line")

@@ -25,7 +25,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def _shared_root(spark: SparkSession) -> str:

@@ -7,6 +7,7 @@ from itertools import chain, islice
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tonewatch.functions.text import sql_name
 from tonewatch.schemas import MESSAGE_SCHEMA, MESSAGE_TABLES, TABLE_SCHEMAS
 from tonewatch.sources.files import Location
 
@@ -43,6 +44,9 @@ class Tables:
         requests = self.stream(name) if streaming else self.read(name)
         return requests.withColumn("corrupt_line", F.lit(None).cast("string"))
 
+    def parsed(self, name: str) -> DataFrame:
+        return self.records(name)
+
     def messages(self, names: Sequence[str] = MESSAGE_TABLES, spread: bool = False) -> DataFrame:
         """Several message tables as one scan."""
         rows = self.spark.read.schema(MESSAGE_SCHEMA).parquet(*map(self._path, names))
@@ -64,4 +68,4 @@ def spread_out(rows: DataFrame, paths: Sequence[str]) -> DataFrame:
     if tasks <= len(sizes) or sum(sizes) >= cores * _ROW_GROUP_BYTES:
         return rows
     # The first column of every table numbers its rows, so it hashes evenly.
-    return rows.repartition(tasks, rows[0])
+    return rows.repartition(tasks, sql_name(rows.columns[0]))

@@ -1,6 +1,5 @@
 """Topics: the interface that jobs use, and an implementation on shared folders."""
 
-import json
 import uuid
 from collections.abc import Iterable
 from functools import reduce
@@ -17,6 +16,7 @@ Start = Literal["earliest", "latest"]
 
 # monotonically_increasing_id counts the rows of a partition in its low 33 bits.
 _ROWS_PER_PARTITION = 1 << 33
+_OFFSETS_PER_PART = 1 << 25
 
 
 class Broker(Protocol):
@@ -33,8 +33,11 @@ class Broker(Protocol):
         ``options`` go to Spark's source, for instance to bound the size of a micro-batch.
         """
 
-    def publish(self, topic: str, messages: DataFrame, batch: BatchId | None = None) -> None:
-        """Send rows of ``value``, ``ingest_ts`` and optionally ``headers``."""
+    def publish(self, topic: str, messages: DataFrame, batch: BatchId | None = None) -> bool:
+        """Send rows of ``value``, ``ingest_ts`` and optionally ``headers``.
+
+        Gives False, without computing them, if the batch is known to have been sent before.
+        """
 
 
 class FolderBroker:
@@ -61,37 +64,30 @@ class FolderBroker:
         streams = (journals[topic].stream(skipped.get(topic, 0), **options) for topic in journals)
         return reduce(DataFrame.union, streams)
 
-    def publish(self, topic: str, messages: DataFrame, batch: BatchId | None = None) -> None:
-        """Each task continues one partition of the topic, so numbering needs no shuffle."""
+    def publish(self, topic: str, messages: DataFrame, batch: BatchId | None = None) -> bool:
+        """Each task is a partition, and offsets follow from the number of the new part.
+
+        So they grow but have gaps, and numbering neither shuffles nor reads earlier messages.
+        """
         journal = self.journal(topic)
         if journal.has(batch):
-            return
-        first_offsets = _next_offsets(journal)
-        partition = F.spark_partition_id()
-        first = F.get(F.from_json(F.lit(json.dumps(first_offsets)), "array<bigint>"), partition)
-        row_number = F.monotonically_increasing_id() % _ROWS_PER_PARTITION
+            return False
+        row = F.col("_row")
+        too_many = F.raise_error(f"a task may publish at most {_OFFSETS_PER_PART} messages at once")
+        offset = F.when(row < _OFFSETS_PER_PART, row + journal.last_part() * _OFFSETS_PER_PART)
+        counted = messages.withColumn("_row", F.monotonically_increasing_id() % _ROWS_PER_PARTITION)
         headers = F.col("headers") if "headers" in messages.columns else F.lit(None)
-        numbered = messages.select(
-            (F.coalesce(first, F.lit(0)) + row_number).alias("msg_offset"),
-            partition.alias("msg_partition"),
+        numbered = counted.select(
+            offset.otherwise(too_many).alias("msg_offset"),
+            F.spark_partition_id().alias("msg_partition"),
             F.lit(topic).alias("topic_name"),
             "ingest_ts",
             F.current_timestamp().alias("arrived_at"),
             F.col("value").cast("binary"),
             headers.cast("map<string,string>").alias("headers"),
         )
-        journal.append(numbered, batch, {"first_offsets": first_offsets})
+        journal.append(numbered, batch)
+        return True
 
     def journal(self, topic: str) -> Journal:
         return self._journals.setdefault(topic, Journal(self.root / topic, MESSAGE_SCHEMA))
-
-
-def _next_offsets(journal: Journal) -> list[int]:
-    """The next free offset of each partition, found by reading only the newest part."""
-    newest = journal.last_part()
-    if not newest:
-        return []
-    messages = journal.read().where(F.col(PART) == newest)
-    ends = messages.groupBy("msg_partition").agg(F.max("msg_offset") + 1).collect()
-    offsets = dict(enumerate(journal.notes()["first_offsets"])) | dict(ends)
-    return [offsets.get(partition, 0) for partition in range(max(offsets, default=-1) + 1)]

@@ -9,10 +9,10 @@ from tonewatch.operators.messages import valid_posts
 from tonewatch.schemas import ARCHIVE_SCHEMA, ARRIVAL_ORDER, ENRICHED_FIELDS, POST_FIELDS, ddl
 from tonewatch.sources.files import Location
 from tonewatch.sources.store import BatchId, Journal
-from tonewatch.streaming.dedup import start_first_seen
+from tonewatch.streaming.dedup import first_seen
 from tonewatch.streaming.run import Run
 
-_PARTITION_BITS = 20
+_MOST_PARTITIONS = 1 << 16
 
 
 def start_archiver(messages: DataFrame, folder: Location, run: Run) -> list[StreamingQuery]:
@@ -20,7 +20,11 @@ def start_archiver(messages: DataFrame, folder: Location, run: Run) -> list[Stre
 
     ``record_id`` packs the message's offset and partition, so a retry gives the same ids.
     """
-    record_id = F.shiftleft("msg_offset", _PARTITION_BITS).bitwiseOR(F.col("msg_partition"))
+    partition = F.when(F.col("msg_partition") < _MOST_PARTITIONS, F.col("msg_partition"))
+    record_id = F.coalesce(
+        F.try_multiply("msg_offset", F.lit(_MOST_PARTITIONS)) + partition,
+        F.raise_error("a message's offset and partition do not fit a record_id"),
+    )
     posts = valid_posts(messages.withColumn("record_id", record_id), ENRICHED_FIELDS).select(
         "record_id", *ENRICHED_FIELDS, "ingest_ts", utc_date("ingest_ts").alias("ingest_date")
     )
@@ -44,4 +48,4 @@ def start_first_seen_posts(messages: DataFrame, folder: Location, run: Run) -> l
         journal.append(posts.select(*POST_FIELDS, "ingest_ts"), batch)
 
     posts = valid_posts(messages, POST_FIELDS).select(*POST_FIELDS, "ingest_ts", *ARRIVAL_ORDER)
-    return [start_first_seen("first-seen", posts, ARRIVAL_ORDER, append, run)]
+    return [run.start("first-seen", first_seen(posts, ARRIVAL_ORDER), append, "update")]

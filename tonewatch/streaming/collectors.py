@@ -1,130 +1,173 @@
-"""The three collectors as continuous jobs. None publishes a post twice, even after a restart."""
+"""The three collectors: landed responses in, new posts on the raw topics out.
 
-from collections.abc import Callable
+A collector is two queries. The first parses each landed file once, sets aside what is unusable and
+matches the feeds of a poll. The second publishes the posts that its state has never seen. Drained,
+they are a batch job that reads only what is new; neither depends on what the topic still holds.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from datetime import timedelta
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tonewatch.functions.time import DAY, interval
-from tonewatch.jobs.collect import publish_posts
-from tonewatch.operators.comments import SIGHTING_SCHEMA, CommentScope, comment_sightings
+from tonewatch.functions.text import preview_line
+from tonewatch.operators.comments import CommentScope, comment_sightings
 from tonewatch.operators.dedup import first_by
 from tonewatch.operators.headlines import HeadlineScope, headline_sightings
+from tonewatch.operators.messages import ANY_INTEGER, encode_posts, valid_posts
 from tonewatch.operators.rejects import PROBLEM_SCHEMA, feed_problems
-from tonewatch.operators.stories import LISTING_KEY, STORIES_PER_POLL, listings, story_sightings
-from tonewatch.schemas import COMMENTS, HEADLINES, POLL_INTERVALS, POST_KEY, SOURCE_FEEDS, STORIES
+from tonewatch.operators.stories import STORIES_PER_POLL, listed_sightings
+from tonewatch.schemas import (
+    COMMENTS,
+    FEED_ENTRIES,
+    HEADLINES,
+    POLL_INTERVALS,
+    POST_FIELDS,
+    POST_KEY,
+    RAW_TOPICS,
+    SOURCE_FEEDS,
+    STORIES,
+)
 from tonewatch.sources.files import Location
-from tonewatch.sources.landed import Feeds
+from tonewatch.sources.landed import Feeds, intact
 from tonewatch.sources.store import BatchId, Journal
 from tonewatch.sources.topics import Broker
-from tonewatch.streaming.dedup import start_first_seen
+from tonewatch.streaming.dedup import first_seen
+from tonewatch.streaming.progress import Progress, Service
 from tonewatch.streaming.run import Run
 
-
-def start_story_collector(
-    polls: DataFrame,
-    fetches: DataFrame,
-    broker: Broker,
-    run: Run,
-    limit: int = STORIES_PER_POLL,
-    patience: timedelta | None = DAY,
-) -> list[StreamingQuery]:
-    """Match arriving polls and fetches, whichever lands first, and publish the new stories.
-
-    A poll and its fetch must be requested, and must land, within ``patience`` of each other; with
-    None they wait for ever. The two feeds meet in an aggregate and not in a join, so each task
-    reduces a storm of retries to one row before it reaches the state.
-    """
-    run = run.by_default_every(POLL_INTERVALS[STORIES])
-    sightings = story_sightings(fetches)
-    post = sightings.drop(*LISTING_KEY)
-    sides = [
-        listings(polls, limit).select(*LISTING_KEY, F.col("listed_at").alias("fetched_at")),
-        sightings.select(*LISTING_KEY, "fetched_at", F.struct(*post.columns).alias("post")),
-    ]
-    keys = [*LISTING_KEY]
-    if patience is not None:
-        # Any two times within ``patience`` share one of these windows, which then expire.
-        sides = [side.withWatermark("fetched_at", interval(patience)) for side in sides]
-        keys.append(F.window("fetched_at", interval(2 * patience), interval(patience)))
-    matched = (
-        DataFrame.unionByName(*sides, allowMissingColumns=True)
-        .groupBy(*keys)
-        .agg(
-            F.bool_or(F.col("post").isNull()).alias("is_listed"),
-            F.min_by("post", "post.arrival").alias("post"),
+_REQUEST_ORDER = "fetched_at:timestamp, fetch_id:bigint"
+
+# Consecutive polls share a shelf, and the shelves are used in turn.
+_POLLS_PER_SHELF = 256
+_SHELVES = 4096
+
+# The longest that a collected post waits for its publisher.
+_HANDOVER_DELAY = timedelta(seconds=5)
+
+
+@dataclass(frozen=True)
+class Collector:
+    """``sightings`` turns the source's feeds into posts with an ``arrival`` of the given fields."""
+
+    name: str
+    source: str
+    sightings: Callable[..., DataFrame]
+    arrival: str
+
+    @classmethod
+    def of_stories(cls, limit: int = STORIES_PER_POLL) -> "Collector":
+        return cls("stories", STORIES, partial(listed_sightings, limit=limit), _REQUEST_ORDER)
+
+    @classmethod
+    def of_headlines(cls, scope: HeadlineScope = HeadlineScope()) -> "Collector":
+        sightings = partial(headline_sightings, scope=scope)
+        return cls("headlines", HEADLINES, sightings, f"{_REQUEST_ORDER}, index:int")
+
+    @classmethod
+    def of_comments(cls, scope: CommentScope = CommentScope()) -> "Collector":
+        search = f"search:struct<{_REQUEST_ORDER}, position:int, search_query:string>"
+        sightings = partial(comment_sightings, scope=scope)
+        return cls("comments", COMMENTS, sightings, f"{search}, {_REQUEST_ORDER}, index:int")
+
+    def start(
+        self,
+        feeds: Feeds,
+        broker: Broker,
+        run: Run,
+        quarantine: Location | None = None,
+        progress: Progress = Progress(),
+    ) -> list[StreamingQuery]:
+        """Publish each post once, whichever of its feeds lands first and however much later."""
+        run = run.by_default_every(POLL_INTERVALS[self.source])
+        handover = Journal(
+            run.checkpoint / f"sighted-{self.name}",
+            "id string, source string, value string, ingest_ts timestamp,"
+            f" arrival struct<{self.arrival}>, items bigint",
         )
-        .where(F.col("is_listed") & F.col("post").isNotNull())
-        .select("post.*")
-    )
-    handover = Journal(run.checkpoint / "listed-stories", post.schema)
-    matcher = run.start("match-stories", matched, handover.append, "update")
-    return _with_publisher(matcher, handover, STORIES, broker, run)
-
-
-def start_headline_collector(
-    polls: DataFrame, broker: Broker, run: Run, scope: HeadlineScope = HeadlineScope()
-) -> list[StreamingQuery]:
-    """Publish each article when its url first appears."""
-    sightings = headline_sightings(polls, scope)
-    run = run.by_default_every(POLL_INTERVALS[HEADLINES])
-    return [_start_publisher(sightings, HEADLINES, broker, run)]
-
-
-def start_comment_collector(
-    read_searches: Callable[[], DataFrame],
-    fetches: DataFrame,
-    broker: Broker,
-    run: Run,
-    scope: CommentScope = CommentScope(),
-) -> list[StreamingQuery]:
-    """Match arriving comment fetches to the stored searches and publish the new comments.
-
-    A static frame would keep the files that it first listed, so the searches are read anew for
-    each micro-batch, and only those in its range of polls.
-    """
-    run = run.by_default_every(POLL_INTERVALS[COMMENTS])
-    handover = Journal(run.checkpoint / "matched-comments", SIGHTING_SCHEMA)
-
-    def match(arrived: DataFrame, batch: BatchId) -> None:
-        polls = arrived.agg(F.min("poll_id"), F.max("poll_id")).first()
-        searches = read_searches().where(F.col("poll_id").between(*polls))
-        sightings = comment_sightings(searches, arrived, scope)
-        handover.append(first_by(sightings, POST_KEY, ["arrival"]), batch)
-
-    matcher = run.start("match-comments", fetches, match, cache=True)
-    return _with_publisher(matcher, handover, COMMENTS, broker, run)
-
-
-def start_problem_reports(
-    feeds: Feeds, source: str, quarantine: Location, run: Run
-) -> list[StreamingQuery]:
-    """Append the ``feed_problems`` of a source's feeds to one folder per feed, as they land."""
-
-    def start(feed: str) -> StreamingQuery:
-        journal = Journal(quarantine / feed, PROBLEM_SCHEMA)
-        return run.by_default_every(POLL_INTERVALS[source]).start(
-            f"report-{feed}",
-            feeds.records(feed, streaming=True),
-            lambda records, batch: journal.append(feed_problems({feed: records}), batch),
+        read = partial(self._read, run.checkpoint / f"shelved-{self.name}", quarantine, handover)
+        reader = run.start(f"read-{self.name}", self._arriving(feeds), read, cache=True)
+        if run.drain:
+            run.wait([reader])
+        new_posts = first_seen(handover.stream(), ["arrival"])
+        publish = partial(self._publish, broker, progress)
+        promptly = replace(run, every=min(run.every, _HANDOVER_DELAY))
+        return [reader, promptly.start(f"publish-{self.name}", new_posts, publish, "update")]
+
+    def published(self, broker: Broker, fields: Sequence[str]) -> DataFrame:
+        """These fields of the posts on the source's raw topic; one may be ``fetched_at``."""
+        messages = broker.read([RAW_TOPICS[self.source]])
+        posts = valid_posts(messages, (name for name in fields if name in POST_FIELDS))
+        return posts.withColumnRenamed("ingest_ts", "fetched_at").select(*fields)
+
+    def _arriving(self, feeds: Feeds) -> DataFrame:
+        """The source's feeds as one stream, each record in the column of its feed."""
+        streams = (
+            feeds.records(feed, streaming=True).select("poll_id", F.struct("*").alias(feed))
+            for feed in SOURCE_FEEDS[self.source]
         )
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), streams)
+
+    def _by_feed(self, rows: DataFrame) -> Mapping[str, DataFrame]:
+        feeds = SOURCE_FEEDS[self.source]
+        return {feed: rows.where(F.isnotnull(feed)).select(f"{feed}.*") for feed in feeds}
+
+    def _read(
+        self,
+        shelves: Location,
+        quarantine: Location | None,
+        handover: Journal,
+        arrived: DataFrame,
+        batch: BatchId,
+    ) -> None:
+        """Hand over the batch's posts, and one more row that tallies the items read.
+
+        Where there are two feeds to match, every request is shelved by its poll, and the polls
+        of this batch are matched again in full. Only their shelves are opened.
+        """
+        *leading_feeds, item_feed = SOURCE_FEEDS[self.source]
+        if quarantine is not None:
+            quarantined(quarantine).append(feed_problems(self._by_feed(arrived)), batch)
+        requests = _with_shelved(arrived, shelves) if leading_feeds else arrived
+        sightings = self.sightings(*map(intact, self._by_feed(requests).values()))
+        posts = encode_posts(first_by(sightings, POST_KEY, ["arrival"]), ANY_INTEGER)
+        posts = posts.select(*POST_KEY, "value", F.col("fetched_at").alias("ingest_ts"), "arrival")
+        tally = intact(self._by_feed(arrived)[item_feed]).agg(
+            F.lit(f"{batch.stream}/{batch.number}").alias("id"),
+            F.sum(F.array_size(F.expr(FEED_ENTRIES[item_feed]))).alias("items"),
+        )
+        handover.append(posts.unionByName(tally, allowMissingColumns=True), batch)
+        if leading_feeds:
+            # A replay shelves its requests twice, which changes no match.
+            shelved = arrived.where(F.isnotnull("poll_id")).withColumn("shelf", _shelf())
+            shelved.write.partitionBy("shelf").parquet(shelves.path, mode="append")
+
+    def _publish(self, broker: Broker, progress: Progress, rows: DataFrame, batch: BatchId) -> None:
+        read = Observation()
+        posts = rows.observe(read, F.sum("items").alias("items")).where(F.isnotnull("value"))
+        line = preview_line("topic" if self.source == HEADLINES else "source", "text")
+        service = Service(self.name, RAW_TOPICS[self.source], line)
+        progress.publish(service, posts.select("value", "ingest_ts"), read, broker, batch)
 
-    return [start(feed) for feed in SOURCE_FEEDS[source]]
 
+def quarantined(folder: Location) -> Journal:
+    """The ``feed_problems`` that a collector has set aside in this folder."""
+    return Journal(folder, PROBLEM_SCHEMA)
 
-def _with_publisher(
-    matcher: StreamingQuery, handover: Journal, source: str, broker: Broker, run: Run
-) -> list[StreamingQuery]:
-    """Matching and deduplicating have different keys, so each is a query with its own state."""
-    if run.drain:
-        run.wait([matcher])
-    return [matcher, _start_publisher(handover.stream(), source, broker, run)]
 
+def _shelf() -> Column:
+    return F.expr(f"pmod(poll_id div {_POLLS_PER_SHELF}, {_SHELVES})")
 
-def _start_publisher(sightings: DataFrame, source: str, broker: Broker, run: Run) -> StreamingQuery:
-    def publish(posts: DataFrame, batch: BatchId) -> None:
-        publish_posts(posts, source, broker, batch)
 
-    return start_first_seen(f"publish-{source}", sightings, ["arrival"], publish, run)
+def _with_shelved(arrived: DataFrame, shelves: Location) -> DataFrame:
+    """Add the earlier requests of the same polls."""
+    if not shelves.exists():
+        return arrived
+    wanted = (shelves / f"shelf={one}" for (one,) in arrived.select(_shelf()).distinct().collect())
+    paths = [shelf.path for shelf in wanted if shelf.exists()]
+    earlier = arrived.sparkSession.read.schema(arrived.schema).parquet(*paths)
+    return arrived.union(earlier.join(arrived.select("poll_id").distinct(), "poll_id", "left_semi"))

@@ -1,8 +1,8 @@
 """Removing repeated posts from a stream.
 
-Spark's streaming ``dropDuplicates`` keeps an arbitrary copy from within a micro-batch, and sends
-all copies of a key to one task. The operators here keep the first copy in a stated order, and use
-aggregates, which reduce the copies before the shuffle.
+By itself Spark's streaming ``dropDuplicates`` keeps an arbitrary copy from within a micro-batch,
+and sends all copies of a key to one task. The operators here keep the first copy in a stated
+order, and use aggregates, which reduce the copies before the shuffle.
 """
 
 from collections.abc import Sequence
@@ -10,64 +10,58 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tonewatch.functions.time import interval, micros
+from tonewatch.operators.dedup import first_by
 from tonewatch.schemas import POST_KEY, SENT_ORDER
-from tonewatch.sources.store import BatchId
-from tonewatch.streaming.run import BatchHandler, Run
 
 MEMORY = timedelta(hours=2)
+SLOT_KEY = (*POST_KEY, "slot")
 
+# How far the clock that starts micro-batches may ever be set back.
+_CLOCK_SLACK = timedelta(minutes=15)
 
-def start_first_seen(
-    name: str, posts: DataFrame, order: Sequence[str], handle: BatchHandler, run: Run
-) -> StreamingQuery:
-    """Give ``handle`` the first copy of each post, once, however late the other copies come.
 
-    The state never expires, so it holds just a count of copies per key and no post. A post is new
-    if the current micro-batch holds all the copies that have ever been counted.
-    """
-    counts = posts.groupBy(*POST_KEY).agg(F.count("*").alias("_copies_ever"))
-    others = [column for column in posts.columns if column not in POST_KEY]
-
-    def handle_new_posts(rows: DataFrame, batch: BatchId) -> None:
-        is_copy = F.col("_copies_ever").isNull()
-        keys = rows.groupBy(*POST_KEY).agg(
-            F.min_by(F.struct(*others), F.when(is_copy, F.struct(*order))).alias("_first"),
-            (F.count_if(is_copy) == F.max("_copies_ever")).alias("_is_new"),
-        )
-        handle(keys.where("_is_new").select(*POST_KEY, "_first.*"), batch)
+def first_seen(posts: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The first copy of each post, once, however late the other copies come; for update mode.
 
-    copies_and_counts = posts.unionByName(counts, allowMissingColumns=True)
-    return run.start(name, copies_and_counts, handle_new_posts, "update")
+    Each micro-batch is reduced to its own first copies, which are forgotten soon afterwards. Only
+    their keys are checked against, and added to, the state that never expires.
+    """
+    # In a stream this is the time of the micro-batch, which a retry of the batch keeps.
+    stamped = posts.withColumn("_batch", F.current_timestamp())
+    stamped = stamped.withWatermark("_batch", interval(_CLOCK_SLACK))
+    return first_by(stamped, [*POST_KEY, "_batch"], order).drop("_batch").dropDuplicates(POST_KEY)
 
 
-def suppress_repeats(
+def judge_repeats(
     posts: DataFrame, memory: timedelta = MEMORY, lateness: timedelta = MEMORY
 ) -> DataFrame:
-    """The messages with no copy of their post in the ``memory`` before them; for update mode.
+    """Each post's first message in every ``slot`` of time, and whether it ``passes``.
+
+    It passes if there is no copy in the ``memory`` before it. Slots are as long as the memory, so
+    no other message of a slot can pass, and only the slot before can stop this one: a sliding
+    window over two slots decides. Windows are forgotten ``lateness`` after their end, and so is
+    any message later than that.
 
-    Time is cut into slots as long as the memory. Only the first copy in a slot can pass, and only
-    the last copy in the slot before can stop it, so a sliding window over two slots decides. The
-    watermark discards such a window ``lateness`` after its end, and any message later than that.
+    The outcome does not depend on the order of arrival. Append mode gives each verdict once it is
+    final. Update mode gives it at once, and again under its ``SLOT_KEY`` whenever a copy arrives.
     """
     sent = F.unix_micros("ingest_ts")
     in_own_slot = sent >= F.unix_micros("window.start") + micros(memory)
-    message = F.struct(*posts.columns)
-    # In a stream this is the time of the micro-batch, which a retry of the batch keeps.
-    batch_time = F.current_timestamp()
     slots = (
-        posts.withColumns({"_message": message, "_batch_time": batch_time})
+        posts.withColumn("_message", F.struct(*posts.columns))
         .withWatermark("ingest_ts", interval(lateness))
         .select("*", F.window("ingest_ts", interval(2 * memory), interval(memory)))
         .groupBy(*POST_KEY, "window")
         .agg(
             F.min_by("_message", F.when(in_own_slot, F.struct(*SENT_ORDER))).alias("first"),
-            F.min(F.when(in_own_slot, F.col("_batch_time"))).alias("opened_at"),
             F.max(F.when(~in_own_slot, sent)).alias("last_before"),
         )
     )
     quiet = F.unix_micros("first.ingest_ts") - F.col("last_before")
-    passes = quiet.isNull() | (quiet > micros(memory))
-    return slots.where((F.col("opened_at") == batch_time) & passes).select("first.*")
+    return slots.where(F.isnotnull("first")).select(
+        "first.*",
+        F.col("window.end").alias("slot"),
+        (quiet.isNull() | (quiet > micros(memory))).alias("passes"),
+    )

@@ -1,18 +1,27 @@
 """The enrichment service: raw topics in, enriched topic out."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tonewatch.functions.text import preview_line
 from tonewatch.operators.enrich import Enricher
 from tonewatch.schemas import ENRICHED_TOPIC, MESSAGE_KEY
 from tonewatch.sources.store import BatchId
 from tonewatch.sources.topics import Broker
+from tonewatch.streaming.progress import Progress, Service
 from tonewatch.streaming.run import Run
 
+ENRICHER = "enricher"
+
 
 def start_enricher(
-    messages: DataFrame, enricher: Enricher, broker: Broker, run: Run, keep_times: bool = False
+    messages: DataFrame,
+    enricher: Enricher,
+    broker: Broker,
+    run: Run,
+    keep_times: bool = False,
+    progress: Progress = Progress(),
 ) -> list[StreamingQuery]:
     """Annotate and publish every readable message that is not blank.
 
@@ -25,9 +34,13 @@ def start_enricher(
         F.array(*(F.col(name).cast("string") for name in MESSAGE_KEY)),
     )
     stamp = F.col("ingest_ts") if keep_times else F.current_timestamp()
+    line = F.concat_ws(" ", "sentiment", "confidence", preview_line("source", "text"))
+    service = Service(ENRICHER, ENRICHED_TOPIC, line)
 
     def publish(rows: DataFrame, batch: BatchId) -> None:
-        broker.publish(ENRICHED_TOPIC, enricher.enrich_messages(rows), batch)
+        read = Observation()
+        posts = enricher.enrich_messages(rows.observe(read, F.count("*").alias("items")))
+        progress.publish(service, posts, read, broker, batch)
 
     stamped = messages.select("value", stamp.alias("ingest_ts"), origin.alias("headers"))
     return [run.start("enrich", stamped, publish)]

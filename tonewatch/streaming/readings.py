@@ -120,6 +120,10 @@ class VideoBursts:
         """The bursts that may still grow, read from the query's last saved state."""
         reader = self.folder.spark.read.format("statestore")
         state = reader.load((self.run.checkpoint / "bursts").path)
+        # The state names its columns after their aggregate functions, so they are renamed in order.
+        stored = tuple(state.schema["value"].dataType.names)
+        if stored != ("session_window", "video_id", "min", "max", "count", "count", "count"):
+            raise RuntimeError(f"this version of Spark stores sessions differently: {stored}")
         named = f"struct<session struct<start:timestamp, end:timestamp>, {_BURST_SCHEMA}>"
         return state.select(F.col("value").cast(named)).select("value.*").drop("session")
 

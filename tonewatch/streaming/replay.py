@@ -41,6 +41,10 @@ class Replay:
         reader = self._released.spark.readStream.schema(self._schema)
         return reader.option("recursiveFileLookup", "true").parquet(self._released.path)
 
+    def records(self, name: str, streaming: bool = True) -> DataFrame:
+        """Replayed requests as the one feed of a collector; stored rows have no corrupt lines."""
+        return self.stream().withColumn("corrupt_line", F.lit(None).cast("string"))
+
     def release(self, number: int) -> None:
         """Let the stream see an instalment, if it has any rows."""
         instalment = self._waiting / f"{_INSTALMENT}={number}"

@@ -23,11 +23,13 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the state's rows would cost a lookup before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # To allow chains of stateful operators, Spark judges lateness by a watermark that is one batch
-    # old. Each query here has at most one, so it can judge by all the batches before the current.
-    "spark.sql.streaming.statefulOperator.allowMultiple": "false",
 }
 
+# To allow chains of windows, Spark judges lateness by a watermark that is one batch old. No query
+# here has such a chain, and the record of late messages must agree with what Spark drops, so all
+# queries judge by the batches before the current one, whatever the session says.
+_PROMPT_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
+
 # Without Hadoop's native library, the default manager starts processes to rename a local file.
 _LOCAL_DISK_DEFAULTS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
@@ -117,7 +119,8 @@ class Run:
         elif self.every:
             writer = writer.trigger(processingTime=interval(self.every))
         # A query copies the session's settings when it starts.
-        with configured(self.checkpoint.spark, self._defaults() | dict(settings)):
+        chosen = self._defaults() | _PROMPT_WATERMARK | dict(settings)
+        with configured(self.checkpoint.spark, chosen):
             return writer.option("checkpointLocation", (self.checkpoint / name).path).start()
 
     def _defaults(self) -> dict[str, str]:

@@ -24,7 +24,7 @@ from tonewatch.schemas import ARRIVAL_ORDER, METRIC_FIELDS, METRIC_KEY, METRICS_
 from tonewatch.sources.files import Location
 from tonewatch.sources.store import BatchId, Journal, Table
 from tonewatch.sources.topics import Broker
-from tonewatch.streaming.dedup import start_first_seen
+from tonewatch.streaming.dedup import first_seen
 from tonewatch.streaming.run import Run
 
 # How long after its end a window still takes messages, by default.
@@ -138,11 +138,11 @@ def start_raw_window_job(
             {"version": F.lit(table.last_part() + 1), "window_date": utc_date("window.start")}
         )
         table.upsert(changes, ["window_date", "window", "source", "sentiment"], add, batch)
-        changed = table.read().where(F.col("version") == table.last_part())
+        changed = table.read(table.last_part()).where(F.col("version") == table.last_part())
         _publish_metrics(as_metrics(changed), broker, batch)
 
     posts = valid_posts(messages, ["text"]).select(*POST_KEY, "text", "ingest_ts", *ARRIVAL_ORDER)
-    return [start_first_seen("raw-windows", posts, ARRIVAL_ORDER, count_and_publish, run)]
+    return [run.start("raw-windows", first_seen(posts, ARRIVAL_ORDER), count_and_publish, "update")]
 
 
 def metrics_table(folder: Location) -> Table:
