@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tonewatch.llm.rows import totals_by
 from tonewatch.sources.scratch import materialize
 
 
@@ -13,12 +14,12 @@ def component_roots(links: DataFrame) -> DataFrame:
     link moves on to its parent's least parent. Paths halve each time, and the passes end when
     nothing moves (Liu and Tarjan, "Simple concurrent connected components algorithms", 2022).
 
-    Nothing is grouped by parent, and the joins are between written tables, where adaptive
-    execution splits a hot key. So one component may hold most of the nodes.
+    Nothing is grouped by parent, and adaptive execution can split a hot key in the joins. So one
+    component may hold most of the nodes.
     """
     links = materialize(links.distinct(), "links")
     while True:
-        least = materialize(links.groupBy("node").agg(F.min("parent").alias("root")), "parents")
+        least = totals_by(links, "node", F.min("parent").alias("root"))
         seen = links.join(least, "node").join(least.toDF("parent", "onward"), "parent", "left")
         moves = Observation()
         is_spare = F.col("parent") != F.col("root")
@@ -26,5 +27,5 @@ def component_roots(links: DataFrame) -> DataFrame:
         ends = F.when(is_spare, F.col("root")).otherwise(F.col("node")), F.nvl("onward", "parent")
         moved = seen.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
         links = materialize(moved.where("node != parent").distinct(), "links")
-        if not moves.get["links"]:
-            return least
+        if not moves.get.get("links"):
+            return links.withColumnRenamed("parent", "root")

@@ -30,7 +30,7 @@ from tonewatch.llm.alignment import similarity_classes
 from tonewatch.llm.batches import Batches, map_batches, map_records, slices_by_size
 from tonewatch.llm.components import component_roots
 from tonewatch.llm.order_minhash import WORD_TYPE, OrderMinHash, hash_words
-from tonewatch.llm.rows import or_empty, row_key, text_digest, unused_name
+from tonewatch.llm.rows import or_empty, row_key, text_digest, totals_by, unused_name
 from tonewatch.llm.shingle_census import ShingleCensus
 from tonewatch.sources.scratch import materialize
 
@@ -58,7 +58,7 @@ class NearDuplicates:
         a class with no id at all is named null. Other columns are ignored.
         """
         rows, texts = self._classify(docs)
-        named = texts.select("digest", "root").join(materialize(_leaders(texts), "leaders"), "root")
+        named = texts.select("digest", "root").join(_leaders(texts), "root")
         return rows.join(named, "digest").select("doc_id", "class_id")
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
@@ -89,7 +89,7 @@ class NearDuplicates:
             F.first("sketch").alias("sketch"),
         )
         texts = materialize(texts.withColumn("node", F.monotonically_increasing_id()), "texts")
-        groups = materialize(_sketch_groups(texts), "groups")
+        groups = materialize(self._in_blocks(_sketch_groups(texts)), "groups")
         words = materialize(_words_of(docs, texts.join(groups, "node", "left_semi")), "words")
         roots = component_roots(self._links(groups, words))
         rooted = texts.join(roots, "node", "left").withColumn("root", F.nvl("root", "node"))
@@ -113,11 +113,10 @@ class NearDuplicates:
         return map_batches(docs, sketch, schema)
 
     def _links(self, groups: DataFrame, words: DataFrame) -> DataFrame:
-        """Links that connect all similar texts within each of the (group, node, length, shared)."""
-        sized = self._in_blocks(groups)
-        crowds = sized.where("blocks > 1").drop("block", "blocks")
+        """Links that connect all similar texts within each group."""
+        crowds = groups.where("blocks > 1").drop("block", "blocks")
         unsettled = ["group", "node", "length", F.lit(False).alias("settled")]
-        members = sized.where("blocks = 1").select(*unsettled)
+        members = groups.where("blocks = 1").select(*unsettled)
         if crowds.isEmpty():
             one_tile_each = members.withColumns({"tile": F.lit(0), "side": F.lit(0)})
             return _as_links(self._compare(one_tile_each, words))
@@ -135,8 +134,8 @@ class NearDuplicates:
     def _settle(self, crowds: DataFrame, words: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The links to each crowd's most typical member, and the crowds marked with its reach."""
         typical = F.struct(F.col("rare") / F.col("length"), -F.col("shared"), "node")
-        pivots = crowds.groupBy("group").agg(F.min(typical)["node"].alias("pivot"))
-        placed = self._in_blocks(crowds).join(materialize(pivots, "pivots"), "group")
+        pivots = totals_by(crowds, "group", F.min(typical)["node"].alias("pivot"))
+        placed = self._in_blocks(crowds).join(pivots, "group")
         is_pivot = F.col("node") == F.col("pivot")
         everywhere = F.sequence(F.lit(0), F.col("blocks") - 1)
         tile = F.explode(F.when(is_pivot, everywhere).otherwise(F.array("block")))
@@ -148,8 +147,8 @@ class NearDuplicates:
 
     def _in_blocks(self, members: DataFrame) -> DataFrame:
         """Add the number of ``blocks`` that each group needs, and each member's ``block``."""
-        sizes = members.groupBy("group").agg(self._blocks_for(F.lit(True)).alias("blocks"))
-        sized = members.join(materialize(sizes, "block-counts"), "group")
+        sizes = totals_by(members, "group", self._blocks_for(F.lit(True)).alias("blocks"))
+        sized = members.join(sizes, "group")
         return sized.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
 
     def _blocks_for(self, counted: Column) -> Column:
@@ -159,10 +158,8 @@ class NearDuplicates:
     def _tiled(self, members: DataFrame) -> DataFrame:
         """Send each member to every pair of blocks that has its own and an unsettled one."""
         members, settled = materialize(members, "members"), F.col("settled")
-        sizes = members.groupBy("group").agg(
-            self._blocks_for(~settled).alias("open"), self._blocks_for(settled).alias("closed")
-        )
-        sized = members.join(materialize(sizes.where("open > 0"), "block-counts"), "group")
+        sizes = self._blocks_for(~settled).alias("open"), self._blocks_for(settled).alias("closed")
+        sized = members.join(totals_by(members, "group", *sizes).where("open > 0"), "group")
         open_blocks, all_blocks = F.col("open"), F.col("open") + F.col("closed")
         block = F.when(settled, open_blocks + F.pmod(F.xxhash64("node"), F.col("closed")))
         block = block.otherwise(F.pmod(F.xxhash64("node"), open_blocks))
@@ -206,9 +203,8 @@ def _sketch_groups(texts: DataFrame) -> DataFrame:
     buckets. ``shared`` counts the buckets through which a text belongs to the group.
     """
     keys = texts.select(F.explode("sketch").alias("key"), "node", "length")
-    buckets = keys.groupBy("key").agg(F.min("node").alias("group"), F.count("*").alias("size"))
-    buckets = materialize(buckets.where("size > 1").drop("size"), "buckets")
-    met = keys.join(buckets, "key").groupBy("group", "node", "length")
+    buckets = totals_by(keys, "key", F.min("node").alias("group"), F.count("*").alias("size"))
+    met = keys.join(buckets.where("size > 1"), "key").groupBy("group", "node", "length")
     return met.agg(F.count("*").alias("shared"))
 
 
@@ -222,7 +218,7 @@ def _words_of(docs: DataFrame, texts: DataFrame) -> DataFrame:
                 yield batch[part].drop_columns("text").append_column("words", words)
 
     key = row_key(F.col("doc_id"), F.col("digest")).alias("key")
-    wanted = materialize(texts.select(key, "node", "length"), "candidates")
+    wanted = texts.select(key, "node", "length")
     found = docs.select(key, "text").join(wanted, "key").dropDuplicates(["key"]).drop("key")
     return map_batches(found, split, "node long, length long, words binary")
 
@@ -234,6 +230,5 @@ def _as_links(compared: DataFrame) -> DataFrame:
 def _leaders(texts: DataFrame) -> DataFrame:
     """(root, class_id, leader): the least id of each class, and the digest of its text."""
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "digest"))
-    return texts.groupBy("root").agg(
-        first["doc_id"].alias("class_id"), first["digest"].alias("leader")
-    )
+    class_id, leader = first["doc_id"].alias("class_id"), first["digest"].alias("leader")
+    return totals_by(texts, "root", class_id, leader)
