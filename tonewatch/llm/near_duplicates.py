@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tonewatch.functions.text import sql_name
 from tonewatch.llm.alignment import similarity_classes
 from tonewatch.llm.batches import Batches, map_batches, map_records, slices_by_size
 from tonewatch.llm.components import component_roots
@@ -70,7 +71,7 @@ class NearDuplicates:
         key, rank = unused_name(docs, "key"), unused_name(docs, "rank")
         firsts = _leaders(texts).select(row_key(F.col("class_id"), F.col("leader")).alias(key))
         keyed = docs.withColumn(key, row_key(F.col("doc_id"), text_digest("text")))
-        others = F.struct(*(docs[at] for at, name in enumerate(docs.columns) if name != "text"))
+        others = F.struct(*(sql_name(name) for name in docs.columns if name != "text"))
         place = F.row_number().over(Window.partitionBy(key).orderBy(F.to_json(others)))
         ranked = keyed.join(firsts, keyed[key] == firsts[key], "left_semi").withColumn(rank, place)
         return ranked.where(F.col(rank) == 1).drop(key, rank)
