@@ -19,7 +19,7 @@ from tonewatch.llm.tokenizing import Vocabulary
 from tonewatch.sources.files import Location
 from tonewatch.sources.scratch import materialize
 
-_WRITE_BYTES = 1 << 22
+_WRITE_BYTES = 1 << 23
 _READ_TOKENS = 1 << 20
 _LOOKUP_TOKENS = 1 << 24
 

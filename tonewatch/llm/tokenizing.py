@@ -3,22 +3,25 @@
 import json
 import os
 from dataclasses import dataclass
-from functools import lru_cache
-from itertools import chain
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tonewatch.llm.batches import Ragged, slices_by_size
 
 ID_TYPE = "<u4"
 
-_SLICE_BYTES = 1 << 22
+_NO_IDS = np.empty(0, ID_TYPE)
+_SLICE_BYTES = 1 << 23
+_WORDS_PER_CALL = 256
 _MEMO_BYTES = 1 << 23
 # First bytes, in UTF-8, of the white space characters beyond ASCII.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
+_BPE_VARIANTS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
 
 
 @dataclass(frozen=True)
@@ -57,15 +60,9 @@ class _Encoder:
 
     def encode(self, texts: pa.Array) -> Ragged:
         strings = texts.cast(pa.string()).fill_null("").to_pylist()
-        rows = [
-            encoding.ids
-            for start in range(0, len(strings), 1024)
-            for encoding in self.tokenizer.encode_batch_fast(
-                strings[start : start + 1024], add_special_tokens=False
-            )
-        ]
-        lengths = np.fromiter(map(len, rows), np.int64, len(rows))
-        return Ragged.of_lengths(np.fromiter(chain.from_iterable(rows), ID_TYPE), lengths)
+        encode = partial(self.tokenizer.encode_batch_fast, add_special_tokens=False)
+        rows = [np.array(encode([text])[0].ids, ID_TYPE) for text in strings]
+        return Ragged.of_lengths(np.concatenate([_NO_IDS, *rows]), list(map(len, rows)))
 
 
 class _WordEncoder(_Encoder):
@@ -77,9 +74,13 @@ class _WordEncoder(_Encoder):
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         super().__init__(tokenizer)
-        special = tokenizer.get_added_tokens_decoder().values()
+        special = tokenizer.get_added_tokens_decoder()
         self._opens_word = np.arange(256) > ord(" ")
-        self._opens_word[_WIDE_SPACE_LEADS + [one.content.encode()[0] for one in special]] = False
+        self._opens_word[_WIDE_SPACE_LEADS] = False
+        self._opens_word[[token.content.encode()[0] for token in special.values()]] = False
+        self._token_bytes = np.zeros(max(tokenizer.get_vocab().values()) + 1, np.int64)
+        for token, number in tokenizer.get_vocab().items():
+            self._token_bytes[number] = len(token.encode() if number in special else token)
         self._forget()
 
     def encode(self, texts: pa.Array) -> Ragged:
@@ -97,10 +98,21 @@ class _WordEncoder(_Encoder):
             self._forget()
         known = len(self._words)
         coded = pc.dictionary_encode(pa.concat_arrays([self._words, words]))
-        self._ids = Ragged.stack([self._ids, super().encode(coded.dictionary[known:])])
+        self._ids = Ragged.stack([self._ids, self._encode_new(coded.dictionary[known:])])
         self._words = coded.dictionary
         return self._ids.take(coded.indices[known:].to_numpy())
 
+    def _encode_new(self, words: pa.Array) -> Ragged:
+        """A call costs more than a word, so words are rejoined and their ids parted by length."""
+        raw = Ragged.from_arrow(words)
+        padded, starts = np.pad(raw.values, (0, 1)), raw.offsets[:-1]
+        follows = (padded[starts] == ord(" ")) & self._opens_word[padded[starts + 1]]
+        follows &= raw.lengths > 1
+        follows[::_WORDS_PER_CALL] = False
+        joined = Ragged(raw.values, np.append(starts[~follows], len(raw.values)))
+        ids = super().encode(joined.to_arrow()).values
+        return Ragged(ids, np.searchsorted(np.cumsum(self._token_bytes[ids]), raw.offsets, "right"))
+
     def _forget(self) -> None:
         self._words = pa.array([], pa.binary())
         self._ids = super().encode(self._words)
@@ -122,6 +134,9 @@ def _splits_at_spaces(tokenizer: Tokenizer) -> bool:
     plain_bytes = {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}
     return (
         setup["normalizer"] is None
+        and set(ByteLevel.alphabet()) <= tokenizer.get_vocab().keys()
+        and setup["model"]["type"] == "BPE"
+        and not any(setup["model"][key] for key in _BPE_VARIANTS)
         and plain_bytes.items() <= (setup["pre_tokenizer"] or {}).items()
         and not any(token["rstrip"] or " " in token["content"] for token in setup["added_tokens"])
     )
