@@ -1,6 +1,7 @@
 import json
 from decimal import Decimal
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PythonException
@@ -119,6 +120,28 @@ def test_query_matches_its_statement(spark, data_dir, query):
     assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        collection.feeds_to_sentiment_windows,
+        collection.upsert_comment_likes,
+        messages.decode_enriched_messages,
+        messages.message_field_profile,
+        entities.entity_sentiment,
+        history.merge_posts_into_archive,
+        history.reconcile_window_metrics,
+        live.stream_first_seen_posts,
+        live.stream_dedup_expiring,
+        live.stream_service_progress,
+    ],
+)
+def test_query_matches_its_statement_despite_nulls_and_repeats(spark, data_dir, query):
+    odd = Path(data_dir).with_name("odd")
+    if not odd.exists():
+        pytest.skip("there are no tables named odd beside sf0.01")
+    assert_matches_sql(query(spark, str(odd)), STATEMENTS[query], str(odd))
+
+
 def test_every_query_is_listed_with_a_description(pytestconfig):
     queries = ready_made_queries()
     documented = (pytestconfig.rootpath / "docs" / "queries.md").read_text()
