@@ -93,7 +93,7 @@ def test_comments_are_matched_to_searches_that_land_before_or_after_them(feeds,
 def test_a_rerun_reads_new_lines_once_and_needs_no_old_message(feeds, folder, run):
     """Each run finds an empty topic, as if retention had removed everything."""
     story = {"source": "hackernews", "text": "é", "author": "", "url": "", "score": 0}
-    for poll in (1, 2):
+    for poll in (1, 1000):
         fetches = (story_fetch(10 * poll + n, poll, id=n, title="é", time=poll) for n in (1, poll))
         land(feeds.folder, "story_polls", story_poll(poll, [1, poll]))
         land(feeds.folder, "story_fetches", *fetches, "a corrupt line, made up for the test")

@@ -11,6 +11,7 @@ from tonewatch.operators.messages import valid_posts
 from tonewatch.schemas import ENRICHED_TOPIC, RAW_TOPICS
 from tonewatch.streaming.archive import archived_posts, start_archiver
 from tonewatch.streaming.enricher import start_enricher
+from tonewatch.streaming.progress import Progress
 from tonewatch.streaming.run import Run
 
 
@@ -35,6 +36,17 @@ def test_the_enricher_starts_at_the_end_once_and_then_at_its_saved_position(
     assert enriched.where(enriched.ingest_ts == at(0)).isEmpty()
 
 
+def test_the_enricher_counts_each_message_once_even_if_its_model_rereads_the_batch(
+    inbox, folder, broker, run
+):
+    lexicon = frame("word string, polarity string", [("x", "negative")])
+    joining, progress = Enricher(LexiconClassifier(lexicon, 0)), Progress(folder / "progress")
+    for delivery in ([post("a", text="x"), post("b", text=" "), message(None)], [post("c")], []):
+        inbox.deliver(*delivery)
+        run.wait(start_enricher(inbox.stream(), joining, broker, run, progress=progress))
+    assert_same_rows(progress.totals("enricher"), [("enricher", 4, 1, 3)])
+
+
 def test_the_archiver_stores_each_valid_message_once(inbox, folder, run, crash_before_commit):
     output = folder / "archive"
     for delivery in ([post("a", 1440), message({"id": "no source"})], [post("a", 1439)]):

@@ -1,6 +1,6 @@
 """The input tables, as Parquet files or folders side by side."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import chain, islice
 
@@ -59,7 +59,7 @@ class Tables:
         return spread_out(rows, [self._path(name) for name in names])
 
 
-def spread_out(rows: DataFrame, paths: Sequence[str]) -> DataFrame:
+def spread_out(rows: DataFrame, paths: Iterable[str]) -> DataFrame:
     """Shuffle rows over the cores if ``paths``, where they come from, are a few small files."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tables = (Location(rows.sparkSession, path) for path in paths)

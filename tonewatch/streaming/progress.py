@@ -48,7 +48,7 @@ class Progress:
         try:
             if not broker.publish(service.topic, posts, batch):
                 posts.write.format("noop").mode("append").save()
-            items, published = (counted.get.get("items") or 0 for counted in (read, sent))
+            items, published = (counted.get["items"] or 0 for counted in (read, sent))
             self._report(service.name, batch, items, published, items - published)
             if self.preview:
                 self._show(service, posts)

@@ -30,6 +30,13 @@ _STATE_DEFAULTS = {
 # queries judge by the batches before the current one, whatever the session says.
 _PROMPT_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 
+# Spark would otherwise drop a stage that gives no rows, and with it the counts observed there.
+_KEEP_OBSERVED_COUNTS = {
+    "spark.sql.adaptive.optimizer.excludedRules": (
+        "org.apache.spark.sql.execution.adaptive.AQEPropagateEmptyRelation"
+    ),
+}
+
 # Without Hadoop's native library, the default manager starts processes to rename a local file.
 _LOCAL_DISK_DEFAULTS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
@@ -119,7 +126,7 @@ class Run:
         elif self.every:
             writer = writer.trigger(processingTime=interval(self.every))
         # A query copies the session's settings when it starts.
-        chosen = self._defaults() | _PROMPT_WATERMARK | dict(settings)
+        chosen = self._defaults() | _PROMPT_WATERMARK | _KEEP_OBSERVED_COUNTS | dict(settings)
         with configured(self.checkpoint.spark, chosen):
             return writer.option("checkpointLocation", (self.checkpoint / name).path).start()
 
