@@ -68,9 +68,10 @@ def test_the_whole_text_decides(identifier):
 def test_odd_rows_are_each_judged(identifier):
     rows = [*odd_documents(), (7, "12 + 3 😀")]
     docs, lettered = documents(rows), rows[3:9]
+    verdicts = {True: ("aa", 1.0, False), False: ("und", 0.0, True)}
     assert_same_rows(
         identifier.identify(docs).select("doc_id", "lang_pred", "score", "rejected"),
-        [(row[0], *(("aa", 1.0, False) if row in lettered else ("und", 0.0, True))) for row in rows],
+        [(row[0], *verdicts[row in lettered]) for row in rows],
     )
     kept = identifier.drop_rejected(docs)
     assert kept.columns == docs.columns

@@ -52,7 +52,7 @@ def test_similarity_is_the_cosine_of_tf_idf_vectors():
 
 def test_wordings_are_recognised_as_headers_and_as_licence_files():
     def header(wording):
-        lines = ["Copyright 2020 A. Nobody", "All rights reserved.", "", *textwrap.wrap(wording, 60)]
+        lines = ["Copyright 2020 Nobody", "All rights reserved.", "", *textwrap.wrap(wording, 60)]
         return "".join(f" * {line}\n" for line in lines) + f" */\n{prose(1)}"
 
     bsd = dict(standard_templates())["BSD-3-Clause"]

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from tests.builders import frame
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import documents, edited, odd_documents, prose
-from tonewatch.llm import alignment
+from tonewatch.llm import alignment, order_minhash
 from tonewatch.llm.components import component_roots
 from tonewatch.llm.near_duplicates import NearDuplicates
 from tonewatch.llm.order_minhash import OrderMinHash, label_occurrences
@@ -64,6 +64,13 @@ def test_sketches_find_pairs_at_the_threshold_and_notice_order():
     assert agreeing_reversed == 0
 
 
+def test_a_long_text_is_sketched_in_steps_with_the_same_result(monkeypatch):
+    shingles = OrderMinHash().shingles(np.arange(500, dtype=np.uint32))
+    at_once = OrderMinHash().sketch(shingles)
+    monkeypatch.setattr(order_minhash, "_RANKS_AT_ONCE", 1500)
+    assert OrderMinHash().sketch(shingles).tolist() == at_once.tolist()
+
+
 def test_components_of_chains_stars_and_cycles():
     chain = random.Random(0).sample(range(1, 13), 12)
     pairs = [*zip(chain, chain[1:]), *((99, leaf) for leaf in range(50, 99)), (50, 51), (50, 51)]
@@ -107,8 +114,9 @@ def test_classes_of_odd_rows_and_of_texts_around_the_threshold():
 
 
 def test_one_row_of_each_class_stays_with_all_its_columns():
-    copies = [(n, prose("hot"), "z") for n in range(100, 400)]
-    rivals = [(None, prose("hot"), "z"), (100, prose("hot"), "a"), (500, edited(prose("hot"), 9), "z")]
+    hot = prose("hot")
+    copies = [(n, hot, "z") for n in range(100, 400)]
+    rivals = [(None, hot, "z"), (100, hot, "a"), (500, edited(hot, 9), "z")]
     odd = [(*row, None) for row in odd_documents()]
     docs = documents(odd + copies + rivals, "doc_id long, text string, source string")
     kept = NearDuplicates().deduplicate(docs)

@@ -91,7 +91,8 @@ def test_texts_that_share_most_shingles_share_a_class_and_others_do_not(spark, d
 
 def test_quoted_benchmark_items_are_found(spark, data_dir, sql, texts):
     def quoting(size):
-        known = set().union(*(shingles(text, size) for (text,) in sql("SELECT text FROM benchmark")))
+        items = sql("SELECT text FROM benchmark")
+        known = set().union(*(shingles(text, size) for (text,) in items))
         return {doc_id for doc_id, text in texts.items() if shingles(text, size) & known}
 
     rows = queries.benchmark_contamination(spark, data_dir).collect()
@@ -110,7 +111,7 @@ def test_page_texts_are_the_blocks_of_their_articles(spark, data_dir, sql):
 
 
 def test_ruled_urls_match_sql(spark, data_dir, sql):
-    judged = queries.url_verdicts(spark, data_dir).drop("block_score")
+    judged = queries.url_verdicts(spark, data_dir).drop("block_score").fillna("none", "verdict")
     is_learned = F.isnull("rule") & F.col("verdict").isin("allow", "block")
-    ruled = judged.withColumn("verdict", F.when(is_learned, None).otherwise(F.nvl("verdict", "host")))
+    ruled = judged.withColumn("verdict", F.when(~is_learned, F.col("verdict")))
     assert_same_rows(ruled, sql(queries_sql.RULED_URLS))

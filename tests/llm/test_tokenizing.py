@@ -10,11 +10,11 @@ from tonewatch.llm import tokenizing
 from tonewatch.llm.tokenizing import Vocabulary
 
 AWKWARD = [" ", "  ", "\n", "\t", "\xa0", "\u2003", "\x1c", "'s", "'", "a", "Word", "é", "漢", "😀"]
-FRAGMENTS = st.sampled_from([*AWKWARD, "12", ".", "<", "<|endoftext|>", "\0"]) | st.text(max_size=3)
+PIECES = st.sampled_from([*AWKWARD, "12", ".", "<", "<|endoftext|>", "\0"]) | st.text(max_size=3)
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.none() | st.lists(FRAGMENTS, max_size=20).map("".join), min_size=1, max_size=5))
+@given(st.lists(st.none() | st.lists(PIECES, max_size=20).map("".join), min_size=1, max_size=5))
 def test_ids_equal_those_of_the_whole_text(vocabulary, plain_ids, texts):
     encoded = vocabulary.encode(pa.array(texts, pa.string()))
     assert [ids.tolist() for ids in encoded] == [plain_ids(text) for text in texts]
@@ -31,7 +31,8 @@ def test_forgetting_words_changes_nothing(vocabulary, plain_ids, monkeypatch):
 def test_special_spellings_can_be_ordinary_text(vocabulary):
     text = pa.array(["a <|endoftext|> b"])
     assert vocabulary.largest_id() in vocabulary.encode(text).values
-    assert vocabulary.largest_id() not in replace(vocabulary, escape_special=True).encode(text).values
+    escaping = replace(vocabulary, escape_special=True)
+    assert vocabulary.largest_id() not in escaping.encode(text).values
 
 
 def test_other_kinds_of_tokenizer_get_whole_texts():

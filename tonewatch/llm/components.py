@@ -1,6 +1,6 @@
 """Connected components of links that are mostly stars already, as those among copies are."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonewatch.llm.rows import totals_by
@@ -21,11 +21,11 @@ def component_roots(links: DataFrame) -> DataFrame:
     while True:
         least = totals_by(links, "node", F.min("parent").alias("root"))
         seen = links.join(least, "node").join(least.toDF("parent", "onward"), "parent", "left")
-        moves = Observation()
         is_spare = F.col("parent") != F.col("root")
-        seen = seen.observe(moves, F.count_if(is_spare | F.isnotnull("onward")).alias("links"))
         ends = F.when(is_spare, F.col("root")).otherwise(F.col("node")), F.nvl("onward", "parent")
-        moved = seen.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
-        links = materialize(moved.where("node != parent").distinct(), "links")
-        if not moves.get.get("links"):
+        relinked = seen.groupBy(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
+        relinked = relinked.agg(F.bool_or(is_spare | F.isnotnull("onward")).alias("moved"))
+        relinked = materialize(relinked.where("node != parent"), "links")
+        links = relinked.drop("moved")
+        if relinked.where("moved").isEmpty():
             return links.withColumnRenamed("parent", "root")

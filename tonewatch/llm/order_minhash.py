@@ -17,6 +17,7 @@ from tonewatch.llm.batches import Ragged
 WORD_TYPE = "<u4"
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_RANKS_AT_ONCE = 1 << 22
 
 
 def hash_words(texts: pa.Array) -> Ragged:
@@ -62,17 +63,22 @@ class OrderMinHash:
 
     def sketch(self, shingles: np.ndarray) -> np.ndarray:
         """One key per hash function, which identifies the function and its ordered picks."""
-        ranks = self._multipliers[:, None] * label_occurrences(shingles)
-        functions = np.arange(self.sketches)
-        picked = np.empty((min(self.picks, len(shingles)), self.sketches), np.int64)
-        for places in picked:
-            ranks.argmin(axis=1, out=places)
-            ranks[functions, places] = np.iinfo(np.uint64).max
+        labelled, step = label_occurrences(shingles), max(1, _RANKS_AT_ONCE // len(shingles))
+        groups = (self._multipliers[at : at + step] for at in range(0, self.sketches, step))
+        picked = np.hstack([self._least(group[:, None] * labelled) for group in groups])
         keys = self._multipliers
         for chosen in shingles[np.sort(picked, axis=0)]:
             keys = keys * _MULTIPLIER + chosen
         return keys.view(np.int64)
 
+    def _least(self, ranks: np.ndarray) -> np.ndarray:
+        """The places of the least ranks in each row, as one column per row."""
+        picked = np.empty((min(self.picks, ranks.shape[1]), len(ranks)), np.int64)
+        for places in picked:
+            ranks.argmin(axis=1, out=places)
+            ranks[np.arange(len(ranks)), places] = np.iinfo(np.uint64).max
+        return picked
+
     @cached_property
     def _multipliers(self) -> np.ndarray:
         return _mix(np.arange(1, self.sketches + 1, dtype=np.uint64)) | np.uint64(1)

@@ -14,7 +14,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """Spread a table of a few small files over the cores; a larger one is not shuffled."""
-    return spread_out(rows, [unquote(uri) for uri in rows.inputFiles()])
+    # The public method would fetch every name from the JVM, and only the first few are needed.
+    return spread_out(rows, map(unquote, rows._jdf.inputFiles()))
 
 
 def or_empty(column: str) -> Column:
