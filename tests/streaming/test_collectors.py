@@ -1,6 +1,8 @@
 import json
 import logging
+import os
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
@@ -50,6 +52,8 @@ def test_a_story_is_published_once_whichever_feed_lands_first_and_however_late(f
     fetched(3, 1, 2, "after its poll")
     fetched(7, 2000, 1, "refetched")
     fetched(0, 0, 5, "five days behind", **long_ago)
+    for file in Path(feeds.folder).rglob("*.json"):
+        os.utime(file, (1, 1))
     run.wait(STORIES.start(feeds, broker, run))
 
     published = STORIES.published(broker, ("id", "text"))

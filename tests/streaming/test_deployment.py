@@ -48,3 +48,4 @@ def test_services_started_before_any_input_end_up_with_the_batch_result(spark, f
     stored = metrics_table(folder / "metrics").read().select(*METRIC_FIELDS)
     assert posts.count() == 3
     assert_same_rows(stored, window_metrics(posts, time="fetched_at"))
+    assert "1" not in (collect.checkpoint / "sighted-stories").partition_values("part")

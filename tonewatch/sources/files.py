@@ -9,6 +9,9 @@ from typing import Any
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
+# Spark's file source would otherwise ignore a file that lands a week older than the newest.
+FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+
 
 @dataclass(frozen=True)
 class Location:

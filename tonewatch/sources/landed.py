@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tonewatch.functions.json import with_json_object
 from tonewatch.schemas import FEED_ENTRIES, FEED_PAYLOADS, FEED_SCHEMAS
-from tonewatch.sources.files import Location
+from tonewatch.sources.files import FILES_OF_ANY_AGE, Location
 from tonewatch.sources.scratch import materialize
 
 
@@ -45,7 +45,7 @@ class LandedJson:
         feed = Location(self.spark, self.folder) / name
         if streaming:
             # A collector may be started before its first response has landed.
-            lines = self.spark.readStream.text(feed.make_folder().path)
+            lines = self.spark.readStream.options(**FILES_OF_ANY_AGE).text(feed.make_folder().path)
         else:
             lines = self.spark.read.text(feed.path)
         parsed = with_json_object(lines, "request", F.col("value"), FEED_SCHEMAS[name])

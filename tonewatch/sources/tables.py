@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tonewatch.functions.text import sql_name
 from tonewatch.schemas import MESSAGE_SCHEMA, MESSAGE_TABLES, TABLE_SCHEMAS
-from tonewatch.sources.files import Location
+from tonewatch.sources.files import FILES_OF_ANY_AGE, Location
 
 # A task is not worth starting for fewer stored bytes than the first figure, and a Parquet row
 # group seldom holds more than the second.
@@ -36,7 +36,8 @@ class Tables:
     def stream(self, name: str, spread: bool = False) -> DataFrame:
         # A plain path must be a folder to be streamed; a pattern may also match a single file.
         pattern = f"{self.folder}/{{{name}.parquet}}"
-        rows = self.spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(pattern)
+        reader = self.spark.readStream.schema(TABLE_SCHEMAS[name]).options(**FILES_OF_ANY_AGE)
+        rows = reader.parquet(pattern)
         return self._spread(rows, [name]) if spread else rows
 
     def records(self, name: str, streaming: bool = False) -> DataFrame:

@@ -50,6 +50,27 @@ _SHELVES = 4096
 _HANDOVER_DELAY = timedelta(seconds=5)
 
 
+class _Handover(Journal):
+    """Posts on their way to the publisher, and for each part a row that tallies the items read.
+
+    Spark lists every part whenever it looks for new ones, so a running collector removes the parts
+    that it has itself written and published.
+    """
+
+    def __init__(self, folder: Location, arrival: str):
+        posts = "id string, source string, value string, ingest_ts timestamp"
+        super().__init__(folder, f"{posts}, arrival struct<{arrival}>, items bigint, tallied int")
+        self._own_from = self.last_part() + 1
+        self._in_last_batch: Sequence[int] = ()
+
+    def mark_published(self, parts: Sequence[int]) -> None:
+        """The batch with these parts may yet be replayed, but the one before it is committed."""
+        for part in self._in_last_batch:
+            if self._own_from <= part < max(parts, default=0):
+                self._part(part).remove()
+        self._in_last_batch = parts
+
+
 @dataclass(frozen=True)
 class Collector:
     """``sightings`` turns the source's feeds into posts with an ``arrival`` of the given fields."""
@@ -84,17 +105,13 @@ class Collector:
     ) -> list[StreamingQuery]:
         """Publish each post once, whichever of its feeds lands first and however much later."""
         run = run.by_default_every(POLL_INTERVALS[self.source])
-        handover = Journal(
-            run.checkpoint / f"sighted-{self.name}",
-            "id string, source string, value string, ingest_ts timestamp,"
-            f" arrival struct<{self.arrival}>, items bigint",
-        )
+        handover = _Handover(run.checkpoint / f"sighted-{self.name}", self.arrival)
         read = partial(self._read, run.checkpoint / f"shelved-{self.name}", quarantine, handover)
         reader = run.start(f"read-{self.name}", self._arriving(feeds), read, cache=True)
         if run.drain:
             run.wait([reader])
         new_posts = first_seen(handover.stream(), ["arrival"])
-        publish = partial(self._publish, broker, progress)
+        publish = partial(self._publish, handover, broker, progress)
         promptly = replace(run, every=min(run.every, _HANDOVER_DELAY))
         return [reader, promptly.start(f"publish-{self.name}", new_posts, publish, "update")]
 
@@ -120,7 +137,7 @@ class Collector:
         self,
         shelves: Location,
         quarantine: Location | None,
-        handover: Journal,
+        handover: _Handover,
         arrived: DataFrame,
         batch: BatchId,
     ) -> None:
@@ -139,6 +156,7 @@ class Collector:
         tally = intact(self._by_feed(arrived)[item_feed]).agg(
             F.lit(f"{batch.stream}/{batch.number}").alias("id"),
             F.sum(F.array_size(F.expr(FEED_ENTRIES[item_feed]))).alias("items"),
+            F.lit(handover.last_part() + 1).alias("tallied"),
         )
         handover.append(posts.unionByName(tally, allowMissingColumns=True), batch)
         if leading_feeds:
@@ -146,12 +164,21 @@ class Collector:
             shelved = arrived.where(F.isnotnull("poll_id")).withColumn("shelf", _shelf())
             shelved.write.partitionBy("shelf").parquet(shelves.path, mode="append")
 
-    def _publish(self, broker: Broker, progress: Progress, rows: DataFrame, batch: BatchId) -> None:
+    def _publish(
+        self,
+        handover: _Handover,
+        broker: Broker,
+        progress: Progress,
+        rows: DataFrame,
+        batch: BatchId,
+    ) -> None:
         read = Observation()
-        posts = rows.observe(read, F.sum("items").alias("items")).where(F.isnotnull("value"))
+        tallies = F.sum("items").alias("items"), F.collect_set("tallied").alias("parts")
+        posts = rows.observe(read, *tallies).where(F.isnotnull("value"))
         line = preview_line("topic" if self.source == HEADLINES else "source", "text")
         service = Service(self.name, RAW_TOPICS[self.source], line)
         progress.publish(service, posts.select("value", "ingest_ts"), read, broker, batch)
+        handover.mark_published(read.get["parts"])
 
 
 def quarantined(folder: Location) -> Journal:
