@@ -106,7 +106,7 @@ def test_pretrained_models_are_loaded_by_their_names(monkeypatch):
     transformers = SimpleNamespace(pipeline=lambda task, model, **options: (task, model))
     monkeypatch.setitem(sys.modules, "transformers", transformers)
     monkeypatch.setitem(sys.modules, "spacy", SimpleNamespace(load=str.upper))
-    assert pretrained.load_transformer("a-model", 8) == ("text-classification", "a-model")
+    assert pretrained.load_transformer("a-model", 8).pipeline == ("text-classification", "a-model")
     assert pretrained.load_spacy("a-model") == "A-MODEL"
 
 

@@ -29,11 +29,11 @@ class WholeTextPipeline:
     """
 
     def __init__(self, pipeline: Any):
-        self._pipeline = pipeline
+        self.pipeline = pipeline
 
     def __call__(self, texts: str | Sequence[str]) -> list[dict[str, Any]]:
         cut = [self._pieces(text) for text in ([texts] if isinstance(texts, str) else texts)]
-        results = iter(self._pipeline([piece for pieces in cut for piece in pieces]))
+        results = iter(self.pipeline([piece for pieces in cut for piece in pieces]))
         verdicts = []
         for pieces in cut:
             scores, length = Counter(), max(1, sum(map(len, pieces)))
@@ -45,7 +45,7 @@ class WholeTextPipeline:
         return verdicts
 
     def _pieces(self, text: str) -> list[str]:
-        tokenizer = self._pipeline.tokenizer
+        tokenizer = self.pipeline.tokenizer
         if len(text) < 2 or len(tokenizer.encode(text)) <= tokenizer.model_max_length:
             return [text]
         space = text.rfind(" ", len(text) // 4 + 1, len(text) // 2 + 1)
