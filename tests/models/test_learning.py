@@ -128,3 +128,8 @@ def test_themes_include_one_told_only_in_short_stories_and_one_that_dominates():
     assert [theme.posts for theme in themes] == [500, 300, 200]
     assert "election" in themes[1].typical_words
     assert themes[2].typical_words[0].startswith("tide")
+
+
+def test_posts_whose_words_never_meet_still_get_a_theme():
+    themes = discover_themes(archive({"text": "alone"}, {"text": "apart"}), passes=2)
+    assert themes.where("theme IS NOT NULL").agg(F.sum("posts")).first()[0] == 2

@@ -1,4 +1,4 @@
-"""Discovering what posts talk about, by spherical k-means over their weighted words.
+"""Discovering what posts talk about, by spherical k-means over an embedding of their words.
 
 Every post and every word takes part in each pass. Words are hashed to a fixed width, so the size
 of the model does not depend on the data. Posts are compared by direction, so a short story counts
@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from tonewatch.functions.measures import NEGATIVE, POSITIVE, net_sentiment, tone_counts
 from tonewatch.functions.text import or_empty
-from tonewatch.models.word_weights import as_vectors, subject_weights
+from tonewatch.models.embedding import embed
+from tonewatch.models.word_weights import subject_weights
 from tonewatch.operators.dedup import first_stored
 from tonewatch.sources.scratch import materialize
 
@@ -31,7 +32,7 @@ def discover_themes(
     themes: int = 10,
     words_shown: int = 10,
     width: int = 1 << 16,
-    passes: int = 20,
+    passes: int = 10,
     seed: int = 0,
 ) -> DataFrame:
     """One row per theme, numbered from the largest: its typical words, volume and sentiment.
@@ -49,7 +50,7 @@ def discover_themes(
     worded = texts.where(F.size("terms") > 0)
     assigned = texts.where(F.size("terms") == 0).withColumn("index", F.lit(None).cast("int"))
     if not worded.isEmpty():
-        vectors = as_vectors(worded, weights, width)
+        vectors = materialize(embed(worded, weights, width, themes, passes, seed), "theme-vectors")
         means = KMeans(k=_CLUSTERS_PER_THEME * themes, maxIter=passes, seed=seed)
         model = means.setDistanceMeasure("cosine").fit(vectors)
         merged = _merge(np.array(model.clusterCenters()), model.summary.clusterSizes, themes)

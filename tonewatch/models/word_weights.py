@@ -1,8 +1,6 @@
 """How well each word can tell subjects apart. Every word keeps a weight above zero."""
 
-import numpy as np
-from pyspark.ml.feature import ElementwiseProduct, HashingTF, Normalizer, StopWordsRemover
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,23 +37,6 @@ def subject_weights(texts: DataFrame) -> DataFrame:
     return _word_statistics(texts).select("word", "posts", weight.alias("weight"))
 
 
-def as_vectors(texts: DataFrame, weights: DataFrame, width: int) -> DataFrame:
-    """Add ``features``: a unit vector of a post's weighted ``terms``, in ``width`` places.
-
-    Words that share a place share their mean weight. ``HashingTF`` hashes an integer just as SQL
-    does, so words are turned into integers first and their places are known.
-    """
-    place = F.pmod(F.hash(F.hash("word")), F.lit(width))
-    means = weights.groupBy(place).agg(F.sum(F.col("weight") * F.col("posts")) / F.sum("posts"))
-    places, values = (column.to_numpy() for column in means.toArrow().columns)
-    scaling = ElementwiseProduct(inputCol="bag", outputCol="weighted")
-    scaling.setScalingVec(Vectors.dense(np.bincount(places, values, width)))
-    hashing = HashingTF(inputCol="codes", outputCol="bag", numFeatures=width, binary=True)
-    coded = texts.withColumn("codes", F.transform("terms", lambda word: F.hash(word)))
-    to_unit_length = Normalizer(inputCol="weighted", outputCol="features")
-    return to_unit_length.transform(scaling.transform(hashing.transform(coded)))
-
-
 def _word_statistics(texts: DataFrame) -> DataFrame:
     def neighbour(offset: int) -> Column:
         return F.get("terms", F.col("at") + offset)
