@@ -79,8 +79,14 @@ def slices_by_size(texts: pa.Array, size: int) -> Iterator[slice]:
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for functions that need this library on the workers."""
+
+    def run(batches: Batches) -> Batches:
+        yield from work(batches)
+        # A worker outlives its task, and Arrow would hold on to the freed memory.
+        pa.default_memory_pool().release_unused()
+
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(work, schema)
+    return rows.mapInArrow(run, schema)
 
 
 def map_records(

@@ -16,9 +16,9 @@ from tonewatch.llm.batches import Ragged, slices_by_size
 ID_TYPE = "<u4"
 
 _NO_IDS = np.empty(0, ID_TYPE)
-_SLICE_BYTES = 1 << 23
+_SLICE_BYTES = 1 << 22
 _WORDS_PER_CALL = 256
-_MEMO_BYTES = 1 << 23
+_MEMO_BYTES = 1 << 22
 # First bytes, in UTF-8, of the white space characters beyond ASCII.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 _BPE_VARIANTS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
