@@ -72,6 +72,21 @@ def test_the_trees_judge_unseen_urls(classifier):
     assert sum(row.verdict == verdicts[row.page_id] for row in judged) >= 0.95 * len(urls)
 
 
+def test_an_example_cannot_read_its_own_label_from_the_statistics_of_its_domain():
+    def on_its_own_domain(seed):
+        url, verdict = labelled_url(seed)
+        return url.replace("://", f"://site{seed:04}-"), verdict
+
+    examples = [
+        (url, {ALLOW: BLOCK, BLOCK: ALLOW}[verdict] if seed % 7 == 0 else verdict)
+        for seed, (url, verdict) in enumerate(map(on_its_own_domain, range(300)))
+    ]
+    noisy = UrlClassifier.train(documents(examples, LABELLED), trees=3, depth=2)
+    urls, verdicts = zip(*map(on_its_own_domain, range(1000, 1200)))
+    judged = filter_urls(documents(enumerate(urls), PAGES), [], noisy).collect()
+    assert sum(row.verdict == verdicts[row.page_id] for row in judged) >= 0.9 * len(urls)
+
+
 def test_rules_overrule_the_trees_and_odd_rows_each_get_a_verdict(classifier):
     tracking, _ = labelled_url(2)
     rows = [(1, tracking), (1, tracking), (None, None), (3, ""), (4, "x://" + "é1/" * 50_000)]

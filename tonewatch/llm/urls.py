@@ -22,6 +22,7 @@ _SUFFIXES = {
 }
 # A suffix's block rate is drawn towards the overall rate as if by this many more URLs.
 _SMOOTHING = 10
+_FOLDS = 5
 _ROWS_PER_TRAINING_TASK = 50_000
 
 
@@ -80,17 +81,18 @@ class UrlClassifier:
         """Learn from (url, verdict), ignoring rows without a verdict.
 
         Suffix statistics cover all rows. The trees are fitted on about ``sample_rows`` distinct
-        ones, drawn by hash. Without examples of both verdicts there are no trees, and every URL
-        scores the share of blocked examples, which is 0 if there are none.
+        ones, drawn by hash. Each of these sees the statistics without its own fold: the block rate
+        of a rare domain would give its label away, and the trees would learn nothing else.
+
+        Without examples of both verdicts there are no trees, and every URL scores the share of
+        blocked examples, which is 0 if there are none.
         """
         is_blocked = (F.col("verdict") == BLOCK).cast("double").alias("label")
         examples = _parsed(labelled.where("verdict IS NOT NULL"), is_blocked)
         total, rate = examples.agg(F.count("*"), F.nvl(F.avg("label"), F.lit(0.0))).first()
         counted = _suffix_statistics(examples, rate)
         suffixes = {
-            kind: counted.where(F.col("kind") == kind)
-            .drop("kind")
-            .toDF(kind, f"{kind}_urls", f"{kind}_rate")
+            kind: counted.where(F.col("kind") == kind).drop("kind").toDF(kind, f"{kind}_seen")
             for kind in _SUFFIXES
         }
         untrained = cls(suffixes, rate)
@@ -99,7 +101,7 @@ class UrlClassifier:
 
         sample = examples.where(F.pmod(F.xxhash64("url"), F.lit(total)) < sample_rows).distinct()
         tasks = min(total, sample_rows) // _ROWS_PER_TRAINING_TASK + 1
-        rows = materialize(untrained._with_features(sample), "url-examples")
+        rows = materialize(untrained._with_features(sample, without=_fold()), "url-examples")
         # A fixed order makes the trees the same in every run.
         rows = rows.coalesce(tasks).sortWithinPartitions("url", "label")
         fitted = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, seed=0).fit(rows)
@@ -109,16 +111,17 @@ class UrlClassifier:
         """Add ``block_score``, from 0 to 1, to rows that ``apply_rules`` made."""
         if self.trees is None:
             return parsed.withColumn("block_score", F.lit(self.block_rate))
-        scored = self.trees.transform(self._with_features(parsed))
+        scored = self.trees.transform(self._with_features(parsed, without=F.lit(0)))
         score = vector_to_array(F.col("probability"))[1]
         return scored.select(*parsed.columns, score.alias("block_score"))
 
-    def _with_features(self, parsed: DataFrame) -> DataFrame:
+    def _with_features(self, parsed: DataFrame, without: Column) -> DataFrame:
         rows, features = parsed, list(lexical_features().values())
         for kind, statistics in self.suffixes.items():
             rows = rows.withColumn(kind, _suffix(kind)).join(statistics, kind, "left")
-            features.append(F.log1p(F.nvl(f"{kind}_urls", F.lit(0))))
-            features.append(F.nvl(f"{kind}_rate", F.lit(self.block_rate)))
+            seen = F.get(f"{kind}_seen", without)
+            features.append(F.log1p(F.nvl(seen["urls"], F.lit(0))))
+            features.append(F.nvl(seen["rate"], F.lit(self.block_rate)))
         vector = array_to_vector(F.array(*(feature.cast("double") for feature in features)))
         return rows.select(*parsed.columns, vector.alias("features"))
 
@@ -188,10 +191,24 @@ def _suffix(kind: str) -> Column:
     return F.lower(F.regexp_extract(*_SUFFIXES[kind], 1))
 
 
+def _fold() -> Column:
+    """Folds count from 1, and the copies of a URL share one."""
+    return F.pmod(F.hash("url"), F.lit(_FOLDS)) + 1
+
+
 def _suffix_statistics(examples: DataFrame, block_rate: float) -> DataFrame:
-    """(kind, suffix, urls, rate), written out so that joins know its size and can split skew."""
+    """(kind, suffix, seen), written out so that joins know its size and can split skew.
+
+    ``seen[k]`` has the number and block rate of the URLs outside fold ``k``; ``seen[0]`` of all.
+    """
+
+    def outside(fold: int) -> Column:
+        label = F.when(F.col("fold") != fold, F.col("label"))
+        rate = (F.count_if(label == 1) + _SMOOTHING * block_rate) / (F.count(label) + _SMOOTHING)
+        return F.struct(F.count(label).alias("urls"), rate.alias("rate"))
+
     suffixes = F.map_from_arrays(F.lit(list(_SUFFIXES)), F.array(*map(_suffix, _SUFFIXES)))
-    listed = examples.select(F.explode(suffixes).alias("kind", "suffix"), "label")
-    by_suffix = listed.groupBy("kind", "suffix")
-    rate = (F.sum("label") + _SMOOTHING * block_rate) / (F.count("*") + _SMOOTHING)
-    return materialize(by_suffix.agg(F.count("*").alias("urls"), rate.alias("rate")), "suffixes")
+    labels = examples.withColumn("fold", _fold())
+    listed = labels.select(F.explode(suffixes).alias("kind", "suffix"), "label", "fold")
+    seen = F.array(*map(outside, range(_FOLDS + 1))).alias("seen")
+    return materialize(listed.groupBy("kind", "suffix").agg(seen), "suffixes")
