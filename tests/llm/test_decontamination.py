@@ -77,3 +77,16 @@ def test_empty_tables():
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="no mask survives"):
         Decontaminator(masks=["11111"])
+
+
+@pytest.mark.parametrize(("window", "substitutions"), [(35, 3), (13, 14)])
+def test_a_window_that_cannot_be_verified_is_refused(window, substitutions):
+    with pytest.raises(ValueError, match="at most 34 words"):
+        Decontaminator(window=window, substitutions=substitutions)
+
+
+def test_the_widest_window_is_verified_in_full():
+    words = prose("wide", 40).split()
+    docs = documents([(1, " ".join(words[:34])), (2, " ".join(words[:30]))])
+    found = Decontaminator(window=34).overlaps(docs, documents([(9, " ".join(words))], ITEMS))
+    assert_same_rows(found.select("doc_id", "item_id", "matches"), [(1, 9, 34)])

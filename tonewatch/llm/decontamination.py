@@ -22,6 +22,8 @@ from tonewatch.sources.scratch import materialize
 _UNSPACED = r"぀-ヿ㐀-鿿"
 _WORD = rf"[\p{{L}}\p{{N}}\p{{M}}&&[^{_UNSPACED}]]+|[{_UNSPACED}]"
 _PASSAGES_PER_BLOCK = 100
+# The words around a hit are compared into the bits of one long, without its sign.
+_MOST_WORDS_COMPARED = 63
 
 
 @dataclass(frozen=True)
@@ -43,6 +45,9 @@ class Decontaminator:
     block_words: int = 1_000_000
 
     def __post_init__(self) -> None:
+        widest = (_MOST_WORDS_COMPARED + self._shortest_mask) // 2
+        if not 0 <= self.substitutions < self.window <= widest:
+            raise ValueError(f"window must exceed substitutions and be at most {widest} words")
         placements = [
             {start + offset for offset in _ones(mask)}
             for mask in self.masks
