@@ -2,11 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tonewatch.sources.files import Location
 
+type Materializer = Callable[[DataFrame, str], DataFrame]
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Location:
     """A new, unused path in the cluster's shared checkpoint folder."""
@@ -19,15 +24,31 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage, survives the loss of executors, and tells the optimiser their true
     size, so that it broadcasts them only if they really are small.
     """
-    path = scratch_folder(rows.sparkSession, purpose).path
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession, purpose: str) -> Iterator[Materializer]:
+    """A ``materialize`` for the steps of a computation, whose tables go when the block ends.
+
+    They lie in a new folder of their own. A result that is used later must not depend on them.
+    """
+    folder, numbers = scratch_folder(spark, purpose).make_folder(), count()
+    try:
+        yield lambda rows, step: _written(rows, folder / f"{step}-{next(numbers)}")
+    finally:
+        folder.remove()
 
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def _written(rows: DataFrame, folder: Location) -> DataFrame:
+    rows.write.parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
