@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import frame
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, values_of
 from tonewatch.operators.skew import HotKeys, join_skewed
 from tonewatch.session import configured
 
@@ -21,7 +21,7 @@ def one():
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_splitting_hot_keys_does_not_change_a_join(many, one, how):
-    assert HotKeys.measure(many, ["key"]).shards == 14
+    assert values_of(HotKeys.measure(many, ["key"]).table, "_shards", "_shards") == [2, 14]
     assert_same_rows(join_skewed(many, one, ["key"], how), many.join(one, "key", how))
 
 
@@ -47,4 +47,20 @@ def test_a_hot_key_reaches_several_tasks(spark, many, one, arrange):
 
 def test_known_sizes_give_the_same_hot_keys(many):
     sizes = many.groupBy("key").count()
-    assert HotKeys.from_sizes(sizes, ["key"], "count") == HotKeys.measure(many, ["key"])
+    known, measured = HotKeys.from_sizes(sizes, ["key"], "count"), HotKeys.measure(many, ["key"])
+    assert_same_rows(known.table, measured.table)
+
+
+def test_any_number_of_hot_keys_is_split(spark):
+    many = spark.range(10_000).withColumn("key", F.col("id") % 2500)
+    one = spark.range(2500).toDF("key")
+    hot = HotKeys.measure(many, ["key"])
+    assert values_of(hot.table, "_shards", "_shards") == [2] * 2500
+    assert_same_rows(hot.join(many, one, ["key"]), many.join(one, "key"))
+
+
+def test_keys_with_one_hash_do_not_multiply_rows():
+    sizes = frame("a int, b int, size int", [(1, None, 9), (None, 1, 9)])
+    rows = sizes.drop("size")
+    joined = HotKeys.from_sizes(sizes, ["a", "b"], "size").join(rows, sizes, ["a", "b"], "left")
+    assert_same_rows(joined, [(1, None, None), (None, 1, None)])

@@ -1,7 +1,7 @@
 """Algorithms on undirected graphs, given as links (a, b) between nodes of any ordered type.
 
 Intermediate results are written to the shared scratch folder, so plans stay short and a lost
-executor costs only the current step.
+executor costs only the current step. They are removed once the result is written.
 """
 
 import math
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonewatch.operators.skew import HotKeys, join_skewed
-from tonewatch.sources.scratch import materialize
+from tonewatch.sources.scratch import Materializer, materialize, temporary_tables
 
 _STEPS_BETWEEN_CHECKS = 4
 _MOST_CHECKS = 100
@@ -22,14 +22,35 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
     Every rank, however small, is within ``tolerance`` of its true value. Nodes are numbered
     first, so that the iteration joins and shuffles nothing but numbers.
     """
+    with temporary_tables(links.sparkSession, "rank-steps") as write:
+        return materialize(_ranks(links, damping, tolerance, write), "ranks")
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """(node, component, size) for every linked node; a component is named by its least node.
+
+    Each pass merges every node into the member of its neighbourhood with the least hash, which
+    shrinks the graph by a constant factor whatever its shape. The passes therefore grow with the
+    logarithm of the size of a component and not with the length of its chains (Boegeholz, Brand
+    and Todor, "In-database connected component analysis", 2020).
+    """
+    with temporary_tables(links.sparkSession, "component-steps") as write:
+        roots = materialize(_roots(links, write), "roots")
+    components = roots.groupBy("root").agg(
+        F.min("node").alias("component"), F.count("*").alias("size")
+    )
+    return join_skewed(roots, components, ["root"]).drop("root")
+
+
+def _ranks(links: DataFrame, damping: float, tolerance: float, write: Materializer) -> DataFrame:
     arcs = _both_ways(links, "weight")
     nodes = arcs.groupBy("node").agg(
         F.count("*").alias("neighbours"), F.sum("weight").alias("strength")
     )
-    nodes = materialize(nodes.withColumn("id", F.monotonically_increasing_id()), "rank-nodes")
+    nodes = write(nodes.withColumn("id", F.monotonically_increasing_id()), "rank-nodes")
     size, mean_strength = nodes.agg(F.count("*"), F.avg("strength")).first()
-    moves = materialize(_numbered_moves(arcs, nodes), "rank-moves")
-    hubs = HotKeys.from_sizes(nodes, ["id"], "neighbours")
+    moves = write(_numbered_moves(arcs, nodes, write), "rank-moves")
+    hubs = HotKeys.from_sizes(nodes, ["id"], "neighbours", write)
 
     # Ranks are scaled to a mean of 1. On an undirected graph they lie near the nodes' strengths.
     guess = 1 - damping + damping * F.col("strength") / F.lit(mean_strength)
@@ -37,39 +58,29 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
     for _ in range(_MOST_CHECKS):
         for _ in range(_STEPS_BETWEEN_CHECKS):
             ranks = _rank_step(hubs.join(moves, ranks, ["id"]), damping)
-        ranks = materialize(ranks, "ranks")
+        ranks = write(ranks, "ranks")
         if ranks.where(_is_unsettled(size, damping, tolerance)).isEmpty():
             rank = (F.col("plain") / size).alias("rank")
             return nodes.join(ranks, "id").select("node", "neighbours", rank)
     raise RuntimeError(f"PageRank did not reach a tolerance of {tolerance}")
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """(node, component, size) for every linked node; a component is named by its least node.
-
-    Each pass merges every node into the member of its neighbourhood with the least hash, which
-    shrinks the graph by a constant factor whatever its shape. The passes therefore grow with the
-    logarithm of the size of a component and not with the length of its chains (Boegeholz, Brand
-    and Todor, "In-database connected component analysis", 2020).
-    """
+def _roots(links: DataFrame, write: Materializer) -> DataFrame:
+    """(node, root), where the root is the member that a component was finally merged into."""
     merges = []
-    links = materialize(links, "links")
+    links = write(links, "links")
     while not merges or not links.isEmpty():
-        merged = materialize(_merge_targets(links, seed=f"pass {len(merges)}"), "merges")
-        hubs = HotKeys.from_sizes(merged, ["node"], "neighbours")
+        merged = write(_merge_targets(links, seed=f"pass {len(merges)}"), "merges")
+        hubs = HotKeys.from_sizes(merged, ["node"], "neighbours", write)
         merges.append(merged.drop("neighbours"))
-        links = materialize(_contract(links, merges[-1], hubs), "links")
+        links = write(_contract(links, merges[-1], hubs), "links")
 
     # Both sides of these joins come straight from a shuffle, so adaptive execution splits them.
     roots = merges.pop().toDF("node", "root")
     for merged in reversed(merges):
         onward = merged.join(roots.toDF("target", "root"), "target", "left")
         roots = onward.select("node", F.coalesce("root", "target").alias("root"))
-    roots = materialize(roots, "roots")
-    components = roots.groupBy("root").agg(
-        F.min("node").alias("component"), F.count("*").alias("size")
-    )
-    return join_skewed(roots, components, ["root"]).drop("root")
+    return roots
 
 
 def _both_ways(links: DataFrame, *columns: str) -> DataFrame:
@@ -80,12 +91,12 @@ def _both_ways(links: DataFrame, *columns: str) -> DataFrame:
     return links.select(F.inline(F.array(*directions)), *columns)
 
 
-def _numbered_moves(arcs: DataFrame, nodes: DataFrame) -> DataFrame:
+def _numbered_moves(arcs: DataFrame, nodes: DataFrame, write: Materializer) -> DataFrame:
     """(id, target, share): the share of its rank that a node passes to each neighbour.
 
     A move of no share from each node to itself carries its state through the step's aggregate.
     """
-    hubs = HotKeys.from_sizes(nodes, ["node"], "neighbours")
+    hubs = HotKeys.from_sizes(nodes, ["node"], "neighbours", write)
     targets = nodes.select(F.col("node").alias("other"), F.col("id").alias("target"))
     numbered = hubs.join(hubs.join(arcs, nodes, ["node"]), targets, ["other"])
     moves = numbered.select("id", "target", (F.col("weight") / F.col("strength")).alias("share"))

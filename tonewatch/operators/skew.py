@@ -4,46 +4,48 @@ Adaptive execution splits a skewed partition only if both sides of the join come
 shuffle. It therefore misses the common case of joining rows to an aggregate on the same key.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonewatch.functions.text import sql_name
+from tonewatch.sources.scratch import Materializer, materialize
 
 ROWS_PER_TASK_SETTING = "spark.tonewatch.skew.rowsPerTask"
 _DEFAULT_ROWS_PER_TASK = 250_000
 
-# A key beyond the heaviest thousand holds under 0.1% of the rows and is joined unsplit.
-_MOST_KEYS_SPLIT = 1000
-
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Hashes of the keys with too many rows for one task, and the shards to split each into."""
+    """Every key with too many rows for one task, as a table of (_hash, _shards); None if none has.
+
+    The table is written out, so Spark knows its size: it is broadcast while it is small, and
+    beyond that joined straight from a shuffle, which adaptive execution can split.
+    """
 
-    hashes: tuple[int, ...]
-    shards: int
+    table: DataFrame | None
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
         """Find them by counting the rows of every key."""
-        sizes = rows.groupBy(F.xxhash64(*keys).alias("hash")).agg(F.count("*").alias("size"))
-        return cls._heaviest(sizes)
+        sizes = rows.groupBy(F.xxhash64(*keys)).count().toDF("_hash", "size")
+        return cls._among(sizes, materialize)
 
     @classmethod
-    def from_sizes(cls, sizes: DataFrame, keys: Sequence[str], size: str) -> "HotKeys":
-        """Find them without a shuffle, in a table that has the ``size`` of every key already."""
-        return cls._heaviest(sizes.select(F.xxhash64(*keys), size).toDF("hash", "size"))
+    def from_sizes(
+        cls, sizes: DataFrame, keys: Sequence[str], size: str, write: Materializer = materialize
+    ) -> "HotKeys":
+        """Find them in a table that has the ``size`` of every key already."""
+        return cls._among(sizes.select(F.xxhash64(*keys), size).toDF("_hash", "size"), write)
 
     @classmethod
-    def _heaviest(cls, sizes: DataFrame) -> "HotKeys":
+    def _among(cls, sizes: DataFrame, write: Materializer) -> "HotKeys":
         limit = int(sizes.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(_DEFAULT_ROWS_PER_TASK)))
-        too_large = sizes.where(F.col("size") > limit)
-        heaviest = dict(too_large.orderBy(F.desc("size")).limit(_MOST_KEYS_SPLIT).collect())
-        return cls(tuple(heaviest), math.ceil(max(heaviest.values(), default=1) / limit))
+        shards = F.ceil(F.sum("size") / limit).cast("int").alias("_shards")
+        table = write(sizes.where(F.col("size") > limit).groupBy("_hash").agg(shards), "hot-keys")
+        return cls(None if table.isEmpty() else table)
 
     def join(
         self, many: DataFrame, one: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -54,13 +56,18 @@ class HotKeys:
         are parted, and so are identical rows of different tasks. Unlike a random salt it comes
         out the same when a lost task is run again.
         """
-        if not self.hashes:
+        if self.table is None:
             return many.join(one, list(keys), how)
-        shards = F.when(F.xxhash64(*keys).isin(*self.hashes), self.shards).otherwise(1)
+
+        def with_shard(rows: DataFrame, shard: Column) -> DataFrame:
+            sized = rows.withColumn("_hash", F.xxhash64(*keys)).join(self.table, "_hash", "left")
+            return sized.withColumn("_shard", shard).drop("_hash", "_shards")
+
+        shards = F.nvl("_shards", F.lit(1))
         hashable = (sql_name(name) for name, kind in many.dtypes if _can_hash(kind))
-        salt = F.xxhash64(F.spark_partition_id(), *hashable)
-        spread = many.withColumn("_shard", F.pmod(salt, shards).cast("int"))
-        copied = one.withColumn("_shard", F.explode(F.sequence(F.lit(0), shards - 1)))
+        salted = many.withColumn("_shard", F.xxhash64(F.spark_partition_id(), *hashable))
+        spread = with_shard(salted, F.pmod("_shard", shards).cast("int"))
+        copied = with_shard(one, F.explode(F.sequence(F.lit(0), shards - 1)))
         return spread.join(copied, [*keys, "_shard"], how).drop("_shard")
 
 
