@@ -1,6 +1,6 @@
 """Sentiment over time. Posts are counted per hour first, so windows run over hours, not posts."""
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tonewatch.functions.measures import (
@@ -22,25 +22,10 @@ def hourly_tone(posts: DataFrame) -> DataFrame:
     return hours.agg(F.count("*").alias("posts"), *tone_counts())
 
 
-def each_hour(first: Column, last: Column) -> Column:
-    """A generator of ``hour_start`` for all hours from ``first`` to ``last``."""
-    instants = F.sequence(F.unix_micros(first), F.unix_micros(last), F.lit(micros(HOUR)))
-    return F.explode(F.transform(instants, lambda at: F.timestamp_micros(at))).alias("hour_start")
-
-
 def sentiment_trend(posts: DataFrame, moving_hours: int = 24) -> DataFrame:
     """An unbroken hourly series per source, with the net sentiment of a moving period."""
     hourly = materialize(hourly_tone(posts), "hourly-tone")
-    spans = hourly.groupBy("source").agg(
-        F.min("hour_start").alias("first"), F.max("hour_start").alias("last")
-    )
-    all_sources = Window.partitionBy()
-    calendar = spans.select(
-        "source",
-        F.min("first").over(all_sources).alias("first"),
-        F.max("last").over(all_sources).alias("last"),
-    ).select("source", each_hour(F.col("first"), F.col("last")))
-    series = calendar.join(hourly, ["source", "hour_start"], "left").fillna(0)
+    series = _calendar(hourly).join(hourly, ["source", "hour_start"], "left").fillna(0)
     period = _hours_around(1 - moving_hours, 0)
     moving = balance(F.sum(POSITIVE).over(period), F.sum(NEGATIVE).over(period))
     return series.select("*", net_sentiment(), moving.alias("moving_net_sentiment"))
@@ -72,6 +57,15 @@ def sentiment_shifts(
     )
 
 
+def _calendar(hourly: DataFrame) -> DataFrame:
+    """(source, hour_start) for every source and every hour from the first of any to the last."""
+    at = F.unix_micros("hour_start")
+    ends = (F.lit(end).cast("bigint") for end in hourly.agg(F.min(at), F.max(at)).first())
+    instants = F.explode(F.sequence(*ends, F.lit(micros(HOUR)))).alias("at")
+    hours = hourly.select("source").distinct().select("source", instants)
+    return hours.select("source", F.timestamp_micros("at").alias("hour_start"))
+
+
 def _hours_around(first: int, last: int) -> WindowSpec:
     """A source's clock hours from ``first`` to ``last``, counted from the current one."""
     by_time = Window.partitionBy("source").orderBy(F.unix_micros("hour_start"))
