@@ -1,5 +1,7 @@
 import random
 from itertools import pairwise
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -7,6 +9,7 @@ import pytest
 from tests.builders import frame
 from tests.comparing import assert_same_rows, values_of
 from tonewatch.operators.graph import connected_components, page_rank
+from tonewatch.sources.scratch import scratch_folder
 
 pytestmark = pytest.mark.usefixtures("tiny_tasks")
 
@@ -36,6 +39,16 @@ def test_components_follow_chains_of_any_length():
     )
 
 
+def test_the_steps_leave_no_tables_behind(spark):
+    shared = Path(urlparse(scratch_folder(spark, "any").path).path).parent
+    before = set(shared.glob("tonewatch-*"))
+    links = frame("a int, b int, weight bigint", [(1, 2, 1)])
+    assert page_rank(links).count() == connected_components(links.drop("weight")).count() == 2
+    left = set(shared.glob("tonewatch-*")) - before
+    purposes = (path.name.removeprefix("tonewatch-").rpartition("-")[0] for path in left)
+    assert sorted(purposes) == ["hot-keys", "ranks", "roots"]
+
+
 def test_a_graph_may_have_no_links():
     links = frame("a int, b int, weight bigint", [])
     assert page_rank(links).isEmpty()
