@@ -71,6 +71,23 @@ def test_wordings_are_recognised_as_headers_and_as_licence_files():
     assert [row.licence for row in found.collect()] == [licence for _, _, licence in cases]
 
 
+def test_a_grant_of_several_paragraphs_is_read_whole_in_any_file():
+    disclaimer = (
+        'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY'
+        " EXPRESS OR IMPLIED WARRANTIES ARE DISCLAIMED."
+    )
+    cases = []
+    for licence in ("BSD-2-Clause", "BSD-3-Clause"):
+        grant = dict(standard_templates())[licence]
+        for gap in ("\n *\n * ", "\n\n", "\r\n#\r\n# ", "\n\n\n\n"):
+            header = grant.replace(": ", f":{gap}1) ").replace(". ", f".{gap}2) ")
+            source = gap.join(["Copyright 2020 Nobody", header, disclaimer, "int x;"])
+            cases += [(header, licence), (source, licence)]
+    found = scan([("code.c", text) for text, _ in cases]).collect()
+    assert [row.licence for row in found] == [licence for _, licence in cases]
+    assert min(row.similarity for row in found) > 0.95
+
+
 def test_files_inherit_from_the_nearest_licence_file_above():
     cases = [
         ("p/LICENSE", MIT, ("MIT", "own", "p/LICENSE")),

@@ -25,6 +25,8 @@ _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
 # The BSD licences spread one grant over this many paragraphs.
 _PARAGRAPHS_PER_GRANT = 4
 _MOST_TEMPLATE_CHARACTERS = 10_000_000
+# Stands for any term that no template has.
+_UNKNOWN = ""
 
 
 @dataclass(frozen=True)
@@ -41,10 +43,9 @@ class LicenceScanner:
     def scan(self, files: DataFrame) -> DataFrame:
         """(doc_id, path, licence, origin, similarity, evidence) for each (doc_id, path, text).
 
-        Every line and paragraph of a file is scored, so a header counts wherever it stands. In a
-        licence file, such as LICENSE or COPYING, runs of paragraphs are scored too. The longest
-        match decides, except that any grant outranks "all rights reserved"; ties go to the first
-        licence in the alphabet.
+        Every line and every run of up to four paragraphs is scored, so a header counts wherever it
+        stands. The longest match decides, except that any grant outranks "all rights reserved";
+        ties go to the first licence in the alphabet.
 
         ``origin`` is ``own``, ``inherited`` from the nearest directory above with a licence file,
         or ``none``; ``evidence`` is the path of the deciding file. A licence file that matches
@@ -71,8 +72,8 @@ class LicenceScanner:
         weights = self._template_weights(files.sparkSession)
         rarities = weights.select("term", "rarity").distinct()
         vocabulary = [term for term, _ in rarities.collect()]
-        known = F.filter("terms", lambda term: term.isin(vocabulary))
-        passages = _passages(files).select(
+        known = F.array_remove("terms", _UNKNOWN)
+        passages = _passages(files, vocabulary).select(
             "key", "paragraph", "part", F.size("terms").alias("size"), known.alias("known")
         )
         # Unknown terms weigh the most, so the squared cosine is at most the share of known ones.
@@ -129,22 +130,25 @@ def _terms(lower_case: Column) -> Column:
     return F.regexp_extract_all(one_spelling, F.lit(_TERM))
 
 
-def _passages(files: DataFrame) -> DataFrame:
+def _passages(files: DataFrame, vocabulary: list[str]) -> DataFrame:
     """(key, paragraph, part, terms): a paragraph's lines, itself, and the runs that it starts."""
-    by_line = F.transform(
-        F.split(F.lower("text"), _PARAGRAPH_BREAK),
-        lambda paragraph: F.transform(F.split(paragraph, "\n"), _terms),
-    )
+
+    def terms(text: Column) -> Column:
+        return F.transform(
+            _terms(text), lambda term: F.when(term.isin(vocabulary), term).otherwise(_UNKNOWN)
+        )
 
     def passages(lines: Column, index: Column) -> Column:
-        longest = F.when(F.col("governs"), _PARAGRAPHS_PER_GRANT).otherwise(1)
+        longest = F.least(F.lit(_PARAGRAPHS_PER_GRANT), F.size("paragraphs") - index)
         runs = F.transform(
             F.sequence(F.lit(1), longest),
             lambda length: F.flatten(F.flatten(F.slice("paragraphs", index + 1, length))),
         )
         return F.concat(lines, runs)
 
-    split = files.select("key", "governs", by_line.alias("paragraphs"))
+    texts = F.filter(F.split(F.lower("text"), _PARAGRAPH_BREAK), lambda text: text.rlike(_TERM))
+    by_line = F.transform("texts", lambda text: F.transform(F.split(text, "\n"), terms))
+    split = files.select("key", texts.alias("texts")).withColumn("paragraphs", by_line)
     listed = split.select(
         "key", F.posexplode(F.transform("paragraphs", passages)).alias("paragraph", "parts")
     )
