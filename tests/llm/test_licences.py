@@ -88,6 +88,35 @@ def test_a_grant_of_several_paragraphs_is_read_whole_in_any_file():
     assert min(row.similarity for row in found) > 0.95
 
 
+def test_a_notice_is_found_among_other_words_of_its_line():
+    # The copyright holder is made up for the test.
+    holder, see = "Copyright (c) 2020 Acme Inc.", "See LICENSE file in the project root for more."
+    cases = [
+        (f"Licensed under the MIT License. {see}", "MIT"),
+        (f"{holder} Licensed under the MIT License.", "MIT"),
+        (f"{holder} All rights reserved.", RESERVED),
+        (f"{holder} All rights reserved. Licensed under the ISC License. {see}", "ISC"),
+        (f"// {holder} Licensed under MIT\nint main(void) {{ return other; }}", "MIT"),
+        (f"# {holder} Licensed under the Mozilla\n# Public License v. 2.0. {see}", "MPL-2.0"),
+        ("/*! widget 1.4 | (c) Acme and friends | MIT License */", "MIT"),
+        (f"{prose(1)} released under the\nMIT license {prose(2)}", "MIT"),
+        ("Copyright 2020 Acme Inc, all rights reserved worldwide", RESERVED),
+    ]
+    files = [(f"p/{n}.c", text) for n, (text, _) in enumerate(cases)]
+    found = scan([*files, ("p/LICENSE", APACHE)]).select("licence", "origin")
+    assert rows_of(found)[:-1] == [(licence, "own") for _, licence in cases]
+
+
+def test_prose_that_shares_words_with_a_notice_states_no_licence():
+    texts = [
+        "She moved abroad. There she had all the rights of a citizen.",
+        "They argued about the rights reserved to the states. Nobody won.",
+        "Wir gehen heute los und er kommt\nmit. Morgen bleiben wir hier.",
+        "The lease left the small rights reserved for tenants untouched.",
+    ]
+    assert {row.licence for row in scan([("a.txt", text) for text in texts]).collect()} == {None}
+
+
 def test_files_inherit_from_the_nearest_licence_file_above():
     cases = [
         ("p/LICENSE", MIT, ("MIT", "own", "p/LICENSE")),

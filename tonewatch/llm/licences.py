@@ -22,6 +22,8 @@ _LICENCE_FILE = r"(?i)(^|/)((un)?licen[sc]e|copying)([-_][^/.]*)?(\.(txt|md|rst|
 _TERM = r"(\p{L}+|\d+(?:\.[1-9]\d*)?)(?:\.0\b)?"
 # A line without a letter or digit, such as the bare comment mark between a header's paragraphs.
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
+# The full stop in "v. 2.0" ends no sentence. One-line banners part theirs with bars or dashes.
+_SENTENCE_BREAK = r"""[.!?;](?<!\bv\.)["')\]]*+\s|[|。]| [-–—] """
 # The BSD licences spread one grant over this many paragraphs.
 _PARAGRAPHS_PER_GRANT = 4
 _MOST_TEMPLATE_CHARACTERS = 10_000_000
@@ -43,9 +45,10 @@ class LicenceScanner:
     def scan(self, files: DataFrame) -> DataFrame:
         """(doc_id, path, licence, origin, similarity, evidence) for each (doc_id, path, text).
 
-        Every line and every run of up to four paragraphs is scored, so a header counts wherever it
-        stands. The longest match decides, except that any grant outranks "all rights reserved";
-        ties go to the first licence in the alphabet.
+        Every sentence, line and run of up to four paragraphs is scored, so a header counts wherever
+        it stands. So does a template that is quoted word for word, whatever surrounds it. The
+        longest match decides, except that any grant outranks "all rights reserved"; ties go to the
+        first licence in the alphabet.
 
         ``origin`` is ``own``, ``inherited`` from the nearest directory above with a licence file,
         or ``none``; ``evidence`` is the path of the deciding file. A licence file that matches
@@ -73,7 +76,7 @@ class LicenceScanner:
         rarities = weights.select("term", "rarity").distinct()
         vocabulary = [term for term, _ in rarities.collect()]
         known = F.array_remove("terms", _UNKNOWN)
-        passages = _passages(files, vocabulary).select(
+        passages = _passages(files, vocabulary, self._wordings(files.sparkSession)).select(
             "key", "paragraph", "part", F.size("terms").alias("size"), known.alias("known")
         )
         # Unknown terms weigh the most, so the squared cosine is at most the share of known ones.
@@ -117,6 +120,13 @@ class LicenceScanner:
         norm = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy("template")))
         return materialize(weights.withColumn("norm", norm).drop("count"), "licence-templates")
 
+    def _wordings(self, spark: SparkSession) -> Column:
+        """The terms of each template, as one constant that Spark does not rebuild for every row."""
+        texts = F.lit([text for _, text in self.templates])
+        listed = F.to_json(F.transform(texts, lambda text: _terms(F.lower(text))))
+        (wordings,) = spark.range(1, numPartitions=1).select(listed).first()
+        return F.parse_json(F.lit(wordings)).cast("array<array<string>>")
+
     def _rarity(self, holders: Column) -> Column:
         return 1 + math.log(1 + len(self.templates)) - F.log(1 + holders)
 
@@ -130,8 +140,22 @@ def _terms(lower_case: Column) -> Column:
     return F.regexp_extract_all(one_spelling, F.lit(_TERM))
 
 
-def _passages(files: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """(key, paragraph, part, terms): a paragraph's lines, itself, and the runs that it starts."""
+def _spaced(terms: Column) -> Column:
+    return F.concat(F.lit(" "), F.array_join(terms, " "), F.lit(" "))
+
+
+def _sentences(paragraph: Column) -> Column:
+    """Those that are not whole lines. A line break may wrap a sentence or end it, so both count."""
+    wrapped = F.split(paragraph, _SENTENCE_BREAK)
+    ended = F.flatten(F.transform(wrapped, lambda sentence: F.split(sentence, "\n")))
+    return F.array_except(F.concat(wrapped, ended), F.split(paragraph, "\n"))
+
+
+def _passages(files: DataFrame, vocabulary: list[str], wordings: Column) -> DataFrame:
+    """(key, paragraph, part, terms): a paragraph's sentences and lines, and the runs it starts.
+
+    The ``wordings`` that a file holds word for word follow as the parts of one more paragraph.
+    """
 
     def terms(text: Column) -> Column:
         return F.transform(
@@ -144,14 +168,21 @@ def _passages(files: DataFrame, vocabulary: list[str]) -> DataFrame:
             F.sequence(F.lit(1), longest),
             lambda length: F.flatten(F.flatten(F.slice("paragraphs", index + 1, length))),
         )
-        return F.concat(lines, runs)
+        # A lone word among other sentences is no notice: German ones often end in "mit".
+        sentences = F.transform(_sentences(F.get("texts", index)), terms)
+        return F.concat(F.filter(sentences, lambda one: F.size(one) > 1), lines, runs)
+
+    def is_quoted(wording: Column) -> Column:
+        possible = F.forall(wording, lambda term: F.array_contains("present", term))
+        return possible & F.col("spaced").contains(_spaced(wording))
 
     texts = F.filter(F.split(F.lower("text"), _PARAGRAPH_BREAK), lambda text: text.rlike(_TERM))
     by_line = F.transform("texts", lambda text: F.transform(F.split(text, "\n"), terms))
     split = files.select("key", texts.alias("texts")).withColumn("paragraphs", by_line)
-    listed = split.select(
-        "key", F.posexplode(F.transform("paragraphs", passages)).alias("paragraph", "parts")
-    )
+    whole = F.flatten(F.flatten("paragraphs"))
+    split = split.withColumns({"present": F.array_distinct(whole), "spaced": _spaced(whole)})
+    parts = F.concat(F.transform("paragraphs", passages), F.array(F.filter(wordings, is_quoted)))
+    listed = split.select("key", F.posexplode(parts).alias("paragraph", "parts"))
     return listed.select("key", "paragraph", F.posexplode("parts").alias("part", "terms"))
 
 
