@@ -58,19 +58,41 @@ def test_odd_rows_on_both_sides():
     items += [(3, None), (4, ""), (5, prose("twice", 7)), (6, "la " * 500), (7, "la " * 20)]
     docs, benchmark = documents(rows), documents(items, ITEMS)
     counts = [0, 0, 0, 1, 1, 0, 0, 1, 0, 2]
+    shorts = [0, 0, 0, 0, 0, 1, 1, 0, 0, 0]
     assert_same_rows(
         Decontaminator().report(docs, benchmark),
-        [(doc_id, count > 0, count) for (doc_id, _), count in zip(rows, counts)],
+        [(doc_id, any(found), *found) for (doc_id, _), *found in zip(rows, counts, shorts)],
     )
     clean = Decontaminator().drop_contaminated(docs, benchmark)
     assert clean.columns == docs.columns
-    expected = [row for row, count in zip(rows, counts) if not count]
+    expected = [row for row, *found in zip(rows, counts, shorts) if not any(found)]
     assert_same_rows(clean.select("doc_id", "text"), expected)
 
 
+def test_short_items_of_every_length_are_found_whole():
+    items = [(n, " ".join(f"w{n}x{place}" for place in range(n % 7 + 1))) for n in range(42)]
+    rows, expected = [], []
+    for n, item in items:
+        length = len(item.split())
+        rows += [(n, item), (100 + n, f"{prose(n, 5)} {item.upper()}! {prose(-n, 5)}")]
+        rows += [(200 + n, edited(item, length // 2)), (300 + n, f"{item}s")]
+        expected += [(n, n, length, 0, length - 1), (100 + n, n, length, 5, length + 4)]
+    found = Decontaminator(block_words=130).overlaps(documents(rows), documents(items, ITEMS))
+    assert_same_rows(found, expected)
+
+
+def test_short_items_can_be_counted_without_condemning_a_document():
+    docs = documents([(1, f"{prose(1)} yes"), (2, f"yes {prose(2)}")])
+    benchmark = documents([(1, "Yes."), (2, prose(2, 20))], ITEMS)
+    lenient = Decontaminator(short_items_contaminate=False)
+    assert_same_rows(lenient.report(docs, benchmark), [(1, False, 0, 1), (2, True, 1, 1)])
+    assert_same_rows(lenient.drop_contaminated(docs, benchmark).select("doc_id"), [(1,)])
+
+
 def test_empty_tables():
     one = [(1, prose(1))]
-    assert_same_rows(Decontaminator().report(documents(one), documents([], ITEMS)), [(1, False, 0)])
+    report = Decontaminator().report(documents(one), documents([], ITEMS))
+    assert_same_rows(report, [(1, False, 0, 0)])
     assert Decontaminator().report(documents([]), documents(one, ITEMS)).isEmpty()
 
 

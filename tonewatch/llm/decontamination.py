@@ -30,12 +30,14 @@ _MOST_WORDS_COMPARED = 63
 class Decontaminator:
     """A document overlaps an item if ``window`` words in a row agree but for ``substitutions``.
 
-    Case and punctuation are ignored. An item too short for that must appear whole, and one of
-    under ``least_item_words`` words is not searched for, since it would match by chance.
+    Case and punctuation are ignored. An item too short for that must appear whole. One of under
+    ``least_item_words`` words is looked up whole instead of seeded, and counted apart, since it
+    may match by chance. Turn off ``short_items_contaminate`` to only count such items.
 
     The masks are checked to be lossless: wherever the substitutions fall, some mask fits between
     them. The benchmark is broadcast in blocks of at most ``block_words`` words, so the documents'
-    words are never shuffled; a larger benchmark costs one more scan per block.
+    words are never shuffled; a larger benchmark costs one more scan per block. Short items, if
+    there are any, have blocks of their own.
     """
 
     masks: Sequence[str] = ("101111", "111011", "1100001011")
@@ -43,6 +45,7 @@ class Decontaminator:
     substitutions: int = 3
     least_item_words: int = 8
     block_words: int = 1_000_000
+    short_items_contaminate: bool = True
 
     def __post_init__(self) -> None:
         widest = (_MOST_WORDS_COMPARED + self._shortest_mask) // 2
@@ -67,34 +70,66 @@ class Decontaminator:
         ``matches`` counts the agreeing words of the best window. The word positions, from 0, span
         the confirmed seeds in the document. Equal rows on either side give one row.
         """
-        return self._overlaps(docs, benchmark).drop("key")
+        return self._overlaps(docs, benchmark).drop("key", "short")
 
     def report(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-        """(doc_id, contaminated, n_items) for each row.
+        """(doc_id, contaminated, n_items, n_short_items) for each row; no item counts in both.
 
         Texts are read whole, and a null or empty one on either side overlaps nothing. Repeated
         rows and rows without an id are each judged by their own text; items without an id count
         as one. Other columns are ignored, and against an empty benchmark all rows are clean.
         """
-        counts = self._overlaps(docs, benchmark).groupBy("key").agg(F.count("*").alias("n_items"))
+        found = self._overlaps(docs, benchmark).groupBy("key")
+        counts = found.agg(
+            F.bool_or(self._is_leak()).alias("contaminated"),
+            F.count_if(~F.col("short")).alias("n_items"),
+            F.count_if("short").alias("n_short_items"),
+        )
         judged = docs.select("doc_id", _key()).join(materialize(counts, "leaks"), "key", "left")
-        contaminated = F.isnotnull("n_items").alias("contaminated")
-        return judged.select("doc_id", contaminated, F.nvl("n_items", F.lit(0)).alias("n_items"))
+        return judged.drop("key").fillna({"contaminated": False, "n_items": 0, "n_short_items": 0})
 
     def drop_contaminated(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """The rows that ``report`` finds clean, with all their columns."""
         name = unused_name(docs, "leak")
-        leaks = self._overlaps(docs, benchmark).select(F.col("key").alias(name)).distinct()
+        leaks = self._overlaps(docs, benchmark).where(self._is_leak())
+        leaks = leaks.select(F.col("key").alias(name)).distinct()
         return docs.join(materialize(leaks, "leaks"), _key() == F.col(name), "left_anti")
 
     @property
     def _shortest_mask(self) -> int:
         return min(map(len, self.masks))
 
+    def _is_leak(self) -> Column:
+        return ~F.col("short") | F.lit(self.short_items_contaminate)
+
     def _overlaps(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         seeds = self._seeds(docs.select("doc_id", _key(), _words()))
         hits = (self._hits(seeds, block) for block in self._blocks(self._passages(benchmark)))
-        return self._confirmed(reduce(DataFrame.union, hits))
+        scored = self._scored(reduce(DataFrame.union, hits))
+        return _confirmed(reduce(DataFrame.unionByName, self._short_hits(docs, benchmark), scored))
+
+    def _short_hits(self, docs: DataFrame, benchmark: DataFrame) -> list[DataFrame]:
+        """For each block of the items that are not seeded, the places where one stands whole."""
+        words = _spelled_words().alias("words")
+        items = benchmark.select("item_id", words)
+        items = items.where(F.size("words").between(1, self.least_item_words - 1)).distinct()
+        items = materialize(items.withColumn("passage", F.monotonically_increasing_id()), "short")
+        lengths = [length for (length,) in items.select(F.size("words")).distinct().collect()]
+        if not lengths:
+            return []
+        texts = docs.select("doc_id", _key(), words).withColumn("needed", F.explode(F.lit(lengths)))
+        last = F.size("words") - F.col("needed")
+        placed = texts.withColumn("at", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
+        phrases = placed.select(
+            *("doc_id", "key", "needed", "at"),
+            (F.col("at") + F.col("needed") - 1).alias("until"),
+            F.col("needed").alias("matches"),
+            F.lit(True).alias("short"),
+            F.array_join(F.slice("words", F.col("at") + 1, "needed"), " ").alias("phrase"),
+        )
+        phrase = F.array_join("words", " ").alias("phrase")
+        blocks = (block.select("item_id", phrase) for block in self._blocks(items))
+        return [phrases.join(F.broadcast(block), "phrase").drop("phrase") for block in blocks]
 
     def _passages(self, benchmark: DataFrame) -> DataFrame:
         """(item_id, needed, words, passage): items in pieces that overlap by a window."""
@@ -155,19 +190,24 @@ class Decontaminator:
             reduce(add, bits).alias("agreement"),
         )
 
-    def _confirmed(self, hits: DataFrame) -> DataFrame:
+    def _scored(self, hits: DataFrame) -> DataFrame:
         windows = (
             F.bit_count(F.shiftright("agreement", start).bitwiseAND((1 << self.window) - 1))
             for start in range(self.window - self._shortest_mask + 1)
         )
-        scored = hits.withColumn("matches", F.greatest(F.lit(0), *windows))
-        holds = F.col("matches") >= F.col("needed")
-        pairs = scored.groupBy("doc_id", "key", "item_id").agg(
-            F.max(F.when(holds, F.col("matches"))).alias("matches"),
-            F.min(F.when(holds, F.col("at"))).alias("first_word"),
-            F.max(F.when(holds, F.col("until"))).alias("last_word"),
-        )
-        return pairs.where("matches IS NOT NULL")
+        scores = {"matches": F.greatest(F.lit(0), *windows), "short": F.lit(False)}
+        return hits.withColumns(scores).drop("agreement")
+
+
+def _confirmed(scored: DataFrame) -> DataFrame:
+    holds = F.col("matches") >= F.col("needed")
+    pairs = scored.groupBy("doc_id", "key", "item_id").agg(
+        F.max(F.when(holds, F.col("matches"))).alias("matches"),
+        F.min(F.when(holds, F.col("at"))).alias("first_word"),
+        F.max(F.when(holds, F.col("until"))).alias("last_word"),
+        F.bool_and(F.when(holds, F.col("short"))).alias("short"),
+    )
+    return pairs.where("matches IS NOT NULL")
 
 
 def _ones(mask: str) -> list[int]:
@@ -178,6 +218,9 @@ def _key() -> Column:
     return row_key(F.col("doc_id"), text_digest("text")).alias("key")
 
 
+def _spelled_words() -> Column:
+    return F.regexp_extract_all(F.lower(or_empty("text")), F.lit(_WORD), 0)
+
+
 def _words() -> Column:
-    words = F.regexp_extract_all(F.lower(or_empty("text")), F.lit(_WORD), 0)
-    return F.transform(words, lambda word: F.hash(word)).alias("words")
+    return F.transform(_spelled_words(), lambda word: F.hash(word)).alias("words")
