@@ -1,6 +1,7 @@
 import json
 import logging
 import os
+import re
 from datetime import timedelta
 from pathlib import Path
 
@@ -14,14 +15,17 @@ from tests.builders import (
     land,
     story_fetch,
     story_poll,
+    table,
     thread,
     video_search,
 )
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, plan_of, rows_of
 from tonewatch.operators.comments import comment_posts
 from tonewatch.operators.stories import story_posts
 from tonewatch.schemas import SOURCE_FEEDS
 from tonewatch.sources.landed import LandedJson
+from tonewatch.sources.store import Journal
+from tonewatch.sources.tables import Tables
 from tonewatch.sources.topics import FolderBroker
 from tonewatch.streaming.collectors import Collector, quarantined
 from tonewatch.streaming.progress import Progress
@@ -111,6 +115,70 @@ def test_a_rerun_reads_new_lines_once_and_needs_no_old_message(feeds, folder, ru
     assert rows_of(reasons) == [("corrupt line",)] * 2
 
 
+@pytest.mark.parametrize("collector", [STORIES, HEADLINES, COMMENTS], ids=lambda one: one.name)
+def test_handing_over_a_batch_scans_each_feed_once(feeds, broker, run, monkeypatch, collector):
+    plans, append = {}, Journal.append
+
+    def note_plan(journal, rows, batch):
+        plans[Path(journal.folder.path).name] = plan_of(rows)
+        append(journal, rows, batch)
+
+    monkeypatch.setattr(Journal, "append", note_plan)
+    for feed in SOURCE_FEEDS[collector.source]:
+        land(feeds.folder, feed, "a corrupt line, made up for the test")
+    run.wait(collector.start(feeds, broker, run))
+    scans = re.findall(r"\(\d+\) InMemoryTableScan", plans[f"sighted-{collector.name}"])
+    assert len(scans) == len(SOURCE_FEEDS[collector.source])
+
+
+def test_every_item_is_counted_whatever_its_keys_or_content(spark, folder, broker, run):
+    story = story_fetch(1, 1, id=1, title="t")
+    page = headline_poll(1, [article("a"), article(None), article("b", None), None])
+    threads = comment_fetch(1, 1, "v", [thread("a"), thread(None), None])
+    no_poll = {"poll_id": None}
+    landed = {
+        "story_polls": [story_poll(1, [1, None]), story_poll(2, None)],
+        "story_fetches": [story, story, story | no_poll, story_fetch(2, 1)],
+        "headline_polls": [page, page | no_poll, headline_poll(2, None), headline_poll(3, [])],
+        "video_searches": [video_search(1, 1, ["v", None])],
+        "comment_fetches": [threads, threads, threads | no_poll, comment_fetch(2, 1, "v", None)],
+    }
+    for feed, requests in landed.items():
+        table(feed, *requests).write.parquet((folder / f"{feed}.parquet").path)
+    progress = Progress(folder / "progress")
+    for collector, items in [(STORIES, 4), (HEADLINES, 8), (COMMENTS, 9)]:
+        run.wait(collector.start(Tables(spark, folder.path), broker, run, progress=progress))
+        assert rows_of(progress.totals(collector.name)) == [(collector.name, items, 1, items - 1)]
+
+
+def test_empty_files_corrupt_lines_and_polls_hold_no_items(feeds, folder, broker, run):
+    progress = Progress(folder / "progress")
+    for feed, lines in [
+        ("story_fetches", []),
+        ("story_fetches", ["a corrupt line, made up for the test"]),
+        ("story_polls", [story_poll(1, [1, 2])]),
+    ]:
+        land(feeds.folder, feed, *lines)
+        run.wait(STORIES.start(feeds, broker, run, progress=progress))
+    assert rows_of(progress.totals("stories")) == [("stories", 0, 0, 0)]
+
+
+def test_a_batch_interrupted_before_its_handover_counts_once(
+    feeds, folder, broker, run, monkeypatch
+):
+    def interrupt(*args, **options):
+        raise InterruptedError
+
+    progress = Progress(folder / "progress")
+    land(feeds.folder, "story_polls", story_poll(1, [1]))
+    land(feeds.folder, "story_fetches", *(story_fetch(n, 1, id=n, title="t") for n in (1, 2)))
+    with monkeypatch.context() as patched, pytest.raises(Exception, match="InterruptedError"):
+        patched.setattr(Journal, "append", interrupt)
+        STORIES.start(feeds, broker, run, progress=progress)
+    run.wait(STORIES.start(feeds, broker, run, progress=progress))
+    assert rows_of(progress.totals("stories")) == [("stories", 2, 1, 1)]
+
+
 def test_a_batch_is_logged_with_a_preview(feeds, broker, run, caplog):
     articles = [*(article(url, "two\nlines " + "x" * 80) for url in "abc"), None]
     land(feeds.folder, "headline_polls", headline_poll(1, articles), headline_poll(2, None))

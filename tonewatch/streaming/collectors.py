stream_service_progress: count items while a batch is first read

Symptom: Collectors could read a landed file more than once, and scanned every batch again only to count its items.
Evidence: The match and the tally started together on a cache that was still empty, so 16,830 headline requests became 21,038 rows read; each tally also had its own scan and exchange.
Fix: One pass now fills the cache, shelves the requests and counts the items before the feeds are matched.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 846 -> 850 s, shuffle 1.30 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 5.30 -> 2.81 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 155 -> 155 MB; at 6 GB of input CPU 2022 -> 1981 s, shuffle 7.46 -> 7.46 GB, spill 0.00 -> 0.00 GB, read 31.10 -> 15.77 GB, longest task 39 -> 27 s, peak JVM execution memory of a task 487 -> 487 MB; with hot keys, at 1 GB of input CPU 770 -> 825 s, shuffle 1.12 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 5.20 -> 2.79 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 155 -> 155 MB.

@@ -24,6 +24,7 @@ from tonewatch.operators.stories import STORIES_PER_POLL, listed_sightings
 from tonewatch.schemas import (
     COMMENTS,
     FEED_ENTRIES,
+    FEED_PAYLOADS,
     HEADLINES,
     POLL_INTERVALS,
     POST_FIELDS,
@@ -149,20 +150,18 @@ class Collector:
         *leading_feeds, item_feed = SOURCE_FEEDS[self.source]
         if quarantine is not None:
             quarantined(quarantine).append(feed_problems(self._by_feed(arrived)), batch)
+        # The shelves are listed before this batch is added to them.
         requests = _with_shelved(arrived, shelves) if leading_feeds else arrived
+        items = _take_in(arrived, item_feed, shelves if leading_feeds else None)
         sightings = self.sightings(*map(intact, self._by_feed(requests).values()))
         posts = encode_posts(first_by(sightings, POST_KEY, ["arrival"]), ANY_INTEGER)
         posts = posts.select(*POST_KEY, "value", F.col("fetched_at").alias("ingest_ts"), "arrival")
-        tally = intact(self._by_feed(arrived)[item_feed]).agg(
+        tally = arrived.sparkSession.range(1, numPartitions=1).select(
             F.lit(f"{batch.stream}/{batch.number}").alias("id"),
-            F.sum(F.array_size(F.expr(FEED_ENTRIES[item_feed]))).alias("items"),
+            F.lit(items).cast("bigint").alias("items"),
             F.lit(handover.last_part() + 1).alias("tallied"),
         )
         handover.append(posts.unionByName(tally, allowMissingColumns=True), batch)
-        if leading_feeds:
-            # A replay shelves its requests twice, which changes no match.
-            shelved = arrived.where(F.isnotnull("poll_id")).withColumn("shelf", _shelf())
-            shelved.write.partitionBy("shelf").parquet(shelves.path, mode="append")
 
     def _publish(
         self,
@@ -186,6 +185,28 @@ def quarantined(folder: Location) -> Journal:
     return Journal(folder, PROBLEM_SCHEMA)
 
 
+def _take_in(arrived: DataFrame, item_feed: str, shelves: Location | None) -> int:
+    """Count the batch's items in the one pass that fills its cache and shelves it, if need be.
+
+    The branches of a later plan start together, and each would read what is not yet cached.
+    """
+    request, read = F.col(item_feed), Observation()
+    is_intact = request.isNotNull() & request["corrupt_line"].isNull()
+    items = F.when(is_intact, F.array_size(F.expr(FEED_ENTRIES[item_feed])))
+    counted = (
+        arrived.select("*", f"{item_feed}.{FEED_PAYLOADS[item_feed]}")
+        .select(*arrived.columns, items.alias("items"))
+        .observe(read, F.sum("items").alias("items"))
+    )
+    if shelves is None:
+        counted.select("items").write.format("noop").mode("append").save()
+    else:
+        # A replay shelves its requests twice, which changes no match.
+        shelved = counted.drop("items").where(F.isnotnull("poll_id")).withColumn("shelf", _shelf())
+        shelved.write.partitionBy("shelf").parquet(shelves.path, mode="append")
+    return read.get["items"] or 0
+
+
 def _shelf() -> Column:
     return F.expr(f"pmod(poll_id div {_POLLS_PER_SHELF}, {_SHELVES})")
 
