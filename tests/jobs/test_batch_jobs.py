@@ -1,12 +1,14 @@
+import re
 from datetime import date
 
 import pytest
 
-from tests.builders import archive, at, comment_fetch, messages, post, table, thread
-from tests.comparing import assert_same_rows, rows_of
+from tests.builders import archive, at, comment_fetch, message, messages, post, table, thread
+from tests.comparing import assert_same_rows, plan_of, rows_of
 from tonewatch.jobs.archive import CommentLikes, CurrentPosts
 from tonewatch.jobs.backfill import backfill_window_metrics
 from tonewatch.jobs.dashboard import DASHBOARD_TOPICS, Dashboard
+from tonewatch.session import configured
 from tonewatch.sources.store import Table
 
 EARLY_FETCH = comment_fetch(1, 1, "v", [thread("c", likeCount=5), thread("d")])
@@ -28,6 +30,67 @@ def test_only_a_strictly_later_version_replaces_a_stored_post(folder):
         assert_same_rows(merged, [(*row, action) for row, action in zip(versions, actions)])
 
 
+def test_a_merge_reads_the_stored_texts_once(folder, monkeypatch):
+    plans, replace = [], Table.replace
+
+    def note_plan(target, rows, *args):
+        plans.append(plan_of(rows))
+        replace(target, rows, *args)
+
+    current = CurrentPosts(folder)
+    current.load_archive(archive({"id": "a"}, {"id": "b"}))
+    monkeypatch.setattr(Table, "replace", note_plan)
+    current.merge(messages(post("a", 1), post("c", 1)))
+    (plan,) = plans
+    assert len(re.findall(r"Scan parquet ?\nOutput .*\btext#", plan)) == 1
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"], ids=["broadcast", "shuffled"])
+def test_a_merge_copes_with_null_empty_and_repeated_keys(spark, folder, broadcast_limit):
+    stored = archive(
+        {"id": None, "text": "no id"},
+        {"id": "a", "source": None, "text": "no source"},
+        {"id": "", "text": "empty id"},
+        {"id": "a", "text": "first copy"},
+        {"id": "a", "text": "second copy"},
+        {"id": "b", "text": "ahead", "ingest_ts": at(days=3)},
+        {"id": "c", "text": "alone in its day", "ingest_ts": at(days=-1)},
+    )
+    changes = messages(
+        post(None, 1, text="no post"),
+        message(None),
+        *[post("", 1, text=None)] * 2,
+        post("a", 0, text="same time"),
+        post("b", 1, text="days behind"),
+        post("c", 2000, text="moved"),
+        *(post("d", 1, text=text) for text in ("sent first", "sent last")),
+    )
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        current = CurrentPosts(folder)
+        current.load_archive(stored)
+        merged = current.merge(changes).select("source", "id", "text", "action")
+    assert_same_rows(
+        merged,
+        [
+            ("youtube", None, "no id", "kept"),
+            (None, "a", "no source", "kept"),
+            ("youtube", "", None, "updated"),
+            ("youtube", "a", "second copy", "kept"),
+            ("youtube", "b", "ahead", "kept"),
+            ("youtube", "c", "moved", "updated"),
+            ("youtube", "d", "sent last", "inserted"),
+        ],
+    )
+
+
+def test_either_side_of_a_merge_may_be_empty(folder):
+    current = CurrentPosts(folder)
+    current.load_archive(archive())
+    assert current.merge(messages()).isEmpty()
+    for changes, action in [([post("a")], "inserted"), ([], "kept")]:
+        assert rows_of(current.merge(messages(*changes)).select("id", "action")) == [("a", action)]
+
+
 @pytest.mark.parametrize(
     "loads",
     [

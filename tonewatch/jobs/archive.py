@@ -9,7 +9,7 @@ from tonewatch.operators.dedup import last_by
 from tonewatch.operators.messages import encode_posts, valid_posts
 from tonewatch.schemas import ENRICHED_FIELDS, POST_KEY, RAW_TOPICS, SENT_ORDER, STORED_ORDER
 from tonewatch.sources.files import Location
-from tonewatch.sources.store import PART, Journal, Table
+from tonewatch.sources.store import OUTDATED, PART, Journal, Table
 from tonewatch.sources.topics import Broker
 
 
@@ -42,7 +42,7 @@ class CurrentPosts:
         """
         posts = valid_posts(messages, ENRICHED_FIELDS).select(*ENRICHED_FIELDS, *SENT_ORDER)
         changes = self._as_next_load(last_by(posts, POST_KEY, SENT_ORDER))
-        self.table.upsert(changes, POST_KEY, _later_version)
+        self.table.upsert(changes, POST_KEY, _later_version, compare=_compare_times)
         action = F.when(F.col("load") == self.table.last_part(), F.col("action")).otherwise("kept")
         return self.table.read().withColumn("action", action)
 
@@ -83,14 +83,22 @@ class CommentLikes:
         )
 
 
+def _compare_times(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The time of each changed post's stored version, and whether the change is strictly later."""
+    sent = changes.select(*POST_KEY, F.col("ingest_ts").alias("changed_ts"))
+    outdated = (F.col("ingest_ts") < F.col("changed_ts")).alias(OUTDATED)
+    return stored.join(sent, list(POST_KEY)).select(*POST_KEY, "ingest_ts", "ingest_date", outdated)
+
+
 def _later_version(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The changes that are new or strictly later; ``stored`` needs only keys and times."""
     versions = stored.withColumn("is_stored", F.lit(True)).unionByName(
-        changes.withColumn("is_stored", F.lit(False))
+        changes.withColumn("is_stored", F.lit(False)), allowMissingColumns=True
     )
     was_stored = F.bool_or("is_stored").alias("was_stored")
     winners = last_by(versions, POST_KEY, ["ingest_ts", "is_stored"], was_stored)
-    replaces = F.col("was_stored") & ~F.col("is_stored")
-    return winners.withColumn("action", F.when(replaces, "updated").otherwise(F.col("action")))
+    action = F.when(F.col("was_stored"), "updated").otherwise(F.col("action"))
+    return winners.where(~F.col("is_stored")).withColumn("action", action)
 
 
 def _with_first_date(histories: DataFrame) -> DataFrame:

@@ -9,16 +9,18 @@ system with atomic renames and one writer per output.
 import uuid
 from collections import deque
 from collections.abc import Callable, Collection, Mapping, Sequence
+from contextlib import ExitStack
 from datetime import date
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tonewatch.sources.files import Location
 
 PART = "part"
+OUTDATED = "outdated"
 _NOTES_FILE = "_notes.json"
 
 
@@ -182,32 +184,40 @@ class Table(_Parts):
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         batch: BatchId | None = None,
         notes: Mapping[str, Any] | None = None,
+        compare: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
     ) -> None:
         """Merge changes, one per key, rewriting only the partitions that they touch.
 
         ``combine(stored, changes)`` sees only the stored rows with a changed key; the others are
         copied. If the partition column is not among the ``keys``, a row may move, so the stored
         keys are searched too.
+
+        If a stored row is either kept or replaced whole, ``compare(stored, changes)`` can settle
+        that in the search, which saves a pass over the touched partitions. It gives the keys and
+        partition of each stored row with a changed key, and whether it is ``OUTDATED``. Those that
+        are not are copied; ``combine`` sees only what ``compare`` gave and must leave them out.
         """
         if self.has(batch) or not self.exists():
             self.replace(changes, batch=batch, notes=notes)
             return
         stored = self.read()
-        changes.persist()
-        try:
-            changed = changes.select(*(F.col(key).alias(f"_changed_{key}") for key in keys))
-            same_key = [F.col(key).eqNullSafe(F.col(f"_changed_{key}")) for key in keys]
-            touched = changes.select(self.partition_by)
+        with ExitStack() as cleanup:
+            changes.persist()
+            cleanup.callback(changes.unpersist)
+            if compare is None:
+                matched, replaced = _join_keys(stored, changes, keys, "left_semi"), changes
+            else:
+                matched = compare(stored, changes).persist()
+                cleanup.callback(matched.unpersist)
+                replaced = matched.where(OUTDATED)
+            # One after the other, or both would compute the changes that are not yet cached.
+            partitions = self._partitions_of(changes)
             if self.partition_by not in keys:
-                matched = stored.join(changed, same_key, "left_semi")
-                touched = touched.union(matched.select(self.partition_by))
-            partitions = [value for (value,) in touched.distinct().collect()]
-            affected = stored.where(F.col(self.partition_by).isin(partitions))
-            merged = combine(affected.join(changed, same_key, "left_semi"), changes)
-            unchanged = affected.join(changed, same_key, "left_anti")
+                partitions |= self._partitions_of(matched)
+            is_affected = F.col(self.partition_by).isin(partitions)
+            merged = combine(matched.where(is_affected), changes)
+            unchanged = _join_keys(stored.where(is_affected), replaced, keys, "left_anti")
             self.replace(unchanged.union(merged.select(*stored.columns)), partitions, batch, notes)
-        finally:
-            changes.unpersist()
 
     def obsolete_paths(self) -> list[str]:
         """The parts that hold no current row, for a retention policy to delete."""
@@ -215,6 +225,12 @@ class Table(_Parts):
         parts = sorted(map(int, self.folder.partition_values(PART)))
         return [self._part(part).path for part in parts if part not in needed]
 
+    def _partitions_of(self, rows: DataFrame) -> set[date | str]:
+        seen, values = Observation(), F.collect_set(self.partition_by).alias("values")
+        observed = rows.select(self.partition_by).observe(seen, values)
+        observed.write.format("noop").mode("append").save()
+        return set(seen.get["values"])
+
     def _folder_names(self, partitions: Collection[date | str]) -> list[str]:
         return [f"{self.partition_by}={value}" for value in partitions]
 
@@ -224,3 +240,10 @@ class Table(_Parts):
         for part in self._written.difference(*self._recently_live):
             self._part(part).remove()
             self._written.remove(part)
+
+
+def _join_keys(rows: DataFrame, changes: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A semi or anti join in which null is a key like any other."""
+    changed = changes.select(*(F.col(key).alias(f"_changed_{key}") for key in keys))
+    same_key = [F.col(key).eqNullSafe(F.col(f"_changed_{key}")) for key in keys]
+    return rows.join(changed, same_key, how)
