@@ -179,6 +179,49 @@ def test_a_batch_interrupted_before_its_handover_counts_once(
     assert rows_of(progress.totals("stories")) == [("stories", 2, 1, 1)]
 
 
+def test_a_quarantine_adds_only_its_own_shuffle_and_write(spark, feeds, folder):
+    def jobs(name, quarantine):
+        run, broker = Run(folder / name, drain=True), FolderBroker(folder / f"topics-{name}")
+        reader, publisher = COMMENTS.start(feeds, broker, run, quarantine)
+        run.wait([publisher])
+        assert [batch.numInputRows for batch in reader.recentProgress] == [2]
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(reader.runId))
+
+    land(feeds.folder, "video_searches", video_search(1, 1, ["v"]))
+    land(feeds.folder, "comment_fetches", comment_fetch(1, 1, "v", [thread("a"), None]))
+    assert jobs("with", folder / "quarantine") == jobs("without", None) + 2
+
+
+def test_odd_comment_requests_are_quarantined_once_and_stop_nothing(spark, folder, broker, run):
+    search = video_search(1, 1, ["v", None])
+    fetch = comment_fetch(1, 1, "v", [thread("a"), None, thread(None), {"id": "b"}, thread("a")])
+    landed = {
+        "video_searches": [search, search, video_search(2, 1, []) | {"response": None}],
+        "comment_fetches": [
+            fetch,
+            fetch,
+            comment_fetch(2, 1, "v", None),
+            comment_fetch(3, 1, "v", []),
+            comment_fetch(4, None, None, [thread("c"), None]),
+        ],
+    }
+    for feed, requests in landed.items():
+        table(feed, *requests).write.parquet((folder / f"{feed}.parquet").path)
+    run.wait(COMMENTS.start(Tables(spark, folder.path), broker, run, folder / "quarantine"))
+    assert rows_of(COMMENTS.published(broker, ("id", "text"))) == [("a", "")]
+    assert_same_rows(
+        quarantined(folder / "quarantine").read().select("feed", "fetch_id", "position", "reason"),
+        [
+            ("video_searches", 2, None, "failed request"),
+            ("comment_fetches", 1, 2, "missing thread"),
+            ("comment_fetches", 1, 3, "missing id"),
+            ("comment_fetches", 1, 4, "missing comment snippet"),
+            ("comment_fetches", 2, None, "failed request"),
+            ("comment_fetches", 4, 2, "missing thread"),
+        ],
+    )
+
+
 def test_a_batch_is_logged_with_a_preview(feeds, broker, run, caplog):
     articles = [*(article(url, "two\nlines " + "x" * 80) for url in "abc"), None]
     land(feeds.folder, "headline_polls", headline_poll(1, articles), headline_poll(2, None))
