@@ -30,7 +30,9 @@ def test_only_a_strictly_later_version_replaces_a_stored_post(folder):
         assert_same_rows(merged, [(*row, action) for row, action in zip(versions, actions)])
 
 
-def test_a_merge_reads_the_stored_texts_once(folder, monkeypatch):
+@pytest.fixture
+def merge_plan(folder, monkeypatch):
+    """The plan of the rows that a merge writes."""
     plans, replace = [], Table.replace
 
     def note_plan(target, rows, *args):
@@ -42,7 +44,23 @@ def test_a_merge_reads_the_stored_texts_once(folder, monkeypatch):
     monkeypatch.setattr(Table, "replace", note_plan)
     current.merge(messages(post("a", 1), post("c", 1)))
     (plan,) = plans
-    assert len(re.findall(r"Scan parquet ?\nOutput .*\btext#", plan)) == 1
+    return plan
+
+
+def test_a_merge_reads_the_stored_texts_once(merge_plan):
+    assert len(re.findall(r"Scan parquet ?\nOutput .*\btext#", merge_plan)) == 1
+
+
+def test_a_merge_aggregates_the_changes_once(merge_plan):
+    assert len(set(re.findall(r"partial_max_by\(.*", merge_plan))) == 1
+
+
+def test_a_change_without_a_time_replaces_nothing(folder):
+    current = CurrentPosts(folder)
+    current.load_archive(archive({"id": "a", "text": "stored"}))
+    changes = messages(*(post(key, text="no time") | {"ingest_ts": None} for key in "abb"))
+    merged = current.merge(changes).select("id", "text", "action")
+    assert_same_rows(merged, [("a", "stored", "kept"), ("b", "no time", "inserted")])
 
 
 @pytest.mark.parametrize("broadcast_limit", ["10m", "-1"], ids=["broadcast", "shuffled"])

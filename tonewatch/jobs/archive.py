@@ -84,21 +84,18 @@ class CommentLikes:
 
 
 def _compare_times(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """The time of each changed post's stored version, and whether the change is strictly later."""
+    """The day of each changed post's stored version, and whether the change is strictly later."""
     sent = changes.select(*POST_KEY, F.col("ingest_ts").alias("changed_ts"))
-    outdated = (F.col("ingest_ts") < F.col("changed_ts")).alias(OUTDATED)
-    return stored.join(sent, list(POST_KEY)).select(*POST_KEY, "ingest_ts", "ingest_date", outdated)
-
-
-def _later_version(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """The changes that are new or strictly later; ``stored`` needs only keys and times."""
-    versions = stored.withColumn("is_stored", F.lit(True)).unionByName(
-        changes.withColumn("is_stored", F.lit(False)), allowMissingColumns=True
-    )
-    was_stored = F.bool_or("is_stored").alias("was_stored")
-    winners = last_by(versions, POST_KEY, ["ingest_ts", "is_stored"], was_stored)
-    action = F.when(F.col("was_stored"), "updated").otherwise(F.col("action"))
-    return winners.where(~F.col("is_stored")).withColumn("action", action)
+    outdated = F.nvl(F.col("ingest_ts") < F.col("changed_ts"), F.lit(False)).alias(OUTDATED)
+    return stored.join(sent, list(POST_KEY)).select(*POST_KEY, "ingest_date", outdated)
+
+
+def _later_version(compared: DataFrame, changes: DataFrame) -> DataFrame:
+    """The changes that are new, or that ``_compare_times`` found to be strictly later."""
+    judged = changes.join(compared.select(*POST_KEY, OUTDATED), list(POST_KEY), "left")
+    is_new, is_later = F.isnull(OUTDATED), F.col(OUTDATED)
+    action = F.when(is_later, "updated").otherwise(F.col("action"))
+    return judged.where(is_new | is_later).withColumn("action", action)
 
 
 def _with_first_date(histories: DataFrame) -> DataFrame:
